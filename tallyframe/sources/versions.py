@@ -51,7 +51,7 @@ class VersionedFolder:
         resumed = resume and newest > 0 and not self._is_published(self._path(newest))
         path = self._path(newest if resumed else newest + 1)
         yield path
-        folders.touch(self.spark, f"{path}/{_MARKER}")
+        folders.write_note(self.spark, f"{path}/{_MARKER}")
         if not resumed:
             self._made_here.append(path)
 
