@@ -1,0 +1,11 @@
+"""Scoring every setting of a hyperparameter grid on held-out folds.
+
+Fitting each setting on each fold, as ``grid.cross_validate`` does, reads the rows thousands of times for a
+grid of a few hundred settings. The other modules score the same grids while sharing work between settings:
+
+* ``linear``: one pass, which computes each fold's means and covariances.
+* ``forests``: one fit for all depths and tree counts, as the smaller forests are parts of the largest.
+* ``boosting``: two passes, which reduce the rows to a table of binned cells.
+
+All take an estimator, a grid, and rows that hold its features and label and an int column ``fold``.
+"""

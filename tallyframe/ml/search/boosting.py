@@ -1,0 +1,136 @@
+"""Cross-validating a grid of gradient-boosted regressors from two passes over the rows.
+
+Boosting reads the rows once per level of every tree: some 22,000 passes for 75 settings and three folds. But
+trees see features only as bins, and squared error needs only the count, sum and spread of the labels that
+share all their bins. Spark reduces the rows to such cells, whose number is limited by the bins and not by the
+rows, and then tries one setting per task on them. If the cells are too many for a task, as happens with many
+features, every setting is fitted by MLlib across the cluster instead.
+"""
+
+import logging
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyframe.ml.search.grid import FOLD, Grid, Trial, cross_validate, expand
+from tallyframe.sources.folders import checkpoint
+from tallyframe.sources.inline import inline_table
+
+log = logging.getLogger(__name__)
+
+# Cells times features; a task needs about 50 bytes for each. Three 40-bin features and three flags in three
+# folds stay below this at any row count.
+MAX_VALUES_PER_TASK = 10_000_000
+
+_TUNABLE = ("maxBins", "maxDepth", "stepSize", "maxIter")
+_QUANTILES = np.linspace(0, 1, 1001).tolist()
+
+
+def cross_validate_boosting(
+    estimator: GBTRegressor, grid: Grid, rows: DataFrame, folds: int, max_values: int = MAX_VALUES_PER_TASK
+) -> list[Trial]:
+    """The mean RMSE of every setting."""
+    features, label = estimator.getFeaturesCol(), estimator.getLabelCol()
+    fixed = {name: estimator.getOrDefault(name) for name in _TUNABLE}
+    settings = [fixed | setting for setting in expand(grid)]
+    if set(grid) <= set(_TUNABLE) and _is_otherwise_default(estimator):
+        width = len(rows.select(features).first()[0])
+        cells = checkpoint(_cells(rows, features, label, width, grid.get("maxBins", [fixed["maxBins"]])))
+        if cells.groupBy("max_bins").count().agg(F.max("count")).first()[0] * width <= max_values:
+            return [Trial(*pair) for pair in zip(expand(grid), _score_on_cells(cells, settings, folds))]
+    log.info("fitting each of %d boosting settings separately", len(settings))
+    return cross_validate(estimator, grid, rows, folds, RegressionEvaluator(labelCol=label))
+
+
+def _is_otherwise_default(estimator: GBTRegressor) -> bool:
+    harmless = {*_TUNABLE, "featuresCol", "labelCol", "predictionCol", "seed", "checkpointInterval"}
+    return all(param.name in harmless for param in estimator.params if estimator.isSet(param))
+
+
+def _cells(rows: DataFrame, features: str, label: str, width: int, bin_counts: Sequence[int]) -> DataFrame:
+    """For each bin count, fold and combination of ``bins``: the labels' count, sum and squared deviations."""
+    columns = [f"x{place}" for place in range(width)]
+    values = rows.select(FOLD, F.col(label).alias("y"), vector_to_array(features).alias("x")).select(
+        FOLD, "y", *(F.col("x")[place].alias(name) for place, name in enumerate(columns))
+    )
+    quantiles = values.approxQuantile(columns, _QUANTILES, relativeError=1e-4)
+    binnings = []
+    for count in bin_counts:
+        binned = [f"{name}_{count}" for name in columns]
+        edges = [_bin_edges(feature, count) for feature in quantiles]
+        values = Bucketizer(splitsArray=edges, inputCols=columns, outputCols=binned).transform(values)
+        binnings.append(F.struct(F.lit(count).alias("max_bins"), F.array(*binned).cast("array<int>").alias("bins")))
+    return (
+        values.select(FOLD, "y", F.inline(F.array(*binnings)))
+        .groupBy("max_bins", FOLD, "bins")
+        .agg(F.count("*").alias("rows"), F.sum("y").alias("total"), (F.var_pop("y") * F.count("*")).alias("scatter"))
+    )
+
+
+def _bin_edges(quantiles: Sequence[float], bins: int) -> list[float]:
+    """Edges midway between values: between all of them if they fit, else so that the bins fill evenly."""
+    values, counts = np.unique(quantiles, return_counts=True)
+    cuts = (values[:-1] + values[1:]) / 2 if len(values) > 1 else values
+    if len(values) > bins:
+        share_below = np.cumsum(counts)[:-1] / counts.sum()
+        cuts = [cuts[np.abs(share_below - step / bins).argmin()] for step in range(1, bins)]
+    return [-np.inf, *np.unique(cuts).tolist(), np.inf]
+
+
+def _score_on_cells(cells: DataFrame, settings: Sequence[dict], folds: int) -> list[float]:
+    def score(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        bins = np.stack(group["bins"])
+        # Rows reach a task in any order, and the order of additions could tip a tie between two splits.
+        order = np.lexsort([group[FOLD], *bins.T])
+        fold, rows, total, scatter = (group[name].to_numpy()[order] for name in (FOLD, "rows", "total", "scatter"))
+        errors = []
+        for held_out in (fold == number for number in range(folds)):
+            fitted = _boost(bins[order], np.where(held_out, 0, rows), total / rows, *settings[key[0]].values())
+            squared = scatter + rows * (fitted - total / rows) ** 2
+            errors.append(np.sqrt(squared[held_out].sum() / rows[held_out].sum()))
+        return pd.DataFrame({"trial": [key[0]], "rmse": [np.mean(errors)]})
+
+    numbered = [(trial, setting["maxBins"]) for trial, setting in enumerate(settings)]
+    scores = (
+        cells.join(F.broadcast(inline_table(cells.sparkSession, numbered, "trial int, max_bins int")), "max_bins")
+        .repartition(len(settings), "trial")
+        .groupBy("trial")
+        .applyInPandas(score, "trial int, rmse double")
+    )
+    return [error for _, error in sorted(scores.collect())]
+
+
+def _boost(
+    bins: np.ndarray, weight: np.ndarray, label: np.ndarray, max_bins: int, depth: int, step: float, trees: int
+) -> np.ndarray:
+    """Each cell's prediction. As in MLlib, the first tree counts in full and the rest follow the gradient."""
+    fitted = _tree(bins, weight, label, max_bins, depth)
+    for _ in range(trees - 1):
+        fitted += step * _tree(bins, weight, 2 * (label - fitted), max_bins, depth)
+    return fitted
+
+
+def _tree(bins: np.ndarray, weight: np.ndarray, target: np.ndarray, max_bins: int, depth: int) -> np.ndarray:
+    """Each cell's leaf mean in the least-squares tree. Cells of weight 0 are routed but do not shape it."""
+    cells, features = bins.shape
+    slots = bins + max_bins * np.arange(features)
+    amounts = [np.repeat(amount, features) for amount in (weight, weight * target)]
+    node = np.zeros(cells, dtype=int)
+    for level in range(depth):
+        shape = (2**level, features, max_bins)
+        places = (node[:, None] * features * max_bins + slots).ravel()
+        left_rows, left_sum = (np.bincount(places, a, np.prod(shape)).reshape(shape).cumsum(axis=2) for a in amounts)
+        right_rows, right_sum = left_rows[..., -1:] - left_rows, left_sum[..., -1:] - left_sum
+        merit = left_sum**2 / np.maximum(left_rows, 1) + right_sum**2 / np.maximum(right_rows, 1)
+        merit = np.where((left_rows > 0) & (right_rows > 0), merit, -1).reshape(shape[0], -1)
+        feature, last_left_bin = np.divmod(merit.argmax(axis=1), max_bins)
+        last_left_bin[merit.max(axis=1) < 0] = max_bins
+        node = 2 * node + (bins[np.arange(cells), feature[node]] > last_left_bin[node])
+    return (np.bincount(node, weight * target) / np.maximum(np.bincount(node, weight), 1))[node]

@@ -1,0 +1,113 @@
+"""Validating all depths and tree counts of a tree or random forest with a single MLlib fit.
+
+Trees grow greedily from the root, so a deep tree cut off at some depth is the tree of that depth. A forest's
+trees are independent, so its first few are a smaller forest. Only the largest model is fitted, and each
+held-out row's leaves in it tell what every smaller model predicts.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import product
+from statistics import fmean
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import ClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from tallyframe.ml.metrics import classification_metrics, rmse
+from tallyframe.ml.search.grid import FOLD, Grid, Setting, Trial, expand, param_map
+from tallyframe.operators.concurrency import DEFAULT_PARALLELISM, map_concurrently
+from tallyframe.sources.folders import scratch_folder
+
+_DEPTH, _TREES = "maxDepth", "numTrees"
+_NODE = "id int, prediction double, impurityStats array<double>, leftChild int, rightChild int"
+
+
+def validate_forests(
+    estimator: Estimator,
+    grid: Grid,
+    rows: DataFrame,
+    folds: int,
+    parallelism: int = DEFAULT_PARALLELISM,
+) -> list[Trial]:
+    """Every setting's mean RMSE for a regressor, or mean weighted F1 for a classifier.
+
+    Each of the first ``folds`` folds is held out in turn. Rows of higher folds are only ever trained on, so
+    ``folds=1`` is validation on a single split.
+    """
+    depths = grid.get(_DEPTH, [estimator.getMaxDepth()])
+    sizes = grid.get(_TREES, [estimator.getNumTrees() if estimator.hasParam(_TREES) else 1])
+    largest = {name: [max(values)] if name in (_DEPTH, _TREES) else values for name, values in grid.items()}
+
+    def validate(job: tuple[Setting, int]) -> list[Trial]:
+        setting, fold = job
+        model = estimator.fit(rows.where(F.col(FOLD) != fold), param_map(estimator, setting))
+        scores = _part_scores(model, rows.where(F.col(FOLD) == fold), depths, sizes)
+        return [Trial(setting | {_DEPTH: depth, _TREES: trees}, score) for depth, trees, score in scores.collect()]
+
+    by_setting = defaultdict(list)
+    for trials in map_concurrently(rows.sparkSession, validate, product(expand(largest), range(folds)), parallelism):
+        for trial in trials:
+            by_setting[tuple(trial.setting[name] for name in grid)].append(trial.score)
+    return [Trial(setting, fmean(by_setting[tuple(setting.values())])) for setting in expand(grid)]
+
+
+def _part_scores(model: Model, held_out: DataFrame, depths: Sequence[int], sizes: Sequence[int]) -> DataFrame:
+    """One row of depth, tree count and score for each part of ``model``."""
+    classifies = isinstance(model, ClassificationModel)
+    votes = [_leaf_votes(tree, depths, classifies) for tree in _read_trees(held_out.sparkSession, model)]
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaves = batch["leaves"].flatten().to_numpy().astype(int).reshape(-1, len(votes))
+            for place, depth in enumerate(depths):
+                so_far = np.cumsum([tree[leaf, place] for tree, leaf in zip(votes, leaves.T)], axis=0)
+                for size in sizes:
+                    mean = so_far[size - 1] / size
+                    prediction = mean.argmax(axis=1).astype(float) if classifies else mean[:, 0]
+                    setting = [np.full(len(batch), value) for value in (depth, size)]
+                    yield pa.record_batch([*setting, batch["label"], prediction], names)
+
+    names = ["depth", "trees", "label", "prediction"]
+    leaf_per_tree = vector_to_array("leaves") if model.hasParam(_TREES) else F.array("leaves")
+    scored = (
+        model.transform(held_out, {model.leafCol: "leaves"})
+        .select(leaf_per_tree.alias("leaves"), F.col(model.getLabelCol()).cast("double").alias("label"))
+        .mapInArrow(predict, "depth bigint, trees bigint, label double, prediction double")
+    )
+    if classifies:
+        return classification_metrics(scored, "label", by=names[:2]).select(*names[:2], "weighted_f1")
+    return scored.groupBy(*names[:2]).agg(rmse("label"))
+
+
+def _read_trees(spark: SparkSession, model: Model) -> list[dict[int, Row]]:
+    """Each tree's nodes by id. The saved form is the only one in which PySpark shows the inner nodes."""
+    path = f"{scratch_folder(spark, 'trees')}/model"
+    model.save(path)
+    if model.hasParam(_TREES):
+        nodes = spark.read.schema(f"treeID int, nodeData struct<{_NODE}>").parquet(f"{path}/data")
+    else:
+        nodes = spark.read.schema(_NODE).parquet(f"{path}/data").select(F.lit(0), F.struct("*"))
+    trees = defaultdict(dict)
+    for tree, node in nodes.collect():
+        trees[tree][node.id] = node
+    return [trees[tree] for tree in sorted(trees)]
+
+
+def _leaf_votes(nodes: dict[int, Row], depths: Sequence[int], classifies: bool) -> np.ndarray:
+    """For each leaf from left to right, and each depth: the vote of the leaf's ancestor at that depth."""
+
+    def walk(node: Row, path: list) -> Iterator[list]:
+        vote = np.divide(node.impurityStats, sum(node.impurityStats) or 1) if classifies else [node.prediction]
+        path = [*path, vote]
+        if node.leftChild < 0:
+            yield [path[min(depth, len(path) - 1)] for depth in depths]
+        else:
+            yield from walk(nodes[node.leftChild], path)
+            yield from walk(nodes[node.rightChild], path)
+
+    return np.array(list(walk(nodes[0], [])))

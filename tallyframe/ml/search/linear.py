@@ -1,0 +1,102 @@
+"""Cross-validating an elastic-net grid from one pass over the rows.
+
+A linear model's fit and its squared error depend on the rows only through their means and covariances. Spark
+computes these per fold; each setting is then a problem the size of the feature count, solved by coordinate
+descent (Friedman, Hastie and Tibshirani, 2010) for the objective that ``LinearRegression`` minimises.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyframe.ml.search.grid import FOLD, Grid, Trial, expand
+
+_TUNABLE = ("regParam", "elasticNetParam", "maxIter", "tol")
+
+# A spread this small beside the mean is rounding noise in a constant column.
+_CONSTANT_SPREAD = 1e-12
+
+
+class _Moments(NamedTuple):
+    """Row count, means and population covariances of the features, followed by the label."""
+
+    rows: int
+    mean: np.ndarray
+    covariance: np.ndarray
+
+
+def cross_validate_linear(estimator: LinearRegression, grid: Grid, rows: DataFrame, folds: int) -> list[Trial]:
+    """The mean RMSE of every setting. Here ``maxIter`` limits the sweeps over the coordinates."""
+    is_standard = estimator.getFitIntercept() and estimator.getStandardization()
+    if not is_standard or estimator.getLoss() != "squaredError" or not set(grid) <= set(_TUNABLE):
+        raise ValueError(f"only {', '.join(_TUNABLE)} may differ from the defaults; use cross_validate")
+    fixed = {name: estimator.getOrDefault(name) for name in _TUNABLE}
+    held_out = _fold_moments(rows, estimator.getFeaturesCol(), estimator.getLabelCol())
+    training = [_pool([part for other, part in held_out.items() if other != fold]) for fold in range(folds)]
+
+    trials = []
+    for setting in expand(grid):
+        arguments = (fixed | setting).values()
+        errors = [_rmse(_descend(train, *arguments), train, held_out[fold]) for fold, train in enumerate(training)]
+        trials.append(Trial(setting, float(np.mean(errors))))
+    return trials
+
+
+def _fold_moments(rows: DataFrame, features: str, label: str) -> dict[int, _Moments]:
+    width = len(rows.select(features).first()[0]) + 1
+    values = [F.col("values")[place] for place in range(width)]
+    upper = np.triu_indices(width)
+    per_fold = (
+        rows.select(FOLD, F.array_append(vector_to_array(features), F.col(label).cast("double")).alias("values"))
+        .groupBy(FOLD)
+        .agg(
+            F.count("*"),
+            F.array(*map(F.avg, values)),
+            F.array(*(F.covar_pop(values[i], values[j]) for i, j in zip(*upper))),
+        )
+    )
+    moments = {}
+    for fold, count, mean, products in sorted(per_fold.collect()):
+        covariance = np.zeros((width, width))
+        covariance[upper] = covariance.T[upper] = products
+        moments[fold] = _Moments(count, np.array(mean), covariance)
+    return moments
+
+
+def _pool(parts: Sequence[_Moments]) -> _Moments:
+    rows = sum(part.rows for part in parts)
+    mean = sum(part.rows * part.mean for part in parts) / rows
+    scatter = sum(part.rows * (part.covariance + np.outer(part.mean - mean, part.mean - mean)) for part in parts)
+    return _Moments(rows, mean, scatter / rows)
+
+
+def _descend(train: _Moments, penalty: float, l1_share: float, sweeps: int, tolerance: float) -> np.ndarray:
+    """The weights in the features' own units. The penalty applies to those of the standardised features."""
+    spread = np.sqrt(np.diag(train.covariance))
+    spread[spread <= _CONSTANT_SPREAD * np.abs(train.mean)] = np.inf
+    scale, label_spread = spread[:-1], spread[-1]
+    correlation = train.covariance[:-1, :-1] / np.outer(scale, scale)
+    target = train.covariance[:-1, -1] / scale
+    l1, l2 = penalty * l1_share, penalty * (1 - l1_share) / label_spread
+
+    weights = np.zeros(len(scale))
+    for _ in range(sweeps):
+        before = weights.copy()
+        for place in range(len(weights)):
+            pull = target[place] - correlation[place] @ weights + weights[place]
+            weights[place] = np.sign(pull) * max(abs(pull) - l1, 0) / (1 + l2)
+        if np.abs(weights - before).max() <= tolerance * np.abs(weights).max():
+            break
+    return weights / scale
+
+
+def _rmse(weights: np.ndarray, train: _Moments, held_out: _Moments) -> float:
+    """The error's variance on the held-out rows, plus its squared mean there; on ``train`` that mean is 0."""
+    error = np.append(weights, -1.0)
+    bias = error @ (held_out.mean - train.mean)
+    return float(np.sqrt(max(error @ held_out.covariance @ error, 0) + bias**2))
