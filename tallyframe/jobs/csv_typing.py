@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators.profiling import infer_types, with_inferred_types
 from tallyframe.session import job_session
-from tallyframe.sources.files import read_csv
+from tallyframe.sources.files import read_csv_cells
 from tallyframe.sources.folders import require_absent
 
 log = logging.getLogger(__name__)
@@ -15,12 +15,12 @@ log = logging.getLogger(__name__)
 
 def type_report(spark: SparkSession, input_path: str) -> DataFrame:
     """Each column's place, inferred type and number of filled cells."""
-    return infer_types(read_csv(spark, input_path, header=True))
+    return infer_types(read_csv_cells(spark, input_path))
 
 
 def read_typed(spark: SparkSession, input_path: str) -> DataFrame:
     """The CSV's rows with the inferred types."""
-    return with_inferred_types(read_csv(spark, input_path, header=True))
+    return with_inferred_types(read_csv_cells(spark, input_path))
 
 
 def run(spark: SparkSession, input_path: str, output_dir: str) -> None:

@@ -6,7 +6,7 @@ Every writer refuses an existing path.
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,19 +37,18 @@ def write_csv(table: DataFrame, path: str, header: bool, rows_per_file: int = CS
     ).csv(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, header: bool, schema: StructType | str | None = None
-) -> DataFrame:
-    """Read RFC 4180 CSV; without a schema every column is text.
+def read_csv(spark: SparkSession, path: str, header: bool, schema: StructType | str) -> DataFrame:
+    """Read what ``write_csv`` wrote. A cell or header that does not fit the schema is an error.
 
-    A malformed row, or a header that differs from the schema, is an error and not a row of nulls.
+    One value cannot be told from the format itself: U+FEFF at the very start of a file is a byte order mark.
     """
-    # Spark turns every cell equal to nullValue into null, and by default that includes the quoted empty cell.
-    # A marker that no cell holds leaves only the unquoted empty cell as null.
-    null_marker = f"null-{uuid.uuid4().hex}"
-    return spark.read.options(
-        header=header, escape='"', multiLine=True, nullValue=null_marker, enforceSchema=False, mode="FAILFAST"
-    ).csv(path, schema=schema)
+    # Left to guess the line ending, Spark takes the first one that it meets, even inside a quoted cell.
+    return _csv_reader(spark).csv(path, schema=schema, header=header, lineSep="\n")
+
+
+def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
+    """Read RFC 4180 CSV from any tool, every column as text. Its header sets the names and the line ending."""
+    return _csv_reader(spark).csv(path, header=True)
 
 
 def write_as(table: DataFrame, path: str, file_format: str, single_file: bool = False) -> None:
@@ -103,6 +102,13 @@ def read_splits(spark: SparkSession, root: str, names: tuple[str, ...] = ("train
     return parts.withColumn("split", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)))
 
 
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    # Spark turns every cell equal to nullValue into null, and by default that includes the quoted empty cell.
+    # A marker that no cell holds leaves only the unquoted empty cell as null.
+    null_marker = f"null-{uuid.uuid4().hex}"
+    return spark.read.options(escape='"', multiLine=True, nullValue=null_marker, enforceSchema=False, mode="FAILFAST")
+
+
 def _require_known(file_format: str) -> None:
     if file_format not in FORMATS:
         raise ValueError(f"unknown format {file_format!r}; choose from {', '.join(FORMATS)}")
