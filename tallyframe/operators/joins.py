@@ -4,10 +4,12 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 250_000
+from tallyframe.sources.folders import scratch_folder
+
+ROWS_PER_SLICE = 20_000
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/10,000 of the rows, and is
 # joined in full like any other.
@@ -29,22 +31,24 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    rows_per_slice: int = ROWS_PER_SLICE,
+    key_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, in which a key may be hot, to a ``lookup`` with few rows per key. Null matches null.
 
     A lookup within the session's broadcast limit is broadcast, and the facts do not move. Otherwise the
-    facts of each hot key are dealt over slices of about ``rows_per_slice`` rows, and only that key's lookup
-    rows are copied to its slices.
+    facts of each hot key are dealt over slices of about ``ROWS_PER_SLICE`` rows, and only that key's lookup
+    rows are copied to its slices. Finding the hot keys takes a pass over the facts, unless the caller has
+    ``key_sizes``: the keys, at least the hot ones, with their number of ``fact_rows``.
     """
     _require_left_join(how)
     if fits_broadcast(lookup):
         return join_matching_nulls(facts, F.broadcast(lookup), keys, how)
 
+    if key_sizes is None:
+        key_sizes = facts.groupBy(*keys).agg(F.count("*").alias("fact_rows"))
     hot_keys = F.broadcast(
-        facts.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
-        .where(F.col("_slices") > 1)
+        key_sizes.where(is_hot_key())
+        .select(*keys, F.ceil(F.col("fact_rows") / ROWS_PER_SLICE).alias("_slices"))
         .orderBy(F.desc("_slices"), *keys)
         .limit(MAX_HOT_KEYS)
     )
@@ -59,6 +63,23 @@ def lookup_join(
     return joined.drop("_slice")
 
 
+def is_hot_key() -> Column:
+    """Whether a key's ``fact_rows`` are more than one slice should take."""
+    return F.col("fact_rows") > ROWS_PER_SLICE
+
+
+def with_measured_size(table: DataFrame) -> DataFrame:
+    """``table``, written to the shared folder first if Spark's estimate says that it is too large to broadcast.
+
+    Spark takes a filtered aggregate to be nearly as large as its input. Written out, it has its real size.
+    """
+    if fits_broadcast(table):
+        return table
+    path = f"{scratch_folder(table.sparkSession, 'lookup')}/table"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -4,13 +4,13 @@
 aggregate, so a busy ad shrinks to one row per task before the shuffle and its events are never sorted.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numeric import sum_or_zero
-from tallyframe.operators.joins import lookup_join
+from tallyframe.operators.joins import is_hot_key, lookup_join, with_measured_size
 from tallyframe.operators.ranking import ascending
-from tallyframe.plans.ads.events import click_revenue, count_events, count_views, is_click, is_view
+from tallyframe.plans.ads.events import click_revenue, count_clicks, count_events, count_views, is_click, is_view
 
 AD_ON_PLATFORM = ("ad_id", "platform")
 
@@ -35,9 +35,12 @@ def never_viewed(ads: DataFrame) -> DataFrame:
 def never_viewed_events(ads: DataFrame) -> DataFrame:
     """The raw rows of the ads that were never viewed, to look for what they have in common."""
     known = _with_ad(ads)
-    unviewed = known.groupBy("ad_id").agg(count_views()).where(F.col("count_views") == 0).select("ad_id")
     # Views are most of the log and can never match, so they stay out of the join.
-    candidates = known.where(~is_view() | F.col("event").isNull()).select(
+    is_candidate = ~is_view() | F.col("event").isNull()
+    is_unviewed = F.col("count_views") == 0
+    per_ad = known.groupBy("ad_id").agg(count_views(), F.count_if(is_candidate).alias("fact_rows"))
+    notable = with_measured_size(per_ad.where(is_unviewed | is_hot_key()))
+    candidates = known.where(is_candidate).select(
         "ad_id",
         "event_time",
         "ad_cost",
@@ -48,19 +51,13 @@ def never_viewed_events(ads: DataFrame) -> DataFrame:
         "campaign_union_id",
         "has_video",
     )
-    return lookup_join(candidates, unviewed, ["ad_id"], "left_semi").drop("ad_id")
+    unviewed = notable.where(is_unviewed).select("ad_id")
+    return lookup_join(candidates, unviewed, ["ad_id"], "left_semi", key_sizes=notable).drop("ad_id")
 
 
 def click_before_view(ads: DataFrame) -> DataFrame:
     """Viewed ads whose first click is strictly earlier than their first view, earliest first."""
-    firsts = (
-        _with_ad(ads)
-        .groupBy("ad_id")
-        .agg(
-            F.min(F.when(is_click(), F.col("event_time"))).alias("first_click"),
-            F.min(F.when(is_view(), F.col("event_time"))).alias("first_view"),
-        )
-    )
+    firsts = _with_ad(ads).groupBy("ad_id").agg(_first_click(), _first_view())
     return ascending(firsts.where(F.col("first_click") < F.col("first_view")), "first_click", "ad_id")
 
 
@@ -69,10 +66,7 @@ def first_event_times(ads: DataFrame) -> DataFrame:
     return (
         ads.where(F.col("event").isNotNull() & F.col("event_time").isNotNull())
         .groupBy(*AD_ON_PLATFORM)
-        .agg(
-            F.min(F.when(is_click(), F.col("event_time"))).alias("first_click"),
-            F.min(F.when(~is_click(), F.col("event_time"))).alias("first_other"),
-        )
+        .agg(_first_click(), _first_time(~is_click()).alias("first_other"))
     )
 
 
@@ -100,13 +94,16 @@ def tracking_audit(ads: DataFrame) -> DataFrame:
     Rows without an ad or a time are ignored.
     """
     timed = _with_ad(ads).where(F.col("event_time").isNotNull())
-    first_views = timed.where(is_view()).groupBy(*AD_ON_PLATFORM).agg(F.min("event_time").alias("first_view"))
+    pairs = timed.groupBy(*AD_ON_PLATFORM).agg(_first_click(), _first_view(), count_clicks().alias("fact_rows"))
+    # Only the few pairs whose first click is suspect can have suspect clicks, so only they are looked up.
+    is_faulty = F.col("first_click").isNotNull() & _before_any_view("first_click")
+    notable = with_measured_size(pairs.where(is_faulty | is_hot_key()))
     clicks = timed.where(is_click()).select(
         *AD_ON_PLATFORM, "event_date", "event_time", click_revenue().alias("charge")
     )
-    suspect = F.col("first_view").isNull() | (F.col("event_time") < F.col("first_view"))
+    suspect = is_faulty & _before_any_view("event_time")
     return (
-        lookup_join(clicks, first_views, AD_ON_PLATFORM, "left")
+        lookup_join(clicks, notable.where(is_faulty), AD_ON_PLATFORM, "left", key_sizes=notable)
         .groupBy("event_date", "platform")
         .agg(
             F.count("*").alias("count_clicks"),
@@ -117,5 +114,21 @@ def tracking_audit(ads: DataFrame) -> DataFrame:
     )
 
 
+def _first_time(condition: Column) -> Column:
+    return F.min(F.when(condition, F.col("event_time")))
+
+
+def _first_click() -> Column:
+    return _first_time(is_click()).alias("first_click")
+
+
+def _first_view() -> Column:
+    return _first_time(is_view()).alias("first_view")
+
+
+def _before_any_view(time: str) -> Column:
+    return F.col("first_view").isNull() | (F.col(time) < F.col("first_view"))
+
+
 def _with_ad(ads: DataFrame) -> DataFrame:
     return ads.where(F.col("ad_id").isNotNull())

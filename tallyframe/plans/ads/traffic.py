@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.numeric import sum_or_zero
 from tallyframe.operators.ranking import ascending, largest_first, most_frequent
 from tallyframe.plans.ads.events import count_clicks, count_events, count_views, is_click
+from tallyframe.sources.inline import inline_table
 
 # 2^14 registers make a sketch of 8 KB with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -93,22 +94,25 @@ def spike_attribution(ads: DataFrame, k: int = 10) -> DataFrame:
     Rows without a date or an ad are ignored.
     """
     known = ads.where(F.col("event_date").isNotNull() & F.col("ad_id").isNotNull())
-    # As a literal, the day lets the second scan skip every later partition.
-    spike_date, all_clicks = most_frequent(known.where(is_click()), "event_date", "clicks", 1).first() or (None, 0)
+    clicks = known.where(is_click())
+    # The day and the k ads become literals, so each later scan skips the partitions that it has no use for.
+    spike_date, all_clicks = most_frequent(clicks, "event_date", "clicks", 1).first() or (None, 0)
     day = F.lit(spike_date).cast("date")
-    days_before = F.datediff(day, "event_date")
-    spike_click = is_click() & (days_before == 0)
+    on_the_day = F.col("event_date") == day
     per_ad = (
-        known.where(F.col("event_date") <= day)
+        clicks.where(F.col("event_date").between(F.date_sub(day, 1), day))
         .groupBy("ad_id")
         .agg(
             day.alias("spike_date"),
-            F.count_if(spike_click).alias("spike_clicks"),
-            F.count_if(is_click() & (days_before == 1)).alias("previous_clicks"),
-            F.try_divide(F.count_if(spike_click), F.lit(all_clicks)).alias("click_share"),
-            F.count_distinct(F.when(spike_click, F.col("platform"))).alias("platforms"),
-            (F.max(days_before) == 0).alias("is_new"),
+            F.count_if(on_the_day).alias("spike_clicks"),
+            F.count_if(~on_the_day).alias("previous_clicks"),
+            F.try_divide(F.count_if(on_the_day), F.lit(all_clicks)).alias("click_share"),
+            F.count_distinct(F.when(on_the_day, F.col("platform"))).alias("platforms"),
         )
         .where(F.col("spike_clicks") > 0)
     )
-    return largest_first(per_ad, F.col("spike_clicks") - F.col("previous_clicks"), "ad_id").limit(k)
+    leaders = largest_first(per_ad, F.col("spike_clicks") - F.col("previous_clicks"), "ad_id").take(k)
+
+    earlier = known.where((F.col("event_date") < day) & F.col("ad_id").isin([row.ad_id for row in leaders]))
+    is_new = ~F.array_contains(earlier.agg(F.collect_set("ad_id")).scalar(), F.col("ad_id"))
+    return inline_table(ads.sparkSession, leaders, per_ad.schema.toDDL()).withColumn("is_new", is_new)

@@ -26,32 +26,42 @@ def sides(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_both_strategies_match_nested_loops(spark, sides, how):
+def test_both_strategies_match_nested_loops(spark, sides, how, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 4)
     assert_rows(lookup_join(*sides, ["k", "p"], how), list(nested_loops(how)))
     with without_broadcasts(spark):
-        assert_rows(lookup_join(*sides, ["k", "p"], how, rows_per_slice=4), list(nested_loops(how)))
+        assert_rows(lookup_join(*sides, ["k", "p"], how), list(nested_loops(how)))
 
 
 def test_hot_keys_beyond_the_list_lose_no_rows(spark, sides, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 2)
     with without_broadcasts(spark):
-        assert_rows(lookup_join(*sides, ["k", "p"], rows_per_slice=2), list(nested_loops("inner")))
+        assert_rows(lookup_join(*sides, ["k", "p"]), list(nested_loops("inner")))
 
 
 def test_a_small_lookup_leaves_the_facts_in_place(sides):
     assert "hashpartitioning" not in executed_plan(lookup_join(*sides, ["k", "p"]))
 
 
-def test_a_third_of_all_rows_as_exact_copies_is_spread_over_tasks(spark):
+def test_a_third_of_all_rows_as_exact_copies_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 100)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("id")
     facts = spark.range(60_000, numPartitions=48).select(key)
     with without_broadcasts(spark), settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = lookup_join(facts, spark.range(60_000), ["id"], rows_per_slice=100)
+        joined = lookup_join(facts, spark.range(60_000), ["id"])
         sizes = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 60_000
     assert max(sizes) < 0.2 * 60_000
 
 
+def test_measuring_shows_that_an_aggregate_of_a_large_table_is_small(spark):
+    summary = spark.range(5_000_000).groupBy((F.col("id") % 3).alias("k")).count()
+    measured = joins.with_measured_size(summary)
+    assert not joins.fits_broadcast(summary) and joins.fits_broadcast(measured)
+    assert_rows(measured, summary)
+
+
 def test_joins_that_keep_lookup_rows_are_refused(sides):
     with pytest.raises(ValueError, match="unsupported"):
         lookup_join(*sides, ["k"], "full")

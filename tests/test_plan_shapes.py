@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from tallyframe.operators import joins
 from tallyframe.plans.ads import queries as ads
 from tallyframe.plans.staff import queries as staff
 from tallyframe.plans.taxi import queries as taxi
@@ -73,7 +74,8 @@ def test_top_k_is_no_full_sort(spark, data_dir, query):
 @pytest.mark.parametrize(
     "query", [ads.ads_never_viewed_events, ads.ads_tracking_audit, staff.office_companies], ids=by_name
 )
-def test_joins_give_the_same_rows_when_nothing_fits_a_broadcast(spark, any_data_dir, query):
+def test_joins_give_the_same_rows_when_nothing_fits_a_broadcast(spark, any_data_dir, query, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 10)
     expected = rows(query(spark, any_data_dir))
     with without_broadcasts(spark):
         assert_rows(query(spark, any_data_dir), expected)
