@@ -10,7 +10,7 @@ DECIMAL_NUMBER = r"\A[0-9]+(\.[0-9]+)?\z"
 
 def named(column: str) -> Column:
     """The column with exactly this name. CSV headers may hold dots, which ``F.col`` reads as nesting."""
-    return F.col(_quoted(column))
+    return F.col(quoted(column))
 
 
 def filled(column: str) -> Column:
@@ -30,9 +30,10 @@ def decimal_number(column: str) -> Column:
 
 def decimal_number_sql(column: str) -> str:
     """``decimal_number`` as SQL text, for pipeline stages that are saved with a model."""
-    cell = _quoted(column)
+    cell = quoted(column)
     return f"CASE WHEN {cell} RLIKE r'{DECIMAL_NUMBER}' THEN try_cast({cell} AS DOUBLE) END"
 
 
-def _quoted(column: str) -> str:
+def quoted(column: str) -> str:
+    """The column's name as an identifier in SQL text."""
     return "`" + column.replace("`", "``") + "`"

@@ -3,13 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What separates words: space, tab, line feed, carriage return and form feed.
-WORD_SEPARATORS = "[ \t\n\r\f]+"
+# A run of anything but space, tab, line feed, carriage return and form feed.
+WORD = "[^ \t\n\r\f]+"
 
 
 def words(text: Column) -> Column:
     """The words of a text as an array. Other white space, such as the no-break space, is part of a word."""
-    return F.array_remove(F.split(text, WORD_SEPARATORS), "")
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
 def before_first_space(text: Column) -> Column:

@@ -4,16 +4,18 @@ A point's mean squared distance to the members of a cluster is its squared dista
 plus the cluster's variance. One summary row per cluster therefore stands in for all its members.
 """
 
-import math
 from collections.abc import Sequence
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyframe.functions.numeric import varies
+from tallyframe.functions.cells import quoted
 from tallyframe.sources.folders import checkpoint
 
-CLUSTERS_PER_PASS = 2_000
+# Centres are compiled into the plan as constants, which is many times faster than looping over an array of
+# them. This bounds the size of that code.
+CLUSTERS_PER_PASS = 32
 
 
 def with_silhouette(
@@ -21,14 +23,11 @@ def with_silhouette(
 ) -> DataFrame:
     """Add each point's ``score``: 0 if it is alone in its cluster, and null if there is no other cluster.
 
-    The cluster and the measures may not be null. Tasks receive about ``clusters_per_pass`` summaries at a
-    time; more clusters than that take more passes.
+    The cluster and the measures may not be null. Every ``clusters_per_pass`` clusters take one pass.
     """
-    summaries = checkpoint(_summaries(points, cluster, measures))
-    passes = math.ceil(summaries.count() / clusters_per_pass)
     distances = points.withColumns(dict.fromkeys(["_own", "_other"], F.lit(None).cast("double")))
-    for number in range(passes):
-        share = summaries.where(F.pmod(F.xxhash64("cluster"), F.lit(passes)) == number)
+    summaries = _summaries(points, cluster, measures).toLocalIterator()
+    for number, share in enumerate(batched(summaries, clusters_per_pass)):
         distances = _measure_against(checkpoint(distances) if number else distances, share, cluster, measures)
 
     own, other = F.col("_own"), F.col("_other")
@@ -38,30 +37,26 @@ def with_silhouette(
 
 def _summaries(points: DataFrame, cluster: str, measures: Sequence[str]) -> DataFrame:
     # A constant measure is taken as it is: its rounded mean would put equal points a tiny distance apart.
-    centre = [F.when(varies(F.col(name)), F.avg(name)).otherwise(F.min(name)) for name in measures]
-    variance = sum(F.when(varies(F.col(name)), F.var_pop(name)).otherwise(0.0) for name in measures)
+    centre = (F.expr(f"IF(min({x}) < max({x}), avg({x}), min({x}))") for x in map(quoted, measures))
+    variance = " + ".join(f"IF(min({x}) < max({x}), var_pop({x}), 0)" for x in map(quoted, measures))
     return points.groupBy(F.col(cluster).alias("cluster")).agg(
-        F.count("*").alias("members"), F.array(*centre).alias("centre"), variance.alias("variance")
+        F.count("*").alias("members"), F.array(*centre).alias("centre"), F.expr(variance).alias("variance")
     )
 
 
-def _measure_against(points: DataFrame, summaries: DataFrame, cluster: str, measures: Sequence[str]) -> DataFrame:
+def _measure_against(points: DataFrame, summaries: Sequence[Row], cluster: str, measures: Sequence[str]) -> DataFrame:
     """Update each point's mean distance to the rest of its own cluster and to the nearest other one."""
-
-    def distance(summary: Column) -> Column:
-        gaps = (F.col(name) - summary["centre"][place] for place, name in enumerate(measures))
-        return sum((gap * gap for gap in gaps), summary["variance"])
-
-    def to_own(summary: Column) -> Column:
-        without_itself = F.try_divide(summary["members"], summary["members"] - 1)
-        return F.when(summary["cluster"] == F.col(cluster), distance(summary) * without_itself)
-
-    def to_other(summary: Column) -> Column:
-        return F.when(summary["cluster"] != F.col(cluster), distance(summary))
-
-    return (
-        points.withColumn("_summaries", summaries.agg(F.collect_list(F.struct("*"))).scalar())
-        .withColumn("_own", F.coalesce("_own", F.array_min(F.transform("_summaries", to_own))))
-        .withColumn("_other", F.least("_other", F.array_min(F.transform("_summaries", to_other))))
-        .drop("_summaries")
-    )
+    distances = {f"_distance_{place}": _mean_distance(summary, measures) for place, summary in enumerate(summaries)}
+    own, other = [], []
+    for name, summary in zip(distances, summaries):
+        is_member = F.col(cluster) == summary.cluster
+        other.append(F.when(~is_member, F.col(name)))
+        if summary.members > 1:
+            own.append(F.when(is_member, F.col(name) * (summary.members / (summary.members - 1))))
+    nearest = {"_own": F.coalesce("_own", *own), "_other": F.least("_other", *other)}
+    return points.withColumns(distances).withColumns(nearest).drop(*distances)
+
+
+def _mean_distance(summary: Row, measures: Sequence[str]) -> Column:
+    gaps = (f"({quoted(name)} - DOUBLE('{centre}'))" for name, centre in zip(measures, summary.centre))
+    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)) + summary.variance

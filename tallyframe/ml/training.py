@@ -1,12 +1,13 @@
 """Preparing rows for MLlib so that a fit is repeatable."""
 
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame
 
+from tallyframe.operators.caching import cached
 from tallyframe.operators.indexing import values_by_frequency
 
 _SINGLE_PARTITION_ROWS = 5_000
@@ -20,9 +21,8 @@ class NoUsableRows(ValueError):
     """There is nothing to learn from, or nothing to measure a model on."""
 
 
-@contextmanager
-def training_rows(table: DataFrame, key: str) -> Iterator[DataFrame]:
-    """Yield ``table`` cached, in a layout that depends only on its rows; ``key`` must be unique.
+def repeatable_layout(table: DataFrame, key: str) -> DataFrame:
+    """``table`` in partitions and an order that depend only on its rows; ``key`` must be unique.
 
     MLlib seeds its sampling per partition and draws in row order. With a fixed layout, the same rows give
     the same model whatever files they came from, and a partition lost with its executor is rebuilt as it was.
@@ -30,11 +30,13 @@ def training_rows(table: DataFrame, key: str) -> Iterator[DataFrame]:
     count = table.count()
     if count == 0:
         raise NoUsableRows("there are no usable training rows")
-    rows = table.repartition(_partition_count(count), key).sortWithinPartitions(key).persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    return table.repartition(_partition_count(count), key).sortWithinPartitions(key)
+
+
+def fit_cached(learner: Estimator, prepared: DataFrame) -> Model:
+    """Fit with the vectors cached. A learner reads them several times, and building them costs more than that."""
+    with cached(prepared.select(learner.getFeaturesCol(), learner.getLabelCol())) as rows:
+        return learner.fit(rows)
 
 
 def fit_indexer(table: DataFrame, outputs: Mapping[str, str], keep_unseen: bool) -> StringIndexerModel:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.cells import decimal_number, filled, named
+from tallyframe.functions.numeric import sum_or_zero
 
 # From narrowest to widest; a column gets the widest type that one of its cells needs.
 TYPE_NAMES = ("integer", "decimal", "text")
@@ -21,34 +22,28 @@ def profile_cells(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Null and empty cells are missing. The mean and the sample deviation cover the cells that are numbers.
     """
-
-    def summary(name: str) -> Column:
-        cell, number = filled(name), decimal_number(name)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(cell).alias("filled_cells"),
-            F.count_if(cell.isNull()).alias("missing_cells"),
+    # Equal cells are counted first, so each distinct one is shuffled, parsed and compared only once. A row
+    # of no copies for each column keeps the columns of an empty table in the report.
+    cells = table.select(F.posexplode(F.array(*map(filled, columns))).alias("place", "cell"))
+    unseen = table.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "null", "0")
+    counts = cells.groupBy("place", "cell").agg(F.count("*").alias("copies")).union(unseen)
+    counts = counts.withColumn("number", decimal_number("cell"))
+
+    cell, copies, number = F.col("cell"), F.col("copies"), F.col("number")
+    numbers = F.sum(F.when(number.isNotNull(), copies))
+    # The means are one row per column. Deviations from them stay accurate where a sum of squares would not.
+    means = counts.groupBy("place").agg((F.sum(copies * number) / numbers).alias("mean"))
+    return (
+        counts.join(F.broadcast(means), "place")
+        .groupBy(F.get(F.lit(list(columns)), "place").alias("column_name"))
+        .agg(
+            sum_or_zero(F.when(cell.isNotNull(), copies)).alias("filled_cells"),
+            sum_or_zero(F.when(cell.isNull(), copies)).alias("missing_cells"),
+            F.count(cell).alias("distinct_values"),
             F.min(cell).alias("min_text"),
             F.max(cell).alias("max_text"),
-            F.avg(number).alias("mean_value"),
-            F.stddev_samp(number).alias("stddev_value"),
-        )
-
-    # One long column of cells needs one shuffle; a distinct count per column would copy every whole row.
-    cells = F.array(*(F.struct(F.lit(name).alias("column_name"), filled(name).alias("cell")) for name in columns))
-    distinct = table.select(F.inline(cells)).groupBy("column_name").agg(F.count_distinct("cell").alias("values"))
-    return (
-        _one_row_each(table, [summary(name) for name in columns])
-        .join(distinct, "column_name", "left")
-        .select(
-            "column_name",
-            "filled_cells",
-            "missing_cells",
-            F.zeroifnull("values").alias("distinct_values"),
-            "min_text",
-            "max_text",
-            "mean_value",
-            "stddev_value",
+            F.min("mean").alias("mean_value"),
+            F.sqrt(F.try_divide(F.sum(copies * (number - F.col("mean")) ** 2), numbers - 1)).alias("stddev_value"),
         )
     )
 
@@ -82,7 +77,8 @@ def _type_evidence(table: DataFrame) -> DataFrame:
             F.max(F.octet_length(named(name))).alias("longest_cell"),
         )
 
-    return _one_row_each(table, [evidence(*column) for column in enumerate(table.columns, start=1)])
+    columns = F.array(*(evidence(*column) for column in enumerate(table.columns, start=1)))
+    return table.agg(columns.alias("columns")).select(F.inline("columns"))
 
 
 def _spark_type(type_name: str, longest_cell: int | None) -> str:
@@ -90,7 +86,3 @@ def _spark_type(type_name: str, longest_cell: int | None) -> str:
     if type_name == "integer" and longest_cell <= _DECIMAL_DIGITS:
         return "bigint" if longest_cell <= _BIGINT_DIGITS else f"decimal({_DECIMAL_DIGITS},0)"
     return "double" if type_name == "decimal" else "string"
-
-
-def _one_row_each(table: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-    return table.agg(F.array(*aggregates).alias("columns")).select(F.inline("columns"))

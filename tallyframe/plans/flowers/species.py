@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import IndexToString, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +13,9 @@ from tallyframe.functions.numeric import all_finite, flag
 from tallyframe.functions.sampling import DEFAULT_SEED, split_name
 from tallyframe.ml.metrics import accuracy, with_test_metric
 from tallyframe.ml.search.forests import validate_forests
-from tallyframe.ml.search.grid import FOLD, Grid, Trial, best_trial, param_map, require_filled_folds
-from tallyframe.ml.training import fit_indexer, training_rows
+from tallyframe.ml.search.grid import FOLD, Grid, Trial, best_trial, count_folded_rows, param_map
+from tallyframe.ml.training import fit_cached, fit_indexer, repeatable_layout
+from tallyframe.operators.caching import cached
 
 MEASURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 
@@ -35,13 +36,18 @@ class TunedForest:
     usable_rows: int
 
 
+def usable(flowers: DataFrame) -> DataFrame:
+    """The flowers with a species and four finite measures."""
+    return flowers.where(F.col("species").isNotNull() & all_finite(MEASURES))
+
+
 def held_out_predictions(flowers: DataFrame, learner: Estimator, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit ``learner`` on the train split; predict every usable flower's label and add the test accuracy."""
-    rows, _ = _labelled(flowers)
-    rows = rows.withColumn("split", split_name("sample_id", TEST_SHARES, seed))
-    with training_rows(rows.where(F.col("split") == "train"), "sample_id") as train:
-        model = learner.fit(_assembler().transform(train))
-    scored = model.transform(_assembler().transform(rows)).select(
+    rows = usable(flowers).withColumn("split", split_name("sample_id", TEST_SHARES, seed))
+    preparation = _fit_preparation(rows)
+    train = repeatable_layout(rows.where(F.col("split") == "train"), "sample_id")
+    model = fit_cached(learner, preparation.transform(train))
+    scored = model.transform(preparation.transform(rows)).select(
         "sample_id", "species", F.col("label").cast("int"), "split", F.col("prediction").cast("int")
     )
     return with_test_metric(scored, "test_accuracy", accuracy("label"))
@@ -49,26 +55,24 @@ def held_out_predictions(flowers: DataFrame, learner: Estimator, seed: int = DEF
 
 def tune_forest(flowers: DataFrame, grid: Grid = FOREST_GRID, seed: int = DEFAULT_SEED) -> TunedForest:
     """Score every setting by weighted F1 on one validation split, and refit the best on all usable rows."""
-    rows, indexer = _labelled(flowers)
+    rows = usable(flowers)
+    preparation = _fit_preparation(rows)
     # The validation rows are fold 0, the only one that is held out.
-    rows = rows.withColumn(FOLD, flag(split_name("sample_id", TUNING_SHARES, seed) == "fit"))
+    fold = flag(split_name("sample_id", TUNING_SHARES, seed) == "fit").alias(FOLD)
+    vectors = preparation.transform(repeatable_layout(rows, "sample_id")).select("features", "label", fold)
     learner = RandomForestClassifier(seed=seed)
-    with training_rows(rows, "sample_id") as cached:
-        require_filled_folds(cached, 2)
-        prepared = _assembler().transform(cached)
-        trials = validate_forests(learner, grid, prepared, folds=1)
+    with cached(vectors):
+        usable_rows = count_folded_rows(vectors, 2)
+        trials = validate_forests(learner, grid, vectors, folds=1)
         best = best_trial(trials, larger_is_better=True)
-        forest = learner.fit(prepared, param_map(learner, best.setting))
-        namer = IndexToString(inputCol="prediction", outputCol="predicted_species", labels=indexer.labelsArray[0])
-        return TunedForest(trials, best, PipelineModel([_assembler(), forest, namer]), cached.count())
-
+        forest = learner.fit(vectors, param_map(learner, best.setting))
 
-def _labelled(flowers: DataFrame) -> tuple[DataFrame, StringIndexerModel]:
-    """The flowers with a species and finite measures, their species numbered by frequency as ``label``."""
-    usable = flowers.where(F.col("species").isNotNull() & all_finite(MEASURES))
-    indexer = fit_indexer(usable, {"species": "label"}, keep_unseen=False)
-    return indexer.transform(usable), indexer
+    indexer, assembler = preparation.stages
+    namer = IndexToString(inputCol="prediction", outputCol="predicted_species", labels=indexer.labelsArray[0])
+    return TunedForest(trials, best, PipelineModel([assembler, forest, namer]), usable_rows)
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=list(MEASURES), outputCol="features")
+def _fit_preparation(flowers: DataFrame) -> PipelineModel:
+    """The stages that number the species by frequency as ``label``, and pack the measures into a vector."""
+    indexer = fit_indexer(flowers, {"species": "label"}, keep_unseen=False)
+    return PipelineModel([indexer, VectorAssembler(inputCols=list(MEASURES), outputCol="features")])

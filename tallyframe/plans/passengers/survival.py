@@ -20,7 +20,8 @@ from tallyframe.functions.numeric import flag
 from tallyframe.functions.sampling import DEFAULT_SEED, split_name
 from tallyframe.ml.metrics import accuracy, classification_metrics, with_test_metric
 from tallyframe.ml.persistence import load_model, publish_model
-from tallyframe.ml.training import fit_indexer, training_rows
+from tallyframe.ml.training import fit_indexer, repeatable_layout
+from tallyframe.operators.caching import cached
 from tallyframe.operators.concurrency import map_concurrently
 from tallyframe.operators.imputation import column_mean
 from tallyframe.plans.passengers.cleaning import DEFAULT_PORT
@@ -65,11 +66,12 @@ def fit(
     train: DataFrame, learners: Mapping[str, Learner], family_features: Sequence[str]
 ) -> dict[str, PipelineModel]:
     """Fit one pipeline per learner. The fill values and category numbers come from ``train`` alone."""
-    with training_rows(train, "passenger_id") as rows:
-        parser = _fit_parser(rows)
-        indexer = fit_indexer(parser.transform(rows), {"sex": "sex_index", "port": "port_index"}, keep_unseen=True)
+    with cached(train):
+        laid_out = repeatable_layout(train, "passenger_id")
+        parser = _fit_parser(train)
+        indexer = fit_indexer(parser.transform(train), {"sex": "sex_index", "port": "port_index"}, keep_unseen=True)
         assembler = VectorAssembler(inputCols=[*BASE_FEATURES, *family_features], outputCol="features")
-        prepared = PipelineModel([parser, indexer, assembler]).transform(rows)
+        prepared = PipelineModel([parser, indexer, assembler]).transform(laid_out).select("features", "survived")
         categories = max(map(len, indexer.labelsArray)) + 1
 
         def fit_one(make_learner: Learner) -> PipelineModel:
@@ -79,7 +81,8 @@ def fit(
                 learner.setMaxBins(max(learner.getMaxBins(), categories))
             return PipelineModel([parser, indexer, assembler, learner.fit(prepared)])
 
-        return dict(zip(learners, map_concurrently(train.sparkSession, fit_one, learners.values())))
+        with cached(prepared):
+            return dict(zip(learners, map_concurrently(train.sparkSession, fit_one, learners.values())))
 
 
 def fit_forest(train: DataFrame) -> PipelineModel:

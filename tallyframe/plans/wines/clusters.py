@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.numeric import all_finite
 from tallyframe.ml.silhouette import with_silhouette
-from tallyframe.ml.training import training_rows
+from tallyframe.ml.training import repeatable_layout
+from tallyframe.operators.caching import cached
 from tallyframe.sources.folders import checkpoint
 
 MEASURES = (
@@ -32,8 +33,8 @@ def kmeans_clusters(wines: DataFrame, k: int = 3, seed: int = 1, max_iterations:
     measured = wines.where(all_finite(MEASURES)).select("sample_id", *MEASURES)
     assembler = VectorAssembler(inputCols=list(MEASURES), outputCol="features")
     learner = KMeans(k=k, seed=seed, maxIter=max_iterations, predictionCol="cluster_id")
-    with training_rows(measured, "sample_id") as rows:
-        model = learner.fit(assembler.transform(rows))
+    with cached(assembler.transform(repeatable_layout(measured, "sample_id")).select("features")) as vectors:
+        model = learner.fit(vectors)
     clustered = model.transform(assembler.transform(measured)).drop("features")
     silhouette = with_silhouette(clustered, "cluster_id", MEASURES).agg(F.avg("score")).scalar()
     return clustered.select("sample_id", "cluster_id", silhouette.alias("silhouette"))

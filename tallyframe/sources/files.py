@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyframe.functions.sampling import DEFAULT_SEED, split_name
-from tallyframe.sources.folders import require_absent
+from tallyframe.sources.folders import checkpoint, require_absent
 
 FORMATS = ("csv", "json", "parquet")
 
@@ -85,15 +85,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def write_splits(
     table: DataFrame, root: str, key: str, shares: Mapping[str, float], seed: int = DEFAULT_SEED
 ) -> None:
-    """Divide ``table`` by a hash of ``key`` and write each part as Parquet to ``root/<name>``."""
+    """Compute ``table`` once, divide it by a hash of ``key``, and write each part to ``root/<name>``."""
     require_absent(table.sparkSession, *(f"{root}/{name}" for name in shares))
     split = split_name(key, shares, seed)
-    table.persist()
-    try:
-        for name in shares:
-            table.where(split == name).write.parquet(f"{root}/{name}")
-    finally:
-        table.unpersist()
+    computed = checkpoint(table)
+    for name in shares:
+        computed.where(split == name).write.parquet(f"{root}/{name}")
 
 
 def read_splits(spark: SparkSession, root: str, names: tuple[str, ...] = ("train", "test")) -> DataFrame:

@@ -15,6 +15,10 @@ _CORE_WIDTH, _CORE_HEIGHT, _CORE_BITS = (18, 2), (20, 2), (24, 2)
 # The sizes of the file header, of the oldest ("core") picture header, and of the shortest modern one.
 _FILE_HEADER_BYTES, _CORE_HEADER_BYTES, _INFO_HEADER_BYTES = 14, 12, 40
 
+# Spark budgets 4 MB for opening a file, so an input split holds at most 32 pictures. That is too little work
+# for a task that may first have to load a network.
+_SPLITS_PER_TASK = 32
+
 
 def read_class_folders(spark: SparkSession, root: str, any_format: bool = False) -> DataFrame:
     """The ``folder``, ``file_name`` and ``image`` of every readable picture in the folders under ``root``.
@@ -28,11 +32,15 @@ def read_class_folders(spark: SparkSession, root: str, any_format: bool = False)
         image = _image(width, F.col("image.height"), channels, width * channels, F.lit(False), F.col("image.data"))
         pictures = files.select("_metadata.file_path", image.alias("image"))
     else:
-        pictures = decode_bitmaps(reader.format("binaryFile").load(root).select("_metadata.file_path", "content"))
+        files = reader.format("binaryFile").load(root)
+        pictures = decode_bitmaps(files.select("_metadata.file_path", "content"))
     # The path is percent-encoded, but a plus in it is a plus and not a space.
     parts = F.split(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), "/")
-    return pictures.where(F.col("image").isNotNull()).select(
-        F.element_at(parts, -2).alias("folder"), F.element_at(parts, -1).alias("file_name"), "image"
+    tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS_PER_TASK)
+    return (
+        pictures.where(F.col("image").isNotNull())
+        .select(F.element_at(parts, -2).alias("folder"), F.element_at(parts, -1).alias("file_name"), "image")
+        .coalesce(tasks)
     )
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyframe.sources.tables import SCHEMAS, table_path
+from tests.hostile import spoil
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +17,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Hundreds of tiny queries spend their time on compiling code and recording call sites.
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -48,11 +52,22 @@ def empty_dir(data_dir, tmp_path_factory) -> str:
     return folder
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd", "empty"])
-def any_data_dir(request, data_root, empty_dir) -> str:
-    """In turn: ordinary tables, tables full of nulls and repeats, and empty tables."""
-    if request.param == "empty":
-        return empty_dir
+@pytest.fixture(scope="session")
+def hostile_dir(data_root, tmp_path_factory) -> str:
+    """The smallest tables, with extreme values strewn over every column."""
+    folder = str(tmp_path_factory.mktemp("hostile"))
+    for table in SCHEMAS:
+        ordinary = pq.read_table(table_path(str(data_root / "sf0.001"), table))
+        pq.write_table(spoil(table, ordinary), table_path(folder, table))
+    return folder
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd", "hostile", "empty"])
+def any_data_dir(request, data_root, hostile_dir, empty_dir) -> str:
+    """In turn: ordinary tables, tables full of nulls and repeats, tables with extreme values, and empty ones."""
+    built = {"hostile": hostile_dir, "empty": empty_dir}
+    if request.param in built:
+        return built[request.param]
     if request.param == "odd" and not (data_root / "odd").exists():
         pytest.skip("this data folder has no odd tables")
     return str(data_root / request.param)

@@ -7,23 +7,20 @@ from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
 from tallyframe.ml.persistence import load_model, publish_model
-from tallyframe.ml.training import NoUsableRows, fit_indexer, training_rows
+from tallyframe.ml.training import NoUsableRows, fit_indexer, repeatable_layout
 from tests.support import assert_rows, rows
 
 
 def test_the_layout_depends_on_the_rows_alone(spark):
-    layouts = []
-    for table in (spark.range(30_000, numPartitions=2), spark.range(29_999, -1, -1, numPartitions=11)):
-        with training_rows(table, "id") as laid_out:
-            layouts.append(rows(laid_out.select(F.spark_partition_id(), "id")))
-        assert not laid_out.is_cached
+    tables = (spark.range(30_000, numPartitions=2), spark.range(29_999, -1, -1, numPartitions=11))
+    layouts = [rows(repeatable_layout(table, "id").select(F.spark_partition_id(), "id")) for table in tables]
     assert layouts[0] == layouts[1]
     assert len({partition for partition, _ in layouts[0]}) > 1
 
 
 def test_no_rows_give_a_clear_error(spark):
-    with pytest.raises(NoUsableRows), training_rows(spark.range(0), "id"):
-        pass
+    with pytest.raises(NoUsableRows):
+        repeatable_layout(spark.range(0), "id")
 
 
 def test_the_indexer_orders_ties_by_code_point_and_can_keep_unseen_values(spark):

@@ -55,7 +55,9 @@ def test_above_average_has_no_rounding_error(spark, values, kind, expected):
     assert [row.v for row in statistics.above_average(values_of(spark, values, kind), "v").collect()] == expected
 
 
-@pytest.mark.parametrize(("known", "digits", "filler"), [([2, 3], None, 2.5), ([2, 3], 0, 2), ([3, 4], 0, 4), ([], 0, None)])
+@pytest.mark.parametrize(
+    ("known", "digits", "filler"), [([2, 3], None, 2.5), ([2, 3], 0, 2), ([3, 4], 0, 4), ([], 0, None)]
+)
 def test_fill_with_mean_rounds_halves_to_even(spark, known, digits, filler):
     filled = fill_with_mean(values_of(spark, [*known, None], "int"), "v", digits)
     assert [row.v for row in filled.collect()] == [*known, filler]

@@ -130,7 +130,8 @@ def test_a_network_too_large_to_broadcast_is_refused(spark, tmp_path, monkeypatc
 
 
 def test_the_classifier_learns_from_folders_and_skips_what_it_cannot_use(spark, data_dir, tmp_path):
-    files = {f"{row.folder}/{row.image_id}.bmp": row.content for row in read_table(spark, data_dir, "pet_images").collect()}
+    stored = read_table(spark, data_dir, "pet_images").collect()
+    files = {f"{row.folder}/{row.image_id}.bmp": row.content for row in stored}
     root = write_files(tmp_path / "images", files | {"bird/1.bmp": bmp(PICTURE), "cat/dot.bmp": bmp(PICTURE[:1, :1])})
     scored = image_classifier.run(spark, root, f"{tmp_path}/model").toPandas()
 

@@ -7,6 +7,7 @@ import pytest
 
 from tallyframe.operators import joins
 from tallyframe.plans.ads import queries as ads
+from tallyframe.plans.passengers import queries as passengers
 from tallyframe.plans.staff import queries as staff
 from tallyframe.plans.taxi import queries as taxi
 from tests.support import assert_rows, executed_plan, rows, without_broadcasts
@@ -43,6 +44,7 @@ def test_no_report_pairs_all_rows_or_calls_python_per_row(spark, data_dir, query
         ads.ads_ctr_summary,
         ads.ads_never_viewed,
         ads.ads_revenue_split,
+        passengers.passenger_profile,
         staff.employee_filter_counts,
         taxi.taxi_describe,
     ],
