@@ -6,6 +6,8 @@ day again replaces it in both areas, and leaves the other days alone. Rows witho
 """
 
 import argparse
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,12 @@ _AREAS = ("table", "quarantine")
 _STORED = f"{SCHEMAS['ads_data']}, status string"
 
 
+class _DayFolder(NamedTuple):
+    path: str
+    area: str
+    replaced: bool
+
+
 def row_status() -> Column:
     """``loaded``, or the first reason why the row cannot be used."""
     return (
@@ -57,6 +65,11 @@ def load_report(spark: SparkSession, store: str) -> DataFrame:
     return stored.groupBy("event_date", "status").agg(F.count("*").alias("row_count"))
 
 
+def replaced_folders(spark: SparkSession, store: str) -> list[str]:
+    """The day folders that a later load has replaced. Only these may be cleared away: old loads hold live days."""
+    return [folder.path for folder in _day_folders(spark, store) if folder.replaced]
+
+
 def ads_partitioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a data folder's clickstream into a new store and report what it holds."""
     store = scratch_folder(spark, "ads-load")
@@ -64,13 +77,17 @@ def ads_partitioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_report(spark, store)
 
 
-def _read_area(spark: SparkSession, store: str, area: str) -> DataFrame:
-    paths: list[str] = []
-    replaced: set[str] = set()
+def _day_folders(spark: SparkSession, store: str) -> Iterator[_DayFolder]:
+    loaded_later: set[str] = set()
     for version in VersionedFolder(spark, store).published():
-        days = {name: children(spark, f"{version}/area={name}") for name in _AREAS}
-        paths += [f"{version}/area={area}/{day}" for day in days[area] if day not in replaced]
-        replaced.update(*days.values())
+        found = [(area, day) for area in _AREAS for day in children(spark, f"{version}/area={area}")]
+        for area, day in found:
+            yield _DayFolder(f"{version}/area={area}/{day}", area, replaced=day in loaded_later)
+        loaded_later.update(day for _, day in found)
+
+
+def _read_area(spark: SparkSession, store: str, area: str) -> DataFrame:
+    paths = [folder.path for folder in _day_folders(spark, store) if folder.area == area and not folder.replaced]
     no_rows = inline_table(spark, [], _STORED)
     if not paths:
         return no_rows

@@ -63,7 +63,7 @@ def fan_out_calculation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, input_path: str, column: str) -> DataFrame:
-    source = read_columns(spark, input_path, dict.fromkeys(["id", column]))
+    source = read_columns(spark, input_path, ["id", column])
     return source.select("id", F.col(column).cast("bigint").alias("input_value"))
 
 

@@ -1,4 +1,4 @@
-"""Convert a Parquet table to CSV with a header, compare the sizes, and check that the types read back."""
+"""Convert a Parquet table to CSV with a header, compare the sizes, and check that types and values read back."""
 
 import argparse
 import logging
@@ -6,10 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyframe.operators.verification import require_same_rows
 from tallyframe.session import job_session
 from tallyframe.sources.files import read_csv, write_csv
 from tallyframe.sources.folders import data_bytes, require_absent, scratch_folder
-from tallyframe.sources.tables import require_schema, table_path
+from tallyframe.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -24,15 +25,12 @@ class Conversion:
 
 
 def run(spark: SparkSession, input_path: str, output_dir: str) -> Conversion:
-    """Write the CSV to ``output_dir``, which may not exist.
-
-    Reading ``restored`` fails on a header that names other columns, and on a cell that is not of its type.
-    """
+    """Write the CSV to ``output_dir``, which may not exist, and fail unless it reads back as the source."""
     require_absent(spark, output_dir)
     source = spark.read.parquet(input_path)
     write_csv(source, output_dir, header=True)
     restored = read_csv(spark, output_dir, header=True, schema=source.schema)
-    require_schema(restored, source.schema.toDDL())
+    require_same_rows(source, restored)
     conversion = Conversion(restored, data_bytes(spark, input_path), data_bytes(spark, output_dir))
     log.info("Parquet: %d bytes, CSV: %d bytes", conversion.parquet_bytes, conversion.csv_bytes)
     return conversion
@@ -49,8 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="a new folder for the CSV")
     args = parser.parse_args(argv)
     with job_session("CSV conversion") as spark:
-        # Parsing every cell once is what proves the types.
-        run(spark, args.input, args.output).restored.write.format("noop").mode("append").save()
+        run(spark, args.input, args.output)
 
 
 if __name__ == "__main__":

@@ -1,4 +1,4 @@
-"""Export one table as CSV without a header, as JSON lines and as Parquet."""
+"""Export one table as CSV without a header, as JSON lines and as Parquet, and read each copy back."""
 
 import argparse
 from functools import reduce
@@ -8,17 +8,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyframe.operators.concurrency import map_concurrently
+from tallyframe.operators.verification import require_same_rows
 from tallyframe.session import job_session
 from tallyframe.sources.files import FORMATS, read_as, write_as
 from tallyframe.sources.folders import require_absent, scratch_folder
 from tallyframe.sources.tables import table_path
 
 
-def run(spark: SparkSession, input_path: str, output_dir: str, single_file: bool = False) -> DataFrame:
-    """Write ``output_dir/<format>`` for every format, none of which may exist, and return ``read_exports``."""
+def run(
+    spark: SparkSession, input_path: str, output_dir: str, files: int | None = None, verify: bool = False
+) -> DataFrame:
+    """Write ``output_dir/<format>`` for every format, none of which may exist, and return ``read_exports``.
+
+    ``files`` sets the number of files per format. With ``verify``, a copy that differs is an error.
+    """
     require_absent(spark, *(f"{output_dir}/{name}" for name in FORMATS))
     table = spark.read.parquet(input_path)
-    map_concurrently(spark, lambda name: write_as(table, f"{output_dir}/{name}", name, single_file), FORMATS)
+    map_concurrently(spark, lambda name: write_as(table, f"{output_dir}/{name}", name, files), FORMATS)
+    if verify:
+        require_same_rows(table, *(read_as(spark, f"{output_dir}/{name}", name, table.schema) for name in FORMATS))
     return read_exports(spark, output_dir, table.schema)
 
 
@@ -40,10 +48,10 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("input", help="a Parquet file or folder")
     parser.add_argument("output", help="the folder that receives csv/, json/ and parquet/")
-    parser.add_argument("--single-file", action="store_true", help="one file per format; for small tables")
+    parser.add_argument("--files", type=int, help="files per format; 1 suits small tables only")
     args = parser.parse_args(argv)
     with job_session("format export") as spark:
-        run(spark, args.input, args.output, args.single_file)
+        run(spark, args.input, args.output, args.files, verify=True)
 
 
 if __name__ == "__main__":

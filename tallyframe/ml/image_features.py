@@ -57,7 +57,8 @@ def _cell_means(pixels: np.ndarray, cells: int) -> np.ndarray:
 
 
 def _blend(pixels: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    return (rows @ pixels.transpose(2, 0, 1) @ columns.T).transpose(1, 2, 0)
+    """Weighted sums of the pixel rows, and then of the columns."""
+    return columns @ (rows @ pixels.reshape(len(pixels), -1)).reshape(len(rows), -1, 3)
 
 
 def _pixels(width: int, height: int, channels: int, row_bytes: int, bottom_up: bool, data: bytes) -> np.ndarray:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from tallyframe.operators.caching import cached
 from tallyframe.operators.indexing import values_by_frequency
 
-_SINGLE_PARTITION_ROWS = 5_000
+_MIN_PARTITIONS = 2
+_SMALL_PARTITION_ROWS = 5_000
 _MAX_PARTITION_ROWS = 2_000_000
 
 # The categories become part of the model, which is sent to every task.
@@ -57,4 +58,4 @@ def fit_indexer(table: DataFrame, outputs: Mapping[str, str], keep_unseen: bool)
 
 def _partition_count(rows: int) -> int:
     """Learners make many short passes, so small tables get few tasks. The cluster's size plays no part."""
-    return math.ceil(max(math.sqrt(rows / _SINGLE_PARTITION_ROWS), rows / _MAX_PARTITION_ROWS))
+    return math.ceil(max(_MIN_PARTITIONS, math.sqrt(rows / _SMALL_PARTITION_ROWS), rows / _MAX_PARTITION_ROWS))

@@ -19,6 +19,9 @@ def exact_quantile(table: DataFrame, column: str, level: float, by: Sequence[str
     The quantile lies at position ``level * (n - 1)`` of the sorted values, interpolated linearly. Values are
     first counted in narrow bands; the counts tell which one or two bands hold that position, and only the
     distinct values of those bands are sorted. Without ``by`` there is exactly one row, even for no values.
+
+    Bands are relative to size, which suits rates, prices and counts. Values that agree in their leading
+    digits, such as timestamps, would share one band: subtract their common offset first.
     """
     if not 0 <= level <= 1:
         raise ValueError(f"level must lie between 0 and 1, not {level}")
@@ -30,8 +33,8 @@ def exact_quantile(table: DataFrame, column: str, level: float, by: Sequence[str
     distinct_values = values.groupBy(*by, "_band", "_value").agg(F.count("*").alias("_copies"))
     candidates = join_matching_nulls(distinct_values, _bands_at_level(values, level, by), [*by, "_band"])
 
-    in_band = Window.partitionBy(*by, "_band").orderBy("_value")
-    ranked = candidates.withColumn("_last_rank", F.col("_first_rank") + F.sum("_copies").over(in_band) - 1)
+    so_far = Window.partitionBy(*by).orderBy("_value")
+    ranked = candidates.withColumn("_last_rank", F.min("_first_rank").over(so_far) + F.sum("_copies").over(so_far) - 1)
     lower = F.min(F.when(F.col("_last_rank") >= F.floor("_position"), F.col("_value")))
     upper = F.min(F.when(F.col("_last_rank") >= F.ceil("_position"), F.col("_value")))
     fraction = F.min(F.col("_position") - F.floor("_position"))

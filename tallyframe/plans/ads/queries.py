@@ -148,6 +148,11 @@ def ad_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.click_rates(_ads(spark, data_dir), min_views=0)
 
 
+def ad_cost_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each ad started out as paid by the view or by the click."""
+    return features.ad_features(_ads(spark, data_dir)).select("ad_id", "cpm", "cpc")
+
+
 def ad_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every audience and video setting that each ad ran with."""
     return features.attribute_variants(_ads(spark, data_dir))

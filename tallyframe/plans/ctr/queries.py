@@ -30,15 +30,16 @@ def ctr_boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ctr_tree_grid_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The cross-validated error of every tree setting. The refitted winner is saved with these errors."""
-    return _grid_report(spark, data_dir, "tree", model_dir)
+    return family_grid_report(spark, data_dir, "tree", model_dir)
 
 
 def ctr_linear_grid_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The cross-validated error of every elastic-net setting. The refitted winner is saved likewise."""
-    return _grid_report(spark, data_dir, "linear", model_dir)
+    return family_grid_report(spark, data_dir, "linear", model_dir)
 
 
-def _grid_report(spark: SparkSession, data_dir: str, family: str, model_dir: str | None) -> DataFrame:
+def family_grid_report(spark: SparkSession, data_dir: str, family: str, model_dir: str | None = None) -> DataFrame:
+    """The grid report of any of ``tuning.FAMILIES``. Without ``model_dir`` the winner goes to a scratch folder."""
     train = _examples(spark, data_dir).where(F.col("source_file") == "train")
     [tuned] = tuning.tune(train, {family: tuning.FAMILIES[family]})
     reports.save_tuned(spark, tuned, model_dir or f"{scratch_folder(spark, 'ctr-grid')}/model")

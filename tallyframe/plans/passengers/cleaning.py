@@ -8,7 +8,7 @@ from tallyframe.functions.numeric import flag
 from tallyframe.operators.imputation import fill_with_mean
 from tallyframe.operators.indexing import index_by_frequency
 from tallyframe.sources.files import read_csv_cells
-from tallyframe.sources.tables import require_columns
+from tallyframe.sources.tables import select_columns
 
 # The port at which most passengers boarded, assumed where none is given.
 DEFAULT_PORT = "S"
@@ -18,8 +18,7 @@ CLEANING_INPUTS = ("survived", "pclass", "sex", "age", "sibsp", "parch", "embark
 
 def read_passenger_csv(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
     """Read a list with a header: ``passenger_id`` as a number, and ``columns`` as text."""
-    cells = read_csv_cells(spark, path)
-    require_columns(cells, ["passenger_id", *columns])
+    cells = select_columns(read_csv_cells(spark, path), ["passenger_id", *columns])
     return cells.select(F.col("passenger_id").cast("bigint"), *columns)
 
 

@@ -51,17 +51,17 @@ def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
     return _csv_reader(spark).csv(path, header=True)
 
 
-def write_as(table: DataFrame, path: str, file_format: str, single_file: bool = False) -> None:
+def write_as(table: DataFrame, path: str, file_format: str, files: int | None = None) -> None:
     """Write in one of ``FORMATS``, CSV without a header.
 
-    ``single_file`` makes one task write everything, which suits small extracts only. The rows are still
-    computed in parallel.
+    By default each task writes its own files. ``files`` shuffles the rows into that many instead; unlike
+    ``coalesce``, this leaves the work before the write parallel. A single file suits small extracts only.
     """
     _require_known(file_format)
-    if single_file:
-        table = table.repartition(1)
+    if files is not None:
+        table = table.repartition(files)
     if file_format == "csv":
-        write_csv(table, path, header=False, rows_per_file=0 if single_file else CSV_ROWS_PER_FILE)
+        write_csv(table, path, header=False, rows_per_file=0 if files else CSV_ROWS_PER_FILE)
     elif file_format == "json":
         table.write.options(**_TIMESTAMPS).json(path)
     else:

@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyframe.functions.cells import named
+
 SCHEMAS = {
     "ads_data": """
         event_date date, event_time timestamp_ntz, event string, platform string, ad_id bigint,
@@ -36,6 +38,9 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string",
 }
 
+# What some clickstream exports call these columns.
+SHORT_NAMES = {"event_date": "date", "event_time": "time"}
+
 
 class SchemaError(ValueError):
     """An input lacks a column that a job needs, or holds it with another type."""
@@ -47,23 +52,36 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a known table with its declared schema, so that planning opens no file."""
+    """Read a known table with its declared schema, so that planning opens no file.
+
+    As with a table in a metastore, a column that the files lack reads as null.
+    """
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def read_columns(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
-    """Read the named columns from Parquet of unknown origin, failing if one is missing."""
-    table = spark.read.parquet(path)
-    columns = list(columns)
-    require_columns(table, columns)
-    return table.select(*columns)
+    """``select_columns`` from Parquet of unknown origin."""
+    return select_columns(spark.read.parquet(path), columns)
+
+
+def select_columns(table: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The wanted ``columns``, or a ``SchemaError`` that names every missing one.
+
+    Case and underscores may differ, so ``PassengerId`` serves as ``passenger_id``; see also ``SHORT_NAMES``.
+    """
 
+    def plain(name: str) -> str:
+        return name.replace("_", "").lower()
 
-def require_columns(table: DataFrame, columns: Iterable[str]) -> None:
-    """Raise ``SchemaError`` naming every one of ``columns`` that ``table`` lacks."""
-    missing = [name for name in columns if name not in table.columns]
+    spellings = {plain(name): name for name in table.columns} | {name: name for name in table.columns}
+    sources = {
+        name: spellings.get(name) or spellings.get(plain(name)) or spellings.get(SHORT_NAMES.get(name))
+        for name in columns
+    }
+    missing = [name for name, source in sources.items() if source is None]
     if missing:
         raise SchemaError(f"missing columns: {', '.join(missing)}")
+    return table.select(*(named(source).alias(name) for name, source in sources.items()))
 
 
 def require_schema(table: DataFrame, schema: str) -> None:

@@ -9,7 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 @dataclass(frozen=True)
 class Feed:
-    """Without ``poll_seconds`` a stream stops once it has read the files that were there at its start."""
+    """Without ``poll_seconds`` a stream stops once it has read the files that were there at its start.
+
+    Rows may be of any age, but files must be stamped on arrival: Spark overlooks a file whose modification
+    time is over a week before that of the newest one.
+    """
 
     folder: str
     checkpoint_dir: str

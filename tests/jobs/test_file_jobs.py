@@ -83,7 +83,7 @@ def test_the_conversion_reports_both_sizes(spark, data_dir, tmp_path):
 
 def test_an_export_can_be_one_file_per_format(spark, tmp_path):
     spark.range(6, numPartitions=3).write.parquet(f"{tmp_path}/in")
-    format_export.main([f"{tmp_path}/in", f"{tmp_path}/out", "--single-file"])
+    format_export.main([f"{tmp_path}/in", f"{tmp_path}/out", "--files", "1"])
     assert sorted(file.parent.name for file in tmp_path.glob("out/*/part-*")) == ["csv", "json", "parquet"]
     assert sorted(lines_in(tmp_path / "out" / "csv")) == list("012345")
 

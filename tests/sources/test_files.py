@@ -38,7 +38,7 @@ def test_only_the_start_of_a_file_can_hold_a_byte_order_mark(spark, tmp_path):
 def test_the_first_cell_of_a_csv_does_not_set_its_dialect(spark, tmp_path, text):
     expected = [(text, 1), ("plain", 2), (text, 3)]
     table = inline_table(spark, expected, "text string, id int")
-    files.write_as(table, f"{tmp_path}/out", "csv", single_file=True)
+    files.write_as(table, f"{tmp_path}/out", "csv", files=1)
     assert_rows(files.read_as(spark, f"{tmp_path}/out", "csv", table.schema), expected)
 
 
