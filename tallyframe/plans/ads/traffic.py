@@ -83,7 +83,8 @@ def drilldown(ads: DataFrame, ad_id: int) -> DataFrame:
 def top_clicked_history(ads: DataFrame, day: date, k: int = 10) -> DataFrame:
     """Daily event counts, over all dates, of the ``k`` ads that were clicked most on ``day``."""
     clicks = ads.where(is_click() & (F.col("event_date") == day) & F.col("ad_id").isNotNull())
-    leaders = most_frequent(clicks, "ad_id", "clicks", k)
+    # At most k rows are broadcast. A shuffled join would send every event of the busiest ads to k tasks.
+    leaders = F.broadcast(most_frequent(clicks, "ad_id", "clicks", k))
     history = ads.join(leaders, "ad_id", "left_semi").groupBy("event_date", "ad_id").agg(count_events())
     return ascending(history, "ad_id", "event_date")
 

@@ -73,6 +73,11 @@ def test_top_k_is_no_full_sort(spark, data_dir, query):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+def test_the_history_of_the_busiest_ads_never_shuffles_their_events(spark, data_dir):
+    with without_broadcasts(spark):
+        assert "BroadcastHashJoin" in executed_plan(ads.ads_top_clicked_history(spark, data_dir))
+
+
 @pytest.mark.parametrize(
     "query", [ads.ads_never_viewed_events, ads.ads_tracking_audit, staff.office_companies], ids=by_name
 )
