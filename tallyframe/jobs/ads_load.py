@@ -1,13 +1,11 @@
 """Validate a raw clickstream and store it partitioned by day, with unusable rows in a quarantine.
 
-A load is written to ``version=N/area=<table|quarantine>/event_date=<day>`` in a single pass without a shuffle,
+A load is written to ``version=N/event_date=<day>/area=<table|quarantine>`` in a single pass without a shuffle,
 and both areas become visible together. For every day, readers get the newest load that holds it: loading a
 day again replaces it in both areas, and leaves the other days alone. Rows without a date count as one day.
 """
 
 import argparse
-from collections.abc import Iterator
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +17,7 @@ from tallyframe.sources.inline import inline_table
 from tallyframe.sources.tables import SCHEMAS, require_schema, table_path
 from tallyframe.sources.versions import VersionedFolder
 
-_AREAS = ("table", "quarantine")
-_STORED = f"{SCHEMAS['ads_data']}, status string"
-
-
-class _DayFolder(NamedTuple):
-    path: str
-    area: str
-    replaced: bool
+_STORED = f"{SCHEMAS['ads_data']}, status string, area string"
 
 
 def row_status() -> Column:
@@ -46,28 +37,27 @@ def run(spark: SparkSession, input_path: str, store: str) -> None:
     area = F.when(F.col("status") == "loaded", "table").otherwise("quarantine")
     checked = ads.withColumn("status", row_status()).withColumn("area", area)
     with VersionedFolder(spark, store).new_version() as version:
-        checked.write.partitionBy("area", "event_date").parquet(version)
+        checked.write.partitionBy("event_date", "area").parquet(version)
 
 
 def read_loaded(spark: SparkSession, store: str) -> DataFrame:
     """The usable rows. A filter on ``event_date`` skips the folders of the other days."""
-    return _read_area(spark, store, "table").drop("status")
+    return _read_store(spark, store).where(F.col("area") == "table").drop("area", "status")
 
 
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
     """The rejected rows, each with its ``status``."""
-    return _read_area(spark, store, "quarantine")
+    return _read_store(spark, store).where(F.col("area") == "quarantine").drop("area")
 
 
 def load_report(spark: SparkSession, store: str) -> DataFrame:
-    """The stored rows per day and status."""
-    stored = _read_area(spark, store, "table").unionByName(read_quarantine(spark, store))
-    return stored.groupBy("event_date", "status").agg(F.count("*").alias("row_count"))
+    """The rows in both areas per day and status."""
+    return _read_store(spark, store).groupBy("event_date", "status").agg(F.count("*").alias("row_count"))
 
 
 def replaced_folders(spark: SparkSession, store: str) -> list[str]:
     """The day folders that a later load has replaced. Only these may be cleared away: old loads hold live days."""
-    return [folder.path for folder in _day_folders(spark, store) if folder.replaced]
+    return [path for _, *older in _loads_of_each_day(spark, store) for path in older]
 
 
 def ads_partitioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,17 +67,18 @@ def ads_partitioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_report(spark, store)
 
 
-def _day_folders(spark: SparkSession, store: str) -> Iterator[_DayFolder]:
-    loaded_later: set[str] = set()
+def _loads_of_each_day(spark: SparkSession, store: str) -> list[list[str]]:
+    """For each day, its folders from the newest load to the oldest."""
+    loads: dict[str, list[str]] = {}
     for version in VersionedFolder(spark, store).published():
-        found = [(area, day) for area in _AREAS for day in children(spark, f"{version}/area={area}")]
-        for area, day in found:
-            yield _DayFolder(f"{version}/area={area}/{day}", area, replaced=day in loaded_later)
-        loaded_later.update(day for _, day in found)
+        for name in children(spark, version):
+            if name.startswith("event_date="):
+                loads.setdefault(name, []).append(f"{version}/{name}")
+    return list(loads.values())
 
 
-def _read_area(spark: SparkSession, store: str, area: str) -> DataFrame:
-    paths = [folder.path for folder in _day_folders(spark, store) if folder.area == area and not folder.replaced]
+def _read_store(spark: SparkSession, store: str) -> DataFrame:
+    paths = [newest for newest, *_ in _loads_of_each_day(spark, store)]
     no_rows = inline_table(spark, [], _STORED)
     if not paths:
         return no_rows

@@ -2,7 +2,8 @@
 
 Trees grow greedily from the root, so a deep tree cut off at some depth is the tree of that depth. A forest's
 trees are independent, so its first few are a smaller forest. Only the largest model is fitted, and each
-held-out row's leaves in it tell what every smaller model predicts.
+held-out row's leaves in it tell what every smaller model predicts. A smaller forest fitted on its own would
+differ from that part only as forests with different seeds do.
 """
 
 from collections import defaultdict
@@ -39,6 +40,8 @@ def validate_forests(
     Each of the first ``folds`` folds is held out in turn. Rows of higher folds are only ever trained on, so
     ``folds=1`` is validation on a single split.
     """
+    if estimator.hasParam("stepSize"):
+        raise ValueError("boosted trees build on each other, so a shallower model is no part of a deeper one")
     depths = grid.get(_DEPTH, [estimator.getMaxDepth()])
     sizes = grid.get(_TREES, [estimator.getNumTrees() if estimator.hasParam(_TREES) else 1])
     largest = {name: [max(values)] if name in (_DEPTH, _TREES) else values for name, values in grid.items()}
@@ -58,30 +61,40 @@ def validate_forests(
 
 def _part_scores(model: Model, held_out: DataFrame, depths: Sequence[int], sizes: Sequence[int]) -> DataFrame:
     """One row of depth, tree count and score for each part of ``model``."""
+    predictions = _part_predictions(model, held_out, depths, sizes)
+    part = ["depth", "trees"]
+    if isinstance(model, ClassificationModel):
+        return classification_metrics(predictions, "label", by=part).select(*part, "weighted_f1")
+    return predictions.groupBy(*part).agg(rmse("label"))
+
+
+def _part_predictions(model: Model, rows: DataFrame, depths: Sequence[int], sizes: Sequence[int]) -> DataFrame:
+    """What the first so many trees, cut off at each depth, predict for each row."""
     classifies = isinstance(model, ClassificationModel)
-    votes = [_leaf_votes(tree, depths, classifies) for tree in _read_trees(held_out.sparkSession, model)]
+    votes = [_leaf_votes(tree, depths, classifies) for tree in _read_trees(rows.sparkSession, model)]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leaves = batch["leaves"].flatten().to_numpy().astype(int).reshape(-1, len(votes))
             for place, depth in enumerate(depths):
-                so_far = np.cumsum([tree[leaf, place] for tree, leaf in zip(votes, leaves.T)], axis=0)
+                running_sums = np.cumsum([tree[leaf, place] for tree, leaf in zip(votes, leaves.T)], axis=0)
                 for size in sizes:
-                    mean = so_far[size - 1] / size
-                    prediction = mean.argmax(axis=1).astype(float) if classifies else mean[:, 0]
-                    setting = [np.full(len(batch), value) for value in (depth, size)]
-                    yield pa.record_batch([*setting, batch["label"], prediction], names)
+                    mean_vote = running_sums[size - 1] / size
+                    yield pa.record_batch(
+                        {
+                            "depth": np.full(len(batch), depth),
+                            "trees": np.full(len(batch), size),
+                            "label": batch["label"],
+                            "prediction": mean_vote.argmax(axis=1).astype(float) if classifies else mean_vote[:, 0],
+                        }
+                    )
 
-    names = ["depth", "trees", "label", "prediction"]
     leaf_per_tree = vector_to_array("leaves") if model.hasParam(_TREES) else F.array("leaves")
-    scored = (
-        model.transform(held_out, {model.leafCol: "leaves"})
+    return (
+        model.transform(rows, {model.leafCol: "leaves"})
         .select(leaf_per_tree.alias("leaves"), F.col(model.getLabelCol()).cast("double").alias("label"))
         .mapInArrow(predict, "depth bigint, trees bigint, label double, prediction double")
     )
-    if classifies:
-        return classification_metrics(scored, "label", by=names[:2]).select(*names[:2], "weighted_f1")
-    return scored.groupBy(*names[:2]).agg(rmse("label"))
 
 
 def _read_trees(spark: SparkSession, model: Model) -> list[dict[int, Row]]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.plans.ads.events import is_view
 
+# The platforms that ads are sold on.
 PLATFORMS = ("ios", "android", "web")
 
 

@@ -23,7 +23,7 @@ TEST_SHARES = {"train": 0.8, "test": 0.2}
 TUNING_SHARES = {"fit": 0.75, "validation": 0.25}
 
 # The forest settings that are tried; of equally good ones the first wins.
-FOREST_GRID = {"impurity": ("entropy", "gini"), "maxDepth": range(2, 6), "numTrees": range(3, 22, 3)}
+FOREST_GRID = {"impurity": ("entropy", "gini"), "maxDepth": (2, 3, 4, 5), "numTrees": (3, 6, 9, 12, 15, 18, 21)}
 
 
 @dataclass(frozen=True)

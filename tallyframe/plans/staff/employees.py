@@ -12,6 +12,7 @@ from tallyframe.operators.ranking import frequencies, largest_first, most_freque
 from tallyframe.operators.views import query_views
 from tallyframe.sources.inline import inline_table
 
+# The salary limits and the names that the standard reports ask about.
 SALARY_BAND = (5000, 8000)
 LISTED_NAMES = ("Tom", "Mark", "Kate")
 

@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pytest
@@ -46,12 +47,12 @@ def test_a_reload_replaces_its_days_in_both_areas_and_keeps_the_others(spark, tm
     ads_load.run(spark, stored(spark, tmp_path / "repaired", repaired), store)
     assert_rows(ads_load.load_report(spark, store), [(FIRST, "loaded", 2), (None, "no_date", 1), (SECOND, "loaded", 1)])
     replaced = [path.removeprefix(store) for path in ads_load.replaced_folders(spark, store)]
-    assert replaced[0] == f"/version=2/area=quarantine/event_date={SECOND}"
+    assert replaced[0] == f"/version=2/event_date={SECOND}"
     assert [path.split("/")[1] for path in replaced[1:]] == ["version=1"] * 3
 
     loaded = ads_load.read_loaded(spark, store)
     assert_rows(loaded, make_table(spark, "ads_data", kept + repaired))
-    assert "PartitionFilters: [isnotnull(event_date" in executed_plan(loaded.where(F.col("event_date") == FIRST))
+    assert re.search(r"PartitionFilters: \[[^]]*event_date", executed_plan(loaded.where(F.col("event_date") == FIRST)))
 
 
 def test_the_load_refuses_a_changed_type(spark, tmp_path):

@@ -10,6 +10,7 @@ from tallyframe.jobs import (
     format_export,
     passenger_clean,
     range_export,
+    report,
     word_count,
 )
 from tallyframe.sources.tables import table_path
@@ -94,6 +95,13 @@ def test_a_range_is_spread_over_the_files_asked_for(spark, tmp_path):
     assert rows(range_export.describe_export(spark, f"{tmp_path}/out")) == [(3, 10, 10, 45)]
 
 
+def test_a_report_is_found_by_name_and_written(spark, data_dir, tmp_path):
+    report.main(["taxi_hourly_demand", data_dir, f"{tmp_path}/out", "--format", "csv"])
+    header, *lines = lines_in(tmp_path / "out")
+    assert header == "start_hour,trips"
+    assert [line.split(",")[0] for line in lines] == [*map(str, range(24)), ""]
+
+
 @pytest.mark.parametrize("job", [csv_conversion, csv_typing, format_export, passenger_clean, range_export, word_count])
 def test_an_existing_output_is_refused_and_left_alone(spark, tmp_path, job):
     (tmp_path / "json").write_text("precious")
