@@ -5,6 +5,9 @@ trees see features only as bins, and squared error needs only the count, sum and
 share all their bins. Spark reduces the rows to such cells, whose number is limited by the bins and not by the
 rows, and then tries one setting per task on them. If the cells are too many for a task, as happens with many
 features, every setting is fitted by MLlib across the cluster instead.
+
+Given the same bins, both ways give the same scores. The bins here come from the quantiles of all rows, while
+MLlib samples its own for each fit, so on a small table a score may differ by a few percent.
 """
 
 import logging

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.plans.pets import pictures
-from tallyframe.sources.tables import read_table
+from tallyframe.sources.tables import read_table, read_table_spread
 
 
 def image_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,4 +13,4 @@ def image_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_batch_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean colours of a 4 by 4 grid over every readable picture."""
-    return pictures.cell_colours(read_table(spark, data_dir, "pet_images"))
+    return pictures.cell_colours(read_table_spread(spark, data_dir, "pet_images", "image_id"))

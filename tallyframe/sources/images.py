@@ -72,7 +72,9 @@ def decode_bitmaps(files: DataFrame) -> DataFrame:
     return files.withColumns(header).withColumn("image", F.when(readable, image)).drop(*header)
 
 
-def _image(width: Column, height: Column, channels: Column, row_bytes: Column, bottom_up: Column, data: Column):
+def _image(
+    width: Column, height: Column, channels: Column, row_bytes: Column, bottom_up: Column, data: Column
+) -> Column:
     sizes = {"width": width, "height": height, "channels": channels, "row_bytes": row_bytes}
     fields = (size.try_cast("int").alias(name) for name, size in sizes.items())
     return F.struct(*fields, bottom_up.alias("bottom_up"), data.alias("data"))

@@ -59,6 +59,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
+def read_table_spread(spark: SparkSession, data_dir: str, table: str, key: str) -> DataFrame:
+    """``read_table`` for costly per-row work. A table with fewer splits than cores is shuffled over all of them."""
+    rows = read_table(spark, data_dir, table)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def read_columns(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
     """``select_columns`` from Parquet of unknown origin."""
     return select_columns(spark.read.parquet(path), columns)

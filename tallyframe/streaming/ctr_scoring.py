@@ -18,7 +18,7 @@ def start(spark: SparkSession, feed: Feed, output_dir: str, model_dir: str) -> S
     """
     ads = feed.read(spark, SCHEMAS["ctr_examples"]).select(*SCORING_INPUTS)
     predictions = score(load_model(spark, model_dir), ads).select("ad_id", "prediction")
-    return feed.writer(predictions).format("csv").start(output_dir)
+    return feed.start(spark, predictions.writeStream.format("csv").option("path", output_dir))
 
 
 def main(argv: list[str] | None = None) -> None:

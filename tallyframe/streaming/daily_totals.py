@@ -1,5 +1,7 @@
 """Keep each day's ad traffic and revenue current. The state is one row per day."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,11 +12,15 @@ from tallyframe.sources.versions import VersionedFolder
 from tallyframe.streaming.feed import Feed, feed_parser, parsed_feed
 from tallyframe.streaming.upsert import start_upserting
 
+# Tasks pass on one row per day however large the log is, so more partitions would only write more empty files.
+STATE_PARTITIONS = 2
+
 
 def start(spark: SparkSession, feed: Feed, table_dir: str) -> StreamingQuery:
     """Read the clickstream from ``feed`` and upsert the changed days into ``table_dir``."""
     ads = feed.read(spark, SCHEMAS["ads_data"])
     totals = ads.groupBy("event_date").agg(count_events(), count_views(), count_clicks(), profit())
+    feed = replace(feed, state_partitions=feed.state_partitions or STATE_PARTITIONS)
     return start_upserting(feed, totals, ["event_date"], table_dir)
 
 

@@ -4,13 +4,18 @@ import argparse
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
 class Feed:
     """Without ``poll_seconds`` a stream stops once it has read the files that were there at its start.
 
+    An aggregate's state is spread over ``state_partitions``, by default the session's shuffle partitions. The
+    number is fixed when the checkpoint is created, and every partition writes a file in every batch.
+
     Rows may be of any age, but files must be stamped on arrival: Spark overlooks a file whose modification
     time is over a week before that of the newest one.
     """
@@ -19,17 +24,29 @@ class Feed:
     checkpoint_dir: str
     files_per_batch: int = 1000
     poll_seconds: int | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The arriving rows, with a declared schema."""
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
-    def writer(self, result: DataFrame) -> DataStreamWriter:
-        """A writer for ``result`` with this feed's checkpoint and pace."""
-        writer = result.writeStream.option("checkpointLocation", self.checkpoint_dir)
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start ``writer`` with this feed's checkpoint, pace and state partitions."""
+        writer = writer.option("checkpointLocation", self.checkpoint_dir)
         if self.poll_seconds is None:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=f"{self.poll_seconds} seconds")
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
+        if self.state_partitions is None:
+            return writer.start()
+
+        # A query has no option for this; it copies the session's settings at the moment that it starts.
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def feed_parser(description: str, output_help: str) -> argparse.ArgumentParser:
@@ -40,9 +57,10 @@ def feed_parser(description: str, output_help: str) -> argparse.ArgumentParser:
     parser.add_argument("checkpoint", help="a shared folder for the stream's progress; give the same one to resume")
     parser.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
     parser.add_argument("--poll-seconds", type=int, help="keep running, and look for new files this often")
+    parser.add_argument("--state-partitions", type=int, help="the partitions of a new checkpoint's state")
     return parser
 
 
 def parsed_feed(args: argparse.Namespace) -> Feed:
     """The feed that the arguments of ``feed_parser`` describe."""
-    return Feed(args.input, args.checkpoint, args.files_per_batch, args.poll_seconds)
+    return Feed(args.input, args.checkpoint, args.files_per_batch, args.poll_seconds, args.state_partitions)

@@ -33,7 +33,7 @@ def start_upserting(
         table.write(retain(changed))
         table.discard_own_versions(keep=KEPT_VERSIONS)
 
-    return feed.writer(aggregate).outputMode("update").foreachBatch(upsert).start()
+    return feed.start(aggregate.sparkSession, aggregate.writeStream.outputMode("update").foreachBatch(upsert))
 
 
 def _newest_rows(changed: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

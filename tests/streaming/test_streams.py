@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -41,6 +42,22 @@ def test_streamed_totals_equal_the_batch_reports(spark, data_dir, feed, output,
     assert_rows(totals.drop("profit"), traffic.daily_traffic(ads))
     assert_rows(totals.select("event_date", "profit"), revenue.daily_revenue(ads))
     assert sorted(path.name for path in Path(output).iterdir()) == ["version=2", "version=3"]
+    assert len(list(Path(feed.checkpoint_dir).glob("state/0/[0-9]*"))) == daily_totals.STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_polling_stream_keeps_running_and_picks_up_new_files(spark, feed, output):
+    view = make_table(spark, "ads_data", [{"event": "view"}])
+    deliver(feed, view)
+    query = daily_totals.start(spark, replace(feed, poll_seconds=1), output)
+    try:
+        query.processAllAvailable()
+        deliver(feed, view)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert daily_totals.read_totals(spark, output).first().count_views == 2
 
 
 def test_a_batch_replayed_after_its_upsert_counts_once(spark, feed, output, monkeypatch):
