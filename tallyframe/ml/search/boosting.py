@@ -1,7 +1,7 @@
 """Cross-validating a grid of gradient-boosted regressors from two passes over the rows.
 
 Boosting reads the rows once per level of every tree: some 22,000 passes for 75 settings and three folds. But
-trees see features only as bins, and squared error needs only the count, sum and spread of the labels that
+trees see features only as bins, and squared error needs only the count, mean and variance of the labels that
 share all their bins. Spark reduces the rows to such cells, whose number is limited by the bins and not by the
 rows, and then tries one setting per task on them. If the cells are too many for a task, as happens with many
 features, every setting is fitted by MLlib across the cluster instead.
@@ -22,7 +22,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.ml.search.grid import FOLD, Grid, Trial, cross_validate, expand
+from tallyframe.ml.search.grid import FOLD, Grid, Setting, Trial, cross_validate, expand
 from tallyframe.sources.folders import checkpoint
 from tallyframe.sources.inline import inline_table
 
@@ -58,7 +58,7 @@ def _is_otherwise_default(estimator: GBTRegressor) -> bool:
 
 
 def _cells(rows: DataFrame, features: str, label: str, width: int, bin_counts: Sequence[int]) -> DataFrame:
-    """For each bin count, fold and combination of ``bins``: the labels' count, sum and squared deviations."""
+    """For each bin count, fold and combination of ``bins``: the labels' count, mean and variance."""
     columns = [f"x{place}" for place in range(width)]
     values = rows.select(FOLD, F.col(label).alias("y"), vector_to_array(features).alias("x")).select(
         FOLD, "y", *(F.col("x")[place].alias(name) for place, name in enumerate(columns))
@@ -73,7 +73,7 @@ def _cells(rows: DataFrame, features: str, label: str, width: int, bin_counts: S
     return (
         values.select(FOLD, "y", F.inline(F.array(*binnings)))
         .groupBy("max_bins", FOLD, "bins")
-        .agg(F.count("*").alias("rows"), F.sum("y").alias("total"), (F.var_pop("y") * F.count("*")).alias("scatter"))
+        .agg(F.count("*").alias("rows"), F.avg("y").alias("mean"), F.var_pop("y").alias("variance"))
     )
 
 
@@ -87,18 +87,12 @@ def _bin_edges(quantiles: Sequence[float], bins: int) -> list[float]:
     return [-np.inf, *np.unique(cuts).tolist(), np.inf]
 
 
-def _score_on_cells(cells: DataFrame, settings: Sequence[dict], folds: int) -> list[float]:
-    def score(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        bins = np.stack(group["bins"])
-        # Rows reach a task in any order, and the order of additions could tip a tie between two splits.
-        order = np.lexsort([group[FOLD], *bins.T])
-        fold, rows, total, scatter = (group[name].to_numpy()[order] for name in (FOLD, "rows", "total", "scatter"))
-        errors = []
-        for held_out in (fold == number for number in range(folds)):
-            fitted = _boost(bins[order], np.where(held_out, 0, rows), total / rows, *settings[key[0]].values())
-            squared = scatter + rows * (fitted - total / rows) ** 2
-            errors.append(np.sqrt(squared[held_out].sum() / rows[held_out].sum()))
-        return pd.DataFrame({"trial": [key[0]], "rmse": [np.mean(errors)]})
+def _score_on_cells(cells: DataFrame, settings: Sequence[Setting], folds: int) -> list[float]:
+    """Send each setting the cells of its bin count, and score it in a task."""
+
+    def score(group: pd.DataFrame) -> pd.DataFrame:
+        trial = group["trial"].iloc[0]
+        return pd.DataFrame({"trial": [trial], "rmse": [_mean_rmse(group, settings[trial], folds)]})
 
     numbered = [(trial, setting["maxBins"]) for trial, setting in enumerate(settings)]
     scores = (
@@ -110,30 +104,46 @@ def _score_on_cells(cells: DataFrame, settings: Sequence[dict], folds: int) -> l
     return [error for _, error in sorted(scores.collect())]
 
 
-def _boost(
-    bins: np.ndarray, weight: np.ndarray, label: np.ndarray, max_bins: int, depth: int, step: float, trees: int
-) -> np.ndarray:
+def _mean_rmse(cells: pd.DataFrame, setting: Setting, folds: int) -> float:
+    bins = np.stack(cells["bins"], axis=1).astype(int)
+    # Cells reach a task in any order, and the order of additions could tip a tie between two splits.
+    order = np.lexsort([cells[FOLD], *bins])
+    bins = bins.take(order, axis=1)
+    fold, rows, mean, variance = (cells[name].to_numpy(float)[order] for name in (FOLD, "rows", "mean", "variance"))
+    errors = []
+    for held_out in (fold == number for number in range(folds)):
+        fitted = _boost(bins, rows * ~held_out, mean, setting)
+        errors.append(np.sqrt(np.average(variance + (fitted - mean) ** 2, weights=rows * held_out)))
+    return np.mean(errors)
+
+
+def _boost(bins: np.ndarray, weight: np.ndarray, label: np.ndarray, setting: Setting) -> np.ndarray:
     """Each cell's prediction. As in MLlib, the first tree counts in full and the rest follow the gradient."""
-    fitted = _tree(bins, weight, label, max_bins, depth)
-    for _ in range(trees - 1):
-        fitted += step * _tree(bins, weight, 2 * (label - fitted), max_bins, depth)
+    shape = setting["maxBins"], setting["maxDepth"]
+    fitted = _tree(bins, weight, label, *shape)
+    for _ in range(setting["maxIter"] - 1):
+        fitted += setting["stepSize"] * _tree(bins, weight, 2 * (label - fitted), *shape)
     return fitted
 
 
 def _tree(bins: np.ndarray, weight: np.ndarray, target: np.ndarray, max_bins: int, depth: int) -> np.ndarray:
     """Each cell's leaf mean in the least-squares tree. Cells of weight 0 are routed but do not shape it."""
-    cells, features = bins.shape
-    slots = bins + max_bins * np.arange(features)
-    amounts = [np.repeat(amount, features) for amount in (weight, weight * target)]
-    node = np.zeros(cells, dtype=int)
+    cell, total = np.arange(len(weight)), weight * target
+    node = np.zeros_like(cell)
     for level in range(depth):
-        shape = (2**level, features, max_bins)
-        places = (node[:, None] * features * max_bins + slots).ravel()
-        left_rows, left_sum = (np.bincount(places, a, np.prod(shape)).reshape(shape).cumsum(axis=2) for a in amounts)
-        right_rows, right_sum = left_rows[..., -1:] - left_rows, left_sum[..., -1:] - left_sum
-        merit = left_sum**2 / np.maximum(left_rows, 1) + right_sum**2 / np.maximum(right_rows, 1)
-        merit = np.where((left_rows > 0) & (right_rows > 0), merit, -1).reshape(shape[0], -1)
-        feature, last_left_bin = np.divmod(merit.argmax(axis=1), max_bins)
-        last_left_bin[merit.max(axis=1) < 0] = max_bins
-        node = 2 * node + (bins[np.arange(cells), feature[node]] > last_left_bin[node])
-    return (np.bincount(node, weight * target) / np.maximum(np.bincount(node, weight), 1))[node]
+        places = node * max_bins + bins
+        histograms = [[np.bincount(row, amount, 2**level * max_bins) for row in places] for amount in (weight, total)]
+        feature, last_left_bin = _best_splits(*np.reshape(histograms, (2, len(bins), 2**level, max_bins)))
+        node = 2 * node + (bins[feature[node], cell] > last_left_bin[node])
+    return (np.bincount(node, total) / np.maximum(np.bincount(node, weight), 1))[node]
+
+
+def _best_splits(rows: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From sums by feature, node and bin: each node's best feature, and the last bin that goes left."""
+    max_bins = rows.shape[2]
+    left_rows, left_total = rows.cumsum(axis=2), totals.cumsum(axis=2)
+    right_rows, right_total = left_rows[..., -1:] - left_rows, left_total[..., -1:] - left_total
+    explained = left_total**2 / np.maximum(left_rows, 1) + right_total**2 / np.maximum(right_rows, 1)
+    candidates = np.hstack(np.where((left_rows > 0) & (right_rows > 0), explained, -1))
+    feature, last_left_bin = np.divmod(candidates.argmax(axis=1), max_bins)
+    return feature, np.where(candidates.max(axis=1) < 0, max_bins, last_left_bin)

@@ -48,7 +48,9 @@ def validate_forests(
 
     def validate(job: tuple[Setting, int]) -> list[Trial]:
         setting, fold = job
-        model = estimator.fit(rows.where(F.col(FOLD) != fold), param_map(estimator, setting))
+        # With one seed for all folds, a lucky draw of the first trees would pass for a merit of small forests.
+        seeded = {"seed": estimator.getSeed() + fold} | setting
+        model = estimator.fit(rows.where(F.col(FOLD) != fold), param_map(estimator, seeded))
         scores = _part_scores(model, rows.where(F.col(FOLD) == fold), depths, sizes)
         return [Trial(setting | {_DEPTH: depth, _TREES: trees}, score) for depth, trees, score in scores.collect()]
 
