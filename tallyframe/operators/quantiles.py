@@ -33,8 +33,8 @@ def exact_quantile(table: DataFrame, column: str, level: float, by: Sequence[str
     distinct_values = values.groupBy(*by, "_band", "_value").agg(F.count("*").alias("_copies"))
     candidates = join_matching_nulls(distinct_values, _bands_at_level(values, level, by), [*by, "_band"])
 
-    so_far = Window.partitionBy(*by).orderBy("_value")
-    ranked = candidates.withColumn("_last_rank", F.min("_first_rank").over(so_far) + F.sum("_copies").over(so_far) - 1)
+    in_band = Window.partitionBy(*by, "_band").orderBy("_value")
+    ranked = candidates.withColumn("_last_rank", F.col("_first_rank") + F.sum("_copies").over(in_band) - 1)
     lower = F.min(F.when(F.col("_last_rank") >= F.floor("_position"), F.col("_value")))
     upper = F.min(F.when(F.col("_last_rank") >= F.ceil("_position"), F.col("_value")))
     fraction = F.min(F.col("_position") - F.floor("_position"))
@@ -52,6 +52,7 @@ def _band(value: Column) -> Column:
 
 def _bands_at_level(values: DataFrame, level: float, by: Sequence[str]) -> DataFrame:
     """The bands next to each group's quantile position, with the rank of their first value."""
+    # This window sees one row per band, so it stays small even as the single partition that Spark warns of.
     group = Window.partitionBy(*by)
     rows_so_far = F.sum("_rows").over(group.orderBy("_band"))
     all_rows = F.sum("_rows").over(group)

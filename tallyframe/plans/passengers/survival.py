@@ -34,9 +34,8 @@ MODEL_INPUTS = (*REQUIRED_NUMBERS, "age", "sex", "embarked")
 # Every model uses these features, and one or both of "family_size" and "alone".
 BASE_FEATURES = (*(f"{name}_value" for name in REQUIRED_NUMBERS), "age_value", "sex_index", "port_index")
 
-Learner = Callable[..., Estimator]
-
-LEARNERS: dict[str, Learner] = {
+# The classifiers that are compared, with their settings.
+LEARNERS: dict[str, Callable[..., Estimator]] = {
     "logistic": partial(LogisticRegression, regParam=0.0, maxIter=100),
     "tree": partial(DecisionTreeClassifier, maxDepth=5, seed=DEFAULT_SEED),
     "forest": partial(RandomForestClassifier, numTrees=20, maxDepth=5, seed=DEFAULT_SEED),
@@ -62,32 +61,32 @@ def examples(passengers: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return scorable(labelled(passengers)).select("passenger_id", split, "survived", *MODEL_INPUTS)
 
 
-def fit(
-    train: DataFrame, learners: Mapping[str, Learner], family_features: Sequence[str]
-) -> dict[str, PipelineModel]:
-    """Fit one pipeline per learner. The fill values and category numbers come from ``train`` alone."""
+def fit(train: DataFrame, names: Sequence[str], family_features: Sequence[str]) -> dict[str, PipelineModel]:
+    """Fit a pipeline for each named learner. The fill values and category numbers come from ``train`` alone."""
+    learners = [LEARNERS[name](labelCol="survived") for name in names]
     with cached(train):
-        laid_out = repeatable_layout(train, "passenger_id")
+        # Only a learner that draws random samples is worth the shuffle into a fixed layout.
+        draws_samples = any(learner.hasParam("seed") for learner in learners)
+        laid_out = repeatable_layout(train, "passenger_id") if draws_samples else train
         parser = _fit_parser(train)
         indexer = fit_indexer(parser.transform(train), {"sex": "sex_index", "port": "port_index"}, keep_unseen=True)
         assembler = VectorAssembler(inputCols=[*BASE_FEATURES, *family_features], outputCol="features")
         prepared = PipelineModel([parser, indexer, assembler]).transform(laid_out).select("features", "survived")
         categories = max(map(len, indexer.labelsArray)) + 1
 
-        def fit_one(make_learner: Learner) -> PipelineModel:
-            learner = make_learner(labelCol="survived")
+        def fit_one(learner: Estimator) -> PipelineModel:
             if learner.hasParam("maxBins"):
                 # A tree needs a bin for every category, including the one for unseen values.
                 learner.setMaxBins(max(learner.getMaxBins(), categories))
             return PipelineModel([parser, indexer, assembler, learner.fit(prepared)])
 
         with cached(prepared):
-            return dict(zip(learners, map_concurrently(train.sparkSession, fit_one, learners.values())))
+            return dict(zip(names, map_concurrently(train.sparkSession, fit_one, learners)))
 
 
 def fit_forest(train: DataFrame) -> PipelineModel:
     """The model that is kept for reuse: a random forest that also sees the number of relatives aboard."""
-    return fit(train, {"forest": LEARNERS["forest"]}, ["family_size"])["forest"]
+    return fit(train, ["forest"], ["family_size"])["forest"]
 
 
 def validate(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -100,7 +99,7 @@ def compare_classifiers(passengers: DataFrame, forest_dir: str) -> DataFrame:
     """Each of ``LEARNERS`` on one shared split. The forest is scored as reloaded from ``forest_dir``."""
     spark = passengers.sparkSession
     rows = examples(passengers)
-    models = fit(rows.where(F.col("split") == "train"), LEARNERS, ["family_size", "alone"])
+    models = fit(rows.where(F.col("split") == "train"), list(LEARNERS), ["family_size", "alone"])
     publish_model(spark, models["forest"], forest_dir)
     models["forest"] = load_model(spark, forest_dir)
 
@@ -123,7 +122,7 @@ def survival_probabilities(passengers: DataFrame) -> DataFrame:
     """Each usable passenger's chance of survival under the maximum-likelihood logistic fit to all of them."""
     rows = examples(passengers).drop("split")
     # The family's size is the sum of two other features, so a linear model has no use for it.
-    model = fit(rows, {"logistic": LEARNERS["logistic"]}, ["alone"])["logistic"]
+    model = fit(rows, ["logistic"], ["alone"])["logistic"]
     chances = model.transform(rows).select(
         "passenger_id", "survived", vector_to_array("probability")[1].alias("probability")
     )

@@ -1,13 +1,15 @@
 """A penalised linear fit, reported as a table of weights."""
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.numeric import is_finite
-from tallyframe.ml.metrics import r2, rmse
 from tallyframe.ml.training import NoUsableRows
+from tallyframe.sources.inline import inline_table
 
 
 def usable_points(points: DataFrame, width: int) -> DataFrame:
@@ -27,12 +29,10 @@ def fit(
     return learner.fit(usable)
 
 
-def weight_report(model: LinearRegressionModel, usable: DataFrame) -> DataFrame:
-    """One row for the intercept and each weight, with the model's RMSE and R squared on ``usable``."""
-    weights = {"intercept": model.intercept}
-    weights |= {f"w{place}": float(weight) for place, weight in enumerate(model.coefficients.toArray(), start=1)}
-    terms = (F.struct(F.lit(term).alias("term"), F.lit(weight).alias("weight")) for term, weight in weights.items())
-    quality = model.transform(usable).agg(
-        F.count("*").alias("used_rows"), rmse("label").alias("rmse"), r2("label").alias("r2")
-    )
-    return quality.select(F.inline(F.array(*terms)), "*")
+def weight_report(spark: SparkSession, model: LinearRegressionModel) -> DataFrame:
+    """One row for the intercept and each weight of a freshly fitted model, with its training RMSE and R squared."""
+    summary = model.summary
+    quality = (summary.numInstances, summary.rootMeanSquaredError, summary.r2 if math.isfinite(summary.r2) else None)
+    weights = {f"w{place}": weight for place, weight in enumerate(model.coefficients.toArray(), start=1)}
+    rows = [(*term, *quality) for term in ({"intercept": model.intercept} | weights).items()]
+    return inline_table(spark, rows, "term string, weight double, used_rows bigint, rmse double, r2 double")

@@ -9,4 +9,4 @@ from tallyframe.sources.tables import read_table
 def elastic_net_regression(spark: SparkSession, data_dir: str, width: int = 10) -> DataFrame:
     """The weights of an elastic net fitted to all complete points, with its RMSE and R squared on them."""
     usable = elastic_net.usable_points(read_table(spark, data_dir, "regression_points"), width)
-    return elastic_net.weight_report(elastic_net.fit(usable), usable)
+    return elastic_net.weight_report(spark, elastic_net.fit(usable))

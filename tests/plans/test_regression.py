@@ -43,5 +43,5 @@ def test_odd_points_are_left_out_and_a_constant_feature_gets_no_weight(spark):
     odd = [(1.0, vector) for vector in (None, [], [1.0], [1.0, None], [math.nan, 1.0], [1.0] * 3)]
     points = spark.createDataFrame(good + odd + [(math.inf, [1.0, 1.0])], "label double, features array<double>")
     usable = elastic_net.usable_points(points, width=2)
-    _, slope, constant = elastic_net.weight_report(elastic_net.fit(usable), usable).collect()
+    _, slope, constant = elastic_net.weight_report(spark, elastic_net.fit(usable)).collect()
     assert (slope.used_rows, slope.weight, constant.weight) == (777, pytest.approx(3, abs=0.01), 0)
