@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A run of anything but space, tab, line feed, carriage return and form feed.
+# A word is a run of anything but space, tab, line feed, carriage return and form feed.
 WORD = "[^ \t\n\r\f]+"
 
 
