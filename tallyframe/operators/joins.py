@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.sources.folders import scratch_folder
+from tallyframe.sources.folders import stored
 
 ROWS_PER_SLICE = 20_000
 
@@ -73,11 +73,7 @@ def with_measured_size(table: DataFrame) -> DataFrame:
 
     Spark takes a filtered aggregate to be nearly as large as its input. Written out, it has its real size.
     """
-    if fits_broadcast(table):
-        return table
-    path = f"{scratch_folder(table.sparkSession, 'lookup')}/table"
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    return table if fits_broadcast(table) else stored(table, "lookup")
 
 
 def fits_broadcast(table: DataFrame) -> bool:

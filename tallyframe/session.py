@@ -1,7 +1,7 @@
-"""The session of a command-line job. Library functions never make one: they use their caller's."""
+"""Sessions. Library functions use their caller's, and never change its settings."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -19,3 +19,13 @@ def job_session(name: str) -> Iterator[SparkSession]:
     else:
         with SparkSession.builder.appName(f"tallyframe {name}").getOrCreate() as spark:
             yield spark
+
+
+def own_session(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> SparkSession:
+    """A second session on the same executors, with the caller's settings and then ``settings``."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    changed = {key: value for key, value in spark.conf.getAll.items() if inherited.get(key) != value}
+    for key, value in (changed | dict(settings)).items():
+        session.conf.set(key, value)
+    return session

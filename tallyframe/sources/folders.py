@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyframe-"))
     return context.getCheckpointDir()
@@ -82,6 +83,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``scratch_folder`` that is removed as soon as the block ends."""
+    path = scratch_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        system, location = resolve(spark, path)
+        system.delete(location, True)
+
+
+def stored(table: DataFrame, purpose: str) -> DataFrame:
+    """Write ``table`` to the shared folder as Parquet and read it back.
+
+    Unlike a checkpoint, the copy tells Spark its real size, and readers skip the columns that they do not need.
+    """
+    path = f"{scratch_folder(table.sparkSession, purpose)}/table"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Compute ``table`` once and keep it in the shared folder, where it outlives any executor."""
     spark = table.sparkSession

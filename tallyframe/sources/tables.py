@@ -60,9 +60,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_table_spread(spark: SparkSession, data_dir: str, table: str, key: str) -> DataFrame:
-    """``read_table`` for costly per-row work. A table with fewer splits than cores is shuffled over all of them."""
-    rows = read_table(spark, data_dir, table)
-    cores = spark.sparkContext.defaultParallelism
+    """``read_table`` for costly per-row work."""
+    return spread(read_table(spark, data_dir, table), key)
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle a freshly read table over all cores if its files give fewer splits than that."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
 
 
