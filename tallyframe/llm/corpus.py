@@ -27,17 +27,18 @@ def one_row_each(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.withColumn("copy", copy).where("copy = 1").select("row.*")
 
 
-def balanced_sample(examples: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` of the ``doc_id``, ``label`` and ``text`` rows, with the labels taking turns.
+def balanced_sample(labelled: DataFrame, documents: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` rows of ``labelled``, with the values of ``label`` taking turns, and their ``text``.
 
-    The draw is a hash of the id, so it is repeatable, and ``turn`` is a row's place within its label. Rows without
-    a label are left out. Only the drawn texts are shuffled, and the ids that are broadcast number ``max_rows``.
+    The draw is a hash of ``doc_id``, so it is repeatable, and ``turn`` is a row's place within its label. Rows
+    without an id or a label are left out. Only the drawn rows are broadcast, and only their texts are shuffled.
     """
-    keyed = examples.where(F.col("label").isNotNull()).withColumn("draw", F.xxhash64("doc_id", "label"))
-    turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    # The filter on the row number lets every task drop all but its own first rows before the shuffle.
-    drawn = keyed.select("draw", turn.alias("turn")).where(F.col("turn") <= max_rows)
-    sample = keyed.join(F.broadcast(drawn.orderBy("turn", "draw").limit(max_rows)), "draw")
-    tasks = examples.sparkSession.sparkContext.defaultParallelism
-    once = sample.repartition(tasks, "draw").groupBy("draw", "label")
-    return checkpoint(once.agg(F.min("turn").alias("turn"), F.min("text").alias("text")))
+    usable, draw = labelled.dropna(subset=["doc_id", "label"]), F.xxhash64("doc_id") / 2.0**64 + 0.5
+    sizes = usable.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_rows)
+    # Only the lowest draws of a label can be among its first rows, so no more than these meet in its window.
+    near_front = usable.join(F.broadcast(sizes), "label").where(draw * F.col("count") <= 1.2 * max_rows + 100)
+    turn = F.row_number().over(Window.partitionBy("label").orderBy(draw, "doc_id"))
+    drawn = near_front.drop("count").withColumn("turn", turn).orderBy("turn", "label").limit(max_rows)
+    sample = ids_and_texts(documents).join(F.broadcast(drawn), "doc_id")
+    tasks = documents.sparkSession.sparkContext.defaultParallelism
+    return checkpoint(sample.repartition(tasks, "doc_id").groupBy(drawn.columns).agg(F.max("text").alias("text")))

@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 MAX_NGRAM = 4
 PASSAGE_CHARS = 2048
 
+_LETTER = r"\p{L}"
 _HASH_BITS = 15
 _DIMENSIONS = 1 << _HASH_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -69,18 +70,18 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn ``lang`` from the whole texts of at most ``sample_rows`` documents, drawn evenly from the languages.
 
-    Rows with a null ``lang`` or without a letter teach nothing. There must be a landmark for every language.
+    Rows with a null id or ``lang``, or without a letter, teach nothing. There must be a landmark for every language.
     """
-    examples = documents.select("doc_id", F.col("lang").cast("string").alias("label"), whole_text())
-    sample = balanced_sample(examples.where(F.col("text").rlike(r"\p{L}")), sample_rows)
+    labelled = documents.select("doc_id", F.col("lang").cast("string").alias("label"))
+    sample = balanced_sample(labelled, documents, sample_rows).where(F.col("text").rlike(_LETTER))
     languages = tuple(sorted(row.label for row in sample.select("label").distinct().collect()))
     if len(languages) > landmarks:
         raise ValueError(f"{len(languages)} languages need more than {landmarks} landmarks")
     if not languages:
         return LanguageModel((), np.zeros((_DIMENSIONS, 0), np.float32))
 
-    passage = F.substring("text", F.regexp_instr("text", F.lit(r"\p{L}")), F.lit(PASSAGE_CHARS // 2))
-    chosen = sample.select("turn", "draw", passage.alias("text")).orderBy("turn", "draw").take(landmarks)
+    passage = F.substring("text", F.regexp_instr("text", F.lit(_LETTER)), F.lit(PASSAGE_CHARS // 2))
+    chosen = sample.select("turn", "label", passage.alias("text")).orderBy("turn", "label").take(landmarks)
     passages = pa.array([row.text for row in chosen])
     moments = _kernel_moments(sample, passages, languages)
     gram, targets = moments[:, : len(passages)], moments[:, len(passages) :]
@@ -101,7 +102,7 @@ def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float
     A model that has learned nothing has no ground to reject a text, unless that text has no letter.
     """
     if not model.languages:
-        return documents.where(whole_text().rlike(r"\p{L}"))
+        return documents.where(whole_text().rlike(_LETTER))
     found = model.prediction()
     return documents.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 
