@@ -8,8 +8,11 @@ from tallyframe.llm.decontamination import find_leaks
 from tallyframe.llm.exact_dedup import mark_copies
 from tallyframe.llm.html.extraction import extract_text
 from tallyframe.llm.language_id import fit_language_model, identify_languages
+from tallyframe.llm.lm.model import fit_ngram_model
 from tallyframe.llm.packing.sequences import pack_documents
+from tallyframe.llm.sharding import shard_documents
 from tallyframe.llm.simhash import near_duplicates
+from tallyframe.llm.toxicity.classifier import fit_toxicity_model, score_toxicity
 from tallyframe.sources.tables import read_columns, spread, table_path
 
 
@@ -19,6 +22,22 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_text(spread(pages, "page_id")).drop("html")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a trigram model that has not seen the tenth that is ``held_out``."""
+    documents, held_out = _documents(spark, data_dir), in_fold(10, 0)
+    model = fit_ngram_model(documents.where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 tokens."""
     return pack_documents(_documents(spark, data_dir))
@@ -36,6 +55,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 40 shards of nearly equal bytes, with equal texts together.
+
+    The shards follow the data and not a key, so there is no ``grown_shard`` to name for a larger number of them.
+    """
+    sharded = shard_documents(read_columns(spark, table_path(data_dir, "documents"), ["doc_id", "text"]), shards=40)
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it quotes the benchmark, from how many items, and which one most closely."""
     found = find_leaks(_documents(spark, data_dir), read_benchmark(spark, data_dir))
@@ -54,6 +83,14 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be toxic, by a model that has not seen the fifth that is ``held_out``."""
+    documents, held_out = _documents(spark, data_dir), in_fold(5, 0)
+    labels = read_columns(spark, table_path(data_dir, "labels"), ["doc_id", "toxic"])
+    scored = score_toxicity(documents, fit_toxicity_model(documents.where(~held_out), labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that no training document may quote."""
     return read_columns(spark, table_path(data_dir, "benchmark"), ["item_id", "text"])
