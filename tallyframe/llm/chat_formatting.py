@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from tallyframe.llm.chat_template import ASSISTANT, MARKERS, ROLE_MARKERS, ChatTemplate, Turn
 from tallyframe.llm.texts import PIECE_BYTES, pieces, whole_text
-from tallyframe.llm.tokenizing import broadcast_vocabulary, load_tokenizer
+from tallyframe.llm.tokenizing import load_tokenizer
 from tallyframe.operators.joins import lookup_join
 from tallyframe.sources.folders import stored
 
@@ -35,9 +35,9 @@ _AUDIT = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, lo
     n_tokens long, loss_tokens long"""
 
 
-def chat_tokenizer(definition: str) -> tuple[Tokenizer, ChatTemplate]:
+def chat_tokenizer(vocabulary_path: str | None = None) -> tuple[Tokenizer, ChatTemplate]:
     """The tokenizer with the markers after its last id, and the template that escapes all its special tokens."""
-    tokenizer = load_tokenizer(definition)
+    tokenizer = load_tokenizer(vocabulary_path)
     tokenizer.add_special_tokens(list(MARKERS))
     added = tokenizer.get_added_tokens_decoder().values()
     return tokenizer, ChatTemplate(token.content for token in added if token.special)
@@ -64,17 +64,16 @@ def format_conversations(
     A null role or text is empty, and null ids form one conversation. Null turn numbers come last, and equal ones are
     ordered by role and text. Repeated rows are all kept.
     """
-    vocabulary = broadcast_vocabulary(turns.sparkSession, vocabulary_path)
+    tokenizer, template = chat_tokenizer(vocabulary_path)
+    shared = turns.sparkSession.sparkContext.broadcast(tokenizer)
     schema = to_arrow_schema(StructType.fromDDL(_FORMATTED))
     overhang = len(ROLE_MARKERS[ASSISTANT][1]) if learn_to_stop else 0
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, rows, size = None, [], 0
+        rows, size = [], 0
         for conv_id, part, own_turns in _parts(batches, part_chars):
-            if tokenizer is None:
-                tokenizer, template = chat_tokenizer(vocabulary.value)
             text, replies = template.render(own_turns)
-            encoding = tokenizer.encode(text, add_special_tokens=False)
+            encoding = shared.value.encode(text, add_special_tokens=False)
             mask = span_mask(encoding.offsets, ((start, end + overhang) for start, end in replies))
             rows.append((conv_id, part, text, encoding.ids, mask))
             size += len(text)
@@ -95,14 +94,12 @@ def audit_conversations(formatted: DataFrame, vocabulary_path: str | None = None
     ``turns_sha256`` covers role, line feed, text and line feed of each parsed turn. ``loss_chars`` and
     ``loss_sha256`` cover the text that the masked tokens decode to, unescaped. Parts stream through the digests.
     """
-    vocabulary = broadcast_vocabulary(formatted.sparkSession, vocabulary_path)
+    tokenizer, template = chat_tokenizer(vocabulary_path)
+    shared = formatted.sparkSession.sparkContext.broadcast(tokenizer)
     schema = to_arrow_schema(StructType.fromDDL(_AUDIT))
 
     def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = None
-        for piece in pieces(batches):
-            reader = reader or chat_tokenizer(vocabulary.value)
-            yield _read_back(piece, *reader)
+        return (_read_back(piece, shared.value, template) for piece in pieces(batches))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, rows = (part for piece in pieces(batches) for part in piece.to_pylist()), []

@@ -13,7 +13,7 @@ from tallyframe.llm.arrays import as_lists, offsets_of, owners, ranges
 from tallyframe.llm.corpus import ids_and_texts
 from tallyframe.llm.packing.bin_completion import pack
 from tallyframe.llm.texts import pieces
-from tallyframe.llm.tokenizing import BulkEncoder, broadcast_vocabulary
+from tallyframe.llm.tokenizing import BulkEncoder, load_tokenizer
 from tallyframe.sources.folders import stored
 
 SEQUENCE_TOKENS = 2048
@@ -67,12 +67,11 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _cut(documents: DataFrame, capacity: int, end_id: int, vocabulary_path: str | None, with_ids: bool) -> DataFrame:
-    vocabulary = broadcast_vocabulary(documents.sparkSession, vocabulary_path)
+    tokenizer = documents.sparkSession.sparkContext.broadcast(load_tokenizer(vocabulary_path))
 
     def encode_and_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder = BulkEncoder(tokenizer.value)
         for batch in pieces(batches, _TEXT_BYTES_AT_ONCE):
-            encoder = encoder or BulkEncoder(vocabulary.value)
             ids, counts = encoder.encode(batch["text"])
             ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False)
             piece_counts = counts // capacity + 1

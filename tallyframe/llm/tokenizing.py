@@ -2,13 +2,10 @@
 
 import json
 import os
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallyframe.llm.arrays import as_lists, list_lengths, offsets_of
@@ -23,15 +20,13 @@ _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_INPUT = 512
 
 
-def broadcast_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a vocabulary file, by default the one in ``$TOKENIZER_DIR``, to the executors, which need no copy of it."""
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+def load_tokenizer(path: str | None = None) -> Tokenizer:
+    """The tokenizer of a vocabulary file, by default the one in ``$TOKENIZER_DIR``, set neither to cut nor to pad.
 
-
-def load_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer of a vocabulary file's text, set neither to cut nor to pad."""
-    tokenizer = Tokenizer.from_str(definition)
+    Broadcast it. Executors then need no copy of the file, and each worker process keeps a single instance; every
+    further one would leave its word cache behind.
+    """
+    tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
@@ -44,8 +39,10 @@ class BulkEncoder:
     only once, which is several times faster. Any other tokenizer gets the texts as they are.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = load_tokenizer(definition)
+    def __init__(self, tokenizer: Tokenizer):
+        # Spark gives a task one core; left alone, the library would start a thread for every core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = tokenizer
         added = self._tokenizer.get_added_tokens_decoder()
         self._by_word = _splits_before_words(self._tokenizer)
         self._token_bytes = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
@@ -112,7 +109,7 @@ def _splits_before_words(tokenizer: Tokenizer) -> bool:
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
     added = tokenizer.get_added_tokens_decoder().values()
     return (
-        (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
+        splitter.items() >= {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items()
         and tokenizer.normalizer is None
         and type(tokenizer.model).__name__ == "BPE"
         and not (tokenizer.model.continuing_subword_prefix or tokenizer.model.end_of_word_suffix)
