@@ -15,6 +15,17 @@ from tallyframe.llm.simhash import near_duplicates
 from tallyframe.llm.toxicity.classifier import fit_toxicity_model, score_toxicity
 from tallyframe.sources.tables import read_columns, spread, table_path
 
+# What ``exact_copies`` returns, stated for DuckDB.
+EXACT_COPIES_SQL = """
+    SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size, doc_id = keep_id AS kept,
+           sha256(lowered) AS text_sha256
+    FROM (
+        SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+        FROM documents
+    ) AS texts (doc_id, lowered)
+    WINDOW same AS (PARTITION BY lowered)
+"""
+
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every web page."""
