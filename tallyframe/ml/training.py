@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 
 from tallyframe.operators.caching import cached
 from tallyframe.operators.indexing import values_by_frequency
+from tallyframe.operators.ranking import most_frequent
+
+# Learners make many short passes, so a task should not have too few rows. Jobs take this setting through --conf.
+ROWS_PER_PARTITION_SETTING = "spark.tallyframe.training.rowsPerPartition"
+DEFAULT_ROWS_PER_PARTITION = 50_000
 
 _MIN_PARTITIONS = 2
-_SMALL_PARTITION_ROWS = 5_000
-_MAX_PARTITION_ROWS = 2_000_000
 
 # The categories become part of the model, which is sent to every task.
 MAX_MODEL_CATEGORIES = 100_000
@@ -22,7 +25,7 @@ class NoUsableRows(ValueError):
     """There is nothing to learn from, or nothing to measure a model on."""
 
 
-def repeatable_layout(table: DataFrame, key: str) -> DataFrame:
+def repeatable_layout(table: DataFrame, key: str, rows_per_partition: int | None = None) -> DataFrame:
     """``table`` in partitions and an order that depend only on its rows; ``key`` must be unique.
 
     MLlib seeds its sampling per partition and draws in row order. With a fixed layout, the same rows give
@@ -31,7 +34,9 @@ def repeatable_layout(table: DataFrame, key: str) -> DataFrame:
     count = table.count()
     if count == 0:
         raise NoUsableRows("there are no usable training rows")
-    return table.repartition(_partition_count(count), key).sortWithinPartitions(key)
+    configured = table.sparkSession.conf.get(ROWS_PER_PARTITION_SETTING, str(DEFAULT_ROWS_PER_PARTITION))
+    partitions = max(_MIN_PARTITIONS, math.ceil(count / (rows_per_partition or int(configured))))
+    return table.repartition(partitions, key).sortWithinPartitions(key)
 
 
 def fit_cached(learner: Estimator, prepared: DataFrame) -> Model:
@@ -44,9 +49,12 @@ def fit_indexer(table: DataFrame, outputs: Mapping[str, str], keep_unseen: bool)
     """A pipeline stage that numbers text columns by frequency; ``outputs`` maps each to its index column.
 
     Ties go by code point, where ``StringIndexer.fit`` would compare UTF-16 units. With ``keep_unseen`` a
-    value that ``table`` lacks gets the next free number; without, it is an error.
+    value that ``table`` lacks gets the next free number, as do the rarest ones beyond ``MAX_MODEL_CATEGORIES``;
+    without, either is an error.
     """
     values = values_by_frequency(table, list(outputs), MAX_MODEL_CATEGORIES)
+    if values is None and keep_unseen:
+        values = {name: _commonest(table, name) for name in outputs}
     if values is None:
         raise ValueError(f"over {MAX_MODEL_CATEGORIES} values in {', '.join(outputs)}: these are no categories")
     if not all(values.values()):
@@ -56,6 +64,6 @@ def fit_indexer(table: DataFrame, outputs: Mapping[str, str], keep_unseen: bool)
     )
 
 
-def _partition_count(rows: int) -> int:
-    """Learners make many short passes, so small tables get few tasks. The cluster's size plays no part."""
-    return math.ceil(max(_MIN_PARTITIONS, math.sqrt(rows / _SMALL_PARTITION_ROWS), rows / _MAX_PARTITION_ROWS))
+def _commonest(table: DataFrame, column: str) -> list[str]:
+    ranked = most_frequent(table.dropna(subset=column), column, "_rows", MAX_MODEL_CATEGORIES)
+    return [row[column] for row in ranked.collect()]

@@ -38,6 +38,11 @@ def ctr_linear_grid_report(spark: SparkSession, data_dir: str, model_dir: str |
     return _grid_report(spark, data_dir, "linear", model_dir)
 
 
+def ctr_boosted_grid_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The cross-validated error of every boosted-tree setting. The refitted winner is saved likewise."""
+    return _grid_report(spark, data_dir, "boosted", model_dir)
+
+
 def _grid_report(spark: SparkSession, data_dir: str, family: str, model_dir: str | None) -> DataFrame:
     train = _examples(spark, data_dir).where(F.col("source_file") == "train")
     [tuned] = tuning.tune(train, {family: tuning.FAMILIES[family]})

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.numeric import all_finite, flag
 from tallyframe.functions.sampling import DEFAULT_SEED, split_name
 from tallyframe.ml.metrics import accuracy, with_test_metric
-from tallyframe.ml.search.forests import validate_forests
-from tallyframe.ml.search.grid import FOLD, Grid, Trial, best_trial, count_folded_rows, param_map
+from tallyframe.ml.search import FOLD, Grid, Trial, best_trial, count_folded_rows, cross_validate, param_map
 from tallyframe.ml.training import fit_cached, fit_indexer, repeatable_layout
 from tallyframe.operators.caching import cached
 
@@ -63,7 +63,7 @@ def tune_forest(flowers: DataFrame, grid: Grid = FOREST_GRID, seed: int = DEFAUL
     learner = RandomForestClassifier(seed=seed)
     with cached(vectors):
         usable_rows = count_folded_rows(vectors, 2)
-        trials = validate_forests(learner, grid, vectors, folds=1)
+        trials = cross_validate(learner, grid, vectors, 1, MulticlassClassificationEvaluator(metricName="f1"))
         best = best_trial(trials, larger_is_better=True)
         forest = learner.fit(vectors, param_map(learner, best.setting))
 

@@ -7,8 +7,8 @@ from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
 from tallyframe.ml.persistence import load_model, publish_model
-from tallyframe.ml.training import NoUsableRows, fit_indexer, repeatable_layout
-from tests.support import assert_rows, rows
+from tallyframe.ml.training import ROWS_PER_PARTITION_SETTING, NoUsableRows, fit_indexer, repeatable_layout
+from tests.support import assert_rows, rows, settings
 
 
 def test_the_layout_depends_on_the_rows_alone(spark):
@@ -18,6 +18,12 @@ def test_the_layout_depends_on_the_rows_alone(spark):
     assert len({partition for partition, _ in layouts[0]}) > 1
 
 
+def test_the_rows_per_partition_can_be_chosen(spark):
+    with settings(spark, {ROWS_PER_PARTITION_SETTING: "100"}):
+        assert repeatable_layout(spark.range(950), "id").rdd.getNumPartitions() == 10
+        assert repeatable_layout(spark.range(950), "id", rows_per_partition=250).rdd.getNumPartitions() == 4
+
+
 def test_no_rows_give_a_clear_error(spark):
     with pytest.raises(NoUsableRows):
         repeatable_layout(spark.range(0), "id")

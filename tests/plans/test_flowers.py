@@ -1,5 +1,10 @@
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 
+from tallyframe.functions.sampling import DEFAULT_SEED, split_name
+from tallyframe.ml.training import repeatable_layout
 from tallyframe.plans.flowers import queries, species
 from tallyframe.sources.tables import read_table
 
@@ -24,6 +29,18 @@ def test_tuning_reports_the_whole_grid_and_the_simplest_best_setting(spark, data
     assert 0.92 < best.f1 < 0.998
 
 
+def test_each_f1_is_that_of_fitting_the_setting_on_its_own(spark, data_dir):
+    flowers = species.usable(read_table(spark, data_dir, "flowers"))
+    rows = StringIndexer(inputCol="species", outputCol="label").fit(flowers).transform(flowers)
+    assembler = VectorAssembler(inputCols=list(species.MEASURES), outputCol="features")
+    rows = assembler.transform(repeatable_layout(rows, "sample_id"))
+    is_fitted_on = split_name("sample_id", species.TUNING_SHARES) == "fit"
+    for trial in species.tune_forest(flowers, {"maxDepth": (2, 5), "numTrees": (3, 9)}).trials:
+        forest = RandomForestClassifier(seed=DEFAULT_SEED, **trial.setting).fit(rows.where(is_fitted_on))
+        f1 = MulticlassClassificationEvaluator().evaluate(forest.transform(rows.where(~is_fitted_on)))
+        assert trial.score == pytest.approx(f1, rel=1e-9)
+
+
 def test_the_refitted_forest_names_unlabelled_flowers(spark, data_dir):
     flowers = read_table(spark, data_dir, "flowers").dropna()
     tuned = species.tune_forest(flowers, {"maxDepth": (1, 4), "numTrees": (3,)})
