@@ -1,9 +1,9 @@
 """The tables that the analyses read, and their schemas. Timestamps carry no zone and hold UTC."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallyframe.functions.cells import named
 
@@ -52,11 +52,16 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a known table with its declared schema, so that planning opens no file.
+    """``read_as_table`` from a data folder."""
+    return read_as_table(spark, table_path(data_dir, table), table)
 
-    As with a table in a metastore, a column that the files lack reads as null.
-    """
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+
+def read_as_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read Parquet with the names and types that ``table`` declares. A missing column raises ``SchemaError``."""
+    declared = StructType.fromDDL(SCHEMAS[table])
+    names = stored_names(spark.read.parquet(path).columns, declared.names)
+    stored = StructType([StructField(names[field.name], field.dataType) for field in declared])
+    return select_columns(spark.read.schema(stored).parquet(path), declared.names)
 
 
 def read_table_spread(spark: SparkSession, data_dir: str, table: str, key: str) -> DataFrame:
@@ -76,7 +81,12 @@ def read_columns(spark: SparkSession, path: str, columns: Iterable[str]) -> Data
 
 
 def select_columns(table: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """The wanted ``columns``, or a ``SchemaError`` that names every missing one.
+    """The wanted ``columns``, found by ``stored_names``."""
+    return table.select(*(named(source).alias(name) for name, source in stored_names(table.columns, columns).items()))
+
+
+def stored_names(available: Sequence[str], wanted: Iterable[str]) -> dict[str, str]:
+    """What each wanted column is called among the available ones, or a ``SchemaError`` that names every missing one.
 
     Case and underscores may differ, so ``PassengerId`` serves as ``passenger_id``; see also ``SHORT_NAMES``.
     """
@@ -84,15 +94,15 @@ def select_columns(table: DataFrame, columns: Iterable[str]) -> DataFrame:
     def plain(name: str) -> str:
         return name.replace("_", "").lower()
 
-    spellings = {plain(name): name for name in table.columns} | {name: name for name in table.columns}
+    spellings = {plain(name): name for name in available} | {name: name for name in available}
     sources = {
         name: spellings.get(name) or spellings.get(plain(name)) or spellings.get(SHORT_NAMES.get(name))
-        for name in columns
+        for name in wanted
     }
     missing = [name for name, source in sources.items() if source is None]
     if missing:
         raise SchemaError(f"missing columns: {', '.join(missing)}")
-    return table.select(*(named(source).alias(name) for name, source in sources.items()))
+    return sources
 
 
 def require_schema(table: DataFrame, schema: str) -> None:

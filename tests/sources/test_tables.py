@@ -1,6 +1,8 @@
 import pytest
 
-from tallyframe.sources.tables import SchemaError, select_columns
+from tallyframe.plans.ads import queries
+from tallyframe.sources.tables import SHORT_NAMES, SchemaError, read_table, select_columns, table_path
+from tests.support import assert_rows, make_table
 
 
 def test_columns_are_found_under_their_usual_other_spellings(spark):
@@ -17,3 +19,16 @@ def test_the_exact_name_wins(spark):
 def test_every_missing_column_is_named(spark):
     with pytest.raises(SchemaError, match="missing columns: a, b"):
         select_columns(spark.range(1), ["a", "id", "b"])
+
+
+def test_reports_read_a_clickstream_with_short_names(spark, data_dir, tmp_path):
+    export = read_table(spark, data_dir, "ads_data").withColumnsRenamed(SHORT_NAMES)
+    export.write.partitionBy("date").parquet(table_path(tmp_path, "ads_data"))
+    for query in (queries.ads_daily, queries.ads_click_before_view):
+        assert_rows(query(spark, str(tmp_path)), query(spark, data_dir))
+
+
+def test_a_missing_column_does_not_read_as_null(spark, tmp_path):
+    make_table(spark, "ads_data", [{}]).drop("event_date").write.parquet(table_path(tmp_path, "ads_data"))
+    with pytest.raises(SchemaError, match="event_date"):
+        queries.ads_daily(spark, str(tmp_path))
