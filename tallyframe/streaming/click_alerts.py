@@ -1,6 +1,6 @@
 """Alert on ad and platform pairs that start with a click, and withdraw alerts that a late event disproves.
 
-The state is two timestamps per pair. With many millions of pairs, use Spark's RocksDB state store.
+The state is two timestamps per pair, kept in RocksDB. A batch stores only the clicked pairs that it touched.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,21 +8,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.plans.ads.tracking import AD_ON_PLATFORM, first_event_times, starting_with_click
 from tallyframe.session import job_session
-from tallyframe.sources.tables import SCHEMAS
-from tallyframe.sources.versions import VersionedFolder
 from tallyframe.streaming.feed import Feed, feed_parser, parsed_feed
-from tallyframe.streaming.upsert import start_upserting
+from tallyframe.streaming.upsert import UpsertedTable
 
 
 def start(spark: SparkSession, feed: Feed, alert_dir: str) -> StreamingQuery:
     """Read the clickstream from ``feed`` and keep the standing alerts in ``alert_dir``."""
-    first_times = first_event_times(feed.read(spark, SCHEMAS["ads_data"]))
-    return start_upserting(feed, first_times, AD_ON_PLATFORM, alert_dir, retain=starting_with_click)
+    ads = feed.read(spark, "ads_data", [*AD_ON_PLATFORM, "event", "event_time"], large_state=True)
+    return alert_table(spark, alert_dir).follow(feed, first_event_times(ads).dropna(subset="first_click"))
+
+
+def alert_table(spark: SparkSession, alert_dir: str) -> UpsertedTable:
+    """The stored alerts."""
+    return UpsertedTable(spark, alert_dir, AD_ON_PLATFORM, retain=starting_with_click)
 
 
 def read_alerts(spark: SparkSession, alert_dir: str) -> DataFrame:
     """The alerts that stand after the last finished batch."""
-    return VersionedFolder(spark, alert_dir).read().select(*AD_ON_PLATFORM, "first_click")
+    return alert_table(spark, alert_dir).read().select(*AD_ON_PLATFORM, "first_click")
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyframe.ml.persistence import load_model
 from tallyframe.plans.ctr.model import DEFAULT_MODEL_DIR, SCORING_INPUTS, score
 from tallyframe.session import job_session
-from tallyframe.sources.tables import SCHEMAS
 from tallyframe.streaming.feed import Feed, feed_parser, parsed_feed
 
 
@@ -16,9 +15,9 @@ def start(spark: SparkSession, feed: Feed, output_dir: str, model_dir: str) -> S
     The sink logs the files of each finished batch, and Spark reads only those from the folder. Leftovers of
     a batch that was cut short therefore never repeat an ad.
     """
-    ads = feed.read(spark, SCHEMAS["ctr_examples"]).select(*SCORING_INPUTS)
+    ads = feed.read(spark, "ctr_examples", SCORING_INPUTS)
     predictions = score(load_model(spark, model_dir), ads).select("ad_id", "prediction")
-    return feed.start(spark, predictions.writeStream.format("csv").option("path", output_dir))
+    return feed.start(predictions.writeStream.format("csv").option("path", output_dir))
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -7,10 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.plans.ads.events import count_clicks, count_events, count_views, profit
 from tallyframe.session import job_session
-from tallyframe.sources.tables import SCHEMAS
-from tallyframe.sources.versions import VersionedFolder
 from tallyframe.streaming.feed import Feed, feed_parser, parsed_feed
-from tallyframe.streaming.upsert import start_upserting
+from tallyframe.streaming.upsert import UpsertedTable
 
 # Tasks pass on one row per day however large the log is, so more partitions would only write more empty files.
 STATE_PARTITIONS = 2
@@ -18,15 +16,20 @@ STATE_PARTITIONS = 2
 
 def start(spark: SparkSession, feed: Feed, table_dir: str) -> StreamingQuery:
     """Read the clickstream from ``feed`` and upsert the changed days into ``table_dir``."""
-    ads = feed.read(spark, SCHEMAS["ads_data"])
-    totals = ads.groupBy("event_date").agg(count_events(), count_views(), count_clicks(), profit())
     feed = replace(feed, state_partitions=feed.state_partitions or STATE_PARTITIONS)
-    return start_upserting(feed, totals, ["event_date"], table_dir)
+    ads = feed.read(spark, "ads_data", ["event_date", "event", "ad_cost_type", "ad_cost"])
+    totals = ads.groupBy("event_date").agg(count_events(), count_views(), count_clicks(), profit())
+    return daily_table(spark, table_dir).follow(feed, totals)
+
+
+def daily_table(spark: SparkSession, table_dir: str) -> UpsertedTable:
+    """The stored totals."""
+    return UpsertedTable(spark, table_dir, ["event_date"])
 
 
 def read_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """The totals as of the last finished batch."""
-    return VersionedFolder(spark, table_dir).read()
+    return daily_table(spark, table_dir).read()
 
 
 def main(argv: list[str] | None = None) -> None:

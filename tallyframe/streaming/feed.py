@@ -1,12 +1,26 @@
 """A folder into which Parquet files arrive, and the pace at which a stream takes them."""
 
 import argparse
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from tallyframe.functions.cells import named
+from tallyframe.session import own_session
+from tallyframe.sources.tables import SCHEMAS, SHORT_NAMES, stored_names
+
+# Spark overlooks a file that is this much older than the newest one. Its default of a week would lose backfills.
+_MAX_FILE_AGE = "365000d"
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
 
 
 @dataclass(frozen=True)
@@ -16,8 +30,7 @@ class Feed:
     An aggregate's state is spread over ``state_partitions``, by default the session's shuffle partitions. The
     number is fixed when the checkpoint is created, and every partition writes a file in every batch.
 
-    Rows may be of any age, but files must be stamped on arrival: Spark overlooks a file whose modification
-    time is over a week before that of the newest one.
+    Every file is read exactly once, whatever the age of its rows or of the file itself.
     """
 
     folder: str
@@ -26,27 +39,31 @@ class Feed:
     poll_seconds: int | None = None
     state_partitions: int | None = None
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The arriving rows, with a declared schema."""
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+    def read(self, spark: SparkSession, table: str, columns: Sequence[str], large_state: bool = False) -> DataFrame:
+        """These ``columns`` of the arriving rows, with the types that ``table`` declares, under their long names.
+
+        If the files that are already there lack a column, this raises ``SchemaError``. The stream gets a session of
+        its own for its settings; with ``large_state``, its state lies in RocksDB instead of the executors' heap.
+        """
+        settings = {"spark.sql.shuffle.partitions": self.state_partitions} if self.state_partitions else {}
+        session = own_session(spark, settings | (_STATE_ON_DISK if large_state else {}))
+        declared = StructType.fromDDL(SCHEMAS[table])
+        has_files = session.read.schema(declared).parquet(self.folder).inputFiles()
+        found = stored_names(session.read.parquet(self.folder).columns, columns) if has_files else {}
+
+        # Files that arrive later may use either the long or the short names.
+        spellings = {name: {name, SHORT_NAMES.get(name, name), found.get(name, name).lower()} for name in columns}
+        fields = [StructField(each, declared[name].dataType) for name in columns for each in spellings[name]]
+        reader = session.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_MAX_FILE_AGE)
+        arriving = reader.schema(StructType(fields)).parquet(self.folder)
+        return arriving.select(*(F.coalesce(*map(named, spellings[name])).alias(name) for name in columns))
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start ``writer`` with this feed's checkpoint, pace and state partitions."""
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start ``writer`` with this feed's checkpoint and pace."""
         writer = writer.option("checkpointLocation", self.checkpoint_dir)
         if self.poll_seconds is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
-        if self.state_partitions is None:
-            return writer.start()
-
-        # A query has no option for this; it copies the session's settings at the moment that it starts.
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=f"{self.poll_seconds} seconds").start()
 
 
 def feed_parser(description: str, output_help: str) -> argparse.ArgumentParser:

@@ -1,43 +1,67 @@
-"""Keeping a stored table in step with a streaming aggregate."""
+"""Keeping a stored table in step with a streaming aggregate, by writing only what changed."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyframe.sources import folders
 from tallyframe.sources.versions import VersionedFolder
 from tallyframe.streaming.feed import Feed
 
-# A reader that has just resolved the current version has this many batches to finish reading it.
-KEPT_VERSIONS = 10
+# After this many batches of changes, they are folded into a new snapshot.
+CHANGES_PER_SNAPSHOT = 20
 
+_SNAPSHOT = "_SNAPSHOT"
 
-def start_upserting(
-    feed: Feed,
-    aggregate: DataFrame,
-    keys: Sequence[str],
-    table_dir: str,
-    retain: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> StreamingQuery:
-    """After each batch, replace the stored rows of the keys that changed, and store what ``retain`` keeps.
 
-    A changed row holds the key's new totals and not an increment, so a batch that is replayed after a crash
-    writes the same table again.
+class UpsertedTable:
+    """A table whose versions are changed rows, with a snapshot now and then. The newest row of a key counts.
+
+    ``retain`` filters these newest rows, so a row that it rejects deletes its key.
     """
-    table = VersionedFolder(aggregate.sparkSession, table_dir)
 
-    def upsert(changed: DataFrame, _batch: int) -> None:
-        if table.current() is not None:
-            changed = _newest_rows(changed, table.read(changed.schema), keys)
-        table.write(retain(changed))
-        table.discard_own_versions(keep=KEPT_VERSIONS)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        retain: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._versions = VersionedFolder(spark, folder)
+        self._keys, self._retain = keys, retain
+
+    def follow(self, feed: Feed, aggregate: DataFrame) -> StreamingQuery:
+        """Start upserting the rows that each batch changes in a streaming ``aggregate``."""
+        return feed.start(aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: self.upsert(rows)))
+
+    def upsert(self, changed: DataFrame) -> None:
+        """Store rows that hold their keys' new totals. They are no increments, so a replayed batch does no harm."""
+        self._versions.write(changed)
+        if len(self._live_versions()) > CHANGES_PER_SNAPSHOT:
+            current = self.read()
+            with self._versions.new_version() as path:
+                current.write.parquet(path)
+                folders.write_note(self._versions.spark, f"{path}/{_SNAPSHOT}")
+            # What this snapshot replaces stays until the next one, for readers that have already begun.
+            self._versions.discard_own_versions(keep=CHANGES_PER_SNAPSHOT + 2)
 
-    return feed.start(aggregate.sparkSession, aggregate.writeStream.outputMode("update").foreachBatch(upsert))
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
+        paths = self._live_versions() or [self._versions.require_current()]
+        stored = self._versions.spark.read.option("basePath", self._versions.root).parquet(*paths)
+        newest = F.max_by(F.struct(*stored.drop("version").columns), "version").alias("row")
+        return self._retain(stored.groupBy(*self._keys).agg(newest).select("row.*"))
 
+    def replaced_folders(self) -> list[str]:
+        """The versions that a snapshot has replaced. A run removes only its own; the others may be cleared away."""
+        return list(self._versions.published())[len(self._live_versions()) :]
 
-def _newest_rows(changed: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An anti join would read ``changed`` twice, and each reading updates the stream's state again."""
-    both = changed.withColumn("_age", F.lit(0)).unionByName(stored.withColumn("_age", F.lit(1)))
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_age"))
-    return both.withColumn("_place", place).where(F.col("_place") == 1).drop("_age", "_place")
+    def _live_versions(self) -> list[str]:
+        live = []
+        for path in self._versions.published():
+            live.append(path)
+            if folders.exists(self._versions.spark, f"{path}/{_SNAPSHOT}"):
+                break
+        return live

@@ -1,3 +1,5 @@
+import os
+import time
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -8,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tallyframe.jobs.ctr_predict import read_predictions
 from tallyframe.plans.ads import revenue, tracking, traffic
 from tallyframe.plans.ctr import model
-from tallyframe.sources.tables import read_table
+from tallyframe.sources.tables import SHORT_NAMES, SchemaError, read_table
 from tallyframe.sources.versions import VersionedFolder
 from tallyframe.streaming import click_alerts, ctr_scoring, daily_totals, upsert
 from tallyframe.streaming.feed import Feed
@@ -34,14 +36,15 @@ def at(second):
 
 
 def test_streamed_totals_equal_the_batch_reports(spark, data_dir, feed, output, monkeypatch):
-    monkeypatch.setattr(upsert, "KEPT_VERSIONS", 2)
+    monkeypatch.setattr(upsert, "CHANGES_PER_SNAPSHOT", 1)
     ads = read_table(spark, data_dir, "ads_data")
     deliver(feed, ads, files=3)
     daily_totals.start(spark, feed, output).awaitTermination()
     totals = daily_totals.read_totals(spark, output)
     assert_rows(totals.drop("profit"), traffic.daily_traffic(ads))
     assert_rows(totals.select("event_date", "profit"), revenue.daily_revenue(ads))
-    assert sorted(path.name for path in Path(output).iterdir()) == ["version=2", "version=3"]
+    assert sorted(path.name for path in Path(output).iterdir()) == ["version=3", "version=4", "version=5"]
+    assert daily_totals.daily_table(spark, output).replaced_folders() == [f"{output}/version={n}" for n in (4, 3)]
     assert len(list(Path(feed.checkpoint_dir).glob("state/0/[0-9]*"))) == daily_totals.STATE_PARTITIONS
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
@@ -61,14 +64,15 @@ def test_a_polling_stream_keeps_running_and_picks_up_new_files(spark, feed, outp
 
 
 def test_a_batch_replayed_after_its_upsert_counts_once(spark, feed, output, monkeypatch):
-    def crash(*_, **__):
+    def crash(table, changed, store=upsert.UpsertedTable.upsert):
+        store(table, changed)
         raise OSError("stopped after the upsert")
 
     day = date(2019, 4, 1)
     events = make_table(spark, "ads_data", [{"event": "view"}, {"event": "click", "event_date": day}])
     deliver(feed, events)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after"):
-        patch.setattr(VersionedFolder, "discard_own_versions", crash)
+        patch.setattr(upsert.UpsertedTable, "upsert", crash)
         daily_totals.start(spark, feed, output).awaitTermination()
 
     deliver(feed, events.where("event = 'view'"))
@@ -76,6 +80,36 @@ def test_a_batch_replayed_after_its_upsert_counts_once(spark, feed, output, monk
     assert_rows(daily_totals.read_totals(spark, output), [(None, 2, 2, 0, 0.0), (day, 1, 0, 1, 0.0)])
 
 
+def test_an_old_file_that_is_moved_in_after_a_restart_counts_once(spark, feed, output):
+    view = make_table(spark, "ads_data", [{"event": "view", "event_date": date(2019, 4, 1)}])
+    deliver(feed, view)
+    daily_totals.start(spark, feed, output).awaitTermination()
+    earlier = set(Path(feed.folder).glob("*.parquet"))
+    deliver(feed, view.withColumnsRenamed(SHORT_NAMES))
+    [backfill] = set(Path(feed.folder).glob("*.parquet")) - earlier
+    os.utime(backfill, (time.time() - 30 * 86_400,) * 2)
+    for _ in range(2):
+        daily_totals.start(spark, feed, output).awaitTermination()
+        assert_rows(daily_totals.read_totals(spark, output), [(date(2019, 4, 1), 2, 2, 0, 0.0)])
+
+
+def test_a_feed_without_a_needed_column_is_refused(spark, feed, output):
+    deliver(feed, make_table(spark, "ads_data", [{}]).drop("event_time"))
+    with pytest.raises(SchemaError, match="event_time"):
+        click_alerts.start(spark, feed, output)
+
+
+def test_a_batch_stores_only_the_alerts_that_it_touched_and_keeps_its_state_in_rocksdb(spark, feed, output):
+    clicks = [{"ad_id": ad_id, "event": "click", "event_time": at(5)} for ad_id in range(50)]
+    for events in (clicks, [{"ad_id": ad_id, "event": "view", "event_time": at(1)} for ad_id in (7, 99)]):
+        deliver(feed, make_table(spark, "ads_data", events))
+        query = click_alerts.start(spark, feed, output)
+        query.awaitTermination()
+    assert [row.ad_id for row in VersionedFolder(spark, output).read().collect()] == [7]
+    assert click_alerts.read_alerts(spark, output).count() == 49
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+
+
 def test_late_events_correct_and_withdraw_alerts_across_a_restart(spark, feed, output):
     def alerts_after(*events):
         records = [{"ad_id": ad_id, "event": event, "event_time": at(second)} for ad_id, event, second in events]
