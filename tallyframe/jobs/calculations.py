@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.stages import Step, run_chain, run_fan_out
 from tallyframe.session import job_session
-from tallyframe.sources.folders import scratch_folder
+from tallyframe.sources.folders import listing_digest, scratch_folder
 from tallyframe.sources.tables import read_columns, table_path
 from tallyframe.sources.versions import VersionedFolder
 
@@ -25,6 +25,7 @@ def run_staged(spark: SparkSession, input_path: str, job_dir: str, column: str =
     run_chain(
         spark,
         work_dir=f"{job_dir}/staged-runs",
+        input_id=_input_id(spark, input_path, column),
         load=lambda: _load(spark, input_path, column),
         steps={"multiply": _multiply, "add": _adding(CHAIN_ADDEND, "result")},
         result_dir=f"{job_dir}/result",
@@ -36,6 +37,7 @@ def run_fanned_out(spark: SparkSession, input_path: str, job_dir: str, column: s
     run_fan_out(
         spark,
         work_dir=f"{job_dir}/fan-out-runs",
+        input_id=_input_id(spark, input_path, column),
         shared=lambda: _multiply(_load(spark, input_path, column)),
         branches={name: _adding(addend, name) for name, addend in BRANCH_ADDENDS.items()},
         output_dir=job_dir,
@@ -62,6 +64,11 @@ def fan_out_calculation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.join(second.drop("input_value"), "id")
 
 
+def _input_id(spark: SparkSession, input_path: str, column: str) -> str:
+    """A stopped run is resumed only for the same column of the same, unchanged files."""
+    return f"{input_path}\n{column}\n{listing_digest(spark, input_path)}"
+
+
 def _load(spark: SparkSession, input_path: str, column: str) -> DataFrame:
     source = read_columns(spark, input_path, ["id", column])
     return source.select("id", F.col(column).cast("bigint").alias("input_value"))

@@ -1,11 +1,12 @@
 """Calculations whose stages are stored, so that a stopped run resumes instead of starting over.
 
-A run keeps its stages in a version of ``work_dir``. While that version is unpublished, the next call picks
-it up with the input that it had loaded; once it is published, the next call starts a new run.
+A run keeps its stages in a version of ``work_dir``, together with a text that identifies its input. While that
+version is unpublished, the next call for the same input picks it up. Any other call starts a new run.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,10 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 def run_chain(
-    spark: SparkSession, work_dir: str, load: Source, steps: Mapping[str, Step], result_dir: str
+    spark: SparkSession, work_dir: str, input_id: str, load: Source, steps: Mapping[str, Step], result_dir: str
 ) -> None:
     """Load, apply the named ``steps`` in order, and publish the last one's output in ``result_dir``."""
-    with VersionedFolder(spark, work_dir).new_version(resume=True) as run:
+    with _run_folder(spark, work_dir, input_id) as run:
         table = _stored_stage(spark, f"{run}/0-load", load)
         for number, (name, step) in enumerate(steps.items(), start=1):
             table = _stored_stage(spark, f"{run}/{number}-{name}", partial(step, table))
@@ -32,13 +33,13 @@ def run_chain(
 
 
 def run_fan_out(
-    spark: SparkSession, work_dir: str, shared: Source, branches: Mapping[str, Step], output_dir: str
+    spark: SparkSession, work_dir: str, input_id: str, shared: Source, branches: Mapping[str, Step], output_dir: str
 ) -> None:
     """Compute ``shared`` once, and publish each branch's result in ``output_dir/<branch name>``.
 
     The branches run side by side. One that fails does not stop the others, and only it is redone later.
     """
-    with VersionedFolder(spark, work_dir).new_version(resume=True) as run:
+    with _run_folder(spark, work_dir, input_id) as run:
         table = _stored_stage(spark, f"{run}/shared", shared)
 
         def finish(name: str) -> None:
@@ -50,6 +51,17 @@ def run_fan_out(
         map_concurrently(spark, finish, branches)
 
 
+@contextmanager
+def _run_folder(spark: SparkSession, work_dir: str, input_id: str) -> Iterator[str]:
+    def has_this_input(run: str) -> bool:
+        return folders.exists(spark, f"{run}/_INPUT") and folders.read_note(spark, f"{run}/_INPUT") == input_id
+
+    with VersionedFolder(spark, work_dir).new_version(resume_if=has_this_input) as run:
+        if not has_this_input(run):
+            folders.write_note(spark, f"{run}/_INPUT", input_id)
+        yield run
+
+
 def _stored_stage(spark: SparkSession, folder: str, compute: Source) -> DataFrame:
     output = VersionedFolder(spark, folder)
     if output.current() is not None:

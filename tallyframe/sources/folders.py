@@ -38,15 +38,15 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def write_note(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create one small text file without starting a job, failing if there is one already."""
+def write_note(spark: SparkSession, path: str, content: str | bytes = "") -> None:
+    """Create one small file without starting a job, failing if there is one already."""
     system, location = resolve(spark, path)
     with closing(system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
 
 
 def read_note(spark: SparkSession, path: str) -> str:
-    """Read what ``write_note`` wrote."""
+    """Read a text that ``write_note`` wrote."""
     system, location = resolve(spark, path)
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
@@ -54,8 +54,12 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 def data_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the data files under ``path``, without markers and checksums."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.agg(F.sum("length")).first()[0] or 0
+    return _listing(spark, path).agg(F.sum("length")).first()[0] or 0
+
+
+def listing_digest(spark: SparkSession, path: str) -> int:
+    """A number that changes when a data file under ``path`` is added, removed or rewritten. No file is opened."""
+    return _listing(spark, path).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -110,3 +114,7 @@ def checkpoint(table: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return table.checkpoint()
+
+
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)

@@ -1,7 +1,7 @@
 """Outputs that are replaced by publishing a newer version, never by overwriting the old one."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,13 +42,13 @@ class VersionedFolder:
         return path
 
     @contextmanager
-    def new_version(self, resume: bool = False) -> Iterator[str]:
+    def new_version(self, resume_if: Callable[[str], bool] = lambda path: False) -> Iterator[str]:
         """Yield a path to write to, and publish it if the block ends without an error.
 
-        With ``resume``, a newest version that was never published is yielded again with what it holds.
+        A newest version that was never published is yielded again, with what it holds, if ``resume_if`` accepts it.
         """
         newest = max(self._numbers(), default=0)
-        resumed = resume and newest > 0 and not self._is_published(self._path(newest))
+        resumed = newest > 0 and not self._is_published(self._path(newest)) and resume_if(self._path(newest))
         path = self._path(newest if resumed else newest + 1)
         yield path
         folders.write_note(self.spark, f"{path}/{_MARKER}")

@@ -75,6 +75,20 @@ def test_overflow_gives_null_from_that_stage_on_and_a_rerun_repeats_no_row(spark
         assert_rows(calculations.read_result(spark, f"{tmp_path}/job", name), expected)
 
 
+@pytest.mark.parametrize(("shape", "result"), [("staged", "result"), ("fan-out", "result1")])
+def test_a_stopped_calculation_starts_afresh_once_its_input_has_changed(spark, tmp_path, monkeypatch, shape, result):
+    def deliver(*row):
+        spark.createDataFrame([row], "id bigint, salary bigint").write.parquet(f"{tmp_path}/in", mode="append")
+
+    deliver(1, 1)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(calculations, "_adding", lambda *_: lambda table: 1 / 0)
+        calculations.main([shape, f"{tmp_path}/in", f"{tmp_path}/job"])
+    deliver(2, 2)
+    calculations.main([shape, f"{tmp_path}/in", f"{tmp_path}/job"])
+    assert_rows(calculations.read_result(spark, f"{tmp_path}/job", result), [(1, 1, 30), (2, 2, 55)])
+
+
 def test_the_conversion_reports_both_sizes(spark, data_dir, tmp_path):
     source = Path(table_path(data_dir, "taxi_trips"))
     conversion = csv_conversion.run(spark, str(source), f"{tmp_path}/out")

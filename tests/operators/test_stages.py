@@ -39,7 +39,7 @@ def test_a_chain_resumes_at_the_failed_stage_and_then_starts_afresh(spark, steps
     result = VersionedFolder(spark, f"{tmp_path}/result")
 
     def run():
-        run_chain(spark, f"{tmp_path}/work", steps.load, chain, result.root)
+        run_chain(spark, f"{tmp_path}/work", "input", steps.load, chain, result.root)
 
     steps.broken = {"b"}
     with pytest.raises(Exception, match="lost"):
@@ -64,12 +64,26 @@ def test_a_failed_branch_neither_stops_nor_repeats_the_other(spark, steps, tmp_p
 
     steps.broken = {"left"}
     with pytest.raises(Exception, match="lost"):
-        run_fan_out(spark, f"{tmp_path}/work", steps.load, branches, f"{tmp_path}/out")
+        run_fan_out(spark, f"{tmp_path}/work", "input", steps.load, branches, f"{tmp_path}/out")
     assert sorted(steps.take_calls()) == ["left", "load", "right"]
     assert left.current() is None
     assert_rows(right.read(), [(10,), (11,), (12,)])
 
     steps.broken = set()
-    run_fan_out(spark, f"{tmp_path}/work", steps.load, branches, f"{tmp_path}/out")
+    run_fan_out(spark, f"{tmp_path}/work", "input", steps.load, branches, f"{tmp_path}/out")
     assert steps.take_calls() == ["left"]
     assert_rows(left.read(), [(5,), (6,), (7,)])
+
+
+@pytest.mark.parametrize(("run", "result"), [(run_chain, "out"), (run_fan_out, "out/b")])
+def test_a_stopped_run_is_not_resumed_for_another_input(spark, steps, tmp_path, run, result):
+    stages = {"a": steps.adding("a", 0), "b": steps.adding("b", 10)}
+    steps.broken = {"a"}
+    with pytest.raises(Exception, match="lost"):
+        run(spark, f"{tmp_path}/work", "first input", steps.load, stages, f"{tmp_path}/out")
+    steps.take_calls()
+
+    steps.broken, steps.size = set(), 1
+    run(spark, f"{tmp_path}/work", "second input", steps.load, stages, f"{tmp_path}/out")
+    assert sorted(steps.take_calls()) == ["a", "b", "load"]
+    assert_rows(VersionedFolder(spark, f"{tmp_path}/{result}").read(), [(10,)])
