@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators.verification import require_same_rows
 from tallyframe.session import job_session
-from tallyframe.sources.files import read_csv, write_csv
+from tallyframe.sources.files import SPLITTABLE_HELP, read_csv, write_csv
 from tallyframe.sources.folders import data_bytes, require_absent, scratch_folder
 from tallyframe.sources.tables import table_path
 
@@ -24,12 +24,12 @@ class Conversion:
     csv_bytes: int
 
 
-def run(spark: SparkSession, input_path: str, output_dir: str) -> Conversion:
+def run(spark: SparkSession, input_path: str, output_dir: str, splittable: bool = False) -> Conversion:
     """Write the CSV to ``output_dir``, which may not exist, and fail unless it reads back as the source."""
     require_absent(spark, output_dir)
     source = spark.read.parquet(input_path)
     write_csv(source, output_dir, header=True)
-    restored = read_csv(spark, output_dir, header=True, schema=source.schema)
+    restored = read_csv(spark, output_dir, header=True, schema=source.schema, splittable=splittable)
     require_same_rows(source, restored)
     conversion = Conversion(restored, data_bytes(spark, input_path), data_bytes(spark, output_dir))
     log.info("Parquet: %d bytes, CSV: %d bytes", conversion.parquet_bytes, conversion.csv_bytes)
@@ -45,9 +45,10 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("input", help="a Parquet file or folder")
     parser.add_argument("output", help="a new folder for the CSV")
+    parser.add_argument("--splittable", action="store_true", help=SPLITTABLE_HELP)
     args = parser.parse_args(argv)
     with job_session("CSV conversion") as spark:
-        run(spark, args.input, args.output)
+        run(spark, args.input, args.output, args.splittable)
 
 
 if __name__ == "__main__":

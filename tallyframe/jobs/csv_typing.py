@@ -7,26 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators.profiling import infer_types, with_inferred_types
 from tallyframe.session import job_session
-from tallyframe.sources.files import read_csv_cells
+from tallyframe.sources.files import SPLITTABLE_HELP, read_csv_cells
 from tallyframe.sources.folders import require_absent
 
 log = logging.getLogger(__name__)
 
 
-def type_report(spark: SparkSession, input_path: str) -> DataFrame:
+def type_report(spark: SparkSession, input_path: str, splittable: bool = False) -> DataFrame:
     """Each column's place, inferred type and number of filled cells."""
-    return infer_types(read_csv_cells(spark, input_path))
+    return infer_types(read_csv_cells(spark, input_path, splittable))
 
 
-def read_typed(spark: SparkSession, input_path: str) -> DataFrame:
+def read_typed(spark: SparkSession, input_path: str, splittable: bool = False) -> DataFrame:
     """The CSV's rows with the inferred types."""
-    return with_inferred_types(read_csv_cells(spark, input_path))
+    return with_inferred_types(read_csv_cells(spark, input_path, splittable))
 
 
-def run(spark: SparkSession, input_path: str, output_dir: str) -> None:
+def run(spark: SparkSession, input_path: str, output_dir: str, splittable: bool = False) -> None:
     """Write the typed rows to ``output_dir``, which may not exist."""
     require_absent(spark, output_dir)
-    typed = read_typed(spark, input_path)
+    typed = read_typed(spark, input_path, splittable)
     log.info("inferred %s", typed.schema.toDDL())
     typed.write.parquet(output_dir)
 
@@ -35,9 +35,10 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("input", help="CSV with a header")
     parser.add_argument("output", help="a new folder for the Parquet table")
+    parser.add_argument("--splittable", action="store_true", help=SPLITTABLE_HELP)
     args = parser.parse_args(argv)
     with job_session("CSV typing") as spark:
-        run(spark, args.input, args.output)
+        run(spark, args.input, args.output, args.splittable)
 
 
 if __name__ == "__main__":

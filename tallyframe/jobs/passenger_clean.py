@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.plans.passengers.cleaning import CLEANING_INPUTS, read_passenger_csv, typed_passengers
 from tallyframe.session import job_session
-from tallyframe.sources.files import read_csv, write_csv
-from tallyframe.sources.folders import require_absent
+from tallyframe.sources.files import SPLITTABLE_HELP, read_csv, write_csv
+from tallyframe.sources.folders import require_absent, stored
 
 log = logging.getLogger(__name__)
 
@@ -18,10 +18,12 @@ CLEANED = """
     family_size int, m boolean, w boolean"""
 
 
-def run(spark: SparkSession, input_path: str, output_dir: str) -> int:
+def run(spark: SparkSession, input_path: str, output_dir: str, splittable: bool = False) -> int:
     """Write the cleaned CSV to ``output_dir``, which may not exist; return how many ages were missing."""
     require_absent(spark, output_dir)
-    passengers = typed_passengers(read_passenger_csv(spark, input_path, CLEANING_INPUTS))
+    cells = read_passenger_csv(spark, input_path, CLEANING_INPUTS, splittable)
+    # The mean age takes a pass of its own. Stored as Parquet, the CSV is parsed only once.
+    passengers = stored(typed_passengers(cells), "typed-passengers")
     missing_ages, mean_age = passengers.agg(F.count_if(F.isnull("age")), F.avg("age")).first()
     log.info("%d missing ages are filled with %s", missing_ages, mean_age)
     write_csv(passengers.withColumn("age", F.coalesce("age", F.lit(mean_age))), output_dir, header=True)
@@ -37,9 +39,10 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("input", help="the passenger list, as CSV with a header")
     parser.add_argument("output", help="a new folder for the cleaned CSV")
+    parser.add_argument("--splittable", action="store_true", help=SPLITTABLE_HELP)
     args = parser.parse_args(argv)
     with job_session("passenger cleaning") as spark:
-        run(spark, args.input, args.output)
+        run(spark, args.input, args.output, args.splittable)
 
 
 if __name__ == "__main__":

@@ -10,14 +10,15 @@ from tallyframe.ml.persistence import load_model, publish_model
 from tallyframe.plans.passengers import survival
 from tallyframe.plans.passengers.cleaning import read_passenger_csv
 from tallyframe.session import job_session
+from tallyframe.sources.files import SPLITTABLE_HELP
 from tallyframe.sources.folders import checkpoint
 
 log = logging.getLogger(__name__)
 
 
-def run(spark: SparkSession, input_path: str, model_dir: str) -> DataFrame:
+def run(spark: SparkSession, input_path: str, model_dir: str, splittable: bool = False) -> DataFrame:
     """Make the new model the current one in ``model_dir``; return its predictions and test accuracy."""
-    passengers = read_passenger_csv(spark, input_path, ("survived", *survival.MODEL_INPUTS))
+    passengers = read_passenger_csv(spark, input_path, ("survived", *survival.MODEL_INPUTS), splittable)
     # Fitting and scoring make four passes; the checkpoint has the CSV parsed only once.
     rows = checkpoint(survival.examples(passengers))
     publish_model(spark, survival.fit_forest(rows.where(F.col("split") == "train")), model_dir)
@@ -28,9 +29,10 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("input", help="the passenger list, as CSV with a header")
     parser.add_argument("model", help="the model's folder; a model that is already there is superseded")
+    parser.add_argument("--splittable", action="store_true", help=SPLITTABLE_HELP)
     args = parser.parse_args(argv)
     with job_session("survival model") as spark:
-        log.info("test accuracy: %s", run(spark, args.input, args.model).first().test_accuracy)
+        log.info("test accuracy: %s", run(spark, args.input, args.model, args.splittable).first().test_accuracy)
 
 
 if __name__ == "__main__":

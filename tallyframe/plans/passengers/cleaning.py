@@ -16,9 +16,9 @@ DEFAULT_PORT = "S"
 CLEANING_INPUTS = ("survived", "pclass", "sex", "age", "sibsp", "parch", "embarked")
 
 
-def read_passenger_csv(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
+def read_passenger_csv(spark: SparkSession, path: str, columns: tuple[str, ...], splittable: bool = False) -> DataFrame:
     """Read a list with a header: ``passenger_id`` as a number, and ``columns`` as text."""
-    cells = select_columns(read_csv_cells(spark, path), ["passenger_id", *columns])
+    cells = select_columns(read_csv_cells(spark, path, splittable), ["passenger_id", *columns])
     return cells.select(F.col("passenger_id").cast("bigint"), *columns)
 
 

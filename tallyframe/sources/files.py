@@ -8,7 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tallyframe.functions.sampling import DEFAULT_SEED, split_name
 from tallyframe.sources.folders import checkpoint, require_absent
@@ -24,6 +24,8 @@ _TIMESTAMPS = {
 # A CSV file whose cells may hold line breaks cannot be split between tasks, so none may grow large.
 CSV_ROWS_PER_FILE = 1_000_000
 
+SPLITTABLE_HELP = "no cell holds a line break, so many tasks may share one large file"
+
 
 def write_csv(table: DataFrame, path: str, header: bool, rows_per_file: int = CSV_ROWS_PER_FILE) -> None:
     """Write RFC 4180 CSV. Null is an empty cell and empty text is ``""``; ``rows_per_file=0`` is no limit."""
@@ -37,18 +39,26 @@ def write_csv(table: DataFrame, path: str, header: bool, rows_per_file: int = CS
     ).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, header: bool, schema: StructType | str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, header: bool, schema: StructType | str, splittable: bool = False
+) -> DataFrame:
     """Read what ``write_csv`` wrote. A cell or header that does not fit the schema is an error.
 
-    One value cannot be told from the format itself: U+FEFF at the very start of a file is a byte order mark.
+    Many tasks share a file if the schema has no text column, or if ``splittable`` promises that no cell holds a line
+    break. One value cannot be told from the format itself: U+FEFF at the very start of a file is a byte order mark.
     """
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    has_text = any(isinstance(field.dataType, StringType) for field in fields)
     # Left to guess the line ending, Spark takes the first one that it meets, even inside a quoted cell.
-    return _csv_reader(spark).csv(path, schema=schema, header=header, lineSep="\n")
+    return _csv_reader(spark, splittable or not has_text).csv(path, schema=fields, header=header, lineSep="\n")
+
 
+def read_csv_cells(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
+    """Read RFC 4180 CSV from any tool, every column as text. Its header sets the names and the line ending.
 
-def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Read RFC 4180 CSV from any tool, every column as text. Its header sets the names and the line ending."""
-    return _csv_reader(spark).csv(path, header=True)
+    Each file is one task, unless ``splittable`` promises that no cell holds a line break.
+    """
+    return _csv_reader(spark, splittable).csv(path, header=True)
 
 
 def write_as(table: DataFrame, path: str, file_format: str, files: int | None = None) -> None:
@@ -99,11 +109,12 @@ def read_splits(spark: SparkSession, root: str, names: tuple[str, ...] = ("train
     return parts.withColumn("split", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)))
 
 
-def _csv_reader(spark: SparkSession) -> DataFrameReader:
+def _csv_reader(spark: SparkSession, splittable: bool) -> DataFrameReader:
     # Spark turns every cell equal to nullValue into null, and by default that includes the quoted empty cell.
     # A marker that no cell holds leaves only the unquoted empty cell as null.
     null_marker = f"null-{uuid.uuid4().hex}"
-    return spark.read.options(escape='"', multiLine=True, nullValue=null_marker, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(escape='"', nullValue=null_marker, enforceSchema=False, mode="FAILFAST")
+    return reader.option("multiLine", not splittable)
 
 
 def _require_known(file_format: str) -> None:

@@ -6,7 +6,7 @@ import pytest
 
 from tallyframe.sources import files
 from tallyframe.sources.inline import inline_table
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, rows, settings
 
 # Made up for the test: every short mix of the characters that trouble CSV, and some whole cells that do.
 TROUBLE = ['"', ",", "\\", "\n", "\r", " ", "a"]
@@ -73,6 +73,22 @@ def test_a_csv_that_does_not_fit_its_schema_is_an_error(spark, tmp_path, content
         files.read_csv(spark, str(tmp_path), header=True, schema="a int, b int").collect()
 
 
+def test_one_csv_file_is_shared_between_tasks_unless_a_cell_may_hold_a_line_break(spark, tmp_path):
+    table = spark.range(3000, numPartitions=1).selectExpr("id", """get(array('a,"b"', ''), int(id % 3)) AS text""")
+    numbers = table.selectExpr("id", "id / nullif(id % 2, 0) AS ratio")
+    files.write_csv(table, f"{tmp_path}/text", header=True)
+    files.write_csv(numbers, f"{tmp_path}/numbers", header=True)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert files.read_csv(spark, f"{tmp_path}/text", True, table.schema).rdd.getNumPartitions() == 1
+        for found, expected in [
+            (files.read_csv(spark, f"{tmp_path}/numbers", True, numbers.schema), numbers),
+            (files.read_csv(spark, f"{tmp_path}/text", True, table.schema, splittable=True), table),
+            (files.read_csv_cells(spark, f"{tmp_path}/text", splittable=True), table.selectExpr("string(id)", "text")),
+        ]:
+            assert found.rdd.getNumPartitions() > 3
+            assert_rows(found, expected)
+
+
 def test_splits_hold_every_row_once(spark, tmp_path):
     files.write_splits(spark.range(500), str(tmp_path), "id", {"train": 3, "test": 1})
     parts = rows(files.read_splits(spark, str(tmp_path)))
