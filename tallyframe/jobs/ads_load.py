@@ -1,8 +1,8 @@
 """Validate a raw clickstream and store it partitioned by day, with unusable rows in a quarantine.
 
-A load is written to ``version=N/event_date=<day>/area=<table|quarantine>`` in a single pass without a shuffle,
-and both areas become visible together. For every day, readers get the newest load that holds it: loading a
-day again replaces it in both areas, and leaves the other days alone. Rows without a date count as one day.
+A load is written to ``table/version=N/event_date=<day>`` and ``quarantine/version=N/event_date=<day>`` without a
+shuffle, and both become visible together. For every day, readers get the newest load that holds it: loading a
+day again replaces it in both folders, and leaves the other days alone. Rows without a date count as one day.
 """
 
 import argparse
@@ -10,14 +10,17 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.operators.concurrency import map_concurrently
 from tallyframe.plans.ads.events import is_click, is_view
 from tallyframe.session import job_session
-from tallyframe.sources.folders import children, scratch_folder
+from tallyframe.sources.folders import children, scratch_folder, write_note
 from tallyframe.sources.inline import inline_table
 from tallyframe.sources.tables import SCHEMAS, require_schema, table_path
 from tallyframe.sources.versions import VersionedFolder
 
-_STORED = f"{SCHEMAS['ads_data']}, status string, area string"
+TABLE, QUARANTINE = "table", "quarantine"
+
+_COLUMNS = {TABLE: SCHEMAS["ads_data"], QUARANTINE: f"{SCHEMAS['ads_data']}, status string"}
 
 
 def row_status() -> Column:
@@ -34,30 +37,37 @@ def run(spark: SparkSession, input_path: str, store: str) -> None:
     """Load the Parquet clickstream at ``input_path`` into the folder ``store``."""
     ads = spark.read.parquet(input_path)
     require_schema(ads, SCHEMAS["ads_data"])
-    area = F.when(F.col("status") == "loaded", "table").otherwise("quarantine")
-    checked = ads.withColumn("status", row_status()).withColumn("area", area)
-    with VersionedFolder(spark, store).new_version() as version:
-        checked.write.partitionBy("event_date", "area").parquet(version)
+    is_usable = row_status() == "loaded"
+    parts = {TABLE: ads.where(is_usable), QUARANTINE: ads.where(~is_usable).withColumn("status", row_status())}
+    with VersionedFolder(spark, f"{store}/{TABLE}").new_version() as version:
+
+        def write(area: str) -> None:
+            parts[area].write.partitionBy("event_date").parquet(_beside(version, store, area), mode="append")
+
+        # The number is claimed first, so that a run that dies in between cannot leave rejects to the next one.
+        write_note(spark, f"{version}/_STARTED")
+        map_concurrently(spark, write, parts)
 
 
 def read_loaded(spark: SparkSession, store: str) -> DataFrame:
     """The usable rows. A filter on ``event_date`` skips the folders of the other days."""
-    return _read_store(spark, store).where(F.col("area") == "table").drop("area", "status")
+    return _read_area(spark, store, TABLE)
 
 
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
     """The rejected rows, each with its ``status``."""
-    return _read_store(spark, store).where(F.col("area") == "quarantine").drop("area")
+    return _read_area(spark, store, QUARANTINE)
 
 
 def load_report(spark: SparkSession, store: str) -> DataFrame:
-    """The rows in both areas per day and status."""
-    return _read_store(spark, store).groupBy("event_date", "status").agg(F.count("*").alias("row_count"))
+    """The rows in the table and in the quarantine per day and status."""
+    both = read_loaded(spark, store).withColumn("status", F.lit("loaded")).unionByName(read_quarantine(spark, store))
+    return both.groupBy("event_date", "status").agg(F.count("*").alias("row_count"))
 
 
 def replaced_folders(spark: SparkSession, store: str) -> list[str]:
     """The day folders that a later load has replaced. Only these may be cleared away: old loads hold live days."""
-    return [path for _, *older in _loads_of_each_day(spark, store) for path in older]
+    return [path for _, *older in _loads_of_each_day(spark, store) for load in older for path in load.values()]
 
 
 def ads_partitioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,22 +77,29 @@ def ads_partitioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_report(spark, store)
 
 
-def _loads_of_each_day(spark: SparkSession, store: str) -> list[list[str]]:
-    """For each day, its folders from the newest load to the oldest."""
-    loads: dict[str, list[str]] = {}
-    for version in VersionedFolder(spark, store).published():
-        for name in children(spark, version):
-            if name.startswith("event_date="):
-                loads.setdefault(name, []).append(f"{version}/{name}")
-    return list(loads.values())
+def _beside(version: str, store: str, area: str) -> str:
+    return f"{store}/{area}/{version.rpartition('/')[2]}"
+
+
+def _loads_of_each_day(spark: SparkSession, store: str) -> list[list[dict[str, str]]]:
+    """For each day, its loads from the newest to the oldest, each with the folders that it has by area."""
+    loads: dict[str, dict[str, dict[str, str]]] = {}
+    for version in VersionedFolder(spark, f"{store}/{TABLE}").published():
+        for area in _COLUMNS:
+            folder = _beside(version, store, area)
+            for day in children(spark, folder):
+                if day.startswith("event_date="):
+                    loads.setdefault(day, {}).setdefault(version, {})[area] = f"{folder}/{day}"
+    return [list(by_version.values()) for by_version in loads.values()]
 
 
-def _read_store(spark: SparkSession, store: str) -> DataFrame:
-    paths = [newest for newest, *_ in _loads_of_each_day(spark, store)]
-    no_rows = inline_table(spark, [], _STORED)
+def _read_area(spark: SparkSession, store: str, area: str) -> DataFrame:
+    paths = [newest[area] for newest, *_ in _loads_of_each_day(spark, store) if area in newest]
+    no_rows = inline_table(spark, [], _COLUMNS[area])
     if not paths:
         return no_rows
-    return spark.read.schema(_STORED).option("basePath", store).parquet(*paths).select(*no_rows.columns)
+    reader = spark.read.schema(_COLUMNS[area]).option("basePath", f"{store}/{area}")
+    return reader.parquet(*paths).select(*no_rows.columns)
 
 
 def main(argv: list[str] | None = None) -> None:

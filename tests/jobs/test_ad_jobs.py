@@ -4,8 +4,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.jobs import ad_activity_merge, ad_features, ads_load
-from tallyframe.sources.tables import SchemaError, read_table, table_path
+from tallyframe.jobs import ad_activity_merge, ad_features, ads_load, ads_study
+from tallyframe.plans.ads import queries
+from tallyframe.sources.tables import SHORT_NAMES, SchemaError, read_table, table_path
 from tests.support import assert_rows, executed_plan, make_table
 
 FIRST, SECOND = date(2019, 4, 1), date(2019, 4, 2)
@@ -47,14 +48,48 @@ def test_a_reload_replaces_its_days_in_both_areas_and_keeps_the_others(spark, tm
     ads_load.run(spark, stored(spark, tmp_path / "repaired", repaired), store)
     assert_rows(ads_load.load_report(spark, store), [(FIRST, "loaded", 2), (None, "no_date", 1), (SECOND, "loaded", 1)])
     replaced = [path.removeprefix(store) for path in ads_load.replaced_folders(spark, store)]
-    assert replaced[0] == f"/version=2/event_date={SECOND}"
-    assert [path.split("/")[1] for path in replaced[1:]] == ["version=1"] * 3
+    assert sorted(replaced) == [
+        f"/quarantine/version=1/event_date={SECOND}",
+        "/quarantine/version=1/event_date=__HIVE_DEFAULT_PARTITION__",
+        f"/quarantine/version=2/event_date={SECOND}",
+        f"/table/version=1/event_date={FIRST}",
+    ]
+    plain = spark.read.parquet(f"{store}/table/version=2")
+    assert plain.count() == len(kept) and "status" not in plain.columns
 
     loaded = ads_load.read_loaded(spark, store)
     assert_rows(loaded, make_table(spark, "ads_data", kept + repaired))
     assert re.search(r"PartitionFilters: \[[^]]*event_date", executed_plan(loaded.where(F.col("event_date") == FIRST)))
 
 
+def test_a_load_that_dies_leaves_no_rejects_to_the_next(spark, tmp_path, monkeypatch):
+    def die_after_the_quarantine(_, write, __):
+        write(ads_load.QUARANTINE)
+        raise KeyboardInterrupt
+
+    raw, store = stored(spark, tmp_path / "raw", [{"event_date": FIRST}]), f"{tmp_path}/store"
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(ads_load, "map_concurrently", die_after_the_quarantine)
+        ads_load.run(spark, raw, store)
+    assert ads_load.load_report(spark, store).collect() == []
+    ads_load.run(spark, raw, store)
+    assert_rows(ads_load.load_report(spark, store), [(FIRST, "no_ad", 1)])
+
+
+def test_the_study_of_an_export_with_short_names_stores_the_usual_reports(spark, data_dir, tmp_path):
+    export = read_table(spark, data_dir, "ads_data").withColumnsRenamed(SHORT_NAMES)
+    export.drop("time").write.parquet(f"{tmp_path}/incomplete")
+    with pytest.raises(SchemaError, match="event_time"):
+        ads_study.run(spark, f"{tmp_path}/incomplete", f"{tmp_path}/out")
+    export.write.parquet(f"{tmp_path}/export")
+    ads_study.main([f"{tmp_path}/export", f"{tmp_path}/out"])
+    assert len(ads_study.REPORTS) == 20
+    for name in ads_study.REPORTS:
+        report, expected = spark.read.parquet(f"{tmp_path}/out/{name}"), getattr(queries, name)(spark, data_dir)
+        assert report.dtypes == expected.dtypes
+        assert_rows(report, expected)
+
+
 def test_the_load_refuses_a_changed_type(spark, tmp_path):
     make_table(spark, "ads_data", []).withColumn("ad_id", F.lit("7")).write.parquet(f"{tmp_path}/in")
     with pytest.raises(SchemaError, match="ad_id: expected bigint, found string"):
