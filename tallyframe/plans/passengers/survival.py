@@ -1,5 +1,6 @@
 """Survival classifiers. A fitted pipeline takes the raw text columns and carries all that it learned."""
 
+import operator
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
@@ -12,7 +13,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.cells import decimal_number, decimal_number_sql, filled
@@ -32,7 +33,7 @@ REQUIRED_NUMBERS = ("pclass", "sibsp", "parch", "fare")
 MODEL_INPUTS = (*REQUIRED_NUMBERS, "age", "sex", "embarked")
 
 # Every model uses these features, and one or both of "family_size" and "alone".
-BASE_FEATURES = (*(f"{name}_value" for name in REQUIRED_NUMBERS), "age_value", "sex_index", "port_index")
+BASE_FEATURES = (*(f"{name}_value" for name in REQUIRED_NUMBERS), "age_value", "sex_rank", "port_rank")
 
 # The classifiers that are compared, with their settings.
 LEARNERS: dict[str, Callable[..., Estimator]] = {
@@ -49,16 +50,16 @@ def labelled(passengers: DataFrame) -> DataFrame:
     return known.withColumn("survived", flag(F.col("survived") == "1"))
 
 
-def scorable(passengers: DataFrame) -> DataFrame:
-    """The passengers who have every input that a model cannot fill in."""
+def is_scorable() -> Column:
+    """Whether a passenger has every input that a model cannot fill in."""
     present = (decimal_number(name).isNotNull() for name in REQUIRED_NUMBERS)
-    return reduce(DataFrame.where, present, passengers.where(filled("sex").isNotNull()))
+    return reduce(operator.and_, present, filled("sex").isNotNull())
 
 
 def examples(passengers: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """The labelled, scorable passengers, each in the ``split`` ``train`` or ``test``."""
     split = split_name("passenger_id", SHARES, seed).alias("split")
-    return scorable(labelled(passengers)).select("passenger_id", split, "survived", *MODEL_INPUTS)
+    return labelled(passengers).where(is_scorable()).select("passenger_id", split, "survived", *MODEL_INPUTS)
 
 
 def fit(train: DataFrame, names: Sequence[str], family_features: Sequence[str]) -> dict[str, PipelineModel]:
@@ -71,14 +72,13 @@ def fit(train: DataFrame, names: Sequence[str], family_features: Sequence[str])
         parser = _fit_parser(train)
         indexer = fit_indexer(parser.transform(train), {"sex": "sex_index", "port": "port_index"}, keep_unseen=True)
         assembler = VectorAssembler(inputCols=[*BASE_FEATURES, *family_features], outputCol="features")
-        prepared = PipelineModel([parser, indexer, assembler]).transform(laid_out).select("features", "survived")
-        categories = max(map(len, indexer.labelsArray)) + 1
+        # As plain numbers, the indexes are binned like any other feature. As categories, each value would need a bin.
+        ranker = SQLTransformer(statement="SELECT *, sex_index + 0 sex_rank, port_index + 0 port_rank FROM __THIS__")
+        preparation = [parser, indexer, ranker, assembler]
+        prepared = PipelineModel(preparation).transform(laid_out).select("features", "survived")
 
         def fit_one(learner: Estimator) -> PipelineModel:
-            if learner.hasParam("maxBins"):
-                # A tree needs a bin for every category, including the one for unseen values.
-                learner.setMaxBins(max(learner.getMaxBins(), categories))
-            return PipelineModel([parser, indexer, assembler, learner.fit(prepared)])
+            return PipelineModel([*preparation, learner.fit(prepared)])
 
         with cached(prepared):
             return dict(zip(names, map_concurrently(train.sparkSession, fit_one, learners)))
@@ -95,6 +95,15 @@ def validate(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return with_test_metric(scored, "test_accuracy", accuracy("survived"))
 
 
+def predict(model: PipelineModel, passengers: DataFrame) -> DataFrame:
+    """Every passenger's ``prediction``, which is null if an input is missing that the model cannot fill in."""
+    # MLlib rejects gaps. Such rows pass through it as zeros and lose their prediction, so this is a single scan.
+    cells = (F.when(F.col("complete"), F.col(name)).otherwise("0").alias(name) for name in MODEL_INPUTS)
+    inputs = passengers.withColumn("complete", is_scorable()).select("passenger_id", "complete", *cells)
+    prediction = F.when(F.col("complete"), F.col("prediction").cast("int"))
+    return model.transform(inputs).select("passenger_id", prediction.alias("prediction"))
+
+
 def compare_classifiers(passengers: DataFrame, forest_dir: str) -> DataFrame:
     """Each of ``LEARNERS`` on one shared split. The forest is scored as reloaded from ``forest_dir``."""
     spark = passengers.sparkSession
