@@ -1,14 +1,12 @@
 """Numbering text categories from 0: the most frequent first, ties by code point, and no number for null."""
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.operators.joins import lookup_join
-from tallyframe.operators.ranking import frequencies, largest_first
-from tallyframe.sources.folders import checkpoint
+from tallyframe.operators.ranking import frequencies, largest_first, with_rank
 
 MAX_LISTED_VALUES = 1_000
 
@@ -41,12 +39,6 @@ def index_by_frequency(table: DataFrame, outputs: Mapping[str, str], limit: int
 
 
 def _ranked_values(table: DataFrame, column: str, output: str) -> DataFrame:
-    """Rank within sorted ranges and add each range's offset, so that no task sorts all the values."""
-    order = [F.desc("_rows"), F.col(column)]
     counts = frequencies(table.where(F.isnotnull(column)), column, "_rows")
-    # Range bounds are sampled anew in every job; the checkpoint makes both uses see the same ranges.
-    ranges = checkpoint(counts.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    sizes = dict(ranges.groupBy("_range").count().collect())
-    offsets = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
-    rank = F.get(F.lit(offsets), "_range") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return ranges.select(column, (rank - 1).cast("int").alias(output))
+    ranked, _ = with_rank(counts, [F.desc("_rows"), F.col(column)], "_rank")
+    return ranked.select(column, F.col("_rank").cast("int").alias(output))

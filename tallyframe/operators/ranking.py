@@ -1,8 +1,13 @@
 """Ordering and top-k with settled ties. Nulls always come last, in either direction."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.sources.folders import checkpoint
+
 
 def ascending(table: DataFrame, *columns: str) -> DataFrame:
     """Sort by ``columns``; text is compared by code point."""
@@ -30,3 +35,17 @@ def most_frequent(table: DataFrame, column: str, count_name: str, k: int) -> Dat
 def least_frequent(table: DataFrame, column: str, count_name: str, k: int) -> DataFrame:
     """The ``k`` rarest values with their counts; ties go to the smaller value."""
     return ascending(frequencies(table, column, count_name), count_name, column).limit(k)
+
+
+def with_rank(table: DataFrame, order: Sequence[Column], name: str) -> tuple[DataFrame, int]:
+    """``table`` with each row's place, from 0, in an ``order`` without ties; and the number of rows.
+
+    Rows are ranked within sorted ranges, and each range's offset is added, so no task sorts them all.
+    """
+    # Range bounds are sampled anew in every job; the checkpoint makes both uses see the same ranges.
+    ranges = checkpoint(table.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sizes = dict(ranges.groupBy("_range").count().collect())
+    offsets = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    in_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    rank = F.get(F.lit(offsets), "_range").cast("bigint") + in_range - 1
+    return ranges.withColumn(name, rank).drop("_range"), sum(sizes.values())

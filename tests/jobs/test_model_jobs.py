@@ -2,13 +2,14 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from tallyframe.jobs import clickstream_scores, ctr_fit, ctr_predict, survival_model
+from tallyframe.jobs import clickstream_scores, ctr_check, ctr_fit, ctr_predict, survival_model, survival_predict
 from tallyframe.plans.ads.features import training_set
 from tallyframe.plans.ctr.model import FEATURES
 from tallyframe.plans.passengers import survival
 from tallyframe.sources.files import write_csv
 from tallyframe.sources.tables import SchemaError, read_table, table_path
 from tallyframe.sources.versions import VersionedFolder
+from tests.ml.test_search import SMALL_FAMILIES
 from tests.support import assert_rows
 
 
@@ -22,15 +23,15 @@ def assert_leaf_means(train):
     assert 1 < len(means) <= 128 and means.tolist() == pytest.approx(means.index.tolist())
 
 
-def test_the_full_search_saves_the_model_that_the_scoring_job_then_uses(spark, data_dir, tmp_path):
+def test_the_search_saves_the_model_that_the_scoring_job_then_uses(spark, data_dir, tmp_path):
     examples = read_table(spark, data_dir, "ctr_examples")
     examples.write.partitionBy("source_file").parquet(f"{tmp_path}/in")
     paths = [f"{tmp_path}/in/source_file={name}" for name in ("train", "test")]
-    report = ctr_fit.run(spark, *paths, f"{tmp_path}/model").toPandas().set_index("family")
+    report = ctr_fit.run(spark, *paths, f"{tmp_path}/model", SMALL_FAMILIES).toPandas().set_index("family")
 
     train, test = (spark.read.parquet(path).toPandas().dropna() for path in paths)
     yardstick = rmse(test.ctr, train.ctr.mean())
-    assert report.grid_points.to_dict() == {"linear": 180, "tree": 25, "forest": 125, "boosted": 75}
+    assert report.grid_points.to_dict() == dict.fromkeys(SMALL_FAMILIES, 4)
     assert set(zip(report.train_rows, report.test_rows)) == {(len(train), len(test))}
     assert report.index[report.chosen].tolist() == [report.test_rmse.idxmin()]
     assert report.test_rmse.max() < 0.8 * yardstick and report.test_rmse.min() < 0.55 * yardstick
@@ -40,6 +41,13 @@ def test_the_full_search_saves_the_model_that_the_scoring_job_then_uses(spark, d
     scored = test.merge(ctr_predict.read_predictions(spark, f"{tmp_path}/scores").toPandas())
     assert rmse(scored.ctr, scored.prediction) == pytest.approx(report.test_rmse.min())
 
+    ranked = scored.sort_values(["prediction", "ad_id"])
+    tenths = [
+        (tenth, len(ads), float(ads.prediction.mean()), float(ads.ctr.mean()), float(rmse(ads.ctr, ads.prediction)))
+        for tenth, ads in ranked.groupby(10 * np.arange(len(ranked)) // len(ranked) + 1)
+    ]
+    assert_rows(ctr_check.run(spark, f"{tmp_path}/scores", paths[1]), tenths, ordered=True)
+
     with pytest.raises(FileExistsError):
         ctr_fit.main([*paths, "--model", f"{tmp_path}/model"])
     with pytest.raises(FileExistsError):
@@ -86,3 +94,21 @@ def test_the_reloaded_survival_model_predicts_like_the_original_and_supersedes_t
     for model in (original, current):
         assert_rows(validated, survival.validate(model, examples))
     assert validated.first().test_accuracy > 0.75
+
+
+def test_unlabelled_passengers_get_the_predictions_of_the_model_before_it_was_saved(spark, data_dir, tmp_path):
+    passengers = read_table(spark, data_dir, "passengers")
+    write_csv(passengers.drop("survived"), f"{tmp_path}/in", header=True)
+    write_csv(passengers.drop("fare"), f"{tmp_path}/no-fare", header=True)
+    with pytest.raises(FileNotFoundError, match="no saved model"):
+        survival_predict.run(spark, f"{tmp_path}/in", f"{tmp_path}/model", f"{tmp_path}/out")
+    original = survival.fit_forest(survival.examples(passengers))
+    original.save(f"{tmp_path}/model")
+    with pytest.raises(SchemaError, match="fare"):
+        survival_predict.run(spark, f"{tmp_path}/no-fare", f"{tmp_path}/model", f"{tmp_path}/out")
+
+    survival_predict.main([f"{tmp_path}/in", f"{tmp_path}/model", f"{tmp_path}/out"])
+    scored = original.transform(passengers.where(survival.is_scorable())).selectExpr("passenger_id", "int(prediction)")
+    expected = passengers.select("passenger_id").join(scored, "passenger_id", "left")
+    assert 0 < scored.count() < expected.count()
+    assert_rows(survival_predict.read_predictions(spark, f"{tmp_path}/out"), expected)

@@ -1,13 +1,15 @@
 import json
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.ml.persistence import load_model
+from tallyframe.ml.search import expand
 from tallyframe.ml.training import NoUsableRows
-from tallyframe.plans.ctr import baseline, model, queries, reports, tuning
+from tallyframe.plans.ctr import baseline, calibration, model, queries, reports, tuning
 from tallyframe.sources.tables import read_table
 from tests.support import assert_rows, make_table
 
@@ -93,6 +95,28 @@ def test_the_linear_grid_favours_the_weakest_penalty(spark, data_dir):
     assert report.groupby("penalty").cv_rmse.mean().is_monotonic_increasing
 
 
+def test_the_boosted_grid_favours_the_longer_step_for_shallow_trees(spark, data_dir, monkeypatch):
+    boosted = tuning.FAMILIES["boosted"]
+    corner = replace(boosted, grid=boosted.grid | {"maxBins": (24,), "maxDepth": (3,)})
+    monkeypatch.setitem(tuning.FAMILIES, "boosted", corner)
+    report = queries.ctr_boosted_grid_report(spark, data_dir).toPandas()
+    assert report.columns.tolist() == ["max_bins", "max_depth", "step_size", "train_rows", "cv_rmse", "best"]
+    assert report.cv_rmse.is_monotonic_decreasing and report.best.tolist() == [False, False, True]
+
+
+def test_the_grids_have_their_full_size():
+    sizes = {name: len(expand(family.grid)) for name, family in tuning.FAMILIES.items()}
+    assert sizes == {"linear": 180, "tree": 25, "forest": 125, "boosted": 75}
+
+
+def test_few_ads_fill_only_some_tenths_and_ties_go_by_id(spark):
+    observed = examples_of(spark, *(COMPLETE | {"ctr": ctr} for ctr in (1.0, 2.0, 4.0, None)))
+    predictions = spark.createDataFrame([(0, 3.0), (1, 1.0), (2, 1.0), (3, 0.0), (9, 0.0)], ["ad_id", "prediction"])
+    expected = [(1, 1, 1.0, 2.0, 1.0), (4, 1, 1.0, 4.0, 3.0), (7, 1, 3.0, 1.0, 2.0)]
+    assert_rows(calibration.calibration_by_tenth(predictions, observed), expected, ordered=True)
+    assert calibration.calibration_by_tenth(predictions, observed.limit(0)).collect() == []
+
+
 def test_the_family_is_chosen_by_error_and_only_then_by_name():
     def chosen(errors):
         candidates = [tuning.Tuned(name, [], None, None, 0) for name in errors]
