@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.ml.image_features import Extractor
 from tallyframe.ml.networks import NetworkExtractor
-from tallyframe.ml.persistence import publish_model
 from tallyframe.plans.pets.classifier import DEFAULT_EXTRACTOR, train_and_validate
 from tallyframe.plans.pets.pictures import CLASSES
 from tallyframe.session import job_session
@@ -26,9 +25,9 @@ def run(
     any_format: bool = False,
 ) -> DataFrame:
     """Return each readable picture's prediction and the test accuracy; with ``model_dir``, keep the model."""
-    head, scored = train_and_validate(read_class_folders(spark, image_dir, any_format), extractor, classes)
+    model, scored = train_and_validate(read_class_folders(spark, image_dir, any_format), extractor, classes)
     if model_dir is not None:
-        publish_model(spark, head, model_dir)
+        model.publish(spark, model_dir)
     return scored
 
 
@@ -38,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--classes", nargs="+", default=CLASSES, help="the class folders, in label order")
     parser.add_argument("--network", help="an ONNX network that extracts the features, instead of a thumbnail")
     parser.add_argument("--any-format", action="store_true", help="also read JPEG, PNG and GIF")
-    parser.add_argument("--model", help="a folder to save the classifier in")
+    parser.add_argument("--model", help="a folder to save extractor, classifier and class names in")
     args = parser.parse_args(argv)
     with job_session("image classifier") as spark:
         extractor = NetworkExtractor(spark, args.network) if args.network else DEFAULT_EXTRACTOR

@@ -1,31 +1,41 @@
 """Turning pictures into feature vectors on the executors, with an extractor of the caller's choice."""
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.sources.folders import read_note, write_note
+
 # Takes pictures of height x width x (red, green, blue) bytes, top row first; returns a vector for each.
 Extractor = Callable[[Sequence[np.ndarray]], Sequence[np.ndarray]]
 
 PICTURES_PER_CALL = 64
 
 
-def extract_features(images: DataFrame, extractor: Extractor, batch_size: int = PICTURES_PER_CALL) -> DataFrame:
-    """Replace ``image`` by ``features``, an array of doubles. Rows without a decoded image are skipped."""
+def extract_features(
+    images: DataFrame, extractor: Extractor, batch_size: int = PICTURES_PER_CALL, keep_unreadable: bool = False
+) -> DataFrame:
+    """Replace ``image`` by ``features``, an array of doubles.
+
+    Rows without a decoded image are skipped, or with ``keep_unreadable`` get null features.
+    """
     schema = images.drop("image").withColumn("features", F.lit(None).cast("array<double>")).schema
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), batch_size):
                 part = batch.slice(start, batch_size)
-                vectors = extractor([_pixels(**image) for image in part["image"].to_pylist()])
-                features = pa.array([np.asarray(vector, float) for vector in vectors], pa.list_(pa.float64()))
-                yield part.append_column("features", features).drop_columns("image")
+                decoded = part["image"].to_pylist()
+                pictures = [_pixels(**image) for image in decoded if image]
+                vectors = iter(extractor(pictures) if pictures else ())
+                features = [np.asarray(next(vectors), float) if image else None for image in decoded]
+                yield part.append_column("features", pa.array(features, pa.list_(pa.float64()))).drop_columns("image")
 
-    return images.where(F.col("image").isNotNull()).mapInArrow(extract, schema)
+    return (images if keep_unreadable else images.where(F.col("image").isNotNull())).mapInArrow(extract, schema)
 
 
 def colour_grid(cells: int) -> Extractor:
@@ -33,9 +43,23 @@ def colour_grid(cells: int) -> Extractor:
     return lambda pictures: [_cell_means(pixels, cells).ravel() for pixels in pictures]
 
 
-def thumbnail(size: int) -> Extractor:
-    """The picture scaled to ``size`` by ``size``: a vector of fixed length for pictures of any shape."""
-    return lambda pictures: [resize(pixels, size, size).ravel() for pixels in pictures]
+@dataclass(frozen=True)
+class Thumbnail:
+    """An extractor that scales a picture to ``size`` by ``size``: a vector of fixed length for any shape."""
+
+    size: int
+
+    def __call__(self, pictures: Sequence[np.ndarray]) -> list[np.ndarray]:
+        return [resize(pixels, self.size, self.size).ravel() for pixels in pictures]
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the setting in a new folder."""
+        write_note(spark, f"{folder}/size", str(self.size))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Thumbnail":
+        """Read what ``save`` wrote."""
+        return cls(int(read_note(spark, f"{folder}/size")))
 
 
 def resize(pixels: np.ndarray, height: int, width: int) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Image features from a pretrained network in ONNX form, such as InceptionV3, for transfer learning."""
 
+import json
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -7,6 +8,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from tallyframe.ml.image_features import resize
+from tallyframe.sources.folders import read_note, write_note
 
 # The weights are broadcast once to each executor. InceptionV3 takes about 90 MB.
 MAX_NETWORK_BYTES = 512 * 2**20
@@ -56,6 +58,18 @@ class NetworkExtractor:
         results = [self._session.run([output], {inlet.name: call})[0] for call in calls]
         return np.concatenate(results).reshape(len(pictures), -1)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the weights and the settings in a new folder."""
+        centre, scale = (np.asarray(values).tolist() for values in (self._centre, self._scale))
+        settings = {"output": self._output, "size": self._size, "centre": centre, "scale": scale}
+        write_note(spark, f"{folder}/network.onnx", self._weights.value)
+        write_note(spark, f"{folder}/settings.json", json.dumps(settings))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "NetworkExtractor":
+        """Read what ``save`` wrote."""
+        return cls(spark, f"{folder}/network.onnx", **json.loads(read_note(spark, f"{folder}/settings.json")))
+
     @cached_property
     def _session(self):
         """Started once per task, with the one thread that a task is entitled to."""

@@ -7,6 +7,8 @@ Both decoders give a struct ``image`` of ``width``, ``height``, ``channels``, ``
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.sources.folders import resolve
+
 # Where a BMP file keeps its little-endian numbers: (offset, bytes).
 _PIXEL_OFFSET, _HEADER_SIZE = (10, 4), (14, 4)
 _WIDTH, _HEIGHT, _BITS, _COMPRESSION = (18, 4), (22, 4), (28, 2), (30, 4)
@@ -19,29 +21,34 @@ _FILE_HEADER_BYTES, _CORE_HEADER_BYTES, _INFO_HEADER_BYTES = 14, 12, 40
 # for a task that may first have to load a network.
 _SPLITS_PER_TASK = 32
 
+_SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
+
+
+def read_pictures(spark: SparkSession, root: str, any_format: bool = False) -> DataFrame:
+    """The ``path`` from ``root`` and the ``image`` of every file under it; the image is null if it is unreadable.
+
+    Readable means a 24-bit BMP, or with ``any_format`` whatever Spark's image source decodes, such as JPEG. Spark
+    takes files and folders whose names begin with a dot or an underscore for hidden ones, and does not list them.
+    """
+    # No scan yields a row for a file of no bytes, so those are taken from the listing that Spark has made anyway.
+    files = _files(spark, root, "binaryFile")
+    names = spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    every = DataFrame(listed, spark).select(_path_from(spark, root, "value"))
+    empty = every.join(files.select(_path_from(spark, root, "_metadata.file_path")), "path", "left_anti")
+    return _decoded_files(spark, root, any_format).unionByName(empty, allowMissingColumns=True)
+
 
 def read_class_folders(spark: SparkSession, root: str, any_format: bool = False) -> DataFrame:
-    """The ``folder``, ``file_name`` and ``image`` of every readable picture in the folders under ``root``.
+    """The ``folder``, ``file_name`` and ``image`` of every readable picture that ``read_pictures`` finds.
 
-    Readable means a 24-bit BMP, or with ``any_format`` whatever Spark's image source decodes, such as JPEG.
+    The folder is the first one under ``root``, or null for a file that lies in ``root`` itself. The file name is the
+    rest of the path, so ``cat/2019/a.bmp`` is the cat ``2019/a.bmp``.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
-    if any_format:
-        files = reader.format("image").option("dropInvalid", True).load(root)
-        width, channels = F.col("image.width"), F.col("image.nChannels")
-        image = _image(width, F.col("image.height"), channels, width * channels, F.lit(False), F.col("image.data"))
-        pictures = files.select("_metadata.file_path", image.alias("image"))
-    else:
-        files = reader.format("binaryFile").load(root)
-        pictures = decode_bitmaps(files.select("_metadata.file_path", "content"))
-    # The path is percent-encoded, but a plus in it is a plus and not a space.
-    parts = F.split(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), "/")
-    tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS_PER_TASK)
-    return (
-        pictures.where(F.col("image").isNotNull())
-        .select(F.element_at(parts, -2).alias("folder"), F.element_at(parts, -1).alias("file_name"), "image")
-        .coalesce(tasks)
-    )
+    parts = F.split("path", "/", 2)
+    folder, file_name = F.when(F.size(parts) > 1, parts[0]), F.element_at(parts, -1)
+    readable = _decoded_files(spark, root, any_format).where(F.col("image").isNotNull())
+    return readable.select(folder.alias("folder"), file_name.alias("file_name"), "image")
 
 
 def decode_bitmaps(files: DataFrame) -> DataFrame:
@@ -72,6 +79,30 @@ def decode_bitmaps(files: DataFrame) -> DataFrame:
     return files.withColumns(header).withColumn("image", F.when(readable, image)).drop(*header)
 
 
+def _files(spark: SparkSession, root: str, file_format: str) -> DataFrame:
+    return spark.read.option("recursiveFileLookup", True).format(file_format).load(root)
+
+
+def _decoded_files(spark: SparkSession, root: str, any_format: bool) -> DataFrame:
+    files = _files(spark, root, "image" if any_format else "binaryFile")
+    path = _path_from(spark, root, "_metadata.file_path")
+    if any_format:
+        width, channels = F.col("image.width"), F.col("image.nChannels")
+        image = _image(width, F.col("image.height"), channels, width * channels, F.lit(False), F.col("image.data"))
+        pictures = files.select(path, F.when(width > 0, image).alias("image"))
+    else:
+        pictures = decode_bitmaps(files.select(path, "content")).drop("content")
+    tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS_PER_TASK)
+    return pictures.coalesce(tasks)
+
+
+def _path_from(spark: SparkSession, root: str, uri: str) -> Column:
+    # The address is percent-encoded, but a plus in it is a plus and not a space.
+    absolute = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+    system, location = resolve(spark, root)
+    return F.element_at(F.split(absolute, "/", system.makeQualified(location).depth() + 2), -1).alias("path")
+
+
 def _image(
     width: Column, height: Column, channels: Column, row_bytes: Column, bottom_up: Column, data: Column
 ) -> Column:

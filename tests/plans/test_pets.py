@@ -4,11 +4,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tallyframe.jobs import image_classifier, image_embeddings
+from tallyframe.jobs import image_classifier, image_embeddings, image_predict
 from tallyframe.ml import networks
 from tallyframe.ml.image_features import extract_features, resize
-from tallyframe.ml.persistence import load_model
 from tallyframe.plans.pets import pictures, queries
+from tallyframe.plans.pets.classifier import PictureModel
 from tallyframe.sources.images import decode_bitmaps, read_class_folders
 from tallyframe.sources.inline import inline_table
 from tallyframe.sources.tables import SCHEMAS, read_table
@@ -141,4 +141,30 @@ def test_the_classifier_learns_from_folders_and_skips_what_it_cannot_use(spark,
     test = scored[scored.split == "test"]
     assert scored.test_accuracy.unique() == pytest.approx([(test.label == test.prediction).mean()])
     assert scored.test_accuracy[0] > 0.9
-    assert load_model(spark, f"{tmp_path}/model").numFeatures == 8 * 8 * 3
+    assert PictureModel.load(spark, f"{tmp_path}/model").head.numFeatures == 8 * 8 * 3
+
+    image_predict.main([root, f"{tmp_path}/model", f"{tmp_path}/classes"])
+    found = spark.read.parquet(f"{tmp_path}/classes").toPandas().set_index("path")
+    again = found.loc[scored.folder + "/" + scored.file_name]
+    assert again.prediction.tolist() == scored.prediction.tolist()
+    assert again.predicted_class.tolist() == scored.prediction.map({0: "cat", 1: "dog"}).tolist()
+    assert len(found) == len(files) + 2 and found.predicted_class.count() == len(scored) + 1
+
+
+@pytest.mark.parametrize("any_format", [False, True])
+def test_a_saved_model_brings_its_network_and_class_names(spark, tmp_path, any_format):
+    shades = {"dark": 20, "light": 230}
+    files = {f"{name}/{n}/a.bmp": bmp(PICTURE // 16 + shade + n) for name, shade in shades.items() for n in range(9)}
+    root = write_files(tmp_path / "images", files | {"empty.bmp": b"", "light/notes.txt": b"x"})
+    with pytest.raises(FileNotFoundError):
+        image_predict.run(spark, root, f"{tmp_path}/model", f"{tmp_path}/classes")
+
+    (tmp_path / "net.onnx").write_bytes(identity_network("n", 1, 1, 3))
+    extractor = networks.NetworkExtractor(spark, f"{tmp_path}/net.onnx", output="negated")
+    scored = image_classifier.run(spark, root, f"{tmp_path}/model", extractor, list(shades), any_format)
+    assert {f"{row.folder}/{row.file_name}" for row in scored.collect()} == set(files)
+    (tmp_path / "net.onnx").write_bytes(b"corrupted on purpose for the test")
+
+    image_predict.run(spark, root, f"{tmp_path}/model", f"{tmp_path}/classes", any_format)
+    expected = [(path, path.split("/")[0]) for path in files] + [("empty.bmp", None), ("light/notes.txt", None)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/classes").drop("prediction"), expected)
