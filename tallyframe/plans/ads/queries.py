@@ -145,7 +145,7 @@ def ad_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ad's clicks, views and click-through rate, which is null if it was never viewed."""
-    return rates.click_rates(_ads(spark, data_dir), min_views=0)
+    return rates.click_rates(_ads(spark, data_dir).dropna(subset="ad_id"), min_views=0)
 
 
 def ad_cost_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,14 +39,14 @@ def salary_stats(employees: DataFrame) -> DataFrame:
     )
 
 
-def standard_segments() -> dict[str, Column]:
+def standard_segments() -> dict[str, Column | str]:
     """The salary and name conditions of the usual head-count report."""
     salary, name = F.col("salary"), F.col("name")
     low, high = SALARY_BAND
     return {
         f"over_{low}": salary > low,
         "inside_band": (salary > low) & (salary < high),
-        "outside_band": (salary <= low) | (salary >= high),
+        "outside_band": f"salary <= {low} OR salary >= {high}",
         "named_tom": name == "Tom",
         "named_in_list": name.isin(*LISTED_NAMES),
         "starts_with_a": name.like("A%"),

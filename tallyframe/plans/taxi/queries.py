@@ -7,12 +7,19 @@ from tallyframe.operators.ranking import least_frequent
 from tallyframe.plans.taxi import fleet, trips
 from tallyframe.sources.tables import read_table
 
+MORNING = "start_hour >= 6 and start_hour < 12"
+
 
 def taxi_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All trips, and those that start between 06:00 and noon."""
     return trips.trip_counts(_trips(spark, data_dir))
 
 
+def taxi_sql_filter(spark: SparkSession, data_dir: str, condition: str = MORNING) -> DataFrame:
+    """The trips that meet a condition given as SQL text, by default those that start in the morning."""
+    return trips.trips_where(_trips(spark, data_dir), condition)
+
+
 def taxi_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that start in each hour of the day."""
     return trips.hourly_demand(_trips(spark, data_dir))

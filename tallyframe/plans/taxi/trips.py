@@ -19,6 +19,14 @@ def trip_counts(trips: DataFrame, zone: Zone = CITY_ZONE, morning: tuple[int, in
     return trips.agg(F.count("*").alias("trips"), F.count_if(in_morning).alias("morning_trips"))
 
 
+def trips_where(trips: DataFrame, condition: str, zone: Zone = CITY_ZONE) -> DataFrame:
+    """The trips, each with its local ``start_hour``, for which ``condition`` is true.
+
+    The condition is SQL text that may name any column. Spark refuses text that is no condition on these columns.
+    """
+    return trips.withColumn("start_hour", F.hour(_start(zone))).where(condition)
+
+
 def hourly_demand(trips: DataFrame, zone: Zone = CITY_ZONE) -> DataFrame:
     """The trips that start in each hour of the day, over all dates."""
     return ascending(frequencies(_start_hours(trips, zone), "start_hour", "trips"), "start_hour")

@@ -35,7 +35,7 @@ def kmeans_clusters(wines: DataFrame, k: int = 3, seed: int = 1, max_iterations:
     learner = KMeans(k=k, seed=seed, maxIter=max_iterations, predictionCol="cluster_id")
     with cached(assembler.transform(repeatable_layout(measured, "sample_id")).select("features")) as vectors:
         model = learner.fit(vectors)
-    clustered = model.transform(assembler.transform(measured)).drop("features")
+    clustered = checkpoint(model.transform(assembler.transform(measured)).drop("features"))
     silhouette = with_silhouette(clustered, "cluster_id", MEASURES).agg(F.avg("score")).scalar()
     return clustered.select("sample_id", "cluster_id", silhouette.alias("silhouette"))
 

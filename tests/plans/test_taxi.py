@@ -1,5 +1,8 @@
 from datetime import date, datetime
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from tallyframe.plans.taxi import fleet, trips
 from tests.support import assert_rows, make_table, rows
 
@@ -45,3 +48,15 @@ def test_a_mean_of_zero_gives_no_ratio(spark):
     table = make_table(spark, "taxi_trips", [{"taxi_id": 1, "trip_total": 3.0}, {"taxi_id": 2, "trip_total": -3.0}])
     report = fleet.driver_report(table, make_table(spark, "taxi_cars", []))
     assert rows(report.select("earnings_ratio")) == [(None,), (None,)]
+
+
+def test_a_condition_may_name_stored_and_derived_columns(spark):
+    records = [{"taxi_id": hour, "trip_start_timestamp": datetime(2016, 1, 1, hour)} for hour in (21, 22, 23)]
+    table = make_table(spark, "taxi_trips", [*records, {"taxi_id": 99}])
+    assert_rows(trips.trips_where(table, "start_hour < 2 AND taxi_id > 21").select("taxi_id", "start_hour"), [(22, 1)])
+
+
+@pytest.mark.parametrize("condition", ["start_hour >=", "end_hour > 1", "start_hour + 1"])
+def test_text_that_is_no_condition_on_trips_is_refused(spark, condition):
+    with pytest.raises(AnalysisException):
+        trips.trips_where(make_table(spark, "taxi_trips", []), condition)
