@@ -21,6 +21,9 @@ MESSAGES = "address long, sender long, payload binary"
 
 Columns = Sequence[np.ndarray]
 
+# From columns of keys to columns of values.
+Lookup = Callable[[Columns], Iterable[np.ndarray]]
+
 # A payload starts with its numbers of rows and columns, and then the width of each column in bytes.
 _HEADER = "<IB"
 _HEADER_BYTES = struct.calcsize(_HEADER)
@@ -31,7 +34,7 @@ def pack(columns: Columns, bounds: Sequence[int] | None = None) -> list[bytes]:
     """One payload for each stretch of the equally long columns, by default one for all rows."""
     columns = [column.astype(np.int64, copy=False).view(np.uint64) for column in columns]
     widths = bytes((int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns)
-    planes = [(column >> 8 * place).astype(np.uint8) for column, width in zip(columns, widths) for place in range(width)]
+    planes = [(column >> 8 * byte).astype(np.uint8) for column, width in zip(columns, widths) for byte in range(width)]
     settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7)
     compressor, payloads = zstandard.ZstdCompressor(compression_params=settings), []
     for begin, end in pairwise([0, len(columns[0])] if bounds is None else bounds):
@@ -124,9 +127,7 @@ def sum_by_shard(
     return messages.union(roll_call).groupBy("address").applyInArrow(add_up, schema)
 
 
-def answer_by_shard(
-    messages: DataFrame, lanes: int, keys: int, open_shard: Callable[[int], Callable[[np.ndarray], Iterable[np.ndarray]]]
-) -> DataFrame:
+def answer_by_shard(messages: DataFrame, lanes: int, keys: int, open_shard: Callable[[int], Lookup]) -> DataFrame:
     """Reply to each message with the values that its shard has for its keys. ``lanes`` tasks share a shard's work."""
 
     def reply(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,6 @@ Every n-gram of the corpus is kept. The model is cut into shards of bounded size
 to be counted or looked up, so no machine ever holds all of it. Scores do not depend on how it was cut.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm.arrays import changes, offsets_of
 from tallyframe.llm.lm.blocks import Block, count_tokens, for_each, split_into_blocks, with_replies, written
 from tallyframe.llm.lm.files import folder_uri, map_arrays, write_arrays
-from tallyframe.llm.lm.messages import MESSAGES, Columns, answer_by_shard, send, sum_by_shard
+from tallyframe.llm.lm.messages import MESSAGES, Columns, Lookup, answer_by_shard, send, sum_by_shard
 from tallyframe.llm.lm.routing import MIN_FREQUENT_SHARE, Crown, extend, find_crown
 from tallyframe.llm.lm.trie import VALUE_OF_CODE, Trie, encode_level, quantise
 from tallyframe.llm.lm.vocabulary import Vocabulary, fit_vocabulary
@@ -77,7 +76,7 @@ class NgramModel:
         addresses, windows, _ = self.crown.route(block, self.order, self.shards)
         return send(block.number, addresses, windows)
 
-    def _open(self, shard: int) -> Callable:
+    def _open(self, shard: int) -> Lookup:
         return Trie(map_arrays(self.vocabulary.folder, f"trie-{shard}"), self.order).look_up
 
     def _interpolate(self, block: Block, codes: Columns) -> pa.RecordBatch:

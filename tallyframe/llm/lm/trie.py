@@ -51,7 +51,8 @@ class Trie:
 
     def __init__(self, arrays: Mapping[str, np.ndarray], order: int):
         self._arrays = arrays
-        self._levels = [(EliasFano(arrays[f"pointers{n}"]), EliasFano(arrays[f"words{n}"])) for n in range(1, order + 1)]
+        self._pointers = {depth: EliasFano(arrays[f"pointers{depth}"]) for depth in range(1, order + 1)}
+        self._words = {depth: EliasFano(arrays[f"words{depth}"]) for depth in range(1, order + 1)}
 
     def look_up(self, windows: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
         """Walk down along each window, given as one array per word. Neighbouring windows share their common steps.
@@ -69,7 +70,7 @@ class Trie:
                 yield self._arrays[f"probabilities{depth}"].take(nodes)
 
     def _children(self, depth: int, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        pointers, rising = self._levels[depth - 1]
+        pointers, rising = self._pointers[depth], self._words[depth]
         known = np.flatnonzero(contexts != _MISSING)
         is_new = changes(contexts[known])
         distinct, own = contexts[known][is_new], np.cumsum(is_new) - 1

@@ -1,6 +1,5 @@
 """Every word of the training texts with its id and exact count, in shards by hash. There is no limit on its size."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.lm.blocks import BLOCKS, Block, for_each, with_replies
 from tallyframe.llm.lm.files import map_arrays, write_arrays
-from tallyframe.llm.lm.messages import MESSAGES, Columns, answer_by_shard, send, sum_by_shard
+from tallyframe.llm.lm.messages import MESSAGES, Columns, Lookup, answer_by_shard, send, sum_by_shard
 
 UNKNOWN = 0
 
@@ -36,7 +35,7 @@ class Vocabulary:
         replies = answer_by_shard(for_each(blocks, ask, MESSAGES), lanes, 1, self._open)
         return with_replies(blocks, replies, recode, BLOCKS)
 
-    def _open(self, shard: int) -> Callable[[Columns], Columns]:
+    def _open(self, shard: int) -> Lookup:
         stored = map_arrays(self.folder, f"vocabulary-{shard}")
 
         def look_up(keys: Columns) -> Columns:
@@ -48,7 +47,7 @@ class Vocabulary:
 
 
 def fit_vocabulary(blocks: DataFrame, folder: str, shards: int) -> Vocabulary:
-    """Count the words of all blocks. The shards hand out ids in turn, to frequent words first, so most ids are small."""
+    """Count the words of all blocks. The shards hand out ids in turn, the small ones to their frequent words."""
 
     def report(block: Block) -> pa.RecordBatch:
         return send(block.number, _shards_of(block.words, shards), [block.words], [block.counts])

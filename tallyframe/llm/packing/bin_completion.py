@@ -13,7 +13,7 @@ Bin = list[int]
 
 
 def pack(sizes: Sequence[int], capacity: int, max_steps: int) -> list[Bin]:
-    """Bins of sizes, as few as were found within ``max_steps``: optimal if the search ends, never worse than best fit."""
+    """The fewest bins of sizes found within ``max_steps``: optimal if the search ends, never worse than best fit."""
     if not all(0 < size <= capacity for size in sizes):
         raise ValueError(f"sizes must lie between 1 and {capacity}")
     return _Search(sizes, capacity, max_steps).run()

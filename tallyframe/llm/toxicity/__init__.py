@@ -1 +1 @@
-"""Toxicity scores by weak supervision: ``voters`` vote, ``label_model`` weighs them, and ``classifier`` learns from it."""
+"""Toxicity scores by weak supervision: ``voters`` vote, ``label_model`` weighs them, ``classifier`` learns."""

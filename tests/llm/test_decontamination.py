@@ -46,7 +46,7 @@ def test_the_filter_finds_exactly_what_full_alignment_finds(rule, alphabet, monk
     items = ["".join(dice.choices(alphabet, k=length)) for length in (3, rule.min_chars, width - 1, 2 * width + 3)]
     items.append("a" * (width + 1))
     texts = [
-        edited("a" * dice.randint(0, 1) * 9 + item[dice.randint(0, 4) :] + "b" * dice.randint(0, 9), edits, dice, alphabet)
+        edited(dice.choice(["", "a" * 9]) + item[dice.randint(0, 4) :] + "b" * (edits % 9), edits, dice, alphabet)
         for item in items
         for edits in range(0, len(item) // 3 + 2, 1 + len(item) // 40)
     ]
@@ -56,7 +56,7 @@ def test_the_filter_finds_exactly_what_full_alignment_finds(rule, alphabet, monk
         if len(item) >= rule.min_chars
         for start in [*range(0, len(item) - width, rule.stride), max(len(item) - width, 0)]
     ]
-    distances = ((t, p, fewest_edits(passage, text)) for t, text in enumerate(texts) for p, passage in enumerate(passages))
+    distances = ((t, p, fewest_edits(passages[p], texts[t])) for t, p in np.ndindex(len(texts), len(passages)))
     expected = [(t, p, edits) for t, p, edits in distances if edits <= rule.edit_budget(len(passages[p]))]
     assert expected and list(zip(*PassageIndex(pa.array(items), rule).search(pa.array(texts)))) == expected
 
@@ -75,7 +75,7 @@ def test_quotations_are_found_among_odd_rows(spark, block_chars):
 
     found = find_leaks(documents, benchmark, block_chars=block_chars).collect()
     assert len(found) == len(quoting + clean)
-    leaks = {row.doc_id: [(leak.item_id, leak.edits, leak.coverage == 1) for leak in row.leaks] for row in found if row.leaks}
+    leaks = {doc_id: [(item, edits, coverage == 1) for item, edits, coverage in own] for doc_id, own in found if own}
     assert leaks == {20: [(0, 0, True)], 21: [(None, 0, True), (1, 0, True)], 22: [(0, 4, True)], 23: [(1, 0, False)]}
     assert_rows(drop_contaminated(documents, benchmark, block_chars=block_chars), documents_of(spark, clean))
 

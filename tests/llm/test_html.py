@@ -14,7 +14,7 @@ from tests.support import assert_rows, executed_plan
 
 LAYOUTS = {
     "block spacing": ("<h1>T</h1><p>a</p><div>b</div><div><div>c</div></div>d<br><br>e", "T\n\na\n\nb\nc\nd\n\ne"),
-    "white space": (" a \n\t<b> b</b><i>c </i> d&nbsp;&nbsp;e &amp; &#x41;", "a bc d  e & A"),
+    "white space": (" a \n\t<b> b</b><i>c </i> d&nbsp;&nbsp;e &amp; &#x41;", "a bc d\u00a0\u00a0e & A"),
     "preformatted": ("<pre>\n a  b\n\n<b>c</b></pre>d  e", " a  b\n\nc\n\nd e"),
     "implied paragraph ends": ("<p>a<p>b<div>c</div></p>d", "a\n\nb\n\nc\n\nd"),
     "nested lists": ("<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li>e</ul>f", "- a\n  9. b\n     c\n  10. d\n- e\n\nf"),
@@ -23,7 +23,10 @@ LAYOUTS = {
     "definitions": ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d</blockquote>", "a\n  b\nc\n\n  d"),
     "table": ("<table><caption>C<tr><th>name<th>n<tr><td>x<td>100</table>", "C\nname  n\nx     100"),
     "alignment": ("<table><td>日本<td align=right>1<tr><td>abcde<td>100</table>", "日本     1\nabcde  100"),
-    "spans": ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td colspan=2>dddddd<tr><td>e<td><td>f", "a  b  c\n   dddddd\ne     f"),
+    "spans": (
+        "<table><tr><td rowspan=2>a<td>b<td>c<tr><td colspan=2>dddddd<tr><td>e<td><td>f",
+        "a  b  c\n   dddddd\ne     f",
+    ),
     "tall cells": ("<table><tr><td>a<br>bbb<td><table><td>c<td>d</table></table>", "a    c  d\nbbb"),
     "footer last": ("<table><tfoot><td>z<tbody><td>y<thead><td>x</table>", "x\ny\nz"),
     "stray table content": ("<table>a<tr><td>b</td>c</table><td>d", "ac\n\nb\n\nd"),

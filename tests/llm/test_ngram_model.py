@@ -30,8 +30,8 @@ class PlainModel:
         lines = [[END, *tokens_of(text)] for text in texts]
         self.words = Counter(token for line in lines for token in line[1:])
         self.mass = self.words.total() + 0.1 * (len(self.words) + 1)
-        lengths = range(2, order + 1)
-        self.grams = Counter(tuple(line[i : i + n]) for line in lines for n in lengths for i in range(len(line) - n + 1))
+        sizes = range(2, order + 1)
+        self.grams = Counter(tuple(line[i : i + n]) for line in lines for n in sizes for i in range(len(line) - n + 1))
         self.totals, self.successors = Counter(), Counter(gram[:-1] for gram in self.grams)
         for gram, count in self.grams.items():
             self.totals[gram[:-1]] += count

@@ -16,7 +16,7 @@ from tallyframe.llm.tokenizing import BulkEncoder, load_tokenizer
 from tests.llm.corpora import ODD_ROWS, documents_of, prose
 from tests.support import assert_rows
 
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", " ", " ", "\x85", "\x1f", "a", "the", "'s", "é", "日", "7", ".", "<"]
+FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1f", "a", "the", "'s", "é", "日", "7", ".", "<"]
 
 
 @pytest.fixture(scope="module")
@@ -89,7 +89,8 @@ def test_odd_rows_read_back_from_their_sequences(spark, tokenizer):
             expected.append((doc_id, piece, start, end - start, zlib.crc32(np.array(ids[start:end], "<u4"))))
     assert_rows(pieces.drop("sequence_id", "offset"), expected)
     for row in pieces.collect():
-        assert assembled[row.sequence_id][row.offset :][: row.length] == ids_of[row.doc_id][row.start : row.start + row.length]
+        in_sequence = assembled[row.sequence_id][row.offset : row.offset + row.length]
+        assert in_sequence == ids_of[row.doc_id][row.start : row.start + row.length]
 
 
 def test_an_empty_table_gives_no_pieces(spark):

@@ -75,7 +75,8 @@ def test_a_long_chain_is_one_component(spark):
 def test_odd_rows(spark, rows):
     ids, prints = [doc_id for doc_id, _ in rows], [plain_fingerprint(text) for _, text in rows]
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
-    assert_rows(simhash.near_duplicates(documents_of(spark, rows)), list(zip(ids, signed, plain_components(ids, prints))))
+    expected = list(zip(ids, signed, plain_components(ids, prints)))
+    assert_rows(simhash.near_duplicates(documents_of(spark, rows)), expected)
 
 
 def test_the_stored_documents_agree_with_comparing_all_pairs(spark, data_dir):

@@ -21,13 +21,15 @@ def labels_of(spark, rows):
 
 
 def predictions(spark, model, texts):
-    return [row.predicted for row in score_toxicity(documents_of(spark, enumerate(texts)), model).sort("doc_id").collect()]
+    scored = score_toxicity(documents_of(spark, enumerate(texts)), model)
+    return [row.predicted for row in sorted(scored.collect())]
 
 
 def test_lexicons_match_whole_words_and_patterns_match_anywhere():
     voters = Voters({"one": word_hashes(["idiot"]), "two": word_hashes(["scum", "idiot"])}, PATTERNS)
     texts = ["", "IDIOT!", "idiots scumble", "pond-scum", "oh, shut up", "f**k", "You are such a"]
-    fired = [[name for bit, name in enumerate(voters.names) if votes >> bit & 1] for votes in voters._vote(pa.array(texts)).to_pylist()]
+    ballots = voters._vote(pa.array(texts)).to_pylist()
+    fired = [[name for bit, name in enumerate(voters.names) if votes >> bit & 1] for votes in ballots]
     assert fired == [[], ["one", "two"], [], ["two"], ["dismissal"], ["masked_word"], ["name_calling"]]
 
 
@@ -49,7 +51,7 @@ def test_the_label_model_recovers_accuracies_and_an_echo_without_labels():
 
 def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
     dice, insults = random.Random(1), ["idiot", "loser", "scum", "vile"]
-    texts = [prose(n, 40) + (f" {' '.join(dice.sample(insults, 3))} zorblat" * 3 if n % 5 == 0 else "") for n in range(500)]
+    texts = [prose(n, 40) + f" {' '.join(dice.sample(insults, 3))} zorblat" * 3 * (n % 5 == 0) for n in range(500)]
     model = fit_toxicity_model(documents_of(spark, enumerate(texts)), labels_of(spark, []))
     clean, hinted = model._score(pa.array(["kalo", "kalo zorblat zorblat zorblat"])).to_pylist()
     assert hinted > 10 * clean
