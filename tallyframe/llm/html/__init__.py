@@ -1 +1 @@
-"""Turning web pages into the text that a reader sees: ``tree`` parses, ``layout`` renders, ``extraction`` runs both."""
+"""Turning web pages into the text that a reader sees: start at ``extraction``."""

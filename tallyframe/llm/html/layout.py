@@ -16,16 +16,18 @@ _SPACED = HEADINGS | frozenset("blockquote dl figure hr listing p pre xmp".split
 _LISTS = frozenset({"ul", "ol", "menu", "dir"})
 _INDENTED = frozenset({"blockquote", "dd"})
 _PREFORMATTED = frozenset({"pre", "listing", "textarea", "xmp"})
-_OWN_LINE = BLOCKS | {"caption", "option"}
+_OWN_LINE = BLOCKS | CELLS | {"caption", "option"}
 _BLOCK_DISPLAYS = frozenset({"block", "flex", "grid", "flow-root", "list-item", "table", "table-row"})
 _INPUTS_WITHOUT_TEXT = frozenset("checkbox color file hidden image password radio range".split())
 
 # Deeper content is still emitted, at this indentation. Otherwise the output could be quadratic in the page's size.
 MAX_INDENT = 40
 
+# Each table copies the lines of the tables inside it, so cells below this many tables become plain blocks.
+MAX_TABLE_NESTING = 10
+
 _WHITE_SPACE = re.compile(r"[ \t\n\f\r]+")
 _SMALL_NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
-_MAX_COLUMN_SPAN = 1000
 
 
 def visible_text(html: str) -> str:
@@ -103,6 +105,7 @@ class _Context(NamedTuple):
     markers: Iterator[str]
     in_list: bool = False
     rows: list[list[Cell]] | None = None
+    tables: int = 0
     white_space: str = "normal"
     visible: bool = True
 
@@ -123,7 +126,7 @@ def _render(element: Element, context: _Context) -> Iterator[Iterator]:
     elif tag == "tr":
         context.rows.append([])
         yield from _children(element, context)
-    elif tag in CELLS:
+    elif tag in CELLS and context.tables <= MAX_TABLE_NESTING:
         yield from _cell(element, context)
     elif margin := _margin(tag, style.get("display", ""), context.in_list):
         canvas.separate(margin)
@@ -196,7 +199,7 @@ def _table(element: Element, context: _Context) -> Iterator[Iterator]:
     canvas, rows = context.canvas, []
     canvas.separate(_BLANK_LINE)
     for part in sorted(element.children, key=lambda child: {"thead": 0, "tfoot": 2}.get(child.tag, 1)):
-        yield _render(part, context._replace(rows=rows))
+        yield _render(part, context._replace(rows=rows, tables=context.tables + 1))
     canvas.put_lines(table_lines(rows))
     canvas.separate(_BLANK_LINE)
 
@@ -204,9 +207,8 @@ def _table(element: Element, context: _Context) -> Iterator[Iterator]:
 def _cell(element: Element, context: _Context) -> Iterator[Iterator]:
     canvas = _Canvas()
     yield from _children(element, context._replace(canvas=canvas, in_list=False))
-    columns = min(max(_number(element, "colspan", 1), 1), _MAX_COLUMN_SPAN)
-    align = element.attributes.get("align", "left").lower()
-    context.rows[-1].append(Cell(canvas.finish(), columns, _number(element, "rowspan", 1), align))
+    spans = _number(element, "colspan", 1), _number(element, "rowspan", 1)
+    context.rows[-1].append(Cell(canvas.finish(), *spans, element.attributes.get("align", "left").lower()))
 
 
 def _number(element: Element, attribute: str, default: int) -> int:

@@ -10,6 +10,10 @@ GUTTER = 2
 # A longer line keeps all its text and pushes its own row to the right, but does not widen the other rows.
 MAX_COLUMN_WIDTH = 80
 
+# Cells that lie further to the right follow each other without padding, so no page can blow up into spaces.
+MAX_TABLE_WIDTH = 400
+_ALIGNED_COLUMNS = 100
+
 
 class Cell(NamedTuple):
     """A rendered cell, how many columns and rows it spans, and ``left``, ``center`` or ``right``."""
@@ -28,7 +32,7 @@ def table_lines(rows: list[list[Cell]]) -> list[str]:
         needed = min(max(map(display_width, cell.lines)), MAX_COLUMN_WIDTH) + GUTTER
         last = column + cell.columns - 1
         widths[last] += max(0, needed - sum(widths[column : last + 1]))
-    edges = list(accumulate(widths, initial=0))
+    edges = [min(edge, MAX_TABLE_WIDTH) for edge in accumulate(widths, initial=0)]
     return [line for row in placed if row for line in _row_lines(row, edges)]
 
 
@@ -49,6 +53,8 @@ def _place(rows: list[list[Cell]]) -> list[list[tuple[int, Cell]]]:
         for cell in row:
             while free_from_row[column] > number:
                 column += 1
+            column = min(column, _ALIGNED_COLUMNS)
+            cell = cell._replace(columns=min(max(cell.columns, 1), _ALIGNED_COLUMNS + 1 - column))
             if cell.lines:
                 placed[-1].append((column, cell))
             if cell.rows > 1:

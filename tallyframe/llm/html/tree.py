@@ -2,7 +2,8 @@
 
 from collections import defaultdict
 from collections.abc import Iterable
-from html.parser import HTMLParser
+
+from tallyframe.llm.html.tokens import Tag, tokens_of
 
 # The element sets below are those of the HTML standard's parsing and rendering chapters.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -49,23 +50,28 @@ class Element:
 def parse(html: str) -> tuple[Element, str]:
     """The body of a page and the text of its style sheets. Any string gives a tree."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
-    builder.close()
+    for token in tokens_of(html):
+        if isinstance(token, str):
+            builder.add_text(token)
+        elif token.is_end:
+            builder.end_tag(token.name)
+        else:
+            builder.start_tag(token)
     return builder.open[0], "".join(builder.style_sheets)
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """Each tag's open elements are listed by depth, so no step has to search the stack, however deep it is."""
 
     def __init__(self):
-        super().__init__()
         self.open = [Element("body")]
         self.style_sheets: list[str] = []
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._interrupted: list[Element] = []
 
-    def handle_starttag(self, tag, attrs):
-        attributes = {name: value or "" for name, value in reversed(attrs)}
+    def start_tag(self, token: Tag) -> None:
+        """Open an element, after closing those that cannot hold it."""
+        tag = token.name
         if tag in ("html", "head", "body", "colgroup"):
             return
         if tag in _TABLE_PARTS:
@@ -84,16 +90,14 @@ class _TreeBuilder(HTMLParser):
                     self._end(("table",), ())
             else:
                 self._resume_formatting()
-        self._start(Element(tag, attributes))
+        self._start(Element(tag, token.attributes))
+        if token.closes_itself and self._depth(_FOREIGN, ()):
+            self._end((tag,), _SCOPE)
 
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if self._depth(_FOREIGN, ()) or tag in ("script", "style", "title", "iframe"):
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag):
+    def end_tag(self, tag: str) -> None:
+        """Close an element and whatever is still open inside it. A tag that matches nothing in scope is ignored."""
         if tag == "br":
-            self.handle_starttag(tag, [])
+            self.start_tag(Tag(tag, {}))
         elif tag == "p":
             if not self._end(("p",), _SCOPE):
                 self._attach(Element("p"))
@@ -108,19 +112,16 @@ class _TreeBuilder(HTMLParser):
         else:
             self._end((tag,), () if tag == "template" else _SCOPE)
 
-    def handle_data(self, data):
+    def add_text(self, data: str) -> None:
+        """Add text to the current element."""
         current = self.open[-1].tag
         if current == "style":
-            if not self._depth(("noscript", "template"), ()) and "print" != self.open[-1].attributes.get("media"):
+            if not self._depth(("template",), ()) and self.open[-1].attributes.get("media") != "print":
                 self.style_sheets.append(data)
         elif current not in _TABLE_FRAME or not data.isspace():
             self._resume_formatting()
             self._attach(data)
 
-    def parse_marked_section(self, i, report=1):
-        """In HTML, ``<![...>`` is a comment. The inherited method raises on all but a few keywords."""
-        return self.parse_bogus_comment(i, report)
-
     def _depth(self, tags: Iterable[str], barriers: Iterable[str]) -> int:
         """The depth of the innermost open element among ``tags``; 0 if there is none, or a barrier is deeper."""
         depth = 0

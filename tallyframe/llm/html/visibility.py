@@ -25,7 +25,7 @@ class Styles:
     """
 
     def __init__(self, sheet: str):
-        self._rules: dict[str, list[tuple[int, str]]] = defaultdict(list)
+        self._rules: dict[str, dict[tuple[str, bool], tuple[int, str]]] = defaultdict(dict)
         parts = _BRACE.split(_COMMENT.sub("", sheet))
         depth = 0
         for place in range(1, len(parts), 2):
@@ -42,19 +42,22 @@ class Styles:
         classes = [f".{name}" for name in attributes.get("class", "").split()]
         own_id = f"#{attributes.get('id', '')}"
         tag = element.tag
-        blocks = [
-            block
-            for equally_specific in ([tag], classes, [tag + name for name in classes], [own_id], [tag + own_id])
-            for _, block in sorted(rule for selector in equally_specific for rule in self._rules.get(selector, ()))
+        by_specificity = [tag], classes, [tag + name for name in classes], [own_id], [tag + own_id]
+        declared = [
+            (important, specificity, place, name, value)
+            for specificity, selectors in enumerate(by_specificity)
+            for selector in selectors
+            for (name, important), (place, value) in self._rules.get(selector, {}).items()
         ]
-        declarations = _DECLARATION.findall(";".join([*blocks, attributes.get("style", "").lower()]))
-        return {name: value for name, value, _ in sorted(declarations, key=lambda found: bool(found[2]))}
+        for place, (name, value, important) in enumerate(_DECLARATION.findall(attributes.get("style", "").lower())):
+            declared.append((bool(important), len(by_specificity), place, name, value))
+        return {name: value for *_, name, value in sorted(declared)}
 
     def _add_rule(self, place: int, selectors: str, block: str) -> None:
-        if _DECLARATION.search(block):
-            for selector in map(str.strip, selectors.split(",")):
-                if _SIMPLE_SELECTOR.fullmatch(selector):
-                    self._rules[selector].append((place, block))
+        declared = {(name, bool(important)): (place, value) for name, value, important in _DECLARATION.findall(block)}
+        for selector in map(str.strip, selectors.split(",") if declared else ()):
+            if _SIMPLE_SELECTOR.fullmatch(selector):
+                self._rules[selector] |= declared
 
 
 def is_rendered(element: Element, style: dict[str, str]) -> bool:

@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -42,6 +43,10 @@ LAYOUTS = {
     "inputs": ("a<input type=hidden value=x><input type=submit value=b><button>c</button>", "a b c"),
     "unclosed formatting": ("<p><b hidden>x<p>x</b>a", "a"),
     "misnested formatting": ("<b><p>a</b> b</p>c", "a b\n\nc"),
+    "raw text": ("<textarea><b>&lt;</textarea><xmp><i>&lt;</xmp><script/>a", "<b><\n\n<i>&lt;\n\na"),
+    "quoted attributes": ("<a title='a>b' href=/x/ HIDDEN>x</a><A title=\"it's\">a</A>", "a"),
+    "a page that is cut off": ("a<!-->b<a href='x", "ab"),
+    "an absurd character reference": ("&#" + "9" * 5000 + ";", "\ufffd"),
     "text after the end": ("<body>a</body></html> b < c", "a b < c"),
 }
 
@@ -65,6 +70,23 @@ def test_nesting_is_not_limited(opening):
     assert visible_text(opening * 5000 + "deep").endswith("deep")
 
 
+HOSTILE = {
+    "open tags": "<a " * 50_000,
+    "open comments": "<!--" * 50_000,
+    "huge spans": "<table>" + "<td colspan=999999 rowspan=999>x" * 3000 + "<tr><td>y" * 3000,
+    "wide rows": "<table>" + f"<td>{'x' * 80}" * 999 + "<tr><td colspan=999><td>y" * 5000,
+    "many rules": f"<style>{'p{display:block}' * 20_000}</style>{'<p>x' * 20_000}",
+    "tables in tables": "<table><td>x" * 20_000,
+}
+
+
+@pytest.mark.parametrize("html", HOSTILE.values(), ids=HOSTILE)
+def test_time_and_output_stay_in_proportion_to_a_hostile_page(html):
+    start = time.process_time()
+    assert len(visible_text(html)) < 20 * len(html)
+    assert time.process_time() - start < 10
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "<p>a"), (3, "<p>a"), (None, "<p>long " * 100_000)]
     table = with_clashing_columns(inline_table(spark, pages, "page_id bigint, html string"))
