@@ -27,14 +27,14 @@ def one_row_each(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.withColumn("copy", copy).where("copy = 1").select("row.*")
 
 
-def balanced_sample(labelled: DataFrame, documents: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows of ``labelled``, with the values of ``label`` taking turns, and their ``text``.
+def balanced_sample(labelled: DataFrame, documents: DataFrame, max_rows: int, max_labels: int = 1000) -> DataFrame:
+    """At most ``max_rows`` rows of ``labelled`` with their ``text``; its commonest ``max_labels`` labels take turns.
 
     The draw is a hash of ``doc_id``, so it is repeatable, and ``turn`` is a row's place within its label. Rows
     without an id or a label are left out. Only the drawn rows are broadcast, and only their texts are shuffled.
     """
     usable, draw = labelled.dropna(subset=["doc_id", "label"]), F.xxhash64("doc_id") / 2.0**64 + 0.5
-    sizes = usable.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_rows)
+    sizes = usable.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_labels)
     # Only the lowest draws of a label can be among its first rows, so no more than these meet in its window.
     near_front = usable.join(F.broadcast(sizes), "label").where(draw * F.col("count") <= 1.2 * max_rows + 100)
     turn = F.row_number().over(Window.partitionBy("label").orderBy(draw, "doc_id"))

@@ -70,13 +70,12 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn ``lang`` from the whole texts of at most ``sample_rows`` documents, drawn evenly from the languages.
 
-    Rows with a null id or ``lang``, or without a letter, teach nothing. There must be a landmark for every language.
+    Rows with a null id or ``lang``, or without a letter, teach nothing. Every language needs a landmark, so
+    of more values than ``landmarks``, the commonest are learned.
     """
     labelled = documents.select("doc_id", F.col("lang").cast("string").alias("label"))
-    sample = balanced_sample(labelled, documents, sample_rows).where(F.col("text").rlike(_LETTER))
+    sample = balanced_sample(labelled, documents, sample_rows, max_labels=landmarks).where(F.col("text").rlike(_LETTER))
     languages = tuple(sorted(row.label for row in sample.select("label").distinct().collect()))
-    if len(languages) > landmarks:
-        raise ValueError(f"{len(languages)} languages need more than {landmarks} landmarks")
     if not languages:
         return LanguageModel((), np.zeros((_DIMENSIONS, 0), np.float32))
 
