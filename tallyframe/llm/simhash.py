@@ -1,12 +1,10 @@
 """Near-duplicate detection by SimHash, with every link within the bit distance found.
 
-Equal fingerprints are merged first. If 64 bits are cut into ``radius + k`` stretches, two fingerprints within the
-radius agree on at least ``k`` whole stretches, so each choice of ``k`` stretches makes one table of buckets. A
-bucket is searched with bit-sliced comparisons and passes on a spanning forest of its links, never all its pairs.
+Equal fingerprints are merged first, and the distinct ones are dealt into tiles that bring all close pairs together.
+A tile is searched with bit-sliced comparisons and passes on a spanning forest of its links, never all its pairs.
 """
 
 from collections.abc import Iterator
-from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +17,7 @@ from tallyframe.llm.arrays import as_lists, changes, list_lengths, offsets_of, o
 from tallyframe.llm.bit_slices import close_pairs
 from tallyframe.llm.components import connected_components, join_sets
 from tallyframe.llm.corpus import one_row_each
+from tallyframe.llm.hamming_tiles import TILE_ROWS, tiles_of
 from tallyframe.llm.texts import from_text, split_words
 from tallyframe.operators.joins import lookup_join
 from tallyframe.sources.folders import stored
@@ -27,10 +26,6 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
 
-# A fuller bucket is cut into slices of about this size, and each pair of slices is searched on its own.
-SLICE_ROWS = 4096
-
-_USUAL_BUCKET_ROWS = 512
 _SHINGLES_AT_ONCE = 1 << 16
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
@@ -45,7 +40,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     return documents.select(F.col("doc_id").cast("bigint"), fingerprint.alias("fingerprint"))
 
 
-def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile_rows: int = TILE_ROWS) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that a chain of links reaches, for every row.
 
     Fingerprints link if they differ in at most ``max_distance`` bits. Rows with a null id link like any other, but
@@ -56,7 +51,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, slice
     prints = stored(prints.select("doc_id", "fingerprint"), "fingerprints")
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("fact_rows"))
     classes = stored(classes, "fingerprint-classes")
-    tiles = _tiles(classes, _table_masks(classes.count(), max_distance), slice_rows)
+    tiles = tiles_of(classes.select("fingerprint"), max_distance, tile_rows)
     members = connected_components(_spanning_links(tiles, max_distance)).toDF("fingerprint", "root")
     members = members.union(members.select("root", "root").distinct()).join(classes, "fingerprint")
     members = stored(members, "linked-fingerprints")
@@ -106,33 +101,6 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
 
 
-def _table_masks(count: int, radius: int) -> list[int]:
-    """Each table's key bits, as signed numbers. More fingerprints get longer keys, and so more tables."""
-    enough = (k for k in range(1, 4) if count <= _USUAL_BUCKET_ROWS * 2 ** (64 * k / (radius + k)))
-    agreeing = next(enough, 4)
-    cuts = [64 * number // (radius + agreeing) for number in range(radius + agreeing + 1)]
-    stretches = [(1 << high) - (1 << low) for low, high in pairwise(cuts)]
-    return [(sum(chosen) + 2**63) % 2**64 - 2**63 for chosen in combinations(stretches, agreeing)]
-
-
-def _tiles(classes: DataFrame, masks: list[int], slice_rows: int) -> DataFrame:
-    """``tile`` and ``fingerprint``, such that any two fingerprints of a bucket meet in a tile of bounded size."""
-    keys = (F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks)
-    entries = classes.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("fact_rows"))
-    crowded = stored(sizes.where(F.col("fact_rows") > 2 * slice_rows), "crowded-buckets")
-
-    slices = F.coalesce(F.ceil(F.col("fact_rows") / slice_rows), F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), slices)
-    other = F.col("other")
-    return (
-        lookup_join(entries, crowded, ["bucket"], "left", key_sizes=crowded)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .where((other != own) | (slices == 1))
-        .select(F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"), "fingerprint")
-    )
-
-
 def _spanning_links(tiles: DataFrame, radius: int) -> DataFrame:
     """Fewer links than the tiles have rows, which connect exactly what all their close pairs connect."""
 

@@ -27,8 +27,8 @@ ODD_ROWS = [
     (3, " \t\n\x0b\x0c\r"),
     (4, "Same text, twice"),
     (5, "same TEXT, twice"),
-    (6, "École  \U0001f600 a\x00b"),
-    (7, "école  \U0001f600 a\x00b"),
+    (6, "École\u00a0 \U0001f600 a\x00b"),
+    (7, "école\u00a0 \U0001f600 a\x00b"),
     (8, prose(8, 120_000)),
     (9, prose(9, 40)),
     (9, prose(9, 40)),

@@ -7,6 +7,7 @@ import xxhash
 from tallyframe.llm import simhash
 from tallyframe.llm.bit_slices import close_pairs
 from tallyframe.llm.components import connected_components
+from tallyframe.llm.hamming_tiles import table_masks, tiles_of
 from tallyframe.llm.queries import simhash_components
 from tallyframe.sources.inline import inline_table
 from tallyframe.sources.tables import read_table
@@ -49,20 +50,29 @@ def test_bit_slices_find_the_pairs_that_counting_bits_finds(radius):
 
 @pytest.mark.parametrize("count", [10, 10**8, 10**10, 10**12])
 def test_close_fingerprints_share_a_bucket_at_any_size(count):
-    masks, dice = simhash._table_masks(count, 4), random.Random(1)
+    masks, dice = table_masks(count, 4), random.Random(1)
     for _ in range(2000):
         difference = sum(1 << bit for bit in dice.sample(range(64), 4))
         assert any(difference & mask == 0 for mask in masks)
 
 
-def test_crowded_buckets_are_tiled_and_lose_no_link(spark):
+def test_crowded_buckets_lose_no_link(spark):
     prints = clustered_fingerprints(900)
     table = inline_table(spark, enumerate(prints.view(np.int64).tolist()), "doc_id bigint, fingerprint bigint")
     with without_broadcasts(spark):
-        linked = simhash.link_fingerprints(table.repartition(3), slice_rows=16).select("doc_id", "component_id")
+        linked = simhash.link_fingerprints(table.repartition(3), tile_rows=32).select("doc_id", "component_id")
         assert_rows(linked, list(enumerate(plain_components(range(900), prints))))
-    tiles = simhash._tiles(table.select("fingerprint").distinct(), simhash._table_masks(900, 4), slice_rows=16)
-    assert tiles.groupBy("tile").count().where("count > 50").isEmpty()
+
+
+def test_tiles_stay_small_and_hold_every_close_pair_of_a_large_group(spark):
+    dice = np.random.default_rng(4)
+    prints = np.unique(np.concatenate([dice.integers(0, 2**28, 2500) << 30, np.arange(300) - 2**62]))
+    table = inline_table(spark, zip(prints.tolist()), "fingerprint bigint")
+    tiles = tiles_of(table, radius=4, tile_rows=100).toPandas()
+    sizes, tiles_by_print = tiles.tile.value_counts(), tiles.groupby("fingerprint").tile.agg(set).tolist()
+    assert sizes.max() < 150 and (sizes**2).sum() < len(prints) ** 2
+    close = np.argwhere(np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= 4)
+    assert all(tiles_by_print[one] & tiles_by_print[other] for one, other in close)
 
 
 def test_a_long_chain_is_one_component(spark):
