@@ -19,7 +19,7 @@ from tallyframe.sources.folders import stored
 # What a stored record needs besides its text.
 RECORD_BYTES = 16
 
-# Unlinked documents are poured in from large to small, divided at these multiples of the mean size, so that each
+# Documents are poured in from large to small, divided at these multiples of the mean size, so that each
 # tier makes up for the unevenness that the one before it left.
 _TIER_BOUNDS = (2.0, 0.5)
 
@@ -57,14 +57,14 @@ def assign_shards(rows: DataFrame, links: DataFrame, shards: int, slack: float =
     size = F.coalesce(F.sum("row.size"), F.lit(0))
     nodes = stored(wrapped.groupBy("node").agg(size.alias("size"), F.count("*").alias("fact_rows")), "nodes")
     count, total = nodes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    layout = _Layout(shards, count)
+    layout = _Layout(shards, count, total)
 
     edges = _edges(links)
     degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
-    linked = stored(nodes.select("node", "size").join(degrees, "node"), "linked-nodes")
-    linked, loads = _propagate(linked, edges, layout, capacity=total / shards * (1 + slack), rounds=rounds)
-    unlinked = nodes.select("node", "size").join(linked, "node", "left_anti")
-    homes = linked.select("node", "shard").union(_level_out(unlinked, loads, layout, total / max(count, 1)))
+    start, loads = layout.level_out(nodes.select("node", "size").join(degrees, "node"), [0] * shards)
+    linked, loads = _propagate(start, loads, edges, layout, capacity=total / shards * (1 + slack), rounds=rounds)
+    unlinked, _ = layout.level_out(nodes.select("node", "size").join(linked, "node", "left_anti"), loads)
+    homes = linked.select("node", "shard").union(unlinked.select("node", "shard"))
 
     placed = stored(lookup_join(wrapped, homes, ["node"], key_sizes=nodes), "sharded-rows")
     numbered = layout.running_total(placed, "shard", F.lit(1), tie=F.xxhash64("row"))
@@ -74,7 +74,8 @@ def assign_shards(rows: DataFrame, links: DataFrame, shards: int, slack: float =
 def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` for every row, with equal texts linked.
 
-    A null text is empty, and so equal to other empty ones. The texts are read once, and never shuffled.
+    A null text is empty, and so equal to other empty ones. Repeated rows each get a slot, a text larger than a shard
+    stays whole, other columns are ignored, and an empty table gives no rows. Texts are read once and never shuffled.
     """
     rows = measure(documents)
     return assign_shards(rows.drop("text_key"), group_links(rows, "text_key"), shards)
@@ -83,9 +84,22 @@ def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
 class _Layout:
     """Lining rows up in a fixed pseudo-random order, and cutting that line into shards."""
 
-    def __init__(self, shards: int, rows: int):
-        self.shards = shards
-        self._bucket_bits = rows.bit_length() // 2 + 1
+    def __init__(self, shards: int, nodes: int, total_size: int):
+        self._shards = shards
+        self._bucket_bits = nodes.bit_length() // 2 + 1
+        self._mean_size = total_size / max(nodes, 1)
+
+    def level_out(self, nodes: DataFrame, loads: list[int]) -> tuple[DataFrame, list[int]]:
+        """The nodes with a ``shard`` each, poured on top of ``loads``; and the new loads."""
+        tier = sum((F.col("size") <= bound * self._mean_size).cast("int") for bound in _TIER_BOUNDS)
+        lines = stored(self.running_total(nodes.withColumn("tier", tier), "tier", F.col("size")), "lined-up-nodes")
+        shard = F.lit(0)
+        for number, amount in sorted(lines.groupBy("tier").agg(F.sum("size")).collect()):
+            in_tier = F.col("tier") == number
+            shard = F.when(in_tier, _pour(loads, amount)).otherwise(shard)
+            added = self.loads(lines.where(in_tier).withColumn("shard", shard))
+            loads = [load + more for load, more in zip(loads, added)]
+        return lines.select(*nodes.columns, shard.alias("shard")), loads
 
     def running_total(
         self, rows: DataFrame, group: str, weight: Column, rank: Column | None = None, tie: Column | None = None
@@ -108,19 +122,19 @@ class _Layout:
         totals = lined.join(starts, [group, "bucket"]).withColumn("before", F.col("start") + so_far - F.col("weight"))
         return totals.drop("bucket", "weight", "start")
 
-    def pour(self, loads: Sequence[int], amount: int) -> Column:
-        """The shard of each row of a line of ``amount`` bytes, such that the emptiest shards rise to one level."""
-        ascending = sorted(loads)
-        level = min((amount + filled) / count for count, filled in enumerate(accumulate(ascending), start=1))
-        takers = [shard for shard, load in enumerate(loads) if load <= level]
-        cuts = [*accumulate(level - loads[shard] for shard in takers[:-1]), math.inf]
-        middle = F.col("before") + F.col("size") / 2
-        return F.get(F.lit(takers), F.size(F.filter(F.lit(cuts), lambda cut: cut <= middle))).alias("shard")
-
     def loads(self, placed: DataFrame) -> list[int]:
         """The bytes in each shard."""
         sums = dict(placed.groupBy("shard").agg(F.sum("size")).collect())
-        return [sums.get(shard, 0) for shard in range(self.shards)]
+        return [sums.get(shard, 0) for shard in range(self._shards)]
+
+
+def _pour(loads: Sequence[int], amount: int) -> Column:
+    """The shard of each row of a line of ``amount`` bytes, such that the emptiest shards rise to one level."""
+    level = min((amount + filled) / count for count, filled in enumerate(accumulate(sorted(loads)), start=1))
+    takers = [shard for shard, load in enumerate(loads) if load <= level]
+    cuts = [*accumulate(level - loads[shard] for shard in takers[:-1]), math.inf]
+    middle = F.col("before") + F.col("size") / 2
+    return F.get(F.lit(takers), F.size(F.filter(F.lit(cuts), lambda cut: cut <= middle)))
 
 
 def _node(doc_id: Column) -> Column:
@@ -135,13 +149,9 @@ def _edges(links: DataFrame) -> DataFrame:
 
 
 def _propagate(
-    linked: DataFrame, edges: DataFrame, layout: _Layout, capacity: float, rounds: int
+    placed: DataFrame, loads: list[int], edges: DataFrame, layout: _Layout, capacity: float, rounds: int
 ) -> tuple[DataFrame, list[int]]:
-    """The linked nodes with their final ``shard``, and the loads of the shards."""
-    line = layout.running_total(linked.withColumn("line", F.col("degree") > 0), "line", F.col("size"))
-    amount = linked.agg(F.sum("size")).first()[0] or 0
-    placed = stored(line.select(*linked.columns, layout.pour([0] * layout.shards, amount)), "labels")
-    loads = layout.loads(placed)
+    """Move nodes until none can gain, or for ``rounds``. Returns them with their last ``shard``, and the loads."""
     for _ in range(rounds):
         quotas = F.lit([capacity - load for load in loads])
         neighbours = _neighbours(placed, edges)
@@ -181,15 +191,3 @@ def _free_to_move(wishes: DataFrame, neighbours: DataFrame) -> DataFrame:
     other_waits = (lead > 0) | (lead == 0) & (F.col("other") > F.col("node"))
     waiting = around.where(other_waits).select(F.col("other").alias("node")).distinct()
     return wishes.join(waiting, "node", "left_anti")
-
-
-def _level_out(nodes: DataFrame, loads: list[int], layout: _Layout, mean_size: float) -> DataFrame:
-    """``node`` and ``shard`` for nodes that are poured on top of ``loads``."""
-    tier = sum((F.col("size") <= bound * mean_size).cast("int") for bound in _TIER_BOUNDS)
-    lines = stored(layout.running_total(nodes.withColumn("tier", tier), "tier", F.col("size")), "unlinked-nodes")
-    homes = lines.select("node", F.lit(0).alias("shard")).limit(0)
-    for number, amount in sorted(lines.groupBy("tier").agg(F.sum("size")).collect()):
-        poured = lines.where(F.col("tier") == number).select("node", "size", layout.pour(loads, amount))
-        loads = [load + added for load, added in zip(loads, layout.loads(poured))]
-        homes = homes.union(poured.drop("size"))
-    return homes
