@@ -1,5 +1,6 @@
 """Named arrays in Arrow files on a shared file system, written and mapped by the tasks themselves."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -14,9 +15,9 @@ from tallyframe.sources.folders import resolve
 
 
 def folder_uri(spark: SparkSession, folder: str) -> str:
-    """The folder's address with its scheme, which means the same on every machine."""
+    """The folder's address, which means the same on every machine, with the scheme by which Arrow knows it."""
     system, location = resolve(spark, folder)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return re.sub("^s3[an]:", "s3:", system.makeQualified(location).toUri().toASCIIString())
 
 
 def write_arrays(folder: str, name: str, arrays: Mapping[str, np.ndarray]) -> None:

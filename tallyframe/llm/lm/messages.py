@@ -6,7 +6,7 @@ shard travels as one row: sorted, stored as differences, and compressed a byte p
 
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,23 +27,30 @@ Lookup = Callable[[Columns], Iterable[np.ndarray]]
 # A payload starts with its numbers of rows and columns, and then the width of each column in bytes.
 _HEADER = "<IB"
 _HEADER_BYTES = struct.calcsize(_HEADER)
+_ROWS_WORTH_COMPRESSING = 32
 _ROWS_BEFORE_MERGING = 2_000_000
 
 
 def pack(columns: Columns, bounds: Sequence[int] | None = None) -> list[bytes]:
     """One payload for each stretch of the equally long columns, by default one for all rows."""
-    columns = [column.astype(np.int64, copy=False).view(np.uint64) for column in columns]
+    columns = [np.ascontiguousarray(column, np.int64).view("<u8") for column in columns]
     widths = bytes((int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns)
-    planes = [(column >> 8 * byte).astype(np.uint8) for column, width in zip(columns, widths) for byte in range(width)]
+    planes = np.empty((sum(widths), len(columns[0])), np.uint8)
+    for column, (first, last) in zip(columns, pairwise(accumulate(widths, initial=0))):
+        planes[first:last] = column.view(np.uint8).reshape(-1, 8).T[: last - first]
     settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7)
-    compressor, payloads = zstandard.ZstdCompressor(compression_params=settings), []
-    for begin, end in pairwise([0, len(columns[0])] if bounds is None else bounds):
-        stream = compressor.compressobj(size=(end - begin) * len(planes))
-        parts = [struct.pack(_HEADER, end - begin, len(columns)), widths]
-        for plane in planes:
-            parts += stream.compress(plane[begin:end]), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        payloads.append(b"".join([*parts, stream.flush()]))
-    return payloads
+    compressor = zstandard.ZstdCompressor(compression_params=settings)
+
+    def payload(part: np.ndarray) -> bytes:
+        header = struct.pack(_HEADER, part.shape[1], len(columns)) + widths
+        if part.shape[1] < _ROWS_WORTH_COMPRESSING:
+            return header + part.tobytes()
+        # Ending a block after each plane gives every plane a code table of its own.
+        stream = compressor.compressobj(size=part.size)
+        blocks = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in part]
+        return b"".join([header, *blocks, stream.flush()])
+
+    return [payload(planes[:, begin:end]) for begin, end in pairwise(bounds or [0, len(columns[0])])]
 
 
 def unpack(payloads: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +60,9 @@ def unpack(payloads: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     data, decompressor = np.zeros((count, bounds[-1], 8), np.uint8), zstandard.ZstdDecompressor()
     for payload, (begin, end) in zip(payloads, pairwise(bounds)):
         widths, body = payload[_HEADER_BYTES : _HEADER_BYTES + count], payload[_HEADER_BYTES + count :]
-        planes = iter(np.frombuffer(decompressor.decompress(body), np.uint8).reshape(sum(widths), end - begin))
+        if end - begin >= _ROWS_WORTH_COMPRESSING:
+            body = decompressor.decompress(body)
+        planes = iter(np.frombuffer(body, np.uint8).reshape(sum(widths), end - begin))
         for column, width in zip(data, widths):
             for place in range(width):
                 column[begin:end, place] = next(planes)
