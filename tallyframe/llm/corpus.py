@@ -1,10 +1,16 @@
 """Choosing documents: by id, by fold, and as a bounded sample to learn from."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.texts import whole_text
-from tallyframe.sources.folders import checkpoint
+from tallyframe.sources.folders import checkpoint, stored
+
+# Eight bits per id let about 4% of the other ids pass. A filter has at most a million rows of two numbers.
+_IDS_PER_WORD = 8
+_MAX_FILTER_WORDS = 1 << 20
 
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
@@ -17,6 +23,23 @@ def in_fold(folds: int, number: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(number)
 
 
+def split_by_ids(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``doc_id`` may be among ``ids``, and those whose id is certainly not.
+
+    Only the first part needs a join, which spares most texts a shuffle. The test is a Bloom filter of bounded size:
+    beyond some ten million ids it lets ever more documents into the first part, but it never misses one.
+    """
+    word = F.pmod(F.xxhash64(_id_key()), F.lit(min(ids.count() // _IDS_PER_WORD + 1, _MAX_FILTER_WORDS)))
+    # A shift takes its count modulo 64, so these are three bits of that word.
+    shifts = (F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(F.lit(n), _id_key())) for n in range(3))
+    bits = reduce(lambda some, more: some.bitwiseOR(more), shifts)
+    bloom = F.broadcast(ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits")))
+    rows = documents.select(F.struct("*").alias("row"), word.alias("word"), bits.alias("bits"))
+    tested = rows.join(bloom, "word", "left")
+    may_be_listed = F.col("set_bits").bitwiseAND(F.col("bits")).eqNullSafe(F.col("bits"))
+    return tested.where(may_be_listed).select("row.*"), tested.where(~may_be_listed).select("row.*")
+
+
 def one_row_each(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in ``wanted``, with all their columns. Repeated rows come once."""
     # A struct compares equal where its field is null, and the window can reuse the join's partitioning by it.
@@ -42,3 +65,8 @@ def balanced_sample(labelled: DataFrame, documents: DataFrame, max_rows: int, ma
     sample = ids_and_texts(documents).join(F.broadcast(drawn), "doc_id")
     tasks = documents.sparkSession.sparkContext.defaultParallelism
     return checkpoint(sample.repartition(tasks, "doc_id").groupBy(drawn.columns).agg(F.max("text").alias("text")))
+
+
+def _id_key() -> Column:
+    """In a struct, a null id joins like any other, and a later window can reuse the join's partitioning."""
+    return F.struct(F.col("doc_id").cast("bigint").alias("id"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import as_lists
-from tallyframe.llm.corpus import ids_and_texts, one_row_each
+from tallyframe.llm.corpus import ids_and_texts, one_row_each, split_by_ids
 from tallyframe.llm.perfect_hash import NO_SLOT, PerfectHash
 from tallyframe.llm.texts import pieces
 from tallyframe.operators.joins import join_matching_nulls, lookup_join
@@ -141,11 +141,12 @@ def _check_bytes(repeats: DataFrame, texts: DataFrame) -> None:
     Equal texts merge inside each task, so even a huge group sends on one text per task.
     """
     winners = repeats.select(F.col("keep_id").alias("doc_id"), "keep_id", "text_sha256")
-    wanted = repeats.select(winners.columns).union(winners).distinct()
+    wanted = stored(repeats.select(winners.columns).union(winners).distinct(), "repeats")
+    suspects, _ = split_by_ids(texts, wanted)
     lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     is_winner = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     unmatched = (
-        join_matching_nulls(texts, wanted.hint("shuffle_hash"), ["doc_id"])
+        join_matching_nulls(suspects, wanted.hint("shuffle_hash"), ["doc_id"])
         .groupBy("keep_id", "text_sha256", lowered.alias("text"))
         .agg(F.max(is_winner).alias("has_winner"))
         # An id that is repeated with several texts brings them all along, but only one is this group's.
