@@ -4,7 +4,8 @@ Nothing else in the library depends on this package. Its operators share these c
 
 - A document is a row with an integer ``doc_id`` and a ``text``. Other columns are ignored whatever their names;
   functions that filter documents hand them on unchanged.
-- A null text is an empty text, and every text is processed whole.
+- A null text is an empty text, and every text is processed whole. A task needs memory for its longest text: up to
+  about 100 bytes per character.
 - An id names one document. Rows that repeat an id, null included, share the decisions that are made by id.
 - An empty table gives an empty result with the usual columns.
 """

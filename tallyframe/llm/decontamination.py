@@ -30,7 +30,8 @@ def find_leaks(
 
     A leak has the ``item_id``, the ``edits`` of its closest passage, and as ``coverage`` the share of the item's
     passages that occur. Leaks are sorted by item. Null and empty texts match nothing on either side, repeated
-    documents each get their row, and repeated items count once.
+    documents and null ids each get their row, and repeated items count once. Very long texts are searched to their
+    end. Other columns play no part, and an empty benchmark leaks nothing.
     """
     searched = _for_each_block(
         documents.select("doc_id", "text", F.array().cast(_LEAKS).alias("leaks")),

@@ -14,7 +14,8 @@ def extract_text(pages: DataFrame, html: str = "html", output: str = "text") ->
     a blank line, list items get their marker and indentation, and table cells are padded into columns.
 
     A null or empty page gives an empty text. Broken markup is repaired much as browsers repair it, and neither the
-    length of a page nor the depth of its nesting is limited. Repeated rows are each extracted.
+    length of a page nor the depth of its nesting is limited. Repeated rows are each extracted, other columns are
+    handed on as they are, and an empty table stays empty.
     """
 
     def render(piece: pa.Array) -> pa.Array:

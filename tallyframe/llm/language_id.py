@@ -91,7 +91,11 @@ def fit_language_model(
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` for every row, repeated ones too. There is no shuffle."""
+    """``doc_id``, ``lang_pred`` and ``score`` for every row, as ``LanguageModel.prediction`` gives them.
+
+    There is no shuffle, so null ids and repeated rows simply keep their rows. Very long texts count to their end,
+    other columns play no part, and an empty table gives no rows.
+    """
     return documents.select("doc_id", model.prediction().alias("found")).select("doc_id", "found.*")
 
 

@@ -37,8 +37,9 @@ def pack_documents(
     """One row per piece of a document, with its place in a sequence of at most ``sequence_tokens``.
 
     A document is its token ids and then ``end_id``, so a null or empty text is one token. Only a document that is
-    longer than a sequence is cut: into full pieces, after a first one that takes the remainder. Repeated rows are
-    each packed.
+    longer than a sequence is cut: into full pieces, after a first one that takes the remainder. Repeated rows and
+    null ids are each packed, and pieces of equal length are placed in the order of their ids. Other columns play no
+    part, and an empty table gives no rows.
 
     The columns are ``doc_id``, ``piece``, ``start`` (within the document), ``length``, ``ids_crc32``,
     ``sequence_id`` and ``offset`` (within the sequence), and ``with_ids`` also the ``token_ids``.

@@ -95,7 +95,11 @@ def fit_toxicity_model(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id``, ``score`` and ``predicted`` (1 from a score of 0.5) for every row, repeated ones too."""
+    """``doc_id``, ``score`` and ``predicted`` (1 from a score of 0.5) for every row.
+
+    There is no shuffle, so null ids and repeated rows simply keep their rows. Null and empty texts get a low score,
+    very long ones count to their end, other columns play no part, and an empty table gives no rows.
+    """
     scored = documents.select("doc_id", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
