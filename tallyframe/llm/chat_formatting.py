@@ -7,7 +7,7 @@ the vocabulary as special tokens, so no token reaches across the edge of a turn.
 
 import hashlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from tallyframe.llm.chat_template import ASSISTANT, MARKERS, ROLE_MARKERS, ChatTemplate, Turn
 from tallyframe.llm.texts import PIECE_BYTES, pieces, whole_text
@@ -30,9 +30,11 @@ PART_CHARS = 1_000_000
 
 _CHARS_PER_TURN = 16
 _ROWS_PER_BATCH = 1000
-_FORMATTED = "conv_id long, part long, text string, token_ids array<int>, loss_mask array<boolean>"
+_FORMATTED = "conv_id long, part long, whole boolean, text string, token_ids array<int>, loss_mask array<boolean>"
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens")
 _AUDIT = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long,
     n_tokens long, loss_tokens long"""
+_READ_BACK = f"{_AUDIT}, part long, text string, loss_text string"
 
 
 def chat_tokenizer(vocabulary_path: str | None = None) -> tuple[Tokenizer, ChatTemplate]:
@@ -43,13 +45,14 @@ def chat_tokenizer(vocabulary_path: str | None = None) -> tuple[Tokenizer, ChatT
     return tokenizer, ChatTemplate(token.content for token in added if token.special)
 
 
-def span_mask(offsets: Sequence[tuple[int, int]], spans: Iterable[tuple[int, int]]) -> np.ndarray:
-    """Which tokens, given by their sorted character offsets, overlap one of the sorted spans."""
-    mask, first = np.zeros(len(offsets), bool), 0
+def span_mask(encoding: Encoding, spans: Iterable[tuple[int, int]]) -> np.ndarray:
+    """Which tokens overlap one of the sorted spans of characters."""
+    tokens, mask, first = range(len(encoding)), np.zeros(len(encoding), bool), 0
     for start, end in spans:
         if start < end:
-            first = bisect_right(offsets, start, first, key=itemgetter(1))
-            mask[first : bisect_left(offsets, end, first, key=itemgetter(0))] = True
+            first = bisect_right(tokens, start, first, key=lambda token: encoding.token_to_chars(token)[1])
+            last = bisect_left(tokens, end, first, key=lambda token: encoding.token_to_chars(token)[0])
+            mask[first:last] = True
     return mask
 
 
@@ -58,34 +61,26 @@ def format_conversations(
 ) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``: each conversation's text, ids and loss mask.
 
-    With ``learn_to_stop``, the mask also covers the marker that ends a reply. A conversation is one row, of ``part``
-    0. Only one of over ``part_chars`` is divided, between turns, into rows whose ``part`` numbers rise.
+    With ``learn_to_stop``, the mask also covers the marker that ends a reply. A conversation is one ``whole`` row.
+    Only one of over ``part_chars`` is divided, between turns, into rows whose ``part`` numbers rise.
 
     A null role or text is empty, and null ids form one conversation. Null turn numbers come last, and equal ones are
     ordered by role and text. Repeated rows are all kept.
     """
     tokenizer, template = chat_tokenizer(vocabulary_path)
     shared = turns.sparkSession.sparkContext.broadcast(tokenizer)
-    schema = to_arrow_schema(StructType.fromDDL(_FORMATTED))
     overhang = len(ROLE_MARKERS[ASSISTANT][1]) if learn_to_stop else 0
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for conv_id, part, own_turns in _parts(batches, part_chars):
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for place, own_turns in _parts(batches, part_chars):
             text, replies = template.render(own_turns)
             encoding = shared.value.encode(text, add_special_tokens=False)
-            mask = span_mask(encoding.offsets, ((start, end + overhang) for start, end in replies))
-            rows.append((conv_id, part, text, encoding.ids, mask))
-            size += len(text)
-            if size > PIECE_BYTES:
-                yield pa.record_batch(list(zip(*rows)), schema=schema)
-                rows, size = [], 0
-        if rows:
-            yield pa.record_batch(list(zip(*rows)), schema=schema)
+            mask = span_mask(encoding, ((start, end + overhang) for start, end in replies))
+            yield place | {"text": text, "token_ids": encoding.ids, "loss_mask": mask}
 
     sections = _with_sections(turns, part_chars).repartition("conv_id", "section")
     ordered = sections.sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
-    return ordered.mapInArrow(encode, _FORMATTED)
+    return _map_to_rows(ordered, encode, _FORMATTED)
 
 
 def audit_conversations(formatted: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
@@ -96,27 +91,43 @@ def audit_conversations(formatted: DataFrame, vocabulary_path: str | None = None
     """
     tokenizer, template = chat_tokenizer(vocabulary_path)
     shared = formatted.sparkSession.sparkContext.broadcast(tokenizer)
-    schema = to_arrow_schema(StructType.fromDDL(_AUDIT))
 
-    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_read_back(piece, shared.value, template) for piece in pieces(batches))
+    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for piece in pieces(batches):
+            rows = piece.select(["conv_id", "part", "whole", "text"]).to_pylist()
+            for row, ids, mask in zip(rows, piece["token_ids"], piece["loss_mask"]):
+                row |= _read_back(row["text"], ids.values, mask.values, shared.value, template)
+                # Only the parts of a divided conversation take their texts into the shuffle.
+                yield row | _digests([row]) | {"text": "", "loss_text": ""} if row["whole"] else row
+
+    def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        rows = (row for piece in pieces(batches) for row in piece.to_pylist())
+        for (conv_id, digest), parts in groupby(rows, itemgetter("conv_id", "turns_sha256")):
+            yield from parts if digest else [{"conv_id": conv_id} | _digests(parts)]
+
+    plain = _map_to_rows(formatted, read_back, _READ_BACK)
+    return _map_to_rows(plain.repartition("conv_id").sortWithinPartitions("conv_id", "part"), join_parts, _AUDIT)
+
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, rows = (part for piece in pieces(batches) for part in piece.to_pylist()), []
-        for conv_id, own_parts in groupby(parts, itemgetter("conv_id")):
-            rows.append({"conv_id": conv_id} | _digests(own_parts))
-            if len(rows) == _ROWS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows = []
-        yield pa.RecordBatch.from_pylist(rows, schema)
+def _map_to_rows(table: DataFrame, make_rows: Callable[[Iterator], Iterator[dict]], schema: str) -> DataFrame:
+    """``mapInArrow`` for a routine that yields one row at a time."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
 
-    counts = "n_turns long, loss_chars long, formatted_chars long, n_tokens long, loss_tokens long"
-    plain = formatted.mapInArrow(read_back, f"conv_id long, part long, text string, loss_text string, {counts}")
-    return plain.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest, _AUDIT)
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for row in make_rows(batches):
+            rows.append(row)
+            size += len(row.get("text", ""))
+            if size > PIECE_BYTES or len(rows) == _ROWS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows, fields)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, fields)
+
+    return table.mapInArrow(in_batches, schema)
 
 
 def _with_sections(turns: DataFrame, part_chars: int) -> DataFrame:
-    """Add ``section``: 0, or in an overlong conversation the range of turn numbers that a row falls into."""
+    """Add ``section``: 0, or in an overlong conversation the number, from 1, of the row's range of turns."""
     rows = turns.select(F.col("conv_id").cast("bigint"), "turn", whole_text("role"), whole_text())
     turn = F.col("turn").cast("double")
     extents = rows.groupBy("conv_id").agg(
@@ -128,48 +139,36 @@ def _with_sections(turns: DataFrame, part_chars: int) -> DataFrame:
     overlong = stored(extents.where(F.col("sections") > 1), "overlong-conversations")
     by_turn = F.floor((turn - F.col("first")) / F.col("span") * F.col("sections"))
     joined = lookup_join(rows, overlong, ["conv_id"], "left", key_sizes=overlong)
-    return joined.select(*rows.columns, F.coalesce(by_turn, "sections", F.lit(0)).alias("section"))
+    return joined.select(*rows.columns, F.coalesce(by_turn + 1, F.col("sections") + 1, F.lit(0)).alias("section"))
 
 
-def _parts(batches: Iterator[pa.RecordBatch], part_chars: int) -> Iterator[tuple[int | None, int, list[Turn]]]:
+def _parts(batches: Iterator[pa.RecordBatch], part_chars: int) -> Iterator[tuple[dict, list[Turn]]]:
+    """The turns of each section. Equal turn numbers can overfill one, which is then cut further."""
     columns = ("conv_id", "section", "role", "text")
     rows = (row for piece in pieces(batches) for row in zip(*(piece[name].to_pylist() for name in columns)))
     for (conv_id, section), own_rows in groupby(rows, itemgetter(0, 1)):
-        part, turns, size = section << 32, [], 0
+        place, turns, size = {"conv_id": conv_id, "part": section << 32, "whole": section == 0}, [], 0
         for _, _, role, text in own_rows:
             if turns and size + len(text) > part_chars:
-                yield conv_id, part, turns
-                part, turns, size = part + 1, [], 0
+                yield place, turns
+                place, turns, size = place | {"part": place["part"] + 1}, [], 0
             turns.append(Turn(role, text))
             size += len(text) + _CHARS_PER_TURN
-        yield conv_id, part, turns
-
-
-def _read_back(formatted: pa.RecordBatch, tokenizer: Tokenizer, template: ChatTemplate) -> pa.RecordBatch:
-    rows = []
-    for text, ids, mask in zip(formatted["text"].to_pylist(), formatted["token_ids"], formatted["loss_mask"]):
-        turns, ids = template.parse(text), ids.values.to_numpy()
-        runs = np.flatnonzero(np.diff(mask.values.to_numpy(zero_copy_only=False), prepend=False, append=False))
-        replies = [ids[start:end].tolist() for start, end in runs.reshape(-1, 2)]
-        loss_text = "".join(template.unescape(tokenizer.decode(reply, skip_special_tokens=False)) for reply in replies)
-        rows.append(
-            {
-                "text": "".join(f"{role}\n{said}\n" for role, said in turns),
-                "loss_text": loss_text,
-                "n_turns": len(turns),
-                "loss_chars": len(loss_text),
-                "formatted_chars": len(text),
-                "n_tokens": len(ids),
-                "loss_tokens": sum(map(len, replies)),
-            }
-        )
-    plain = pa.RecordBatch.from_pylist(rows)
-    return plain.add_column(0, "part", formatted["part"]).add_column(0, "conv_id", formatted["conv_id"])
+        yield place, turns
+
+
+def _read_back(text: str, ids: pa.Array, mask: pa.Array, tokenizer: Tokenizer, template: ChatTemplate) -> dict:
+    turns = template.parse(text)
+    runs = np.flatnonzero(np.diff(mask.to_numpy(zero_copy_only=False), prepend=False, append=False))
+    replies = [ids.to_numpy()[start:end].tolist() for start, end in runs.reshape(-1, 2)]
+    loss_text = "".join(template.unescape(tokenizer.decode(reply, skip_special_tokens=False)) for reply in replies)
+    counts = len(turns), len(loss_text), len(text), len(ids), sum(map(len, replies))
+    plain_turns = "".join(f"{role}\n{said}\n" for role, said in turns)
+    return dict(zip(_COUNTS, counts), text=plain_turns, loss_text=loss_text)
 
 
 def _digests(parts: Iterable[dict]) -> dict:
-    turns, loss = hashlib.sha256(), hashlib.sha256()
-    totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens"), 0)
+    turns, loss, totals = hashlib.sha256(), hashlib.sha256(), dict.fromkeys(_COUNTS, 0)
     for part in parts:
         turns.update(part["text"].encode())
         loss.update(part["loss_text"].encode())
