@@ -40,14 +40,19 @@ def split_by_ids(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataF
     return tested.where(may_be_listed).select("row.*"), tested.where(~may_be_listed).select("row.*")
 
 
-def one_row_each(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``wanted``, with all their columns. Repeated rows come once."""
-    # A struct compares equal where its field is null, and the window can reuse the join's partitioning by it.
-    key = F.struct(F.col("doc_id").cast("bigint").alias("id")).alias("key")
-    rows = documents.select(key, F.struct("*").alias("row"))
-    found = rows.join(wanted.select(key).hint("shuffle_hash"), "key", "left_semi")
+def apply_verdicts(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents that stay, with all their columns; of repeated rows, one.
+
+    ``verdicts`` has a ``doc_id`` and a boolean ``kept`` for every row of the documents.
+    """
+    by_id = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    affected = stored(by_id.where("NOT kept OR rows > 1"), "verdicts")
+    suspects, untouched = split_by_ids(documents, affected)
+    rows = suspects.select(_id_key().alias("key"), F.struct("*").alias("row"))
+    dropped = affected.where("NOT kept").select(_id_key().alias("key"))
+    left = rows.join(dropped.hint("shuffle_hash"), "key", "left_anti")
     copy = F.row_number().over(Window.partitionBy("key", F.xxhash64("row.text")).orderBy("key"))
-    return found.withColumn("copy", copy).where("copy = 1").select("row.*")
+    return untouched.union(left.withColumn("copy", copy).where("copy = 1").select("row.*"))
 
 
 def balanced_sample(labelled: DataFrame, documents: DataFrame, max_rows: int, max_labels: int = 1000) -> DataFrame:

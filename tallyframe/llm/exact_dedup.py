@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import as_lists
-from tallyframe.llm.corpus import ids_and_texts, one_row_each, split_by_ids
+from tallyframe.llm.corpus import apply_verdicts, ids_and_texts, split_by_ids
 from tallyframe.llm.perfect_hash import NO_SLOT, PerfectHash
 from tallyframe.llm.texts import pieces
 from tallyframe.operators.joins import join_matching_nulls, lookup_join
@@ -96,7 +96,7 @@ def mark_copies(documents: DataFrame) -> DataFrame:
 
 def drop_copies(documents: DataFrame) -> DataFrame:
     """One row of each text, the one with the largest id, with all its columns."""
-    return one_row_each(documents, mark_copies(documents).where("kept"))
+    return apply_verdicts(documents, mark_copies(documents))
 
 
 def _digests(documents: DataFrame) -> DataFrame:

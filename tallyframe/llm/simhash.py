@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm.arrays import as_lists, changes, list_lengths, offsets_of, owners, ranges
 from tallyframe.llm.bit_slices import close_pairs
 from tallyframe.llm.components import connected_components, join_sets
-from tallyframe.llm.corpus import one_row_each
+from tallyframe.llm.corpus import apply_verdicts
 from tallyframe.llm.hamming_tiles import TILE_ROWS, tiles_of
 from tallyframe.llm.texts import from_text, split_words
 from tallyframe.operators.joins import lookup_join
@@ -76,7 +76,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each component, the one with the smallest id, with all its columns."""
     linked = near_duplicates(documents, shingle_words, max_distance)
-    return one_row_each(documents, linked.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return apply_verdicts(documents, linked.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
