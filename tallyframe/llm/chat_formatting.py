@@ -65,7 +65,8 @@ def format_conversations(
     Only one of over ``part_chars`` is divided, between turns, into rows whose ``part`` numbers rise.
 
     A null role or text is empty, and null ids form one conversation. Null turn numbers come last, and equal ones are
-    ordered by role and text. Repeated rows are all kept.
+    ordered by role and text. Repeated rows are all kept, and no turn is ever cut. Other columns play no part, and an
+    empty table gives no rows.
     """
     tokenizer, template = chat_tokenizer(vocabulary_path)
     shared = turns.sparkSession.sparkContext.broadcast(tokenizer)

@@ -60,7 +60,8 @@ def mark_repeats(documents: DataFrame, index: DataFrame, archive: DataFrame | No
 
     A text in the index stays with its historical winner; any other stays with its largest id. ``group_size`` counts
     the rows of ``documents``. Null and empty texts are one group. A null id wins only if its group has no other,
-    and rows that repeat the winning id are all marked as kept.
+    and rows that repeat the winning id are all marked as kept. Texts of any length are compared whole, other columns
+    play no part, and an empty table gives no rows.
 
     Before anything is marked as a repeat, its bytes are compared with its winner's. Winners that are not among the
     documents must therefore be in ``archive``; otherwise this raises ``StaleIndex``.

@@ -63,6 +63,7 @@ class NgramModel:
 
         ``score`` is that of the whole model, and ``base_score`` that of its unigrams alone. A null or empty text is
         just its end token. Rows are never matched by id, so null and repeated ids each get their own score.
+        Very long texts count to their end, other columns play no part, and an empty table gives no rows.
         """
         spark = documents.sparkSession
         with temporary_folder(spark, "word-blocks") as folder:

@@ -67,7 +67,11 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile_
 def near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Fingerprint the documents and link them; see ``fingerprints`` and ``link_fingerprints``."""
+    """Fingerprint the documents and link them; see ``fingerprints`` and ``link_fingerprints``.
+
+    Null and empty texts have fingerprint 0, and very long ones count to their end. Repeated rows each keep their row,
+    other columns play no part, and an empty table gives no rows.
+    """
     return link_fingerprints(fingerprints(documents, shingle_words), max_distance)
 
 
