@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.lm.blocks import BLOCKS, Block, for_each, with_replies
 from tallyframe.llm.lm.files import map_arrays, write_arrays
-from tallyframe.llm.lm.messages import MESSAGES, Columns, Lookup, answer_by_shard, send, sum_by_shard
+from tallyframe.llm.lm.messages import MESSAGES, Columns, Lookup, answer_by_shard, pack, send, sum_by_shard
 
 UNKNOWN = 0
 
@@ -33,7 +33,9 @@ class Vocabulary:
             return block._replace(tokens=places.take(block.tokens), words=ids, counts=answers[1][firsts]).to_row()
 
         replies = answer_by_shard(for_each(blocks, ask, MESSAGES), lanes, 1, self._open)
-        return with_replies(blocks, replies, recode, BLOCKS)
+        # The answers replace the hashes, which are over a third of a block, so these need not be shuffled with it.
+        [no_words] = pack(np.zeros((2, 0), np.int64))
+        return with_replies(blocks.withColumn("words", F.lit(no_words)), replies, recode, BLOCKS)
 
     def _open(self, shard: int) -> Lookup:
         stored = map_arrays(self.folder, f"vocabulary-{shard}")
