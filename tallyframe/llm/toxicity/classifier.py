@@ -90,7 +90,7 @@ def fit_toxicity_model(
     toxic = F.when(F.col("label") == UNLABELLED, posterior("votes")).otherwise(F.col("label"))
     soft = voted.select("doc_id", toxic.alias("toxic")).withColumn("label", F.col("toxic") >= 0.5)
     examples = balanced_sample(soft, texts, sample_rows)
-    terms = np.union1d(voters.terms, telling_terms(examples, min_lift=3, picks=3, limit=_FEATURES))
+    terms = np.union1d(voters.terms, telling_terms(examples, min_lift=3, min_evidence=0, picks=3, limit=_FEATURES))
     return ToxicityModel(voters, label_model, terms, *_fit_weights(examples, terms, label_model.prior))
 
 

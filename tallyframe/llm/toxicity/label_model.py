@@ -3,9 +3,13 @@
 Each voter fires with a chance that depends on the label and on one other voter, its parent. The parents form the tree
 of the strongest correlations that the label does not explain (Chow and Liu, 1968), so voters that echo each other
 are not counted twice. The model is fitted by expectation-maximisation to the counts of all patterns of votes.
+
+No tree captures every dependency, and unlabelled documents can then talk the model into a wrong reading of a whole
+pattern. Where hand labels exist for a pattern, the model therefore serves as their prior and gives way to them.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,16 +21,31 @@ _TOLERANCE = 1e-6
 # Every rate is drawn towards a broader one with the weight of this many documents.
 _SMOOTHING = 1.0
 
+# On a pattern of votes, the model counts as much as this many hand labels.
+_MODEL_WEIGHT = 3.0
+
+
+class HandLabels(NamedTuple):
+    """For each of some sorted patterns of votes: how many of its documents are labelled, and how many of these 1."""
+
+    patterns: np.ndarray
+    labelled: np.ndarray
+    ones: np.ndarray
+
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``rates[label, voter, parent's vote]`` is the chance of firing. A voter without a parent is its own."""
+    """``rates[label, voter, parent's vote]`` is the chance of firing. A voter without a parent is its own.
+
+    A voter's accuracy is the chance of label 1 when it fires; ``correlations`` are those within the two classes.
+    """
 
     prior: float
     parents: np.ndarray
     rates: np.ndarray
     accuracies: np.ndarray
     correlations: np.ndarray
+    hand_labels: HandLabels
 
     def posterior(self, patterns: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each pattern of votes."""
@@ -35,7 +54,10 @@ class LabelModel:
             rates = self.rates[:, voter, votes[parent].astype(int)]
             chances = np.where(votes[voter], rates, 1 - rates)
             log_odds = log_odds + np.log(chances[1] / chances[0])
-        return (1 + np.tanh(log_odds / 2)) / 2
+        known, labelled, ones = self.hand_labels
+        places = np.searchsorted(known, patterns, side="right") - 1
+        labelled, ones = (np.where(known[places] == patterns, tally[places], 0) for tally in (labelled, ones))
+        return (ones + _MODEL_WEIGHT * (1 + np.tanh(log_odds / 2)) / 2) / (labelled + _MODEL_WEIGHT)
 
 
 def fit_label_model(patterns: np.ndarray, labels: np.ndarray, counts: np.ndarray, voters: int) -> LabelModel:
@@ -46,11 +68,14 @@ def fit_label_model(patterns: np.ndarray, labels: np.ndarray, counts: np.ndarray
     """
     votes, is_known = _bits(patterns, voters), labels != UNLABELLED
     beliefs = np.where(is_known, labels, 1 - 0.5 ** votes.sum(axis=0))
-    parents = np.arange(voters)
+    known = np.union1d(patterns[is_known], [0])
+    places, labelled = np.searchsorted(known, patterns[is_known]), counts[is_known]
+    tallies = (np.bincount(places, weights, len(known)) for weights in (labelled, labelled * labels[is_known]))
+    hand_labels, parents = HandLabels(known, *tallies), np.arange(voters)
     for _ in range(2):
         for _ in range(_MAX_ROUNDS):
             tables = _pair_tables(votes, np.stack([counts * (1 - beliefs), counts * beliefs]))
-            model = _estimate(tables, parents)
+            model = _estimate(tables, parents, hand_labels)
             earlier, beliefs = beliefs, np.where(is_known, labels, model.posterior(patterns))
             if np.abs(beliefs - earlier).max(initial=0) < _TOLERANCE:
                 break
@@ -71,7 +96,7 @@ def _pair_tables(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.moveaxis(np.array([[neither, only_second], [only_first, both]]), (0, 1), (3, 4)).clip(0)
 
 
-def _estimate(tables: np.ndarray, parents: np.ndarray) -> LabelModel:
+def _estimate(tables: np.ndarray, parents: np.ndarray, hand_labels: HandLabels) -> LabelModel:
     voters = np.arange(len(parents))
     sizes, fired = tables[:, 0, 0].sum(axis=(1, 2)), tables[:, voters, voters, 1, 1]
     overall = (fired.sum(axis=0) + _SMOOTHING / 2) / (sizes.sum() + _SMOOTHING)
@@ -83,7 +108,7 @@ def _estimate(tables: np.ndarray, parents: np.ndarray) -> LabelModel:
     accuracies = prior * by_label[1] / (prior * by_label[1] + (1 - prior) * by_label[0])
     covariances = (tables[..., 1, 1] - fired[:, :, None] * fired[:, None] / sizes.clip(1e-9)[:, None, None]).sum(axis=0)
     spreads = np.sqrt(np.diag(covariances).clip(1e-9))
-    return LabelModel(prior, parents, rates, accuracies, covariances / np.outer(spreads, spreads))
+    return LabelModel(prior, parents, rates, accuracies, covariances / np.outer(spreads, spreads), hand_labels)
 
 
 def _dependency_tree(tables: np.ndarray) -> np.ndarray:

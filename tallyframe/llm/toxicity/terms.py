@@ -59,12 +59,12 @@ def word_hashes(words: Iterable[str]) -> np.ndarray:
     return np.unique(terms.hashes[: len(terms.text_of_word)])
 
 
-def telling_terms(examples: DataFrame, min_lift: float, picks: int, limit: int) -> np.ndarray:
+def telling_terms(examples: DataFrame, min_lift: float, min_evidence: float, picks: int, limit: int) -> np.ndarray:
     """Up to ``limit`` terms that best explain why examples are ``toxic`` (from 0 to 1), the most useful first.
 
-    A candidate is at least ``min_lift`` times as frequent in toxic text as in other text. Copies of one toxic
-    document would make candidates of all its words, so each toxic example then picks only its ``picks`` words with
-    the most significant terms.
+    A candidate is at least ``min_lift`` times as frequent in toxic text as in other text, with a log-likelihood
+    ratio of ``min_evidence`` against chance. Copies of one toxic document would make candidates of all its words, so
+    each toxic example then picks only its ``picks`` words with the most significant terms.
     """
     counts = examples.mapInArrow(_term_counts, "term long, toxic double, clean double")
     counts = stored(counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "terms")
@@ -73,7 +73,8 @@ def telling_terms(examples: DataFrame, min_lift: float, picks: int, limit: int)
         return np.zeros(0, np.uint64)
     toxic, clean, share = F.col("toxic"), F.col("clean"), all_toxic / (all_toxic + all_clean)
     significance = _surprise(toxic, (toxic + clean) * share) + _surprise(clean, (toxic + clean) * (1 - share))
-    candidates = counts.where((toxic > 1.5) & (toxic / all_toxic >= min_lift * clean / all_clean))
+    is_lifted = toxic / all_toxic >= min_lift * clean / all_clean
+    candidates = counts.where((toxic > 1.5) & is_lifted & (significance >= min_evidence))
     ranked = candidates.orderBy(significance.desc(), "term").limit(_CANDIDATES).toArrow()["term"].to_numpy()
     ranks = np.argsort(ranked.view(np.uint64))
     keys = ranked.view(np.uint64)[ranks]

@@ -38,6 +38,10 @@ MAX_VOTERS = 20
 _LEARNED_LEXICONS = 6
 _LEARNED_TERMS = 3000
 
+# A learned lexicon looks flawless on the labels that it came from, so a chance term in it would be trusted as well.
+# Only about one term in ten thousand reaches this evidence by chance.
+_MIN_EVIDENCE = 8
+
 
 @dataclass(frozen=True)
 class Voters:
@@ -89,7 +93,7 @@ def gather_voters(
     The learned terms are divided by usefulness, each lexicon twice as long as the one before, so that the label
     model can trust the first ones and doubt the last.
     """
-    terms = telling_terms(examples, min_lift=20, picks=2, limit=_LEARNED_TERMS)
+    terms = telling_terms(examples, min_lift=20, min_evidence=_MIN_EVIDENCE, picks=2, limit=_LEARNED_TERMS)
     learned = np.split(terms, [-(-len(terms) >> halvings) for halvings in range(_LEARNED_LEXICONS - 1, 0, -1)])
     given = {name: word_hashes(words.split()) for name, words in lexicons.items()}
     return Voters(given | {f"learned_{number}": part for number, part in enumerate(learned, start=1)}, dict(patterns))

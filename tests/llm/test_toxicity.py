@@ -49,6 +49,14 @@ def test_the_label_model_recovers_accuracies_and_an_echo_without_labels():
     assert np.mean((model.posterior(patterns)[own] > 0.5) == truth) > 0.95
 
 
+def test_hand_labels_keep_a_lone_voter_from_being_explained_away():
+    # Voters 0 to 2 fire together on one kind of abuse; 3 is alone in knowing another, and 4 fires on harmless texts.
+    sizes = {0: (9000, 0), 0b111: (500, 1), 0b011: (100, 1), 0b110: (100, 1), 0b1000: (100, 1), 0b10000: (50, 0)}
+    rows = [(votes, *share) for votes, (size, label) in sizes.items() for share in ((label, size // 4), (-1, size))]
+    model = fit_label_model(*np.array(rows).T, voters=5)
+    assert model.posterior(np.array([*sizes, 0b101])) == pytest.approx([0, 1, 1, 1, 1, 0, 1], abs=0.1)
+
+
 def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
     dice, insults = random.Random(1), ["idiot", "loser", "scum", "vile"]
     texts = [prose(n, 40) + f" {' '.join(dice.sample(insults, 3))} zorblat" * 3 * (n % 5 == 0) for n in range(500)]
