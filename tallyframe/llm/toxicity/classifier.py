@@ -21,14 +21,13 @@ from tallyframe.llm.arrays import KeySet, as_lists
 from tallyframe.llm.corpus import balanced_sample, ids_and_texts
 from tallyframe.llm.texts import from_text, pieces
 from tallyframe.llm.toxicity.label_model import UNLABELLED, LabelModel, fit_label_model
-from tallyframe.llm.toxicity.terms import telling_terms, terms_of
+from tallyframe.llm.toxicity.terms import MAX_REPEATS, telling_terms, terms_of
 from tallyframe.llm.toxicity.voters import LEXICONS, PATTERNS, Voters, gather_voters
 from tallyframe.sources.folders import stored
 
 _FEATURES = 5000
 
-# A term counts up to this many times, and for less in a text beyond this many words, where chance hits are likelier.
-_MAX_REPEATS = 3
+# A term counts for less in a text beyond this many words, where chance hits are likelier.
 _SHORT_TEXT_WORDS = 200
 
 # The standard deviation of the normal prior on the weights. It lets one strong term decide a short text.
@@ -138,4 +137,4 @@ def _features(texts: pa.Array, wanted: KeySet) -> tuple[np.ndarray, np.ndarray,
     text_numbers, places = terms.among(wanted)
     cells, counts = np.unique(text_numbers << 32 | places, return_counts=True)
     words = np.bincount(terms.text_of_word, minlength=len(texts))[cells >> 32]
-    return cells >> 32, cells & 0xFFFFFFFF, np.minimum(counts, _MAX_REPEATS) / np.sqrt(1 + words / _SHORT_TEXT_WORDS)
+    return cells >> 32, cells & 0xFFFFFFFF, np.minimum(counts, MAX_REPEATS) / np.sqrt(1 + words / _SHORT_TEXT_WORDS)

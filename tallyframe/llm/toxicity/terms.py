@@ -11,12 +11,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.arrays import KeySet, changes, mix, ranges
+from tallyframe.llm.arrays import KeySet, mix, ranges
 from tallyframe.llm.texts import SPACE, fold, pieces
 from tallyframe.sources.folders import stored
 
 STEM_LENGTHS = (4, 5, 6, 7)
 
+# Abuse repeats itself, so a term counts more than once in a text; but no more than this, or one text could decide.
+MAX_REPEATS = 3
+
 # A word's hash is the sum of its characters times these, by place, so one running sum serves all its beginnings.
 _PLACE_FACTORS = mix(np.arange(64)) | np.uint64(1)
 
@@ -96,14 +99,13 @@ def telling_terms(examples: DataFrame, min_lift: float, min_evidence: float, pic
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per piece and term, how many of the texts that hold it are toxic and how many are clean."""
+    """Per piece and term, its uses in toxic and in clean texts."""
     for piece in pieces(batches, max_bytes=1 << 21):
         terms = terms_of(piece["text"])
         hashes, numbers = np.unique(terms.hashes, return_inverse=True)
-        pairs = np.sort(numbers << 32 | terms.text_of_word[terms.words])
-        pairs = pairs[changes(pairs)]
-        toxic = piece["toxic"].to_numpy()[pairs & 0xFFFFFFFF]
-        sums = [np.bincount(pairs >> 32, weights).astype(float) for weights in (toxic, 1 - toxic)]
+        pairs, uses = np.unique(numbers << 32 | terms.text_of_word[terms.words], return_counts=True)
+        toxic, uses = piece["toxic"].to_numpy()[pairs & 0xFFFFFFFF], np.minimum(uses, MAX_REPEATS)
+        sums = [np.bincount(pairs >> 32, uses * share).astype(float) for share in (toxic, 1 - toxic)]
         yield pa.record_batch([hashes.view(np.int64), *sums], ["term", "toxic", "clean"])
 
 

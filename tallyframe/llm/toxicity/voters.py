@@ -39,7 +39,7 @@ _LEARNED_LEXICONS = 6
 _LEARNED_TERMS = 3000
 
 # A learned lexicon looks flawless on the labels that it came from, so a chance term in it would be trusted as well.
-# Only about one term in ten thousand reaches this evidence by chance.
+# This much evidence takes several uses in toxic texts, and next to none in clean ones.
 _MIN_EVIDENCE = 8
 
 
