@@ -139,16 +139,17 @@ def _probe(groups: pa.Table, shard: pa.Table) -> pa.Table:
 def _check_bytes(repeats: DataFrame, texts: DataFrame) -> None:
     """Group repeats and winners by their very texts; every group must hold its winner.
 
-    Equal texts merge inside each task, so even a huge group sends on one text per task.
+    A large group is checked in slices, each with a copy of the winner, and equal texts merge inside each task.
     """
-    winners = repeats.select(F.col("keep_id").alias("doc_id"), "keep_id", "text_sha256")
-    wanted = stored(repeats.select(winners.columns).union(winners).distinct(), "repeats")
+    own_slice = F.pmod(F.xxhash64("doc_id"), F.ceil(F.sqrt("group_size") / 4)).alias("slice")
+    sliced = repeats.select("doc_id", "keep_id", "text_sha256", own_slice)
+    wanted = stored(sliced.union(sliced.withColumn("doc_id", F.col("keep_id"))).distinct(), "repeats")
     suspects, _ = split_by_ids(texts, wanted)
     lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     is_winner = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     unmatched = (
         join_matching_nulls(suspects, wanted.hint("shuffle_hash"), ["doc_id"])
-        .groupBy("keep_id", "text_sha256", lowered.alias("text"))
+        .groupBy("keep_id", "text_sha256", "slice", lowered.alias("text"))
         .agg(F.max(is_winner).alias("has_winner"))
         # An id that is repeated with several texts brings them all along, but only one is this group's.
         .where(F.when(~F.col("has_winner"), F.sha2("text", 256) == F.col("text_sha256")))
