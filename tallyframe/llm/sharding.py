@@ -86,7 +86,7 @@ class _Layout:
 
     def __init__(self, shards: int, nodes: int, total_size: int):
         self._shards = shards
-        self._bucket_bits = nodes.bit_length() // 2 + 1
+        self._bucket_bits = nodes.bit_length() // 3 + 3
         self._mean_size = total_size / max(nodes, 1)
 
     def level_out(self, nodes: DataFrame, loads: list[int]) -> tuple[DataFrame, list[int]]:
@@ -106,7 +106,8 @@ class _Layout:
     ) -> DataFrame:
         """Add ``before``: the weight of the rows ahead in the group, ordered by ``rank`` and then by a hash.
 
-        Sums run within buckets of the hash and then over the buckets, so either window sees about √n rows.
+        Sums run within buckets of the hash, and then over the buckets' totals. There are about 8∛n buckets, so of
+        fifty billion rows no window sees more than a few million.
         """
         draw, rank = F.xxhash64("node"), F.lit(0) if rank is None else rank
         bucket = F.struct(rank.alias("rank"), F.shiftright(draw, 64 - self._bucket_bits).alias("draws"))
