@@ -58,15 +58,14 @@ def apply_verdicts(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
 def balanced_sample(labelled: DataFrame, documents: DataFrame, max_rows: int, max_labels: int = 1000) -> DataFrame:
     """At most ``max_rows`` rows of ``labelled`` with their ``text``; its commonest ``max_labels`` labels take turns.
 
-    The draw is a hash of ``doc_id``, so it is repeatable, and ``turn`` is a row's place within its label. Rows
-    without an id or a label are left out. Only the drawn rows are broadcast, and only their texts are shuffled.
+    The draw is a hash of ``doc_id``, so it is repeatable. Times the size of the row's label it gives ``turn``, the
+    place that the row can expect there, so no label has to be sorted. Rows without an id or a label are left out.
+    Only the drawn rows are broadcast, and only their texts are shuffled.
     """
     usable, draw = labelled.dropna(subset=["doc_id", "label"]), F.xxhash64("doc_id") / 2.0**64 + 0.5
     sizes = usable.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_labels)
-    # Only the lowest draws of a label can be among its first rows, so no more than these meet in its window.
-    near_front = usable.join(F.broadcast(sizes), "label").where(draw * F.col("count") <= 1.2 * max_rows + 100)
-    turn = F.row_number().over(Window.partitionBy("label").orderBy(draw, "doc_id"))
-    drawn = near_front.drop("count").withColumn("turn", turn).orderBy("turn", "label").limit(max_rows)
+    in_turn = usable.join(F.broadcast(sizes), "label").withColumn("turn", draw * F.col("count")).drop("count")
+    drawn = in_turn.where(F.col("turn") <= 2 * max_rows).orderBy("turn", "label", "doc_id").limit(max_rows)
     sample = ids_and_texts(documents).join(F.broadcast(drawn), "doc_id")
     tasks = documents.sparkSession.sparkContext.defaultParallelism
     return checkpoint(sample.repartition(tasks, "doc_id").groupBy(drawn.columns).agg(F.max("text").alias("text")))
