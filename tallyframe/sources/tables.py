@@ -82,7 +82,9 @@ def read_columns(spark: SparkSession, path: str, columns: Iterable[str]) -> Data
 
 def select_columns(table: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The wanted ``columns``, found by ``stored_names``."""
-    return table.select(*(named(source).alias(name) for name, source in stored_names(table.columns, columns).items()))
+    sources = stored_names(table.columns, columns).items()
+    # A needless alias can keep Spark from seeing that two branches of a plan share a scan.
+    return table.select(*(named(name) if source == name else named(source).alias(name) for name, source in sources))
 
 
 def stored_names(available: Sequence[str], wanted: Iterable[str]) -> dict[str, str]:

@@ -56,7 +56,7 @@ def empty_dir(data_dir, tmp_path_factory) -> str:
 def hostile_dir(data_root, tmp_path_factory) -> str:
     """The smallest tables, with extreme values strewn over every column."""
     folder = str(tmp_path_factory.mktemp("hostile"))
-    for table in SCHEMAS:
+    for table in (*SCHEMAS, "pages", "benchmark", "labels", "conversations"):
         ordinary = pq.read_table(table_path(str(data_root / "sf0.001"), table))
         pq.write_table(spoil(table, ordinary), table_path(folder, table))
     return folder
