@@ -1,7 +1,6 @@
 """Named arrays in Arrow files on a shared file system, written and mapped by the tasks themselves."""
 
 import re
-import tempfile
 import uuid
 from collections.abc import Mapping
 
@@ -32,14 +31,13 @@ def write_arrays(folder: str, name: str, arrays: Mapping[str, np.ndarray]) -> No
 
 
 def map_arrays(folder: str, name: str) -> dict[str, np.ndarray]:
-    """Read-only arrays backed by a memory map. A remote file is mapped through a private copy that ends with them."""
+    """Read-only arrays backed by a memory map. An object store cannot be mapped, so its file is fetched whole."""
     system, base = FileSystem.from_uri(folder)
     path = f"{base}/{name}.arrow"
     if isinstance(system, LocalFileSystem):
         mapped = pa.memory_map(path)
     else:
-        with system.open_input_file(path) as remote, tempfile.NamedTemporaryFile() as copy:
-            remote.download(copy.name)
-            mapped = pa.memory_map(copy.name)
+        with system.open_input_file(path) as remote:
+            mapped = remote.read_buffer()
     row = pa.ipc.open_file(mapped).get_batch(0)
     return {key: row[key].values.to_numpy() for key in row.schema.names}

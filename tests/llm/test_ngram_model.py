@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyframe.llm.lm import elias_fano, messages
+from tallyframe.llm.lm import elias_fano, files, messages
 from tallyframe.llm.lm.model import NgramModel, fit_ngram_model
 from tallyframe.llm.lm.trie import VALUE_OF_CODE, quantise
 from tallyframe.llm.queries import language_model_scores
@@ -79,6 +79,17 @@ def test_messages_read_back(rows):
     assert columns.tolist() == np.array([*keys, addresses]).tolist()
 
 
+@pytest.mark.parametrize("mappable", [True, False])
+def test_a_file_that_a_retried_task_writes_again_reads_back_without_a_copy(tmp_path, monkeypatch, mappable):
+    if not mappable:
+        monkeypatch.setattr(files, "LocalFileSystem", type(None))
+    for _ in range(2):
+        files.write_arrays(tmp_path.as_uri(), "shard", {"words": np.arange(5, dtype=np.uint64)})
+    words = files.map_arrays(tmp_path.as_uri(), "shard")["words"]
+    assert words.tolist() == [0, 1, 2, 3, 4] and not words.flags.owndata
+    assert [file.name for file in tmp_path.iterdir()] == ["shard.arrow"]
+
+
 def test_the_smoothing_gives_a_distribution():
     plain = PlainModel([prose(seed, 30, "a b") for seed in range(9)], order=3, rounded=float)
     for context in [(END,), ("a", "b"), ("a", "unseen"), ("unseen", "a")]:
