@@ -2,6 +2,7 @@
 
 import json
 import os
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ from tallyframe.llm.texts import SPACE, text_slices
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
+# A good amount of text for one call of the encoder, which pays for a pass over its remembered words each time.
+BYTES_PER_CALL = 1 << 22
+
 # The first UTF-8 bytes of the white-space characters beyond ASCII.
 _WHITE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -32,6 +36,18 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     return tokenizer
 
 
+class Tokens(NamedTuple):
+    """The tokens of some texts that are laid end to end, and how many of them each text has.
+
+    A token covers the characters from its start up to its end. Tokens that split a character all cover it.
+    """
+
+    ids: np.ndarray
+    counts: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
 class BulkEncoder:
     """Gives exactly the tokenizer's ids, without added special tokens.
 
@@ -64,6 +80,25 @@ class BulkEncoder:
         ids = self._ids_of(words.dictionary).take(words.indices)
         return ids.flatten().to_numpy(), np.diff(offsets_of(list_lengths(ids))[np.searchsorted(cuts, text_bounds)])
 
+    def encode_with_offsets(self, texts: pa.Array) -> Tokens:
+        """Like ``encode``, with the characters that each token covers."""
+        if not self._by_word:
+            return self._locate_directly(texts)
+        ids, counts = self.encode(texts)
+        # Byte-level tokens tile the text, and every byte but those of the form 10xxxxxx begins a character.
+        bounds = offsets_of(self._token_bytes[ids])
+        characters_begun = np.cumsum(_utf8(texts)[0] & 0xC0 != 0x80, dtype=np.int32)
+        return Tokens(ids, counts, characters_begun[bounds[:-1]] - 1, characters_begun[bounds[1:] - 1])
+
+    def _locate_directly(self, texts: pa.Array) -> Tokens:
+        ids, spans, first = [], [], 0
+        for text in texts.to_pylist():
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, np.uint32))
+            spans.append(np.array(encoding.offsets, np.int64).reshape(-1, 2) + first)
+            first += len(text)
+        return Tokens(np.concatenate(ids), np.array([len(own) for own in ids]), *np.concatenate(spans).T)
+
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         if len(self._words) > _REMEMBERED_WORDS:
             self._forget()
