@@ -6,9 +6,8 @@ the vocabulary as special tokens, so no token reaches across the edge of a turn.
 """
 
 import hashlib
-from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -17,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
 
+from tallyframe.llm.arrays import as_lists, ranges
 from tallyframe.llm.chat_template import ASSISTANT, MARKERS, ROLE_MARKERS, ChatTemplate, Turn
 from tallyframe.llm.texts import PIECE_BYTES, pieces, whole_text
-from tallyframe.llm.tokenizing import load_tokenizer
+from tallyframe.llm.tokenizing import BYTES_PER_CALL, BulkEncoder, Tokens, load_tokenizer
 from tallyframe.operators.joins import lookup_join
 from tallyframe.sources.folders import stored
 
@@ -29,8 +29,9 @@ from tallyframe.sources.folders import stored
 PART_CHARS = 1_000_000
 
 _CHARS_PER_TURN = 16
-_ROWS_PER_BATCH = 1000
-_FORMATTED = "conv_id long, part long, whole boolean, text string, token_ids array<int>, loss_mask array<boolean>"
+_CHARS_PER_ROW = 256
+_RENDERED = "conv_id long, part long, whole boolean, text string"
+_FORMATTED = f"{_RENDERED}, token_ids array<int>, loss_mask array<boolean>"
 _COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens", "loss_tokens")
 _AUDIT = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long,
     n_tokens long, loss_tokens long"""
@@ -45,14 +46,12 @@ def chat_tokenizer(vocabulary_path: str | None = None) -> tuple[Tokenizer, ChatT
     return tokenizer, ChatTemplate(token.content for token in added if token.special)
 
 
-def span_mask(encoding: Encoding, spans: Iterable[tuple[int, int]]) -> np.ndarray:
+def span_mask(tokens: Tokens, spans: Iterable[tuple[int, int]]) -> np.ndarray:
     """Which tokens overlap one of the sorted spans of characters."""
-    tokens, mask, first = range(len(encoding)), np.zeros(len(encoding), bool), 0
-    for start, end in spans:
-        if start < end:
-            first = bisect_right(tokens, start, first, key=lambda token: encoding.token_to_chars(token)[1])
-            last = bisect_left(tokens, end, first, key=lambda token: encoding.token_to_chars(token)[0])
-            mask[first:last] = True
+    starts, ends = np.array([(start, end) for start, end in spans if start < end], np.int64).reshape(-1, 2).T
+    firsts, lasts = np.searchsorted(tokens.ends, starts, side="right"), np.searchsorted(tokens.starts, ends)
+    mask = np.zeros(len(tokens.ids), bool)
+    mask[ranges(firsts, lasts - firsts)] = True
     return mask
 
 
@@ -71,17 +70,25 @@ def format_conversations(
     tokenizer, template = chat_tokenizer(vocabulary_path)
     shared = turns.sparkSession.sparkContext.broadcast(tokenizer)
     overhang = len(ROLE_MARKERS[ASSISTANT][1]) if learn_to_stop else 0
+    fields = to_arrow_schema(StructType.fromDDL(_RENDERED))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for place, own_turns in _parts(batches, part_chars):
             text, replies = template.render(own_turns)
-            encoding = shared.value.encode(text, add_special_tokens=False)
-            mask = span_mask(encoding, ((start, end + overhang) for start, end in replies))
-            yield place | {"text": text, "token_ids": encoding.ids, "loss_mask": mask}
+            yield place | {"text": text, "spans": [(start, end + overhang) for start, end in replies]}
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = BulkEncoder(shared.value)
+        for rows in _in_lists(render(batches), BYTES_PER_CALL):
+            rendered = pa.RecordBatch.from_pylist(rows, fields)
+            tokens = encoder.encode_with_offsets(rendered["text"])
+            ids = as_lists(tokens.ids.astype(np.int32), tokens.counts)
+            mask = as_lists(span_mask(tokens, _spans_end_to_end(rows)), tokens.counts)
+            yield from pieces([rendered.append_column("token_ids", ids).append_column("loss_mask", mask)])
 
     sections = _with_sections(turns, part_chars).repartition("conv_id", "section")
     ordered = sections.sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
-    return _map_to_rows(ordered, encode, _FORMATTED)
+    return ordered.mapInArrow(encode, _FORMATTED)
 
 
 def audit_conversations(formatted: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
@@ -115,18 +122,29 @@ def _map_to_rows(table: DataFrame, make_rows: Callable[[Iterator], Iterator[dict
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for row in make_rows(batches):
-            rows.append(row)
-            size += len(row.get("text", ""))
-            if size > PIECE_BYTES or len(rows) == _ROWS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(rows, fields)
-                rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, fields)
+        return (pa.RecordBatch.from_pylist(rows, fields) for rows in _in_lists(make_rows(batches), PIECE_BYTES))
 
     return table.mapInArrow(in_batches, schema)
 
 
+def _in_lists(rows: Iterable[dict], max_chars: int) -> Iterator[list[dict]]:
+    """The rows in lists, each of which ends once its texts exceed ``max_chars``."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row.get("text", "")) + _CHARS_PER_ROW
+        if size > max_chars:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _spans_end_to_end(rows: list[dict]) -> Iterator[tuple[int, int]]:
+    firsts = accumulate((len(row["text"]) for row in rows), initial=0)
+    return ((first + start, first + end) for row, first in zip(rows, firsts) for start, end in row["spans"])
+
+
 def _with_sections(turns: DataFrame, part_chars: int) -> DataFrame:
     """Add ``section``: 0, or in an overlong conversation the number, from 1, of the row's range of turns."""
     rows = turns.select(F.col("conv_id").cast("bigint"), "turn", whole_text("role"), whole_text())
