@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.texts import whole_text
+from tallyframe.operators.joins import join_matching_nulls, lookup_join
 from tallyframe.sources.folders import checkpoint, stored
 
 # Eight bits per id let about 4% of the other ids pass. A filter has at most a million rows of two numbers.
@@ -29,9 +30,10 @@ def split_by_ids(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataF
     Only the first part needs a join, which spares most texts a shuffle. The test is a Bloom filter of bounded size:
     beyond some ten million ids it lets ever more documents into the first part, but it never misses one.
     """
-    word = F.pmod(F.xxhash64(_id_key()), F.lit(min(ids.count() // _IDS_PER_WORD + 1, _MAX_FILTER_WORDS)))
+    doc_id = F.col("doc_id").cast("bigint")
+    word = F.pmod(F.xxhash64(doc_id), F.lit(min(ids.count() // _IDS_PER_WORD + 1, _MAX_FILTER_WORDS)))
     # A shift takes its count modulo 64, so these are three bits of that word.
-    shifts = (F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(F.lit(n), _id_key())) for n in range(3))
+    shifts = (F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(F.lit(n), doc_id)) for n in range(3))
     bits = reduce(lambda some, more: some.bitwiseOR(more), shifts)
     bloom = F.broadcast(ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits")))
     rows = documents.select(F.struct("*").alias("row"), word.alias("word"), bits.alias("bits"))
@@ -40,19 +42,24 @@ def split_by_ids(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataF
     return tested.where(may_be_listed).select("row.*"), tested.where(~may_be_listed).select("row.*")
 
 
-def apply_verdicts(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns; of repeated rows, one.
+def apply_verdicts(documents: DataFrame, verdicts: DataFrame, content: Column) -> DataFrame:
+    """The documents that stay, with all their columns.
 
-    ``verdicts`` has a ``doc_id`` and a boolean ``kept`` for every row of the documents.
+    ``verdicts`` has a ``doc_id``, a ``content`` and a boolean ``kept`` for every row. Most verdicts are matched by
+    id alone. Rows that share an id, null included, are told apart by the expression ``content``; of those that agree
+    in that as well, the one whose text sorts first stays.
     """
-    by_id = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-    affected = stored(by_id.where("NOT kept OR rows > 1"), "verdicts")
+    by_id = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("fact_rows"))
+    affected = stored(by_id.where("NOT kept OR fact_rows > 1"), "verdicts")
     suspects, untouched = split_by_ids(documents, affected)
-    rows = suspects.select(_id_key().alias("key"), F.struct("*").alias("row"))
-    dropped = affected.where("NOT kept").select(_id_key().alias("key"))
-    left = rows.join(dropped.hint("shuffle_hash"), "key", "left_anti")
-    copy = F.row_number().over(Window.partitionBy("key", F.xxhash64("row.text")).orderBy("key"))
-    return untouched.union(left.withColumn("copy", copy).where("copy = 1").select("row.*"))
+    rows = suspects.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
+    cleared = lookup_join(rows, affected.select("doc_id"), ["doc_id"], "left_anti", key_sizes=affected)
+    staying, shared_ids = untouched.union(cleared.select("row.*")), affected.where("kept")
+    if shared_ids.isEmpty():
+        return staying
+    winners = lookup_join(verdicts.where("kept"), shared_ids, ["doc_id"], "left_semi", key_sizes=shared_ids)
+    winners = stored(winners.select("doc_id", "content").distinct(), "winners")
+    return staying.union(_one_row_each(documents, winners, content))
 
 
 def balanced_sample(labelled: DataFrame, documents: DataFrame, max_rows: int, max_labels: int = 1000) -> DataFrame:
@@ -71,6 +78,10 @@ def balanced_sample(labelled: DataFrame, documents: DataFrame, max_rows: int, ma
     return checkpoint(sample.repartition(tasks, "doc_id").groupBy(drawn.columns).agg(F.max("text").alias("text")))
 
 
-def _id_key() -> Column:
-    """In a struct, a null id joins like any other, and a later window can reuse the join's partitioning."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("id"))
+def _one_row_each(documents: DataFrame, winners: DataFrame, content: Column) -> DataFrame:
+    """A row for each ``doc_id`` and ``content`` of ``winners``. Repeats are cut to one before the shuffle."""
+    suspects, _ = split_by_ids(documents, winners)
+    rows = suspects.select(F.col("doc_id").cast("bigint"), content.alias("content"), F.struct("*").alias("row"))
+    copy = F.row_number().over(Window.partitionBy(winners.columns).orderBy(F.asc_nulls_last("row.text")))
+    firsts = rows.withColumn("copy", copy).where("copy = 1")
+    return join_matching_nulls(firsts, winners, winners.columns, "left_semi").select("row.*")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyframe.llm.arrays import as_lists
 from tallyframe.llm.corpus import apply_verdicts, ids_and_texts, split_by_ids
 from tallyframe.llm.perfect_hash import NO_SLOT, PerfectHash
-from tallyframe.llm.texts import pieces
+from tallyframe.llm.texts import pieces, whole_text
 from tallyframe.operators.joins import join_matching_nulls, lookup_join
 from tallyframe.sources.folders import stored
 
@@ -96,8 +96,9 @@ def mark_copies(documents: DataFrame) -> DataFrame:
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """One row of each text, the one with the largest id, with all its columns."""
-    return apply_verdicts(documents, mark_copies(documents))
+    """One row of each text, with all its columns: that with the largest id, and then the spelling that sorts first."""
+    verdicts = mark_copies(documents).withColumnRenamed("text_sha256", "content")
+    return apply_verdicts(documents, verdicts, F.sha2(_lowered(whole_text()), 256))
 
 
 def _digests(documents: DataFrame) -> DataFrame:
@@ -145,11 +146,10 @@ def _check_bytes(repeats: DataFrame, texts: DataFrame) -> None:
     sliced = repeats.select("doc_id", "keep_id", "text_sha256", own_slice)
     wanted = stored(sliced.union(sliced.withColumn("doc_id", F.col("keep_id"))).distinct(), "repeats")
     suspects, _ = split_by_ids(texts, wanted)
-    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     is_winner = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     unmatched = (
         join_matching_nulls(suspects, wanted.hint("shuffle_hash"), ["doc_id"])
-        .groupBy("keep_id", "text_sha256", "slice", lowered.alias("text"))
+        .groupBy("keep_id", "text_sha256", "slice", _lowered(F.col("text")).alias("text"))
         .agg(F.max(is_winner).alias("has_winner"))
         # An id that is repeated with several texts brings them all along, but only one is this group's.
         .where(F.when(~F.col("has_winner"), F.sha2("text", 256) == F.col("text_sha256")))
@@ -159,6 +159,10 @@ def _check_bytes(repeats: DataFrame, texts: DataFrame) -> None:
         raise StaleIndex(f"{count} texts differ from the winner of their digest, such as document {example}")
 
 
+def _lowered(text: Column) -> Column:
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def _shard(shards: int) -> Column:
     return F.pmod(F.xxhash64("digest"), F.lit(shards))
 

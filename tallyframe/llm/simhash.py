@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import as_lists, changes, list_lengths, offsets_of, owners, ranges
@@ -36,8 +36,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     Shingles are runs of lower-cased words joined by spaces, repeats included; a shorter text is a single shingle.
     A bit is set if it is set in the XXH64 of more than half of them, so a tie, or a text without words, gives 0.
     """
-    fingerprint = from_text(lambda texts: pa.array(_fingerprints(texts, shingle_words)), "long")
-    return documents.select(F.col("doc_id").cast("bigint"), fingerprint.alias("fingerprint"))
+    return documents.select(F.col("doc_id").cast("bigint"), _fingerprint(shingle_words).alias("fingerprint"))
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -46,22 +45,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile_
     Fingerprints link if they differ in at most ``max_distance`` bits. Rows with a null id link like any other, but
     name no component.
     """
-    if not 0 <= max_distance < 32:
-        raise ValueError("max_distance must lie between 0 and 31")
-    prints = stored(prints.select("doc_id", "fingerprint"), "fingerprints")
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("fact_rows"))
-    classes = stored(classes, "fingerprint-classes")
-    tiles = tiles_of(classes.select("fingerprint"), max_distance, tile_rows)
-    members = connected_components(_spanning_links(tiles, max_distance)).toDF("fingerprint", "root")
-    members = members.union(members.select("root", "root").distinct()).join(classes, "fingerprint")
-    members = stored(members, "linked-fingerprints")
-
-    names = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = lookup_join(members, names, ["root"]).select("fingerprint", "component_id")
-    component_id = F.coalesce("component_id", "first_id").alias("component_id")
-    components = classes.join(named, "fingerprint", "left").select("fingerprint", component_id)
-    linked = lookup_join(prints, components, ["fingerprint"], key_sizes=classes)
-    return linked.select("doc_id", "fingerprint", "component_id")
+    return _link(prints, max_distance, tile_rows).select("doc_id", "fingerprint", "component_id")
 
 
 def near_duplicates(
@@ -78,9 +62,42 @@ def near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row of each component, the one with the smallest id, with all its columns."""
-    linked = near_duplicates(documents, shingle_words, max_distance)
-    return apply_verdicts(documents, linked.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """One row of each component, with all its columns: that with the smallest id, and then the smallest fingerprint.
+
+    A row with a null id stays only if its component has no other kind.
+    """
+    linked = _link(fingerprints(documents, shingle_words), max_distance, TILE_ROWS)
+    kept = F.col("leads") & F.col("doc_id").eqNullSafe(F.col("component_id"))
+    verdicts = linked.select("doc_id", F.col("fingerprint").alias("content"), kept.alias("kept"))
+    return apply_verdicts(documents, verdicts, _fingerprint(shingle_words))
+
+
+def _link(prints: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+    """Add ``component_id``, and ``leads``, which marks the one fingerprint of each component that gave it its id."""
+    if not 0 <= max_distance < 32:
+        raise ValueError("max_distance must lie between 0 and 31")
+    prints = stored(prints.select("doc_id", "fingerprint"), "fingerprints")
+    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("fact_rows"))
+    classes = stored(classes, "fingerprint-classes")
+    tiles = tiles_of(classes.select("fingerprint"), max_distance, tile_rows)
+    members = connected_components(_spanning_links(tiles, max_distance)).toDF("fingerprint", "root")
+    members = members.union(members.select("root", "root").distinct()).join(classes, "fingerprint")
+    members = stored(members, "linked-fingerprints")
+
+    rank = F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "fingerprint")
+    leaders = members.groupBy("root").agg(F.min(rank).alias("leader"))
+    led = lookup_join(members, leaders, ["root"]).select("fingerprint", "leader")
+    leader = F.coalesce("leader", rank)
+    components = classes.join(led, "fingerprint", "left").select(
+        "fingerprint",
+        leader["first_id"].alias("component_id"),
+        (leader["fingerprint"] == F.col("fingerprint")).alias("leads"),
+    )
+    return lookup_join(prints, components, ["fingerprint"], key_sizes=classes)
+
+
+def _fingerprint(shingle_words: int) -> Column:
+    return from_text(lambda texts: pa.array(_fingerprints(texts, shingle_words)), "long")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:

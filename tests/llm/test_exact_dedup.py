@@ -64,3 +64,11 @@ def test_a_huge_group_is_salted_and_loses_no_row(spark, monkeypatch):
     with without_broadcasts(spark):
         marks = exact_dedup.mark_copies(documents_of(spark, rows)).select("doc_id", "keep_id", "group_size")
         assert_rows(marks, [(n, 897, 300) if text == "hot" else (n, n, 1) for n, text in rows])
+
+
+def test_rows_that_share_an_id_are_dropped_each_for_its_own_text(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 20)
+    rows = [(1, "a"), (1, "b"), (2, "A"), (3, None), (3, ""), (None, "B"), (None, "Own"), *[(None, "own")] * 100]
+    expected = [(1, "b"), (2, "A"), (3, ""), (None, "Own")]
+    with without_broadcasts(spark):
+        assert_rows(exact_dedup.drop_copies(documents_of(spark, rows)).select("doc_id", "text"), expected)

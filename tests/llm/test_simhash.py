@@ -11,7 +11,7 @@ from tallyframe.llm.hamming_tiles import table_masks, tiles_of
 from tallyframe.llm.queries import simhash_components
 from tallyframe.sources.inline import inline_table
 from tallyframe.sources.tables import read_table
-from tests.llm.corpora import ODD_ROWS, documents_of
+from tests.llm.corpora import ODD_ROWS, documents_of, prose
 from tests.support import assert_rows, without_broadcasts
 
 
@@ -89,6 +89,17 @@ def test_odd_rows(spark, rows):
     assert_rows(simhash.near_duplicates(documents_of(spark, rows)), expected)
 
 
+def test_one_row_of_each_component_stays_when_ids_repeat_or_are_null(spark):
+    groups = [[f"{prose(seed, 6000)} {prose(variant, 5)}" for variant in range(5)] for seed in range(4)]
+    prints = [plain_fingerprint(text) for group in groups for text in group]
+    assert len(set(prints)) > 4 and plain_components(range(20), prints) == [0] * 5 + [5] * 5 + [10] * 5 + [15] * 5
+    ids = [[1, 1, 1, 1, 2], [2, 3, None, None, 3], [None] * 5, [1] * 5]
+    rows = [row for own_ids, group in zip(ids, groups) for row in zip(own_ids, group)]
+    group_of = {text: number for number, group in enumerate(groups) for text in group}
+    left = simhash.drop_near_duplicates(documents_of(spark, rows)).collect()
+    assert sorted((group_of[row.text], row.doc_id) for row in left) == [(0, 1), (1, 2), (2, None), (3, 1)]
+
+
 def test_the_stored_documents_agree_with_comparing_all_pairs(spark, data_dir):
     ids, texts = zip(*read_table(spark, data_dir, "documents").collect())
     prints = list(map(plain_fingerprint, texts))
