@@ -146,13 +146,14 @@ def _check_bytes(repeats: DataFrame, texts: DataFrame) -> None:
     sliced = repeats.select("doc_id", "keep_id", "text_sha256", own_slice)
     wanted = stored(sliced.union(sliced.withColumn("doc_id", F.col("keep_id"))).distinct(), "repeats")
     suspects, _ = split_by_ids(texts, wanted)
+    # The digest is part of the key, or each of the texts under one id would meet every repeat with that id.
+    lowered = suspects.withColumn("text", _lowered(F.col("text"))).withColumn("text_sha256", F.sha2("text", 256))
     is_winner = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     unmatched = (
-        join_matching_nulls(suspects, wanted.hint("shuffle_hash"), ["doc_id"])
-        .groupBy("keep_id", "text_sha256", "slice", _lowered(F.col("text")).alias("text"))
+        join_matching_nulls(lowered, wanted.hint("shuffle_hash"), ["doc_id", "text_sha256"])
+        .groupBy("keep_id", "slice", "text")
         .agg(F.max(is_winner).alias("has_winner"))
-        # An id that is repeated with several texts brings them all along, but only one is this group's.
-        .where(F.when(~F.col("has_winner"), F.sha2("text", 256) == F.col("text_sha256")))
+        .where(~F.col("has_winner"))
     )
     count, example = unmatched.agg(F.count("*"), F.max("keep_id")).first()
     if count:
