@@ -67,12 +67,12 @@ def balanced_sample(labelled: DataFrame, documents: DataFrame, max_rows: int, ma
 
     The draw is a hash of ``doc_id``, so it is repeatable. Times the size of the row's label it gives ``turn``, the
     place that the row can expect there, so no label has to be sorted. Rows without an id or a label are left out.
-    Only the drawn rows are broadcast, and only their texts are shuffled.
+    A repeated row is drawn once. Only the drawn rows are broadcast, and only their texts are shuffled.
     """
     usable, draw = labelled.dropna(subset=["doc_id", "label"]), F.xxhash64("doc_id") / 2.0**64 + 0.5
     sizes = usable.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_labels)
     in_turn = usable.join(F.broadcast(sizes), "label").withColumn("turn", draw * F.col("count")).drop("count")
-    drawn = in_turn.where(F.col("turn") <= 2 * max_rows).orderBy("turn", "label", "doc_id").limit(max_rows)
+    drawn = in_turn.where(F.col("turn") <= 2 * max_rows).distinct().orderBy("turn", "label", "doc_id").limit(max_rows)
     sample = ids_and_texts(documents).join(F.broadcast(drawn), "doc_id")
     tasks = documents.sparkSession.sparkContext.defaultParallelism
     return checkpoint(sample.repartition(tasks, "doc_id").groupBy(drawn.columns).agg(F.max("text").alias("text")))
