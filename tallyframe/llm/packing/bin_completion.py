@@ -19,6 +19,20 @@ def pack(sizes: Sequence[int], capacity: int, max_steps: int) -> list[Bin]:
     return _Search(sizes, capacity, max_steps).run()
 
 
+def gather_room(bins: list[Bin], capacity: int, max_steps: int) -> list[Bin]:
+    """The same items in no more bins, with their spare room in one place if the search finds a way.
+
+    The room is packed as one more item and then taken out. Scattered over many bins, it would be of no use later.
+    """
+    sizes = [size for filled in bins for size in filled]
+    room = min(len(bins) * capacity - sum(sizes), capacity - 1)
+    if room and all(sum(filled) + room > capacity for filled in bins):
+        trial = pack([*sizes, room], capacity, max_steps)
+        next(filled for filled in trial if room in filled).remove(room)
+        return min([filled for filled in trial if filled], bins, key=len)
+    return bins
+
+
 def best_fit(sizes: Iterable[int], capacity: int) -> list[Bin]:
     """Put each item, largest first, into the fullest bin that has room for it."""
     bins, rooms, by_room = [], [], defaultdict(list)

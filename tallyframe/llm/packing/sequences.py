@@ -2,6 +2,7 @@
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -11,20 +12,23 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import as_lists, offsets_of, owners, ranges
 from tallyframe.llm.corpus import ids_and_texts
-from tallyframe.llm.packing.bin_completion import pack
+from tallyframe.llm.packing.bin_completion import gather_room, pack
 from tallyframe.llm.texts import pieces
-from tallyframe.llm.tokenizing import BulkEncoder, load_tokenizer
+from tallyframe.llm.tokenizing import BYTES_PER_CALL, BulkEncoder, load_tokenizer
 from tallyframe.sources.folders import stored
 
 SEQUENCE_TOKENS = 2048
 
-# Every group is a random sample of the pieces, so it has the corpus's mix of sizes. Packing groups apart costs
-# about half a sequence per group.
+# Every group is a random sample of the pieces, so it has the corpus's mix of sizes.
 PIECES_PER_GROUP = 8192
 SEARCH_STEPS_PER_PIECE = 40
 
-_TEXT_BYTES_AT_ONCE = 1 << 22
+# A group on its own leaves about half a sequence empty. It therefore hands its emptiest sequences, with at most
+# this share of its pieces, to a further pass, where they are packed again with those of other groups.
+_LOOSE_SHARE = 1 / 16
+
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_PLACED = f"{_PIECES}, serial long, sequence_id long, offset long, loose boolean"
 
 
 def pack_documents(
@@ -72,7 +76,7 @@ def _cut(documents: DataFrame, capacity: int, end_id: int, vocabulary_path: str
 
     def encode_and_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BulkEncoder(tokenizer.value)
-        for batch in pieces(batches, _TEXT_BYTES_AT_ONCE):
+        for batch in pieces(batches, BYTES_PER_CALL):
             ids, counts = encoder.encode(batch["text"])
             ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False)
             piece_counts = counts // capacity + 1
@@ -95,19 +99,39 @@ def _cut(documents: DataFrame, capacity: int, end_id: int, vocabulary_path: str
 
 
 def _place(cut: DataFrame, capacity: int) -> DataFrame:
-    def place_group(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece", "ids_crc32")])
-        bins = pack(rows["length"].to_pylist(), capacity, SEARCH_STEPS_PER_PIECE * max(len(rows), 1000))
-        sizes, counts = np.fromiter(chain.from_iterable(bins), np.int64), np.array([len(own) for own in bins])
-        numbers, before = owners(counts), offsets_of(sizes)
-        by_size = np.argsort(sizes, kind="stable")
-        sequence_ids = (rows["group"][0].as_py() << 32) + numbers
-        offsets = before[:-1] - before[offsets_of(counts)[numbers]]
-        placed = rows.drop_columns("group").append_column("sequence_id", [sequence_ids[by_size]])
-        return placed.append_column("offset", [offsets[by_size]])
-
-    groups = max(1, round(cut.count() / PIECES_PER_GROUP))
+    """Pack in passes over ever fewer pieces, until one group holds all that are loose. Each starts as a sequence."""
     # Content decides the group, so the result is repeatable. Rows with one id would all meet, and get a salt.
     draw = F.xxhash64("doc_id", "piece", "ids_crc32", F.when(F.col("repeated"), F.col("serial")))
-    grouped = cut.withColumn("group", F.pmod(draw, F.lit(groups))).drop("repeated").groupBy("group")
-    return grouped.applyInArrow(place_group, f"{_PIECES}, serial long, sequence_id long, offset long")
+    loose, settled, first_group = cut.withColumn("sequence_id", F.col("serial")), [], 0
+    while True:
+        groups = max(1, round(loose.count() / PIECES_PER_GROUP))
+        dealt = loose.withColumn("group", first_group + F.pmod(draw, F.lit(groups))).drop("repeated", "offset", "loose")
+        placed = dealt.groupBy("group").applyInArrow(lambda rows: _repack(rows, capacity), _PLACED)
+        if groups == 1:
+            return reduce(DataFrame.union, settled, placed).drop("loose")
+        placed = stored(placed, "placed-pieces")
+        settled.append(placed.where(~F.col("loose")))
+        loose, draw, first_group = placed.where(F.col("loose")), F.xxhash64("sequence_id"), first_group + groups
+
+
+def _repack(rows: pa.Table, capacity: int) -> pa.Table:
+    """Place the pieces of one group of whole sequences anew, never in more sequences than they came in."""
+    rows = rows.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece", "ids_crc32")])
+    earlier = rows.group_by("sequence_id", use_threads=False).aggregate([("length", "list")])["length_list"]
+    steps = SEARCH_STEPS_PER_PIECE * max(len(rows), 1000)
+    found = pack(rows["length"].to_pylist(), capacity, steps)
+    bins = gather_room(found if len(found) <= len(earlier) else earlier.to_pylist(), capacity, steps)
+
+    sizes, counts = np.fromiter(chain.from_iterable(bins), np.int64), np.array([len(own) for own in bins])
+    numbers, before, firsts = owners(counts), offsets_of(sizes), offsets_of(counts)
+    # Of equally full sequences, those with many small pieces help most to fill the gaps of others.
+    emptiest = np.lexsort((-counts, np.diff(before[firsts])))
+    places = {
+        "sequence_id": (rows["group"][0].as_py() << 32) + numbers,
+        "offset": before[:-1] - before[firsts[numbers]],
+        "loose": np.isin(numbers, emptiest[np.cumsum(counts[emptiest]) <= _LOOSE_SHARE * len(rows)]),
+    }
+    placed, by_size = rows.drop_columns(["group", "sequence_id"]), np.argsort(sizes, kind="stable")
+    for name, values in places.items():
+        placed = placed.append_column(name, [values[by_size]])
+    return placed

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyframe.llm.packing import sequences
-from tallyframe.llm.packing.bin_completion import best_fit, fewest_bins, pack
+from tallyframe.llm.packing.bin_completion import best_fit, fewest_bins, gather_room, pack
 from tallyframe.llm.queries import packed_pieces
 from tallyframe.llm.tokenizing import BulkEncoder, load_tokenizer
 from tests.llm.corpora import ODD_ROWS, documents_of, prose
@@ -52,7 +52,9 @@ def assert_gapless(pieces, capacity):
 def test_the_search_is_optimal_and_can_stop_at_any_step(sizes, steps):
     finished, stopped = pack(sizes, 30, max_steps=10**9), pack(sizes, 30, steps)
     assert fewest_bins(sizes, 30) <= optimum(sizes, 30) == len(finished) <= len(stopped) <= len(best_fit(sizes, 30))
-    for bins in (finished, stopped):
+    gathered = gather_room(stopped, 30, steps)
+    assert len(gathered) <= len(stopped)
+    for bins in (finished, stopped, gathered):
         assert sorted(sum(bins, [])) == sorted(sizes) and all(0 < sum(own) <= 30 for own in bins)
 
 
@@ -61,6 +63,10 @@ def test_the_search_beats_best_fit():
     assert (len(best_fit(sizes, 100)), len(pack(sizes, 100, max_steps=10**6))) == (110, 90)
 
 
+def test_scattered_room_is_gathered_in_one_bin():
+    assert sorted(map(sum, gather_room([[6, 3], [5, 4], [7, 2]], 10, max_steps=1000))) == [7, 10, 10]
+
+
 @given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"])).map("".join) | st.text(), min_size=1))
 @settings(max_examples=500, deadline=None)
 def test_encoding_word_by_word_gives_the_tokenizers_ids(tokenizer, encoder, texts):
@@ -104,6 +110,15 @@ def test_copies_of_one_row_are_spread_over_the_groups(spark, monkeypatch):
     assert (pieces.sequence_id // 2**32).value_counts().max() < 300
 
 
+def test_many_groups_share_out_their_spare_room(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "PIECES_PER_GROUP", 250)
+    documents = documents_of(spark, [(doc_id, prose(doc_id, doc_id % 47)) for doc_id in range(8000)])
+    pieces = sequences.pack_documents(documents, sequence_tokens=128).toPandas()
+    assert_gapless(pieces, 128)
+    assert sorted(pieces.doc_id[pieces.piece == 0]) == list(range(8000))
+    assert pieces.sequence_id.nunique() <= pieces.length.sum() // 128 + 2
+
+
 def test_the_stored_documents_need_hardly_more_sequences_than_their_tokens_fill(spark, data_dir):
     pieces = packed_pieces(spark, data_dir).toPandas()
     assert_gapless(pieces, 2048)
