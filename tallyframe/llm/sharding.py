@@ -74,11 +74,14 @@ def assign_shards(rows: DataFrame, links: DataFrame, shards: int, slack: float =
 def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` for every row, with equal texts linked.
 
-    A null text is empty, and so equal to other empty ones. Repeated rows each get a slot, a text larger than a shard
-    stays whole, other columns are ignored, and an empty table gives no rows. Texts are read once and never shuffled.
+    A null text is empty, and so equal to other empty ones. Rows with a null id are placed by their texts like any
+    others. Repeated rows each get a slot, a text larger than a shard stays whole, other columns are ignored, and an
+    empty table gives no rows. Texts are read once and never shuffled.
     """
-    rows = measure(documents)
-    return assign_shards(rows.drop("text_key"), group_links(rows, "text_key"), shards)
+    ids = {"given_id": F.col("doc_id"), "doc_id": F.coalesce("doc_id", "text_key.hash")}
+    rows = measure(documents).withColumns(ids)
+    placed = assign_shards(rows.drop("text_key"), group_links(rows, "text_key"), shards)
+    return placed.withColumn("doc_id", F.col("given_id")).drop("given_id")
 
 
 class _Layout:

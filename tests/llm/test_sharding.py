@@ -62,3 +62,11 @@ def test_odd_rows(spark, rows):
     placed = sharded.toPandas()
     assert (placed.groupby("text_crc32").shard.nunique() == 1).all() and placed.shard.between(0, 2).all()
     assert_gapless(placed)
+
+
+def test_many_rows_without_an_id_leave_the_shards_even(spark):
+    rows = [(number if number % 3 else None, f"text {number % 899:03}") for number in range(900)]
+    sharded = sharding.shard_documents(documents_of(spark, rows), shards=10).toPandas()
+    loads = sharded.groupby("shard")["size"].sum()
+    assert sharded.doc_id.isna().sum() == 300 and len(loads) == 10 and loads.max() < 1.03 * loads.mean()
+    assert sharded.groupby("text_crc32").shard.nunique().max() == 1
