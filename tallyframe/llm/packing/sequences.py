@@ -93,6 +93,9 @@ def _cut(documents: DataFrame, capacity: int, end_id: int, vocabulary_path: str
                 "repeated": (uses[same_id] > 1)[rows],
             }
             yield pa.record_batch(columns | ({"token_ids": as_lists(ids.view("<i4"), lengths)} if with_ids else {}))
+        # The worker outlives the task, and Arrow's allocator would sit on what the encoder has used.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     schema = f"{_PIECES}, repeated boolean" + (", token_ids array<int>" if with_ids else "")
     return ids_and_texts(documents).mapInArrow(encode_and_cut, schema)
