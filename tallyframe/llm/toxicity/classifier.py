@@ -2,6 +2,7 @@
 
 Hand labels are scarce, so they only seed lexicons and anchor the label model. All documents are voted on; the label
 model turns the votes into a chance of being toxic, and a logistic regression learns those chances from the terms.
+A text is read in overlapping windows and is as toxic as the worst of them, so its length cannot dilute abuse.
 """
 
 from collections.abc import Iterator, Mapping
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tallyframe.llm.arrays import KeySet, as_lists
+from tallyframe.llm.arrays import KeySet, as_lists, offsets_of, owners
 from tallyframe.llm.corpus import balanced_sample, ids_and_texts
 from tallyframe.llm.texts import from_text, pieces
 from tallyframe.llm.toxicity.label_model import UNLABELLED, LabelModel, fit_label_model
@@ -27,9 +28,15 @@ from tallyframe.sources.folders import stored
 
 _FEATURES = 5000
 
-# A term counts for less in a text beyond this many words, where chance hits are likelier.
+# A term counts for less in a window beyond this many words, where chance hits are likelier.
 _SHORT_TEXT_WORDS = 200
 
+# A window starts every so many words and is twice as long, so any passage of this length lies whole in one.
+_STEP_WORDS = 150
+
+# The weights decide which window of an example is its worst, and are learned from that window; so the two take turns.
+_FITS = 3
+
 # The standard deviation of the normal prior on the weights. It lets one strong term decide a short text.
 _WEIGHT_SPREAD = 6
 
@@ -45,7 +52,7 @@ class ToxicityModel:
     intercept: float
 
     def score(self, column: str = "text") -> Column:
-        """The chance that the whole text is toxic. A null or empty text gets that of any text without telling terms."""
+        """The chance that the text's worst window is toxic. Null and empty texts count as without telling terms."""
         return from_text(self._score, "double", column)
 
     @cached_property
@@ -53,7 +60,7 @@ class ToxicityModel:
         return KeySet(self.terms)
 
     def _score(self, texts: pa.Array) -> pa.Array:
-        rows, columns, values = _features(texts, self._term_set)
+        rows, columns, values = _features(texts, self._term_set, self.weights)
         log_odds = self.intercept + np.bincount(rows, values * self.weights[columns], minlength=len(texts))
         return pa.array((1 + np.tanh(log_odds / 2)) / 2)
 
@@ -90,7 +97,10 @@ def fit_toxicity_model(
     soft = voted.select("doc_id", toxic.alias("toxic")).withColumn("label", F.col("toxic") >= 0.5)
     examples = balanced_sample(soft, texts, sample_rows)
     terms = np.union1d(voters.terms, telling_terms(examples, min_lift=3, min_evidence=0, picks=3, limit=_FEATURES))
-    return ToxicityModel(voters, label_model, terms, *_fit_weights(examples, terms, label_model.prior))
+    weights = np.isin(terms, voters.terms).astype(float)
+    for _ in range(_FITS):
+        weights, intercept = _fit_weights(examples, terms, label_model.prior, weights)
+    return ToxicityModel(voters, label_model, terms, weights, intercept)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -103,8 +113,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def _fit_weights(examples: DataFrame, terms: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
-    """Each example counts as toxic and as clean in proportion to its posterior; the sample's balance is undone."""
+def _fit_weights(examples: DataFrame, terms: np.ndarray, prior: float, guess: np.ndarray) -> tuple[np.ndarray, float]:
+    """Learn from the window of each example that is worst by the weights in ``guess``.
+
+    Each example counts as toxic and as clean in proportion to its posterior; the sample's balance is undone.
+    """
     sizes = dict(examples.groupBy("label").count().collect())
     if len(sizes) < 2 or not len(terms):
         return np.zeros(len(terms)), float(np.log((sizes.get(True, 0) + 0.1) / (sizes.get(False, 0) + 1)))
@@ -113,7 +126,7 @@ def _fit_weights(examples: DataFrame, terms: np.ndarray, prior: float) -> tuple[
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         term_set = KeySet(terms)
         for piece in pieces(batches):
-            rows, columns, values = _features(piece["text"], term_set)
+            rows, columns, values = _features(piece["text"], term_set, guess)
             lengths = np.bincount(rows, minlength=len(piece))
             sparse = [np.zeros(len(piece), np.int8), np.full(len(piece), len(terms), np.int32)]
             sparse += as_lists(columns.astype(np.int32), lengths), as_lists(values, lengths)
@@ -131,10 +144,25 @@ def _fit_weights(examples: DataFrame, terms: np.ndarray, prior: float) -> tuple[
     return fitted.coefficients.toArray(), fitted.intercept
 
 
-def _features(texts: pa.Array, wanted: KeySet) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted rows, columns and values of a sparse matrix of texts by terms."""
+def _features(texts: pa.Array, wanted: KeySet, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted rows, columns and values of a sparse matrix of texts by the terms of their worst window."""
     terms = terms_of(texts)
-    text_numbers, places = terms.among(wanted)
-    cells, counts = np.unique(text_numbers << 32 | places, return_counts=True)
-    words = np.bincount(terms.text_of_word, minlength=len(texts))[cells >> 32]
-    return cells >> 32, cells & 0xFFFFFFFF, np.minimum(counts, MAX_REPEATS) / np.sqrt(1 + words / _SHORT_TEXT_WORDS)
+    words = np.bincount(terms.text_of_word, minlength=len(texts))
+    window_counts = np.maximum((words - 1) // _STEP_WORDS, 1)
+    first_windows, text_of_window = offsets_of(window_counts)[:-1], owners(window_counts)
+
+    found, places = wanted.find(terms.hashes)
+    text_numbers = terms.text_of_word[terms.words[found]]
+    steps = (terms.words[found] - offsets_of(words)[text_numbers]) // _STEP_WORDS
+    around = np.stack([steps - 1, steps])
+    exists = (around >= 0) & (around < window_counts[text_numbers])
+    cells, counts = np.unique(((first_windows[text_numbers] + around) << 32 | places)[exists], return_counts=True)
+    windows, columns = cells >> 32, cells & 0xFFFFFFFF
+    rows = text_of_window[windows]
+    divisors = np.sqrt(1 + np.minimum(words, 2 * _STEP_WORDS) / _SHORT_TEXT_WORDS)
+    values = np.minimum(counts, MAX_REPEATS) / divisors[rows]
+
+    sums = np.bincount(windows, values * weights[columns], minlength=len(text_of_window))
+    worst = np.lexsort([-sums, text_of_window])[first_windows]
+    kept = windows == worst[rows]
+    return rows[kept], columns[kept], values[kept]

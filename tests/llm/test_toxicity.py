@@ -78,6 +78,19 @@ def test_odd_rows_and_labels_without_any_given_voter(spark):
     assert score_toxicity(documents.limit(0), model).collect() == []
 
 
+def test_length_does_not_dilute_abuse_in_a_language_without_a_lexicon(spark):
+    def said(seed, words, insults=0):
+        return prose(seed, words, "sch ei en ber ung ge lich zu ä") + " grumpfling" * insults
+
+    rows = [(n, said(n, 20 + n % 150, 3 * (n % 4 == 0))) for n in range(400)]
+    labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(200)]
+    model = fit_toxicity_model(documents_of(spark, rows), labels_of(spark, labels))
+    throughout = " ".join(said(seed, 49, 1) for seed in range(400))
+    in_one_passage = [f"{said(1, before, 3)} {said(2, 20_000 - before)}" for before in (0, 299, 10_049, 20_000)]
+    texts = [throughout, *in_one_passage, said(3, 20_000), ""]
+    assert predictions(spark, model, texts) == [1, 1, 1, 1, 1, 0, 0]
+
+
 def test_a_model_of_nothing_flags_nothing(spark):
     model = fit_toxicity_model(documents_of(spark, []), labels_of(spark, []))
     assert predictions(spark, model, [None, "text"]) == [0, 0]
