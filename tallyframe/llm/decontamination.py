@@ -86,7 +86,7 @@ def _leaks(block: Broadcast) -> Column:
             loaded.extend(cloudpickle.loads(block.value))
         item_ids, index = loaded
         matches = index.search(texts)
-        items = index.items[matches.passages]
+        items = index.items_of(matches.passages)
         firsts = np.flatnonzero(changes(matches.texts) | changes(items))
         edits = np.minimum.reduceat(matches.edits, firsts)
         coverage = np.diff(firsts, append=len(items)) / index.passage_counts[items[firsts]]

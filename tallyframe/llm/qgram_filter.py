@@ -1,43 +1,45 @@
 """Approximate search for passages, filtered by the q-gram lemma (Jokinen and Ukkonen, 1991; Rasmussen et al., 2006).
 
 A passage of m characters that occurs with at most k edits shares at least ``m + 1 - q(k + 1)`` of its q-grams with
-that place, all within k + 1 adjacent diagonals. Shared q-grams are counted in overlapping bands of diagonals, and
-only bands that reach this bound are aligned. The filter loses no occurrence.
+that place, all within k + 1 adjacent diagonals. A count of shared q-grams slides along overlapping bands of
+diagonals, and only passages that reach this bound are aligned. The filter loses no occurrence.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from tallyframe.llm.arrays import KeySet, changes, distinct, even_slices, owners, ranges
-from tallyframe.llm.texts import fold
+from tallyframe.llm.arrays import KeySet, changes, even_slices, offsets_of, owners, ranges
+from tallyframe.llm.texts import Folded, fold
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _HITS_AT_ONCE = 1 << 20
-_ALIGNMENTS_AT_ONCE = 1 << 12
+_PLACES_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """What counts as an occurrence, after case, punctuation and spacing have been normalised.
 
-    An item is searched as overlapping passages of ``passage_chars``, one starting every ``stride`` characters and
-    one at its end; a shorter item is one passage. A passage may have ``edit_share`` of its length in edits, as far
-    as one of its q-grams must survive them. An item under ``min_chars`` proves nothing, and is not searched.
+    A passage is any stretch of an item that has ``passage_chars`` or ``excerpt_chars``, wherever it starts; an item
+    under ``passage_chars`` is a passage too. The short ones catch brief quotations, and the long ones those whose
+    edits bunch up. A passage may have ``edit_share`` of its length in edits, as far as one of its q-grams must
+    survive them. An item under ``min_chars`` proves nothing, and is not searched.
     """
 
     passage_chars: int = 100
-    stride: int = 20
+    excerpt_chars: int = 60
     edit_share: float = 0.1
     q: int = 8
     min_chars: int = 20
 
     def __post_init__(self):
-        if not (1 <= self.q <= self.min_chars <= self.passage_chars and 1 <= self.stride <= self.passage_chars):
-            raise ValueError("1 <= q <= min_chars <= passage_chars and 1 <= stride <= passage_chars must hold")
+        if not (1 <= self.q <= self.min_chars <= self.passage_chars and self.q <= self.excerpt_chars):
+            raise ValueError("1 <= q <= min_chars <= passage_chars and q <= excerpt_chars must hold")
         if not 0 <= self.edit_share < 0.5:
             raise ValueError("edit_share must be at least 0 and below 0.5")
 
@@ -45,6 +47,10 @@ class MatchRule:
         """The edits that a passage of this length may have."""
         return np.minimum(np.floor(self.edit_share * length + 1e-9).astype(np.int64), length // self.q - 1)
 
+    def surviving_grams(self, length: np.ndarray, q: int) -> np.ndarray:
+        """How many of such a passage's stretches of ``q`` characters are sure to be left whole by its edits."""
+        return length + 1 - q * (self.edit_budget(length) + 1)
+
 
 class Matches(NamedTuple):
     """Occurrences: the number of the text, the number of the passage, and the fewest edits."""
@@ -55,58 +61,58 @@ class Matches(NamedTuple):
 
 
 class PassageIndex:
-    """The q-grams of some items, all laid end to end, and the passages that they are cut into."""
+    """The q-grams of some items, all laid end to end.
+
+    Each item has two series of passages, the long and then the short ones, which are numbered by their start.
+    """
 
     def __init__(self, items: pa.Array, rule: MatchRule):
         self.rule = rule
-        most_edits = int(rule.edit_budget(rule.passage_chars))
-        # A band is two neighbouring cells of diagonals, so any k + 1 adjacent diagonals lie within one band.
-        self._cell_bits = max(most_edits - 1, 1).bit_length()
-        self._gap = 2 * most_edits + rule.q
+        self._most_edits = int(rule.edit_budget(rule.passage_chars))
+        # A band is a cell of diagonals and the next k, so any k + 1 adjacent diagonals lie within one band.
+        self._cell_bits = max(self._most_edits - 1, 1).bit_length()
+        self._width = (1 << self._cell_bits) + self._most_edits
+        self._gap = self._width + self._most_edits
         folded = fold(items, "\1" * self._gap)
         self._codes = folded.codes
         self._place_bits = (len(folded.codes) + rule.passage_chars).bit_length()
 
-        starts = folded.starts + 1
+        self._starts = folded.starts + 1
         lengths = np.where(folded.lengths > rule.min_chars, folded.lengths - 1, 0)
-        slack = np.maximum(lengths - rule.passage_chars, 0)
-        self.passage_counts = np.where(lengths > 0, -(-slack // rule.stride) + 1, 0)
-        self.items = owners(self.passage_counts)
-        shifts = rule.stride * ranges(np.zeros_like(starts), self.passage_counts)
-        self._starts = starts[self.items] + np.minimum(shifts, slack[self.items])
-        self._lengths = np.minimum(lengths, rule.passage_chars)[self.items]
-        self._last_grams = self._starts + self._lengths - rule.q
-        self._budgets = rule.edit_budget(self._lengths)
-        self._bounds = self._lengths + 1 - rule.q * (self._budgets + 1)
+        long = np.minimum(lengths, rule.passage_chars)
+        self._lengths = np.column_stack([long, np.where(long > rule.excerpt_chars, rule.excerpt_chars, 0)]).ravel()
+        self._counts = np.where(self._lengths > 0, np.repeat(lengths, 2) - self._lengths + 1, 0)
+        self._first_passages = offsets_of(self._counts)
+        self._bounds = rule.surviving_grams(self._lengths, rule.q)
+        self.passage_counts = np.diff(self._first_passages[::2])
 
         gram_counts = np.maximum(lengths - rule.q + 1, 0)
-        places = ranges(starts, gram_counts)
+        places = ranges(self._starts, gram_counts)
         hashes = _gram_hashes(folded.codes, rule.q)[places]
         order = np.argsort(hashes)
         firsts = np.flatnonzero(changes(hashes[order]))
         self._grams = KeySet(hashes[order][firsts])
         self._postings, self._posting_bounds = places[order], np.append(firsts, len(order))
-        self._half_bounds = np.zeros(len(folded.codes), np.int32)
-        self._half_bounds[places] = (self._bounds[np.searchsorted(self._last_grams, places)] + 1) // 2
+        least = np.where(self._counts > 0, self._bounds, rule.passage_chars).reshape(-1, 2).min(axis=1)
+        self._least_bounds = np.zeros(len(folded.codes), np.int32)
+        self._least_bounds[places] = np.repeat(least, gram_counts)
+
+    def items_of(self, passages: np.ndarray) -> np.ndarray:
+        """The number of the item that each passage belongs to."""
+        return np.searchsorted(self._first_passages[::2], passages, side="right") - 1
 
     def search(self, texts: pa.Array) -> Matches:
         """Each pair of a text and a passage that occurs in it, once, ordered by text and passage."""
         folded = fold(texts, "\0" * self._gap)
         found = [np.zeros((3, 0), np.int64)]
         for hits in self._hits(folded.codes):
-            bands, passages = self._bands_at_bound(hits)
-            for first in range(0, len(bands), _ALIGNMENTS_AT_ONCE):
-                band, passage = (values[first : first + _ALIGNMENTS_AT_ONCE] for values in (bands, passages))
-                origins = (band << self._cell_bits) - (1 << self._place_bits) + self._starts[passage]
-                edits, ends = self._align(folded.codes, origins, passage)
-                middles = ends - self._lengths[passage] // 2
-                found.append(np.stack([folded.text_at(middles), passage, edits])[:, edits <= self._budgets[passage]])
-        rows = np.hstack(found)
-        rows = rows[:, np.lexsort(rows[::-1])]
-        return Matches(*rows[:, changes(rows[0]) | changes(rows[1])])
+            runs = self._runs_at_bound(hits)
+            for part in even_slices(runs[1] + self._lengths[runs[2]] + self._width, _PLACES_AT_ONCE):
+                found.append(_closest(self._occurrences(folded, *runs[:, part])))
+        return Matches(*_closest(np.hstack(found)))
 
     def _hits(self, codes: np.ndarray) -> Iterator[np.ndarray]:
-        """Sorted batches of shared q-grams, each packed as its cell of diagonals, then its place among the items.
+        """Sorted batches of shared q-grams, each packed as a band that it lies in, then its place among the items.
 
         Batches overlap by more than an occurrence, so repetitive text costs time but no more memory.
         """
@@ -117,44 +123,88 @@ class PassageIndex:
             part = slice(np.searchsorted(places, places[part.start] - self.rule.passage_chars - self._gap), part.stop)
             item_places = self._postings.take(ranges(firsts[part], counts[part]))
             diagonals = np.repeat(places[part] + (1 << self._place_bits), counts[part]) - item_places
-            yield np.sort(diagonals >> self._cell_bits << self._place_bits | item_places)
-
-    def _bands_at_bound(self, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a band, named by its first cell, and a passage that share enough q-grams."""
-        bits, mask = self._place_bits, (1 << self._place_bits) - 1
-        # One of the two cells must hold half the bound within the length of a passage; few hits start such a run.
-        run_ends = np.arange(len(hits)) + self._half_bounds.take(hits & mask) - 1
-        seeds = hits[hits.take(run_ends, mode="clip") - hits < self.rule.passage_chars]
-        firsts = np.searchsorted(self._last_grams, seeds & mask)
-        counts = np.searchsorted(self._starts, seeds & mask, side="right") - firsts
-        pairs = distinct(np.repeat(seeds & ~mask, counts) | ranges(firsts, counts))
-        pairs = distinct(np.concatenate([pairs, pairs - (1 << bits)]))
-
-        bands, passages = pairs >> bits, pairs & mask
-        shared = sum(
-            np.searchsorted(hits, cell << bits | self._last_grams[passages], side="right")
-            - np.searchsorted(hits, cell << bits | self._starts[passages])
-            for cell in (bands, bands + 1)
-        )
-        enough = shared >= self._bounds[passages]
-        return bands[enough], passages[enough]
-
-    def _align(self, codes: np.ndarray, origins: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits that turn each passage into some stretch of its band, and where that stretch ends.
-
-        All alignments advance together, a character of the passage at a time. ``costs`` has a row per diagonal.
+            hits = diagonals >> self._cell_bits << self._place_bits | item_places
+            in_two_bands = diagonals & (1 << self._cell_bits) - 1 < self._most_edits
+            yield np.sort(np.concatenate([hits, hits[in_two_bands] - (1 << self._place_bits)]))
+
+    def _runs_at_bound(self, hits: np.ndarray) -> np.ndarray:
+        """Runs of consecutive passages that share enough q-grams with a band.
+
+        The rows are the start of the first passage, packed like a hit; the number of passages; and their series.
         """
-        lengths, width = self._lengths[passages], 2 << self._cell_bits
-        places = origins + np.arange(lengths.max() + width)[:, None]
-        region = np.where(places >= 0, codes.take(places, mode="clip"), 0)
-        wanted = self._codes.take(self._starts[passages] + np.arange(lengths.max())[:, None], mode="clip")
-        steps = np.arange(width, dtype=np.int32)[:, None]
-        costs = np.zeros((width, len(passages)), np.int32)
-        for row, characters in enumerate(wanted):
-            reached = costs + (region[row : row + width] != characters)
-            np.minimum(reached[:-1], costs[1:] + 1, out=reached[:-1])
-            costs = np.where(row < lengths, np.minimum.accumulate(reached - steps) + steps, costs)
-        return costs.min(axis=0), origins + lengths + costs.argmin(axis=0)
+        mask = (1 << self._place_bits) - 1
+        # Few hits are followed closely enough by the rest of even the smaller bound.
+        ends = np.arange(len(hits)) + self._least_bounds.take(hits & mask) - 1
+        seeds = np.flatnonzero(hits.take(ends, mode="clip") - hits < self.rule.passage_chars)
+        items = np.searchsorted(self._starts, hits[seeds] & mask, side="right") - 1
+        item_starts, runs = hits[seeds] & ~mask | self._starts[items], []
+        for series in (2 * items, 2 * items + 1):
+            ends = seeds + self._bounds[series] - 1
+            firsts = np.maximum(hits.take(ends, mode="clip") + self.rule.q - self._lengths[series], item_starts)
+            stops = np.minimum(hits[seeds] + 1, item_starts + self._counts[series])
+            firsts, stops, series = np.stack([firsts, stops, series])[:, (firsts < stops) & (ends < len(hits))]
+            apart = np.ones(len(firsts), bool)
+            apart[1:] = firsts[1:] > stops[:-1]
+            runs.append(np.stack([firsts[apart], stops[np.roll(apart, -1)] - firsts[apart], series[apart]]))
+        return np.hstack(runs)
+
+    def _occurrences(self, folded: Folded, firsts: np.ndarray, counts: np.ndarray, series: np.ndarray) -> np.ndarray:
+        """The rows of ``Matches`` for those passages of the runs that occur in their band."""
+        starts = firsts & (1 << self._place_bits) - 1
+        origins = (firsts >> self._place_bits << self._cell_bits) - (1 << self._place_bits) + starts
+        sizes = counts + self._lengths[series] + self._width
+        places = ranges(origins, sizes)
+        region = np.where(places >= 0, folded.codes.take(places, mode="clip"), 0)
+        equal = _equal_diagonals(self._codes.take(ranges(starts, sizes), mode="clip"), region, self._width)
+
+        # The lemma holds for shorter q-grams too. Many more of them survive, which rules out most chance hits.
+        q, runs, rows = (self.rule.q + 1) // 2, owners(counts), ranges(offsets_of(sizes)[:-1], counts)
+        shared = offsets_of(reduce(np.bitwise_and, (equal[n : len(equal) - q + 1 + n] for n in range(q))) != 0)
+        lengths, bounds = self._lengths[series][runs], self.rule.surviving_grams(self._lengths[series], q)[runs]
+        enough = np.flatnonzero(shared[rows + lengths - q + 1] - shared[rows] >= bounds)
+        runs, rows, lengths = runs[enough], rows[enough], lengths[enough]
+
+        numbers = self._first_passages[series] + starts - self._starts[series // 2] - offsets_of(sizes)[:-1]
+        edits = np.zeros(len(rows), np.int64)
+        for length in np.unique(lengths).tolist():
+            own = lengths == length
+            edits[own] = _fewest_edits(equal, rows[own], length, int(self.rule.edit_budget(length)), self._width)
+        # Texts lie further apart than a band is wide, so its last diagonal cannot be in the next text yet.
+        texts = folded.text_at(places[rows] + lengths // 2 + self._width - 1)
+        return np.stack([texts, numbers[runs] + rows, edits])[:, edits <= self.rule.edit_budget(lengths)]
+
+
+def _closest(rows: np.ndarray) -> np.ndarray:
+    """Of the matches of each text and passage, the one with the fewest edits; in order."""
+    rows = rows[:, np.lexsort(rows[::-1])]
+    return rows[:, changes(rows[0]) | changes(rows[1])]
+
+
+def _equal_diagonals(wanted: np.ndarray, region: np.ndarray, width: int) -> np.ndarray:
+    """For each wanted character, a bit for each of the next ``width`` places of ``region`` that holds it."""
+    count = len(region) - width
+    equal = np.zeros(count, np.min_scalar_type((1 << width) - 1))
+    for diagonal in reversed(range(width)):
+        equal += equal
+        equal += region[diagonal : diagonal + count] == wanted[:count]
+    return equal
+
+
+def _fewest_edits(equal: np.ndarray, rows: np.ndarray, length: int, budget: int, width: int) -> np.ndarray:
+    """The edits that turn the passage at each of ``rows`` into some stretch of its band, or ``budget + 1``.
+
+    All alignments advance together, a character at a time. Row e of ``reached`` has a bit for each diagonal that
+    e edits suffice for (Wu and Manber, 1992).
+    """
+    band = (1 << width) - 1
+    reached = np.full((budget + 1, len(rows)), band, equal.dtype)
+    for offset in range(length):
+        before, reached = reached[:-1], reached & equal[offset:].take(rows)
+        reached[1:] |= before | before >> 1
+        for edits in range(budget):
+            reached[edits + 1] |= reached[edits] << 1
+        reached &= band
+    return (reached == 0).sum(axis=0)
 
 
 def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:

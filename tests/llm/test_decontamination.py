@@ -51,16 +51,27 @@ def test_the_filter_finds_exactly_what_full_alignment_finds(rule, alphabet, monk
         for edits in range(0, len(item) // 3 + 2, 1 + len(item) // 40)
     ]
     passages = [
-        item[start : start + width]
+        item[start : start + length]
         for item in items
         if len(item) >= rule.min_chars
-        for start in [*range(0, len(item) - width, rule.stride), max(len(item) - width, 0)]
+        for length in sorted({min(len(item), width), min(len(item), rule.excerpt_chars)}, reverse=True)
+        for start in range(len(item) - length + 1)
     ]
     distances = ((t, p, fewest_edits(passages[p], texts[t])) for t, p in np.ndindex(len(texts), len(passages)))
     expected = [(t, p, edits) for t, p, edits in distances if edits <= rule.edit_budget(len(passages[p]))]
     assert expected and list(zip(*PassageIndex(pa.array(items), rule).search(pa.array(texts)))) == expected
 
 
+def test_a_passage_is_found_wherever_it_starts_in_an_item():
+    item = ITEMS[0].replace(" ", "")
+    # Made-up damage: all ten edits lie in the middle, so no shorter excerpt is within its own budget.
+    damaged = [f"{item[start : start + 45]}{'x' * 10}{item[start + 55 : start + 100]}" for start in range(40)]
+    excerpts = [item[start : start + 60] for start in range(40)]
+    texts = [f"{'z' * 30}{quoted}{'z' * 30}" for quoted in (*damaged, *excerpts, item[7:60])]
+    found = PassageIndex(pa.array([item]), MatchRule()).search(pa.array(texts))
+    assert set(found.texts) == set(range(80))
+
+
 @pytest.mark.parametrize("block_chars", [10**6, 300], ids=["one block", "several blocks"])
 def test_quotations_are_found_among_odd_rows(spark, block_chars):
     quoting = [
@@ -68,15 +79,22 @@ def test_quotations_are_found_among_odd_rows(spark, block_chars):
         (21, f"{ITEMS[1].upper().replace(' ', '!!  ')}\n{ITEMS[2]}"),
         (22, "".join("x" if place % 25 == 12 else character for place, character in enumerate(ITEMS[0]))),
         (23, f"{prose(23, 50)} {ITEMS[1][30:160]}"),
+        (24, f"{ITEMS[0][:60]} {prose(24, 50)}"),
     ]
-    clean = [*ODD_ROWS, (24, f"{ITEMS[0][:60]} {prose(24, 50)}"), (25, " ".join(reversed(ITEMS[2].split())))]
+    clean = [*ODD_ROWS, (25, " ".join(reversed(ITEMS[2].split()))), (26, f"{ITEMS[0][:45]} {prose(24, 50)}")]
     documents = documents_of(spark, quoting + clean)
     benchmark = benchmark_of(spark, [*enumerate(ITEMS[:2]), (0, ITEMS[0]), (None, ITEMS[2]), (4, None), (5, "word")])
 
     found = find_leaks(documents, benchmark, block_chars=block_chars).collect()
     assert len(found) == len(quoting + clean)
     leaks = {doc_id: [(item, edits, coverage == 1) for item, edits, coverage in own] for doc_id, own in found if own}
-    assert leaks == {20: [(0, 0, True)], 21: [(None, 0, True), (1, 0, True)], 22: [(0, 4, True)], 23: [(1, 0, False)]}
+    assert leaks == {
+        20: [(0, 0, True)],
+        21: [(None, 0, True), (1, 0, True)],
+        22: [(0, 2, True)],
+        23: [(1, 0, False)],
+        24: [(0, 0, False)],
+    }
     assert_rows(drop_contaminated(documents, benchmark, block_chars=block_chars), documents_of(spark, clean))
 
 
