@@ -1,25 +1,29 @@
 """Finding and removing documents that quote a benchmark, word for word or with small changes.
 
-The benchmark is indexed in blocks of bounded size. Each block is broadcast and takes one scan of the corpus, which
-is never shuffled.
+Tasks index the benchmark in blocks of bounded size, and keep the indexes in the shared folder. Each block takes one
+scan of the corpus, which is never shuffled.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.arrays import as_lists, changes
+from tallyframe.llm.arrays import as_lists, changes, offsets_of
+from tallyframe.llm.lm.files import folder_uri, map_arrays, write_arrays
 from tallyframe.llm.qgram_filter import MatchRule, PassageIndex
 from tallyframe.llm.texts import from_text, whole_text
-from tallyframe.sources.folders import stored
+from tallyframe.sources.folders import scratch_folder, stored
 
 # A block ends with the item that takes it beyond this size. Its index has about 40 bytes per character.
 BLOCK_CHARS = 2_000_000
 
+# The sizes of the items are summed within this many buckets, so that no task has to line them all up.
+_BUCKETS = 256
+
 _LEAKS = "array<struct<item_id long, edits long, coverage double>>"
 
 
@@ -50,40 +54,48 @@ def drop_contaminated(
 
 
 def _for_each_block(
-    table: DataFrame, blocks: Iterator[tuple[pa.Array, PassageIndex]], apply: Callable[[DataFrame, Column], DataFrame]
+    table: DataFrame, blocks: list[tuple[str, str]], apply: Callable[[DataFrame, Column], DataFrame]
 ) -> DataFrame:
-    """Each block's result is stored before the next block is broadcast, so only one is in use at a time."""
-    shared = None
-    for block in blocks:
-        if shared is not None:
-            table = stored(table, "decontamination")
-            shared.destroy()
-        # Pickled this way, the index brings its code along, and executors need no copy of the package.
-        shared = table.sparkSession.sparkContext.broadcast(cloudpickle.dumps(block))
-        table = apply(table, _leaks(shared))
+    """Each block's result is stored before the next block is searched, so a task holds one index at a time."""
+    for number, (folder, name) in enumerate(blocks):
+        table = apply(stored(table, "decontamination") if number else table, _leaks(folder, name))
     return table
 
 
-def _blocks(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> Iterator[tuple[pa.Array, PassageIndex]]:
+def _blocks(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> list[tuple[str, str]]:
+    """Index all blocks side by side. Returns the folder and the name of each index."""
+    spark = benchmark.sparkSession
+    folder = folder_uri(spark, scratch_folder(spark, "passage-indexes"))
+
+    def build(block: pa.Table) -> pa.Table:
+        name = f"block-{block['block'][0].as_py()}"
+        index = PassageIndex(block["text"].combine_chunks(), rule)
+        # Pickled this way, the index brings its code along, and executors need no copy of the package.
+        pickled = cloudpickle.dumps((block["item_id"].combine_chunks(), index))
+        write_arrays(folder, name, {"pickled": np.frombuffer(pickled, np.uint8)})
+        return pa.table({"name": [name]})
+
+    built = _in_blocks(benchmark, rule, block_chars).groupBy("block").applyInArrow(build, "name string")
+    return sorted((folder, name) for (name,) in built.collect())
+
+
+def _in_blocks(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> DataFrame:
+    """The distinct items, each with the number of its ``block``."""
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text()).distinct()
-    ids, texts, size = [], [], 0
-    for item_id, text in items.toLocalIterator():
-        if size > block_chars:
-            yield pa.array(ids, pa.int64()), PassageIndex(pa.array(texts), rule)
-            ids, texts, size = [], [], 0
-        ids.append(item_id)
-        texts.append(text)
-        size += len(text) + rule.min_chars
-    if texts:
-        yield pa.array(ids, pa.int64()), PassageIndex(pa.array(texts), rule)
-
-
-def _leaks(block: Broadcast) -> Column:
+    items = items.withColumn("bucket", F.pmod(F.hash("item_id", "text"), F.lit(_BUCKETS)))
+    size = F.length("text").cast("bigint") + rule.min_chars
+    sizes = dict(items.groupBy("bucket").agg(F.sum(size)).collect())
+    starts = F.lit(offsets_of(np.array([sizes.get(bucket, 0) for bucket in range(_BUCKETS)])))
+    before = F.get(starts, "bucket") + F.sum(size).over(Window.partitionBy("bucket").orderBy("item_id", "text")) - size
+    return items.select("item_id", "text", F.floor(before / block_chars).alias("block"))
+
+
+def _leaks(folder: str, name: str) -> Column:
     loaded = []
 
     def search(texts: pa.Array) -> pa.Array:
         if not loaded:
-            loaded.extend(cloudpickle.loads(block.value))
+            loaded.extend(cloudpickle.loads(map_arrays(folder, name)["pickled"]))
         item_ids, index = loaded
         matches = index.search(texts)
         items = index.items_of(matches.passages)

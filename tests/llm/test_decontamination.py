@@ -3,8 +3,9 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
-from tallyframe.llm import qgram_filter
+from tallyframe.llm import decontamination, qgram_filter
 from tallyframe.llm.decontamination import drop_contaminated, find_leaks
 from tallyframe.llm.qgram_filter import MatchRule, PassageIndex
 from tallyframe.llm.queries import benchmark_leaks, read_benchmark
@@ -21,14 +22,15 @@ def benchmark_of(spark, rows):
     return with_clashing_columns(inline_table(spark, rows, "item_id bigint, text string"))
 
 
-def fewest_edits(passage, text):
-    """The full table of edit distances between the passage and every stretch of the text."""
-    steps, characters = np.arange(len(text) + 1), np.array(list(text), "U1")
-    costs = np.zeros(len(text) + 1, int)
-    for wanted in passage:
-        reached = np.append(costs[0] + 1, np.minimum(costs[1:] + 1, costs[:-1] + (characters != wanted)))
+def fewest_edits(passage, texts):
+    """For each text, the least of the full table of edit distances between the passage and every stretch of it."""
+    characters = np.array(texts).view(np.uint32).reshape(len(texts), -1).T
+    steps = np.arange(len(characters) + 1, dtype=np.int16)[:, None]
+    costs = np.zeros((len(steps), len(texts)), np.int16)
+    for wanted in map(ord, passage):
+        reached = np.concatenate([costs[:1] + 1, np.minimum(costs[1:] + 1, costs[:-1] + (characters != wanted))])
         costs = np.minimum.accumulate(reached - steps) + steps
-    return costs.min()
+    return costs.min(axis=0)
 
 
 def edited(text, edits, dice, alphabet):
@@ -57,7 +59,8 @@ def test_the_filter_finds_exactly_what_full_alignment_finds(rule, alphabet, monk
         for length in sorted({min(len(item), width), min(len(item), rule.excerpt_chars)}, reverse=True)
         for start in range(len(item) - length + 1)
     ]
-    distances = ((t, p, fewest_edits(passages[p], texts[t])) for t, p in np.ndindex(len(texts), len(passages)))
+    fewest = {passage: fewest_edits(passage, texts) for passage in set(passages)}
+    distances = ((t, p, fewest[passages[p]][t]) for t, p in np.ndindex(len(texts), len(passages)))
     expected = [(t, p, edits) for t, p, edits in distances if edits <= rule.edit_budget(len(passages[p]))]
     assert expected and list(zip(*PassageIndex(pa.array(items), rule).search(pa.array(texts)))) == expected
 
@@ -98,6 +101,18 @@ def test_quotations_are_found_among_odd_rows(spark, block_chars):
     assert_rows(drop_contaminated(documents, benchmark, block_chars=block_chars), documents_of(spark, clean))
 
 
+def test_tasks_build_the_indexes_of_bounded_blocks(spark, monkeypatch):
+    def in_a_task(items, rule):
+        if TaskContext.get() is None or len(items) > 2:
+            raise RuntimeError("an index is built outside a task, or is too large")
+        return PassageIndex(items, rule)
+
+    monkeypatch.setattr(decontamination, "PassageIndex", in_a_task)
+    benchmark = benchmark_of(spark, enumerate(item[:180] for item in ITEMS))
+    found = find_leaks(documents_of(spark, [(1, " ".join(ITEMS))]), benchmark, block_chars=400)
+    assert [leak.item_id for leak in found.first().leaks] == [0, 1, 2]
+
+
 @pytest.mark.parametrize("items", [[], [(1, "")]], ids=["no items", "no passages"])
 def test_an_empty_side_gives_no_leaks(spark, items):
     assert_rows(find_leaks(documents_of(spark, [(1, ITEMS[0])]), benchmark_of(spark, items)), [(1, [])])
