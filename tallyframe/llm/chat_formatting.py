@@ -28,6 +28,9 @@ from tallyframe.sources.folders import stored
 # Far beyond any context window. It only keeps a runaway conversation from filling one task or one row.
 PART_CHARS = 1_000_000
 
+# The part that a divided conversation begins with: the first of section 1.
+_FIRST_PART = 1 << 32
+
 _CHARS_PER_TURN = 16
 _CHARS_PER_ROW = 256
 _RENDERED = "conv_id long, part long, whole boolean, text string"
@@ -61,7 +64,8 @@ def format_conversations(
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``: each conversation's text, ids and loss mask.
 
     With ``learn_to_stop``, the mask also covers the marker that ends a reply. A conversation is one ``whole`` row.
-    Only one of over ``part_chars`` is divided, between turns, into rows whose ``part`` numbers rise.
+    Only one of over ``part_chars`` is divided, between turns, into rows whose ``part`` numbers rise. In that order
+    they join to exactly the whole rendering.
 
     A null role or text is empty, and null ids form one conversation. Null turn numbers come last, and equal ones are
     ordered by role and text. Repeated rows are all kept, and no turn is ever cut. Other columns play no part, and an
@@ -74,7 +78,7 @@ def format_conversations(
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for place, own_turns in _parts(batches, part_chars):
-            text, replies = template.render(own_turns)
+            text, replies = template.render(own_turns, continued=place["part"] > _FIRST_PART)
             yield place | {"text": text, "spans": [(start, end + overhang) for start, end in replies]}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +162,9 @@ def _with_sections(turns: DataFrame, part_chars: int) -> DataFrame:
     overlong = stored(extents.where(F.col("sections") > 1), "overlong-conversations")
     by_turn = F.floor((turn - F.col("first")) / F.col("span") * F.col("sections"))
     joined = lookup_join(rows, overlong, ["conv_id"], "left", key_sizes=overlong)
-    return joined.select(*rows.columns, F.coalesce(by_turn + 1, F.col("sections") + 1, F.lit(0)).alias("section"))
+    # Turns without a number follow all numbered sections, of which there may be none.
+    numbered = F.col("sections") * F.col("first").isNotNull().cast("int")
+    return joined.select(*rows.columns, F.coalesce(by_turn + 1, numbered + 1, F.lit(0)).alias("section"))
 
 
 def _parts(batches: Iterator[pa.RecordBatch], part_chars: int) -> Iterator[tuple[dict, list[Turn]]]:

@@ -43,9 +43,13 @@ class ChatTemplate:
         """The inverse of ``escape``."""
         return self._escaped.sub(lambda found: found[0][0], text)
 
-    def render(self, turns: Iterable[Turn]) -> tuple[str, list[tuple[int, int]]]:
-        """The conversation as one string, and the start and end of each assistant text in it, in order."""
-        parts, length, replies = [BEGIN], len(BEGIN), []
+    def render(self, turns: Iterable[Turn], continued: bool = False) -> tuple[str, list[tuple[int, int]]]:
+        """The conversation as one string, and the start and end of each assistant text in it, in order.
+
+        A conversation that is ``continued`` from earlier turns gets no second begin marker.
+        """
+        begin = "" if continued else BEGIN
+        parts, length, replies = [begin], len(begin), []
         for role, text in turns:
             opening, closing = ROLE_MARKERS.get(role) or (OTHER_ROLE + self.escape(role) + OTHER_TEXT, OTHER_END)
             body = self.escape(text)
