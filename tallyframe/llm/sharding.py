@@ -2,13 +2,13 @@
 
 The method follows Ugander and Backstrom (2013), in DataFrame operations alone. Linked documents start out spread
 evenly, without regard to their links. In each round, every one of them asks for the shard that holds most of its
-neighbours, and each shard admits the best applicants as far as its quota goes. Documents without links do not care
-where they are, so they come last and level the shards out.
+neighbours, and each shard admits the best applicants as far as its quota goes: its free room, and the room of those
+that leave. Documents without links do not care where they are, so they come last and level the shards out.
 """
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, repeat
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,13 +43,16 @@ def group_links(rows: DataFrame, key: str) -> DataFrame:
     return lookup_join(rows.select("doc_id", key), groups, [key], key_sizes=groups).select("doc_id", "first_id")
 
 
-def assign_shards(rows: DataFrame, links: DataFrame, shards: int, slack: float = 0.03, rounds: int = 20) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, links: DataFrame, shards: int, slack: float = 0.03, rounds: int | None = None
+) -> DataFrame:
     """``rows``, which have a ``doc_id`` and a ``size``, with their ``shard`` and their gapless ``slot`` in it.
 
     ``links`` has two columns of ids; links to unknown documents and to oneself mean nothing. No move takes a shard
     beyond ``slack`` over the mean size, so a group that is too large for a shard is cut, and no round raises the
     number of cut links. Rows that share an id, null included, go to one shard. Ties are settled by a hash of the
-    id, so the result does not depend on how the input is partitioned.
+    id, so the result does not depend on how the input is partitioned. Documents move until none can gain, unless
+    ``rounds`` sets a limit.
     """
     if shards < 1:
         raise ValueError("at least one shard is needed")
@@ -153,23 +156,50 @@ def _edges(links: DataFrame) -> DataFrame:
 
 
 def _propagate(
-    placed: DataFrame, loads: list[int], edges: DataFrame, layout: _Layout, capacity: float, rounds: int
+    placed: DataFrame, loads: list[int], edges: DataFrame, layout: _Layout, capacity: float, rounds: int | None
 ) -> tuple[DataFrame, list[int]]:
-    """Move nodes until none can gain, or for ``rounds``. Returns them with their last ``shard``, and the loads."""
-    for _ in range(rounds):
-        quotas = F.lit([capacity - load for load in loads])
+    """Move nodes until none can gain, or for ``rounds``. Returns them with their last ``shard``, and the loads.
+
+    Every move lowers the cut, so this ends. If no first choice can be granted, nodes settle for shards with room.
+    """
+    for _ in repeat(None) if rounds is None else range(rounds):
+        room = [capacity - load for load in loads]
         neighbours = _neighbours(placed, edges)
-        wishes = stored(_wishes(placed, neighbours, quotas), "wishes")
+        wishes = stored(_wishes(placed, neighbours, F.lit([capacity] * len(loads))), "wishes")
         if wishes.isEmpty():
             break
-        queue = layout.running_total(_free_to_move(wishes, neighbours), "target", F.col("size"), rank=-F.col("gain"))
-        admitted = queue.where(F.col("before") + F.col("size") <= F.get(quotas, "target")).select("node", "target")
+        admitted = _admit(wishes, neighbours, room, layout)
+        if admitted.isEmpty():
+            wishes = stored(_wishes(placed, neighbours, F.lit(room)), "wishes")
+            if wishes.isEmpty():
+                break
+            admitted = _admit(wishes, neighbours, room, layout)
         moved = placed.join(admitted, "node", "left").withColumn("shard", F.coalesce("target", "shard"))
         placed = stored(moved.drop("target"), "labels")
         loads = layout.loads(placed)
     return placed, loads
 
 
+def _admit(wishes: DataFrame, neighbours: DataFrame, room: list[float], layout: _Layout) -> DataFrame:
+    """The best applicants of each ``target`` that fit its ``room`` and the room of the admitted nodes that leave it.
+
+    At first all are expected to leave. Each refusal lowers a quota, until the quotas hold for all shards at once.
+    """
+
+    def quotas_without(leaving: DataFrame) -> list[float]:
+        return [free + freed for free, freed in zip(room, layout.loads(leaving))]
+
+    movers = stored(_free_to_move(wishes, neighbours), "movers")
+    quotas = quotas_without(movers)
+    fitting = movers.where(F.col("size") <= F.get(F.lit(quotas), "target"))
+    queue = stored(layout.running_total(fitting, "target", F.col("size"), rank=-F.col("gain")), "queue")
+    while True:
+        admitted = queue.where(F.col("before") + F.col("size") <= F.get(F.lit(quotas), "target"))
+        expected, quotas = quotas, quotas_without(admitted)
+        if quotas == expected:
+            return admitted.select("node", "target")
+
+
 def _neighbours(placed: DataFrame, edges: DataFrame) -> DataFrame:
     """Each edge with the shard and the degree of its other end. The edges of a hub are salted."""
     others = placed.select("node", "shard", "degree").toDF("other", "target", "fact_rows")
@@ -177,13 +207,13 @@ def _neighbours(placed: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _wishes(placed: DataFrame, neighbours: DataFrame, quotas: Column) -> DataFrame:
-    """The nodes that would ``gain`` neighbours in a ``target`` shard that has room for them."""
+    """The nodes that would ``gain`` neighbours in a ``target`` shard whose quota could take them."""
     pulls = neighbours.groupBy("node", "target").agg(F.count("*").alias("pull")).join(placed, "node")
     at_home = F.col("target") == F.col("shard")
     is_open = ~at_home & (F.col("size") <= F.get(quotas, "target"))
     best = F.max(F.when(is_open, F.struct("pull", F.xxhash64("node", "target").alias("draw"), "target")))
     gain = best["pull"] - F.sum(F.when(at_home, F.col("pull")).otherwise(0))
-    wishes = pulls.groupBy("node", "size", "degree").agg(best["target"].alias("target"), gain.alias("gain"))
+    wishes = pulls.groupBy("node", "size", "degree", "shard").agg(best["target"].alias("target"), gain.alias("gain"))
     return wishes.where(F.col("gain") > 0)
 
 

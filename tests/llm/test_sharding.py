@@ -54,6 +54,14 @@ def test_rounds_lower_the_cut_of_a_graph_with_communities_within_the_quota(spark
     assert cuts[1] < 0.5 * cuts[0]
 
 
+def test_shards_without_any_room_exchange_documents(spark):
+    rows = spark.range(2000).selectExpr("id AS doc_id", "10L AS size")
+    links = spark.range(2000).selectExpr("id", "id - id % 4 AS first_id")
+    placed = sharding.assign_shards(rows, links, shards=2, slack=0).toPandas()
+    assert placed.shard.value_counts().tolist() == [1000, 1000]
+    assert placed.groupby(placed.doc_id // 4).shard.nunique().gt(1).mean() < 0.15
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_rows(spark, rows):
     sharded = sharding.shard_documents(documents_of(spark, rows), shards=3)
