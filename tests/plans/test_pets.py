@@ -9,7 +9,7 @@ from tallyframe.ml import networks
 from tallyframe.ml.image_features import extract_features, resize
 from tallyframe.plans.pets import pictures, queries
 from tallyframe.plans.pets.classifier import PictureModel
-from tallyframe.sources.images import decode_bitmaps, read_class_folders
+from tallyframe.sources.images import decode_bitmaps, read_class_folders, read_pictures
 from tallyframe.sources.inline import inline_table
 from tallyframe.sources.tables import SCHEMAS, read_table
 from tests.pictures import bmp, identity_network, png, random_picture
@@ -105,6 +105,20 @@ def test_folders_give_the_same_pixels_in_every_format(spark, tmp_path, any_forma
     assert_rows(flattened, [(*name, PICTURE.ravel().astype(float).tolist()) for name in names])
 
 
+def test_the_executors_find_the_same_files_as_spark_without_a_listing_on_the_driver(spark, tmp_path, monkeypatch):
+    visible = ["top.bmp", "cat/2019/é 1%+.bmp", "cat/a.bmp.gz", "_year=1/a.bmp"]
+    hidden = ["cat/.a.bmp", "_drafts/a.bmp", "dog/a.bmp._COPYING_"]
+    broken = {f"dog/{key}.bmp": content for key, content in enumerate(UNREADABLE)}
+    root = write_files(tmp_path / "mes vidéos+ 1%", dict.fromkeys(visible + hidden, bmp(PICTURE)) | broken)
+    every, readable = read_pictures(spark, root), read_class_folders(spark, root)
+    assert_rows(every.select("path"), [(path,) for path in (*visible, *broken)])
+    assert not [file for table in (every, readable) for file in table.inputFiles() if file.endswith(".bmp")]
+
+    monkeypatch.setattr("tallyframe.sources.images.folder_uri", lambda spark, root: None)
+    assert sorted(every.collect()) == sorted(read_pictures(spark, root).collect())
+    assert sorted(readable.collect(), key=str) == sorted(read_class_folders(spark, root).collect(), key=str)
+
+
 @pytest.mark.parametrize("shape", [("n", 5, 7, 3), ("n", 3, 5, 7), (1, 3, 5, 7)])
 def test_a_network_gets_scaled_pictures_in_its_own_layout(spark, tmp_path, shape):
     (tmp_path / "net.onnx").write_bytes(identity_network(*shape))
