@@ -9,6 +9,7 @@ that leave. Documents without links do not care where they are, so they come las
 import math
 from collections.abc import Sequence
 from itertools import accumulate, repeat
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from tallyframe.sources.folders import stored
 # What a stored record needs besides its text.
 RECORD_BYTES = 16
 
+# So many rows of ids and sizes, about 10 MB, are worth a task and a file of their own.
+ROWS_PER_TASK = 200_000
+
 # Documents are poured in from large to small, divided at these multiples of the mean size, so that each
 # tier makes up for the unevenness that the one before it left.
 _TIER_BOUNDS = (2.0, 0.5)
@@ -39,7 +43,7 @@ def measure(documents: DataFrame) -> DataFrame:
 def group_links(rows: DataFrame, key: str) -> DataFrame:
     """A link from every document to the first one with the same ``key``: a star per group, not all its pairs."""
     groups = rows.groupBy(key).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("fact_rows"))
-    groups = stored(groups.where(F.col("fact_rows") > 1), "groups")
+    groups = stored(groups.where(F.col("fact_rows") > 1).coalesce(_tasks(rows)), "groups")
     return lookup_join(rows.select("doc_id", key), groups, [key], key_sizes=groups).select("doc_id", "first_id")
 
 
@@ -58,12 +62,13 @@ def assign_shards(
         raise ValueError("at least one shard is needed")
     wrapped = rows.drop("shard", "slot").select(_node(F.col("doc_id")).alias("node"), F.struct("*").alias("row"))
     size = F.coalesce(F.sum("row.size"), F.lit(0))
-    nodes = stored(wrapped.groupBy("node").agg(size.alias("size"), F.count("*").alias("fact_rows")), "nodes")
+    nodes, tasks = wrapped.groupBy("node").agg(size.alias("size"), F.count("*").alias("fact_rows")), _tasks(rows)
+    nodes = stored(nodes.coalesce(tasks), "nodes")
     count, total = nodes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    layout = _Layout(shards, count, total)
-
     edges = _edges(links)
-    degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
+    layout = _Layout(shards, count, total, max(tasks, _tasks(edges)))
+
+    degrees = layout.compact(edges.groupBy("node").agg(F.count("*").alias("degree")))
     start, loads = layout.level_out(nodes.select("node", "size").join(degrees, "node"), [0] * shards)
     linked, loads = _propagate(start, loads, edges, layout, capacity=total / shards * (1 + slack), rounds=rounds)
     unlinked, _ = layout.level_out(nodes.select("node", "size").join(linked, "node", "left_anti"), loads)
@@ -87,20 +92,41 @@ def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
     return placed.withColumn("doc_id", F.col("given_id")).drop("given_id")
 
 
+class _Traffic(NamedTuple):
+    """What some moves mean for one shard: the bytes that leave and arrive, and the smallest node that arrives."""
+
+    leaving: int = 0
+    arriving: int = 0
+    smallest: int | None = None
+
+
 class _Layout:
     """Lining rows up in a fixed pseudo-random order, and cutting that line into shards."""
 
-    def __init__(self, shards: int, nodes: int, total_size: int):
+    def __init__(self, shards: int, nodes: int, total_size: int, tasks: int):
         self._shards = shards
+        self._tasks = tasks
         self._bucket_bits = nodes.bit_length() // 3 + 3
         self._mean_size = total_size / max(nodes, 1)
 
+    def compact(self, table: DataFrame) -> DataFrame:
+        """``table``, with its last step done in no more tasks than the nodes and edges are worth.
+
+        A session's shuffle partitions are meant for texts. With ids and sizes alone they are nearly empty, and
+        every round would pay for a task per partition and step, and for a file per partition and stored table.
+        """
+        return table.coalesce(self._tasks)
+
+    def store(self, table: DataFrame, purpose: str) -> DataFrame:
+        return stored(self.compact(table), purpose)
+
     def level_out(self, nodes: DataFrame, loads: list[int]) -> tuple[DataFrame, list[int]]:
         """The nodes with a ``shard`` each, poured on top of ``loads``; and the new loads."""
         tier = sum((F.col("size") <= bound * self._mean_size).cast("int") for bound in _TIER_BOUNDS)
-        lines = stored(self.running_total(nodes.withColumn("tier", tier), "tier", F.col("size")), "lined-up-nodes")
+        tiered = self.compact(nodes).withColumn("tier", tier)
+        lines = self.store(self.running_total(tiered, "tier", F.col("size")), "lined-up-nodes")
         shard = F.lit(0)
-        for number, amount in sorted(lines.groupBy("tier").agg(F.sum("size")).collect()):
+        for number, amount in sorted(self.compact(lines.groupBy("tier").agg(F.sum("size"))).collect()):
             in_tier = F.col("tier") == number
             shard = F.when(in_tier, _pour(loads, amount)).otherwise(shard)
             added = self.loads(lines.where(in_tier).withColumn("shard", shard))
@@ -119,11 +145,9 @@ class _Layout:
         bucket = F.struct(rank.alias("rank"), F.shiftright(draw, 64 - self._bucket_bits).alias("draws"))
         lined = rows.withColumns({"bucket": bucket, "weight": weight})
         over_buckets = Window.partitionBy(group).orderBy("bucket")
-        starts = (
-            lined.groupBy(group, "bucket")
-            .agg(F.sum("weight").alias("weight"))
-            .select(group, "bucket", (F.sum("weight").over(over_buckets) - F.col("weight")).alias("start"))
-        )
+        buckets = self.compact(lined.groupBy(group, "bucket").agg(F.sum("weight").alias("weight")))
+        start = F.sum("weight").over(over_buckets) - F.col("weight")
+        starts = self.compact(buckets.select(group, "bucket", start.alias("start")))
         in_bucket = Window.partitionBy(group, "bucket").orderBy(draw, "node" if tie is None else tie)
         so_far = F.sum("weight").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         totals = lined.join(starts, [group, "bucket"]).withColumn("before", F.col("start") + so_far - F.col("weight"))
@@ -131,9 +155,29 @@ class _Layout:
 
     def loads(self, placed: DataFrame) -> list[int]:
         """The bytes in each shard."""
-        sums = dict(placed.groupBy("shard").agg(F.sum("size")).collect())
+        sums = dict(self.compact(placed.groupBy("shard").agg(F.sum("size"))).collect())
         return [sums.get(shard, 0) for shard in range(self._shards)]
 
+    def traffic(self, movers: DataFrame) -> list[_Traffic]:
+        """For each shard, what would happen if all ``movers`` went from their ``shard`` to their ``target``."""
+        size, nothing = F.col("size"), F.lit(None)
+        ends = F.array(
+            F.struct(F.col("shard"), size.alias("leaving"), nothing.alias("arriving")),
+            F.struct(F.col("target").alias("shard"), nothing.alias("leaving"), size.alias("arriving")),
+        )
+        by_shard = movers.select(F.inline(ends)).groupBy("shard")
+        sums = by_shard.agg(F.sum("leaving"), F.sum("arriving"), F.min("arriving"))
+        found = {
+            shard: _Traffic(leaving or 0, arriving or 0, smallest)
+            for shard, leaving, arriving, smallest in self.compact(sums).collect()
+        }
+        return [found.get(shard, _Traffic()) for shard in range(self._shards)]
+
+
+def _tasks(table: DataFrame) -> int:
+    """How many tasks the ids and sizes of these rows are worth: one per core at least, and more as the rows grow."""
+    return max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(table.count() / ROWS_PER_TASK))
+
 
 def _pour(loads: Sequence[int], amount: int) -> Column:
     """The shard of each row of a line of ``amount`` bytes, such that the emptiest shards rise to one level."""
@@ -152,7 +196,8 @@ def _node(doc_id: Column) -> Column:
 def _edges(links: DataFrame) -> DataFrame:
     one, other = (_node(links[name]) for name in links.columns)
     directions = F.array(*(F.struct(a.alias("node"), b.alias("other")) for a, b in ((one, other), (other, one))))
-    return stored(links.where(one != other).select(F.inline(directions)).distinct(), "edges")
+    both_ways = stored(links.where(one != other).select(F.inline(directions)), "links")
+    return stored(both_ways.distinct().coalesce(_tasks(both_ways)), "edges")
 
 
 def _propagate(
@@ -164,40 +209,51 @@ def _propagate(
     """
     for _ in repeat(None) if rounds is None else range(rounds):
         room = [capacity - load for load in loads]
-        neighbours = _neighbours(placed, edges)
-        wishes = stored(_wishes(placed, neighbours, F.lit([capacity] * len(loads))), "wishes")
-        if wishes.isEmpty():
-            break
-        admitted = _admit(wishes, neighbours, room, layout)
-        if admitted.isEmpty():
-            wishes = stored(_wishes(placed, neighbours, F.lit(room)), "wishes")
+        neighbours = layout.compact(_neighbours(placed, edges))
+        for quotas in ([capacity] * len(loads), room):
+            wishes = layout.store(_wishes(placed, neighbours, F.lit(quotas), layout), "wishes")
             if wishes.isEmpty():
+                return placed, loads
+            if granted := _admit(wishes, neighbours, room, layout):
                 break
-            admitted = _admit(wishes, neighbours, room, layout)
-        moved = placed.join(admitted, "node", "left").withColumn("shard", F.coalesce("target", "shard"))
-        placed = stored(moved.drop("target"), "labels")
-        loads = layout.loads(placed)
+        else:
+            return placed, loads
+        admitted, traffic = granted
+        moved = placed.join(admitted.select("node", "target"), "node", "left")
+        placed = layout.store(moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"), "labels")
+        loads = [load - shard.leaving + shard.arriving for load, shard in zip(loads, traffic)]
     return placed, loads
 
 
-def _admit(wishes: DataFrame, neighbours: DataFrame, room: list[float], layout: _Layout) -> DataFrame:
+def _admit(
+    wishes: DataFrame, neighbours: DataFrame, room: list[float], layout: _Layout
+) -> tuple[DataFrame, list[_Traffic]] | None:
     """The best applicants of each ``target`` that fit its ``room`` and the room of the admitted nodes that leave it.
 
     At first all are expected to leave. Each refusal lowers a quota, until the quotas hold for all shards at once.
+    Applicants queue only if some fit and others do not. Returns them with their traffic, or None if there are none.
     """
 
-    def quotas_without(leaving: DataFrame) -> list[float]:
-        return [free + freed for free, freed in zip(room, layout.loads(leaving))]
+    def quotas_after(traffic: list[_Traffic]) -> list[float]:
+        return [free + shard.leaving for free, shard in zip(room, traffic)]
 
-    movers = stored(_free_to_move(wishes, neighbours), "movers")
-    quotas = quotas_without(movers)
+    movers = layout.store(_free_to_move(wishes, neighbours, layout), "movers")
+    traffic = layout.traffic(movers)
+    quotas = quotas_after(traffic)
+    if not any(shard.smallest is not None and shard.smallest <= quota for shard, quota in zip(traffic, quotas)):
+        return None
+    if all(shard.smallest is None or shard.arriving <= quota for shard, quota in zip(traffic, quotas)):
+        return movers, traffic
     fitting = movers.where(F.col("size") <= F.get(F.lit(quotas), "target"))
-    queue = stored(layout.running_total(fitting, "target", F.col("size"), rank=-F.col("gain")), "queue")
+    queue = layout.store(layout.running_total(fitting, "target", F.col("size"), rank=-F.col("gain")), "queue")
     while True:
         admitted = queue.where(F.col("before") + F.col("size") <= F.get(F.lit(quotas), "target"))
-        expected, quotas = quotas, quotas_without(admitted)
+        traffic = layout.traffic(admitted)
+        if all(shard.smallest is None for shard in traffic):
+            return None
+        expected, quotas = quotas, quotas_after(traffic)
         if quotas == expected:
-            return admitted.select("node", "target")
+            return admitted, traffic
 
 
 def _neighbours(placed: DataFrame, edges: DataFrame) -> DataFrame:
@@ -206,9 +262,9 @@ def _neighbours(placed: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup_join(edges, others, ["other"], key_sizes=others).withColumnRenamed("fact_rows", "other_degree")
 
 
-def _wishes(placed: DataFrame, neighbours: DataFrame, quotas: Column) -> DataFrame:
+def _wishes(placed: DataFrame, neighbours: DataFrame, quotas: Column, layout: _Layout) -> DataFrame:
     """The nodes that would ``gain`` neighbours in a ``target`` shard whose quota could take them."""
-    pulls = neighbours.groupBy("node", "target").agg(F.count("*").alias("pull")).join(placed, "node")
+    pulls = layout.compact(neighbours.groupBy("node", "target").agg(F.count("*").alias("pull"))).join(placed, "node")
     at_home = F.col("target") == F.col("shard")
     is_open = ~at_home & (F.col("size") <= F.get(quotas, "target"))
     best = F.max(F.when(is_open, F.struct("pull", F.xxhash64("node", "target").alias("draw"), "target")))
@@ -217,11 +273,11 @@ def _wishes(placed: DataFrame, neighbours: DataFrame, quotas: Column) -> DataFra
     return wishes.where(F.col("gain") > 0)
 
 
-def _free_to_move(wishes: DataFrame, neighbours: DataFrame) -> DataFrame:
+def _free_to_move(wishes: DataFrame, neighbours: DataFrame, layout: _Layout) -> DataFrame:
     """Of two neighbours that both want to move, the one with more links waits. Otherwise they could swap for ever."""
     asking = wishes.select("node", F.col("degree").alias("fact_rows"))
-    around = lookup_join(neighbours, asking, ["node"], key_sizes=asking)
+    around = layout.compact(lookup_join(neighbours, asking, ["node"], key_sizes=asking))
     lead = F.col("other_degree") - F.col("fact_rows")
     other_waits = (lead > 0) | (lead == 0) & (F.col("other") > F.col("node"))
     waiting = around.where(other_waits).select(F.col("other").alias("node")).distinct()
-    return wishes.join(waiting, "node", "left_anti")
+    return wishes.join(layout.compact(waiting), "node", "left_anti")

@@ -9,7 +9,7 @@ from tallyframe.llm.queries import document_shards
 from tallyframe.operators import joins
 from tallyframe.sources.inline import inline_table
 from tests.llm.corpora import ODD_ROWS, documents_of, prose
-from tests.support import assert_rows, without_broadcasts
+from tests.support import assert_rows, settings, without_broadcasts
 
 
 def assert_gapless(sharded):
@@ -62,6 +62,28 @@ def test_shards_without_any_room_exchange_documents(spark):
     assert placed.groupby(placed.doc_id // 4).shard.nunique().gt(1).mean() < 0.15
 
 
+def test_working_tables_are_sized_by_their_rows_and_nobody_queues_where_all_fit(spark, monkeypatch):
+    files = []
+
+    def counted(table: DataFrame, purpose: str, store=sharding.stored):
+        copy = store(table, purpose)
+        files.append((purpose, len(copy.inputFiles())))
+        return copy
+
+    tasks = spark.sparkContext.defaultParallelism + 1
+    monkeypatch.setattr(sharding, "stored", counted)
+    monkeypatch.setattr(sharding, "ROWS_PER_TASK", 100, raising=False)
+    ids = spark.range(100 * tasks)
+    rows, links = ids.selectExpr("id AS doc_id", "10L AS size"), ids.selectExpr("id", "id - id % 2 AS first_id")
+    wide = {"spark.sql.shuffle.partitions": str(4 * tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, wide):
+        placed = sharding.assign_shards(rows, links, shards=2, slack=0.5).toPandas()
+    assert max(count for purpose, count in files if purpose != "sharded-rows") == tasks
+    assert "queue" not in dict(files)
+    assert len(placed) == 100 * tasks and placed.groupby(placed.doc_id // 2).shard.nunique().max() == 1
+    assert_gapless(placed)
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_rows(spark, rows):
     sharded = sharding.shard_documents(documents_of(spark, rows), shards=3)
