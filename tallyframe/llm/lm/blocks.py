@@ -22,7 +22,7 @@ BLOCKS = "block long, doc_ids array<long>, sizes array<long>, tokens binary, wor
 _BLOCKS_PER_FILE = 8
 
 # No word holds a space, so this stands for the end of a text. It also serves as the context of the first word.
-_END = " "
+_END = b" "
 
 
 class Block(NamedTuple):
@@ -73,7 +73,7 @@ def split_into_blocks(documents: DataFrame) -> DataFrame:
         for piece in pieces(batches, BLOCK_BYTES):
             words = split_words(piece["text"])
             sizes, coded = list_lengths(words), pc.dictionary_encode(words.flatten())
-            spellings = [*coded.dictionary.to_numpy(zero_copy_only=False), _END]
+            spellings = [*coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False), _END]
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
             hashes, places = np.unique((hashes >> 1).view(np.int64), return_inverse=True)
             tokens = np.insert(places.take(coded.indices.to_numpy()), np.cumsum(sizes), places[-1])

@@ -1,21 +1,17 @@
-"""Elias-Fano coding of a non-decreasing sequence, searched without being decoded.
+"""Elias-Fano coding of a non-decreasing sequence, searched without decoding its values.
 
 The low bits of each value are stored as they are. The high bits are stored in unary: value number i sets bit
 ``high + i + 1``. That takes under ``2 + log2(largest / count)`` bits per value. All queries take whole arrays.
 """
 
+from functools import cached_property
+
 import numpy as np
 
 from tallyframe.llm.arrays import offsets_of
 
-_EVERY_BYTE = np.uint64(0x0101010101010101)
-_TOP_BITS = np.uint64(0x8080808080808080)
 _HEADER_WORDS = 3
 
-# Entry 8b + k is the place of set bit number k in the byte b.
-_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-_SELECT_IN_BYTE = np.argsort(1 - _BITS_OF_BYTE, axis=1, kind="stable").ravel()
-
 
 def encode(values: np.ndarray) -> np.ndarray:
     """The 64-bit words that hold a non-empty, non-decreasing sequence of non-negative integers."""
@@ -35,37 +31,40 @@ def encode(values: np.ndarray) -> np.ndarray:
 
 
 class EliasFano:
-    """A view of what ``encode`` made. It copies nothing, and adds only a running count per word of high bits."""
+    """A view of what ``encode`` made. The low bits are read where they lie; the high bits are indexed on first use."""
 
     def __init__(self, words: np.ndarray):
         self._low_bits, self._highest, high_words = words[:_HEADER_WORDS].tolist()
         self._high, self._low = np.split(words[_HEADER_WORDS:], [high_words])
-        self._ones_before = offsets_of(np.bitwise_count(self._high))
-        self._zeros_before = 64 * np.arange(high_words + 1) - self._ones_before
 
     def at(self, places: np.ndarray) -> np.ndarray:
         """The values at these places."""
-        return self._select(places, ones=True) - places - 1 << self._low_bits | self._lows(places)
+        return self._zeros_before_one.take(places).astype(np.int64) - 1 << self._low_bits | self._lows(places)
 
     def successors(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each target, the place of the first value that is not smaller, and whether that value equals it.
 
-        The zeros around the target's high bits delimit the few values that share them; these are bisected.
+        The zeros around the target's high bits delimit the values that share them; these are bisected.
         """
         highs, lows = np.minimum(targets >> self._low_bits, self._highest + 1), targets & (1 << self._low_bits) - 1
-        begins = self._select(highs, ones=False) - highs
-        ends = self._select(highs + 1, ones=False) - highs - 1
-        equal = np.zeros(len(targets), bool)
-        active = np.flatnonzero(begins < ends)
-        while len(active):
-            begin, end = begins[active], ends[active]
-            middle = begin + end >> 1
-            excess = self._lows(middle) - lows[active]
-            equal[active[excess == 0]] = True
-            begins[active] = begin = np.where(excess < 0, middle + 1, begin)
-            ends[active] = end = np.where(excess < 0, end, middle)
-            active = active[begin < end]
-        return begins, equal
+        begins, ends = (self._ones_before_zero.take(zeros).astype(np.int64) for zeros in (highs, highs + 1))
+        places = self._bisect(begins, ends, lows)
+        return places, (places < ends) & (self._lows(places) == lows)
+
+    def _bisect(self, begins: np.ndarray, ends: np.ndarray, lows: np.ndarray) -> np.ndarray:
+        """The first place in each stretch whose low bits are not smaller than these, or else its end.
+
+        The searches are lined up by the number of steps that they need, so each step works on a plain slice.
+        """
+        steps = np.frexp(ends - begins)[1].astype(np.uint8)
+        by_steps, firsts = np.argsort(steps, kind="stable"), offsets_of(np.bincount(steps))[1:-1]
+        places, lasts, lows = begins.take(by_steps), ends.take(by_steps) - 1, lows.take(by_steps)
+        for step, first in reversed(list(enumerate(firsts))):
+            probes = np.minimum(places[first:] + ((1 << step) - 1), lasts[first:])
+            places[first:] += (self._lows(probes) < lows[first:]).astype(np.int64) << step
+        found = np.empty_like(places)
+        found[by_steps] = places
+        return np.minimum(found, ends)
 
     def _lows(self, places: np.ndarray) -> np.ndarray:
         bits = places * self._low_bits
@@ -73,13 +72,17 @@ class EliasFano:
         both = self._low.take(words) >> shifts | self._low.take(words + 1) << 1 << 63 - shifts
         return both.view(np.int64) & (1 << self._low_bits) - 1
 
-    def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
-        """The places of the ones, or zeros, with these ranks among the high bits (broadword selection; Vigna, 2008)."""
-        before = self._ones_before if ones else self._zeros_before
-        numbers = np.searchsorted(before, ranks, side="right") - 1
-        words = self._high.take(numbers) if ones else ~self._high.take(numbers)
-        ranks = (ranks - before.take(numbers)).view(np.uint64)
-        byte_totals = np.bitwise_count(words.view(np.uint8)).view(np.uint64) * _EVERY_BYTE
-        shifts = np.bitwise_count((ranks * _EVERY_BYTE | _TOP_BITS) - byte_totals & _TOP_BITS).astype(np.uint64) << 3
-        entries = (words >> shifts & 255) << 3 | ranks - (byte_totals << 8 >> shifts & 255)
-        return (numbers << 6) + shifts.view(np.int64) + _SELECT_IN_BYTE.take(entries.view(np.int64))
+    @cached_property
+    def _zeros_before_one(self) -> np.ndarray:
+        return _clear_bits_before(self._high)
+
+    @cached_property
+    def _ones_before_zero(self) -> np.ndarray:
+        return _clear_bits_before(~self._high)
+
+
+def _clear_bits_before(words: np.ndarray) -> np.ndarray:
+    """For each set bit, the number of clear ones before it, in as narrow a type as will do."""
+    places = np.flatnonzero(np.unpackbits(words.view(np.uint8), bitorder="little").view(bool))
+    places -= np.arange(len(places))
+    return places.astype(np.min_scalar_type(64 * len(words)))

@@ -70,15 +70,29 @@ def unpack(payloads: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sorted_rows(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts rows of non-negative integers, and whether each sorted row differs from the last."""
-    key, span = columns[0], int(columns[0].max(initial=0)) + 1
-    for column in columns[1:]:
-        width = int(column.max(initial=0)) + 1
-        if span * width >= 2**63:
-            key, span = np.unique(key, return_inverse=True)[1], len(key)
-        key, span = key * width + column, span * width
-    order = np.argsort(key)
-    return order, changes(key.take(order))
+    """The stable order that sorts rows of non-negative integers, and whether each sorted row differs from the last.
+
+    NumPy sorts numbers several times faster than it finds their order. So this is a radix sort with very wide digits,
+    each of which carries its row's place in its lowest bits.
+    """
+    places = np.arange(len(columns[0]), dtype=np.uint64)
+    place_bits = len(places).bit_length()
+    mask, order, passes = (1 << place_bits) - 1, None, []
+    for digit in _digits(columns, place_bits):
+        keys = digit if order is None else digit.take(order)
+        keys |= places
+        keys.sort()
+        passes = [*(earlier.take((keys & mask).view(np.int64)) for earlier in passes), keys]
+        order = (passes[0] & mask).view(np.int64)
+    return order, np.logical_or.reduce([changes(keys >> place_bits) for keys in passes])
+
+
+def rank_rows(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct row first occurs, in sorted order, and each row's place among the distinct ones."""
+    order, is_new = sorted_rows(columns)
+    ranks = np.empty_like(order)
+    ranks[order] = np.cumsum(is_new) - 1
+    return order[is_new], ranks
 
 
 def send(sender: int, addresses: np.ndarray, keys: Columns, values: Columns = ()) -> pa.RecordBatch:
@@ -118,9 +132,9 @@ def sum_by_shard(
         rows = np.hstack(parts)
         parts.clear()
         order, is_new = sorted_rows(rows[:keys])
-        merged = rows[:, order[is_new]]
+        merged = rows.take(order[is_new], axis=1)
         merged[keys] = np.add.reduceat(rows[keys].take(order), np.flatnonzero(is_new))
-        return np.ascontiguousarray(merged)
+        return merged
 
     def add_up(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, waiting = [], 0
@@ -149,6 +163,20 @@ def answer_by_shard(messages: DataFrame, lanes: int, keys: int, open_shard: Call
     return in_lanes.groupBy("address", "lane").applyInArrow(reply, MESSAGES)
 
 
+def _digits(columns: Columns, spare_bits: int) -> Iterator[np.ndarray]:
+    """Each row's bits, from its last column to its first, cut into words whose lowest ``spare_bits`` are clear."""
+    digit, used = np.zeros(len(columns[0]), np.uint64), spare_bits
+    for column in reversed(columns):
+        rest, width = column.view(np.uint64), int(column.max(initial=0)).bit_length()
+        digit |= rest << used
+        while used + width > 64:
+            yield digit
+            rest, width = rest >> 64 - used, width - (64 - used)
+            digit, used = rest << spare_bits, spare_bits
+        used += width
+    yield digit
+
+
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[rows] for batch in batches for rows in text_slices(batch["payload"], 1 << 17))
 

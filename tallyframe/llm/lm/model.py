@@ -11,6 +11,7 @@ to be counted or looked up, so no machine ever holds all of it. Scores do not de
 """
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -81,9 +82,10 @@ class NgramModel:
         return Trie(map_arrays(self.vocabulary.folder, f"trie-{shard}"), self.order).look_up
 
     def _interpolate(self, block: Block, codes: Columns) -> pa.RecordBatch:
-        _, windows, own = self.crown.route(block, self.order, self.shards)
+        own, descent = self.crown.trace(block, self.order, self.shards)
+        codes = [column.astype(np.uint8).take(own) for column in codes]
         backoffs, probabilities = codes[::2], codes[1::2]
-        for depth, (rows, places) in enumerate(self.crown.descend(windows)):
+        for depth, (rows, places) in enumerate(descent):
             backoffs[depth][rows] = self.crown_backoffs[places]
             if depth:
                 probabilities[depth - 1][rows] = self.crown_probabilities[places]
@@ -93,9 +95,8 @@ class NgramModel:
         unigram = chance = (counts + UNIGRAM_PRIOR) / (self.train_tokens + UNIGRAM_PRIOR * (self.vocabulary.size + 1))
         place_in_text = np.arange(len(own)) - np.repeat(starts, block.sizes)
         for lag, (backoff, probability) in enumerate(zip(backoffs, probabilities)):
-            window = np.roll(own, lag)
-            longer = VALUE_OF_CODE.take(probability.take(window)) + VALUE_OF_CODE.take(backoff.take(window)) * chance
-            chance = np.where(place_in_text >= lag, np.minimum(longer, 1), chance)
+            direct, weight = (VALUE_OF_CODE.take(np.roll(column, lag)) for column in (probability, backoff))
+            chance = np.where(place_in_text >= lag, np.minimum(direct + weight * chance, 1), chance)
 
         known = np.add.reduceat(counts > 0, starts, dtype=np.int64)
         base_score, score = (np.add.reduceat(np.log10(values), starts) for values in (unigram, chance))
@@ -148,8 +149,8 @@ def _build_shards(blocks: DataFrame, uri: str, order: int, shards: int, discount
     """Write the tries. Returns how many successors outside the crown each context of the crown has."""
 
     def report(block: Block) -> pa.RecordBatch:
-        addresses, windows, own = crown.route(block, order, shards)
-        return send(block.number, addresses, windows, [np.bincount(own)])
+        addresses, windows, counts = crown.route(block, order, shards)
+        return send(block.number, addresses, windows, [counts])
 
     def store(shard: int, rows: np.ndarray) -> pa.RecordBatch:
         arrays, successors = _levels(rows[:-1], rows[-1], discount, crown)
@@ -166,7 +167,7 @@ def _build_shards(blocks: DataFrame, uri: str, order: int, shards: int, discount
 
 def _levels(windows: Columns, counts: np.ndarray, discount: float, crown: Crown) -> tuple[dict, np.ndarray]:
     """A shard's arrays from its sorted windows, and its share of the result of ``_build_shards``."""
-    is_new = np.logical_or.accumulate([changes(words) for words in windows])
+    is_new = list(accumulate(map(changes, windows), np.logical_or))
     firsts_by_depth = [np.flatnonzero(flags) for flags in is_new]
     arrays, crown_successors, nothing = {}, np.zeros(len(crown.keys), np.int64), np.zeros(0)
     keys, totals, successors = np.zeros(1, np.uint64), np.ones(1), np.array([len(firsts_by_depth[0])])

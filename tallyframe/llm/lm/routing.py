@@ -5,7 +5,6 @@ are dealt out one by one, and so on downwards, so no word or phrase can overfill
 the crown of the trie, which every task gets a copy of.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,12 +14,14 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import KeySet, mix
 from tallyframe.llm.lm.blocks import Block, for_each
-from tallyframe.llm.lm.messages import Columns, sorted_rows
+from tallyframe.llm.lm.messages import Columns, rank_rows, sorted_rows
 
 # To be frequent, a context must also start more than this share of all windows. That bounds the crown to 100,000
 # contexts per level, whatever the size of the corpus.
 MIN_FREQUENT_SHARE = 1e-5
 
+Descent = list[tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Crown:
@@ -34,27 +35,46 @@ class Crown:
         """The places of the keys that are in the crown, and their places there."""
         return KeySet(self.keys).find(keys)
 
-    def descend(self, windows: Columns) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length of context: the windows that start with a frequent one, and its place in the crown."""
-        rows, keys = np.arange(len(windows[0])), np.uint64(0)
-        for words in windows[:-1]:
-            found, places = self.find(extend(keys, words[rows]))
-            rows, keys = rows[found], self.keys[places]
-            yield rows, places
+    def descend(self, words: np.ndarray, windows: Columns) -> Descent:
+        """For each length of context: the windows that start with a frequent one, and its place in the crown.
+
+        The windows hold places in ``words``, so a word is looked up once, however many of them it starts.
+        """
+        frequent, places = self.find(extend(np.uint64(0), words))
+        is_frequent, place_of_word = np.zeros(len(words), bool), np.zeros(len(words), np.int64)
+        is_frequent[frequent], place_of_word[frequent] = True, places
+        rows = np.flatnonzero(is_frequent.take(windows[0]))
+        descent = [(rows, place_of_word.take(windows[0].take(rows)))]
+        for column in windows[1:-1]:
+            rows, places = descent[-1]
+            found, places = self.find(extend(self.keys.take(places), words.take(column.take(rows))))
+            descent.append((rows.take(found), places))
+        return descent
 
     def route(self, block: Block, order: int, shards: int) -> tuple[np.ndarray, Columns, np.ndarray]:
-        """A block's distinct windows, sorted: their shards, their word ids, and each token's window among them."""
+        """A block's distinct windows, sorted: their shards, their word ids, and how often each occurs."""
         windows = block.windows(order)
-        ids = [block.words.take(column) for column in windows]
-        keys = extend(np.uint64(0), block.words).take(windows[0])
-        for following, (rows, places) in zip(ids[1:], self.descend(ids)):
-            keys[rows] = extend(self.keys[places], following[rows])
-        addresses = ((keys >> 32) * np.uint64(shards) >> 32).view(np.int64)
+        addresses = self._addresses(block.words, windows, self.descend(block.words, windows), shards)
         by_window, is_new = sorted_rows([addresses, *windows])
-        own = np.empty_like(by_window)
-        own[by_window] = np.cumsum(is_new) - 1
-        firsts = by_window[is_new]
-        return addresses.take(firsts), [column.take(firsts) for column in ids], own
+        starts = np.flatnonzero(is_new)
+        firsts = by_window.take(starts)
+        ids = [block.words.take(column.take(firsts)) for column in windows]
+        return addresses.take(firsts), ids, np.diff(starts, append=len(is_new))
+
+    def trace(self, block: Block, order: int, shards: int) -> tuple[np.ndarray, Descent]:
+        """Each token's window among those that ``route`` lists, and the tokens whose windows start in the crown."""
+        windows = block.windows(order)
+        descent = self.descend(block.words, windows)
+        return rank_rows([self._addresses(block.words, windows, descent, shards), *windows])[1], descent
+
+    def _addresses(self, words: np.ndarray, windows: Columns, descent: Descent, shards: int) -> np.ndarray:
+        def shards_of(keys: np.ndarray) -> np.ndarray:
+            return ((keys >> 32) * np.uint64(shards) >> 32).view(np.int64)
+
+        addresses = shards_of(extend(np.uint64(0), words)).take(windows[0])
+        for following, (rows, places) in zip(windows[1:], descent):
+            addresses[rows] = shards_of(extend(self.keys.take(places), words.take(following.take(rows))))
+        return addresses
 
 
 def extend(keys: np.ndarray, words: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.lm.blocks import BLOCKS, Block, for_each, with_replies
 from tallyframe.llm.lm.files import map_arrays, write_arrays
-from tallyframe.llm.lm.messages import MESSAGES, Columns, Lookup, answer_by_shard, pack, send, sum_by_shard
+from tallyframe.llm.lm.messages import MESSAGES, Columns, Lookup, answer_by_shard, pack, rank_rows, send, sum_by_shard
 
 UNKNOWN = 0
 
@@ -29,8 +29,9 @@ class Vocabulary:
             return send(block.number, _shards_of(block.words, self.shards), [block.words])
 
         def recode(block: Block, answers: Columns) -> pa.RecordBatch:
-            ids, firsts, places = np.unique(answers[0], return_index=True, return_inverse=True)
-            return block._replace(tokens=places.take(block.tokens), words=ids, counts=answers[1][firsts]).to_row()
+            firsts, places = rank_rows(answers[:1])
+            ids, counts = (column.take(firsts) for column in answers)
+            return block._replace(tokens=places.take(block.tokens), words=ids, counts=counts).to_row()
 
         replies = answer_by_shard(for_each(blocks, ask, MESSAGES), lanes, 1, self._open)
         # The answers replace the hashes, which are over a third of a block, so these need not be shuffled with it.

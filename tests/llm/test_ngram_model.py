@@ -1,13 +1,15 @@
 import math
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyframe.llm.lm import elias_fano, files, messages
+from tallyframe.llm.lm import elias_fano, files, messages, routing
+from tallyframe.llm.lm.blocks import Block
 from tallyframe.llm.lm.model import NgramModel, fit_ngram_model
 from tallyframe.llm.lm.trie import VALUE_OF_CODE, quantise
 from tallyframe.llm.queries import language_model_scores
@@ -67,6 +69,37 @@ def test_elias_fano_keeps_its_size_bound():
     assert elias_fano.encode(values).nbytes * 8 / len(values) < 2.01 + 10
 
 
+def test_elias_fano_finds_crowded_values_without_searching_the_high_bits(monkeypatch):
+    values = np.sort(np.random.default_rng(2).zipf(1.2, 5000) % 2**30)
+    targets = np.concatenate([values, values + 1, [0, 2**40]])
+    coded, expected = elias_fano.EliasFano(elias_fano.encode(values)), np.searchsorted(values, targets)
+    monkeypatch.setattr(np, "searchsorted", Mock(side_effect=AssertionError("a search per target")))
+    places, equal = coded.successors(targets)
+    assert coded.at(np.arange(len(values))).tolist() == values.tolist()
+    assert places.tolist() == expected.tolist()
+    assert equal.tolist() == np.isin(targets, values).tolist()
+
+
+@pytest.mark.parametrize("widths", [(0,), (3, 2), (63,), (13, 18, 18, 18), (5, 52), (63, 0, 63, 63)])
+def test_rows_of_any_width_are_sorted_stably(widths):
+    random = np.random.default_rng(3)
+    columns = np.array([random.integers(0, 2**width, 40)[random.integers(0, 40, 1000)] for width in widths])
+    columns = np.tile(columns, 3)
+    _, firsts, ranks = np.unique(columns, axis=1, return_index=True, return_inverse=True)
+    assert messages.sorted_rows(columns)[0].tolist() == np.lexsort(columns[::-1]).tolist()
+    assert [part.tolist() for part in messages.rank_rows(columns)] == [firsts.tolist(), ranks.tolist()]
+
+
+def test_routing_hashes_a_rare_context_per_word_and_not_per_token(monkeypatch):
+    tokens = np.append(np.random.default_rng(4).integers(1, 10, 5000), 0)
+    block = Block(0, None, np.array([len(tokens)]), tokens, np.arange(10), np.bincount(tokens))
+    crown, mix = routing.Crown(*np.zeros((3, 0), np.uint64)), Mock(wraps=routing.mix)
+    monkeypatch.setattr(routing, "mix", mix)
+    _, windows, counts = crown.route(block, order=3, shards=5000)
+    assert sum(len(call.args[0]) for call in mix.call_args_list) <= 2 * len(block.words)
+    assert dict(zip(zip(*windows), counts)) == Counter(zip(*block.windows(3)))
+
+
 def test_quantising_is_accurate():
     chances = np.logspace(-6, 0, 1000)
     assert np.abs(np.log10(VALUE_OF_CODE[quantise(chances)] / chances)).max() < 0.04
