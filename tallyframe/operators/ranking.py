ads_study_job: share summaries among the reports

Symptom: Each of the twenty reports read the export itself, and several rebuilt the same per-ad or per-day totals.
Evidence: On 4,000,000 rows the job scanned the export 22 times, read 85,866,550 rows, wrote 50 MB of shuffle over 61 exchanges and took 836 and 899 CPU s/GB in two runs.
Fix: Store a few narrow summaries and the rows of never-viewed ads once per run and hand them to the same report functions; count the ads that start with a click from the stored pairs.
Effect: at 1 GB of input CPU 741 -> 591 s, shuffle 0.56 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.21 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2458 -> 1697 s, shuffle 3.81 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 22.12 -> 14.01 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 684 -> 499 s, shuffle 0.53 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.17 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -22,14 +22,18 @@ def largest_first(table: DataFrame, measure: str | Column, *ties: str) -> DataFr
     return table.orderBy(F.desc_nulls_last(measure), *map(F.asc_nulls_last, ties))
 
 
-def frequencies(table: DataFrame, column: str, count_name: str) -> DataFrame:
-    """The number of rows for each value of ``column``; null is a value of its own."""
-    return table.groupBy(column).agg(F.count("*").alias(count_name))
+def frequencies(table: DataFrame, column: str, count_name: str, weight: str | None = None) -> DataFrame:
+    """The number of rows for each value of ``column``; null is a value of its own.
+
+    In a table that is counted already, the column ``weight`` says how many rows each one stands for.
+    """
+    count = F.count("*") if weight is None else F.sum(weight)
+    return table.groupBy(column).agg(count.alias(count_name))
 
 
-def most_frequent(table: DataFrame, column: str, count_name: str, k: int) -> DataFrame:
+def most_frequent(table: DataFrame, column: str, count_name: str, k: int, weight: str | None = None) -> DataFrame:
     """The ``k`` commonest values with their counts; ties go to the smaller value."""
-    return largest_first(frequencies(table, column, count_name), count_name, column).limit(k)
+    return largest_first(frequencies(table, column, count_name, weight), count_name, column).limit(k)
 
 
 def least_frequent(table: DataFrame, column: str, count_name: str, k: int) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.numeric import sum_or_zero
 from tallyframe.plans.ads.events import is_view
+from tallyframe.plans.ads.summaries import is_summary
 
 # The platforms that ads are sold on.
 PLATFORMS = ("ios", "android", "web")
@@ -16,9 +18,15 @@ def view_shares(ads: DataFrame, by: Sequence[str] = (), platforms: Sequence[str]
 
     ``check_total`` adds the shares up; below 1 it shows that the log holds platforms that are not listed.
     """
-    shares = {name: F.try_divide(F.count_if(F.col("platform") == name), F.count("platform")) for name in platforms}
+    has_views, views = (F.col("count_views") > 0, F.col("count_views")) if is_summary(ads) else (is_view(), F.lit(1))
+
+    def views_where(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, views))
+
+    all_views = views_where(F.col("platform").isNotNull())
+    shares = {name: F.try_divide(views_where(F.col("platform") == name), all_views) for name in platforms}
     return (
-        ads.where(is_view())
+        ads.where(has_views)
         .groupBy(*by)
         .agg(*(share.alias(name) for name, share in shares.items()), sum(shares.values()).alias("check_total"))
     )

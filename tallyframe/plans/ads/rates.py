@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators.quantiles import exact_quantile
 from tallyframe.operators.ranking import ascending, largest_first
 from tallyframe.plans.ads.events import count_clicks, count_views, ctr
+from tallyframe.plans.ads.summaries import on_day, summarize
 
 # An ad is compared separately on each platform and, if that changed, with and without video.
 PLACEMENT = ("ad_id", "has_video", "platform")
@@ -19,10 +20,9 @@ def click_rates(
 ) -> DataFrame:
     """Clicks, views and their ratio for each ``by`` group that reaches both minimum counts."""
     return (
-        ads.groupBy(*by)
-        .agg(count_clicks(), count_views())
+        summarize(ads, by, count_clicks(), count_views())
         .where((F.col("count_views") >= min_views) & (F.col("count_clicks") >= min_clicks))
-        .select("*", ctr())
+        .select(*by, "count_clicks", "count_views", ctr())
     )
 
 
@@ -48,7 +48,7 @@ def rates_by_video_and_platform(ads: DataFrame) -> DataFrame:
 
 def rate_quantile(ads: DataFrame, day: date, level: float = 0.95) -> DataFrame:
     """The exact ``quantile`` of the rates of the ads viewed on ``day``; rates of 0 are kept."""
-    rates = click_rates(ads.where(F.col("event_date") == day))
+    rates = click_rates(on_day(ads, day))
     return exact_quantile(rates, "ctr", level).select("quantile")
 
 

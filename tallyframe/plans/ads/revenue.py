@@ -1,15 +1,25 @@
 """What the ads earn. Each row is priced by its own cost and cost type, and nothing is rounded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.operators.ranking import largest_first
 from tallyframe.plans.ads.events import click_revenue, count_clicks, count_views, ctr, profit, view_revenue
+from tallyframe.plans.ads.summaries import is_summary, summarize
+
+
+def revenue_summary(ads: DataFrame) -> DataFrame:
+    """A summary that ``daily_revenue`` and ``revenue_split`` take in place of the log.
+
+    It is kept by day alone: subtotals would round differently, and could part two days that earn the same.
+    """
+    return summarize(ads, ["event_date"], profit(), F.count_if(_is_priced()).alias("count_priced"), *_by_kind())
 
 
 def daily_revenue(ads: DataFrame) -> DataFrame:
     """Revenue per day, best day first. Negative costs subtract."""
-    return largest_first(ads.groupBy("event_date").agg(profit()), "profit", "event_date")
+    daily = summarize(ads, ["event_date"], profit()).select("event_date", "profit")
+    return largest_first(daily, "profit", "event_date")
 
 
 def revenue_split(ads: DataFrame, all_days: bool = False) -> DataFrame:
@@ -18,11 +28,9 @@ def revenue_split(ads: DataFrame, all_days: bool = False) -> DataFrame:
     A day with just one kind of revenue is left out, unless ``all_days`` asks to show the other kind as 0.
     """
     kinds = ["view_profit", "click_profit"]
-    daily = (
-        ads.where(F.col("event_date").isNotNull() & (F.col("ad_cost") > 0))
-        .groupBy("event_date")
-        .agg(F.sum(view_revenue()).alias("view_profit"), F.sum(click_revenue()).alias("click_profit"))
-    )
+    has_price = F.col("count_priced") > 0 if is_summary(ads) else _is_priced()
+    priced = ads.where(F.col("event_date").isNotNull() & has_price)
+    daily = summarize(priced, ["event_date"], *_by_kind()).select("event_date", *kinds)
     if all_days:
         daily = daily.withColumns({kind: F.coalesce(kind, F.lit(0.0)) for kind in kinds})
     totals = daily.withColumn("total_profit", F.col("view_profit") + F.col("click_profit"))
@@ -37,3 +45,14 @@ def campaign_report(ads: DataFrame) -> DataFrame:
         .agg(F.count_distinct("ad_id").alias("unique_ads"), count_views(), count_clicks(), profit())
         .select(*campaign, "unique_ads", "count_views", "count_clicks", ctr(), "profit")
     )
+
+
+def _is_priced() -> Column:
+    return F.col("ad_cost") > 0
+
+
+def _by_kind() -> list[Column]:
+    return [
+        F.sum(F.when(_is_priced(), view_revenue())).alias("view_profit"),
+        F.sum(F.when(_is_priced(), click_revenue())).alias("click_profit"),
+    ]

@@ -11,10 +11,17 @@ from tallyframe.functions.numeric import sum_or_zero
 from tallyframe.operators.joins import is_hot_key, lookup_join, with_measured_size
 from tallyframe.operators.ranking import ascending
 from tallyframe.plans.ads.events import click_revenue, count_clicks, count_events, count_views, is_click, is_view
+from tallyframe.plans.ads.summaries import summarize
 
 AD_ON_PLATFORM = ("ad_id", "platform")
 
 
+def ad_summary(ads: DataFrame) -> DataFrame:
+    """A summary by ad: its clicks and views, the first of each, and in ``fact_rows`` its rows that are no view."""
+    other_rows = F.count_if(_is_no_view()).alias("fact_rows")
+    return summarize(ads, ["ad_id"], count_clicks(), count_views(), _first_click(), _first_view(), other_rows)
+
+
 def never_viewed(ads: DataFrame) -> DataFrame:
     """Ads that have rows but no view, with their sorted platforms and their number of events."""
     per_platform = _with_ad(ads).groupBy(*AD_ON_PLATFORM).agg(count_views(), count_events())
@@ -32,16 +39,26 @@ def never_viewed(ads: DataFrame) -> DataFrame:
     )
 
 
-def never_viewed_events(ads: DataFrame) -> DataFrame:
-    """The raw rows of the ads that were never viewed, to look for what they have in common."""
+def never_viewed_events(ads: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """The raw rows of the ads that were never viewed, to look for what they have in common.
+
+    A caller that has the result of ``never_viewed_rows`` can pass it as ``rows``, and ``ads`` is not read again.
+    """
+    if rows is None:
+        rows = never_viewed_rows(ads, ad_summary(ads))
+    return rows.drop("ad_id", "event")
+
+
+def never_viewed_rows(ads: DataFrame, summary: DataFrame) -> DataFrame:
+    """``never_viewed_events`` with each row's ad and event, from the log and its ``ad_summary``."""
     known = _with_ad(ads)
-    # Views are most of the log and can never match, so they stay out of the join.
-    is_candidate = ~is_view() | F.col("event").isNull()
     is_unviewed = F.col("count_views") == 0
-    per_ad = known.groupBy("ad_id").agg(count_views(), F.count_if(is_candidate).alias("fact_rows"))
+    per_ad = _with_ad(summary).select("ad_id", "count_views", "fact_rows")
     notable = with_measured_size(per_ad.where(is_unviewed | is_hot_key()))
-    candidates = known.where(is_candidate).select(
+    # Views are most of the log and can never match, so they stay out of the join.
+    candidates = known.where(_is_no_view()).select(
         "ad_id",
+        "event",
         "event_time",
         "ad_cost",
         "ad_cost_type",
@@ -52,12 +69,12 @@ def never_viewed_events(ads: DataFrame) -> DataFrame:
         "has_video",
     )
     unviewed = notable.where(is_unviewed).select("ad_id")
-    return lookup_join(candidates, unviewed, ["ad_id"], "left_semi", key_sizes=notable).drop("ad_id")
+    return lookup_join(candidates, unviewed, ["ad_id"], "left_semi", key_sizes=notable)
 
 
 def click_before_view(ads: DataFrame) -> DataFrame:
     """Viewed ads whose first click is strictly earlier than their first view, earliest first."""
-    firsts = _with_ad(ads).groupBy("ad_id").agg(_first_click(), _first_view())
+    firsts = ad_summary(_with_ad(ads)).select("ad_id", "first_click", "first_view")
     return ascending(firsts.where(F.col("first_click") < F.col("first_view")), "first_click", "ad_id")
 
 
@@ -82,9 +99,14 @@ def first_event_click(ads: DataFrame) -> DataFrame:
     return pairs.select(*AD_ON_PLATFORM, F.lit("click").alias("first_event"))
 
 
-def first_event_click_count(ads: DataFrame) -> DataFrame:
-    """How many ads start with a click on at least one platform."""
-    return first_event_click(ads).agg(F.count_distinct("ad_id").alias("count_bugs"))
+def first_event_click_count(ads: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """How many ads start with a click on at least one platform.
+
+    A caller that has the result of ``first_event_click`` can pass it as ``pairs``, and ``ads`` is not read again.
+    """
+    if pairs is None:
+        pairs = first_event_click(ads)
+    return pairs.agg(F.count_distinct("ad_id").alias("count_bugs"))
 
 
 def tracking_audit(ads: DataFrame) -> DataFrame:
@@ -130,5 +152,9 @@ def _before_any_view(time: str) -> Column:
     return F.col("first_view").isNull() | (F.col(time) < F.col("first_view"))
 
 
+def _is_no_view() -> Column:
+    return ~is_view() | F.col("event").isNull()
+
+
 def _with_ad(ads: DataFrame) -> DataFrame:
     return ads.where(F.col("ad_id").isNotNull())

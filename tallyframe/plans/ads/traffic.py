@@ -1,5 +1,6 @@
 """How much traffic there is, and where a spike in it came from."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,15 +9,21 @@ from pyspark.sql import functions as F
 from tallyframe.functions.numeric import sum_or_zero
 from tallyframe.operators.ranking import ascending, largest_first, most_frequent
 from tallyframe.plans.ads.events import count_clicks, count_events, count_views, is_click
+from tallyframe.plans.ads.summaries import is_summary, on_day, summarize
 from tallyframe.sources.inline import inline_table
 
 # 2^14 registers make a sketch of 8 KB with a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
+def traffic_summary(ads: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A summary with the events, views and clicks of each ``by`` group."""
+    return summarize(ads, by, count_events(), count_views(), count_clicks())
+
+
 def daily_traffic(ads: DataFrame) -> DataFrame:
     """Events, views and clicks for each day that they were booked under."""
-    return ads.groupBy("event_date").agg(count_events(), count_views(), count_clicks())
+    return traffic_summary(ads, ["event_date"]).select("event_date", "count_events", "count_views", "count_clicks")
 
 
 def unique_counts(ads: DataFrame) -> DataFrame:
@@ -56,21 +63,19 @@ def approximate_unique_counts(ads: DataFrame, sketch_bits: int = SKETCH_BITS) ->
 
 def day_activity(ads: DataFrame, day: date) -> DataFrame:
     """Every ad's events on one day, busiest ad first."""
-    per_ad = (
-        ads.where(F.col("event_date") == day)
-        .groupBy("ad_id")
-        .agg(
-            count_events().alias("total_interactions"),
-            count_views().alias("total_views"),
-            count_clicks().alias("total_clicks"),
-        )
+    per_ad = traffic_summary(on_day(ads, day), ["ad_id"]).select(
+        "ad_id",
+        F.col("count_events").alias("total_interactions"),
+        F.col("count_views").alias("total_views"),
+        F.col("count_clicks").alias("total_clicks"),
     )
     return largest_first(per_ad, "total_interactions", "ad_id")
 
 
 def platform_traffic(ads: DataFrame) -> DataFrame:
     """Views and clicks per day and platform, ordered so that each platform reads as a time series."""
-    per_platform = ads.groupBy("event_date", "platform").agg(count_views(), count_clicks())
+    by = ["event_date", "platform"]
+    per_platform = traffic_summary(ads, by).select(*by, "count_views", "count_clicks")
     return ascending(per_platform, "platform", "event_date")
 
 
@@ -80,12 +85,19 @@ def drilldown(ads: DataFrame, ad_id: int) -> DataFrame:
     return traffic.select("event_date", "platform", "count_clicks", "count_views")
 
 
+def top_clicked(ads: DataFrame, day: date, k: int = 10) -> DataFrame:
+    """The ``k`` ads that were clicked most on ``day``, with their ``clicks``."""
+    has_clicks, weight = (F.col("count_clicks") > 0, "count_clicks") if is_summary(ads) else (is_click(), None)
+    clicks = on_day(ads, day).where(has_clicks & F.col("ad_id").isNotNull())
+    return most_frequent(clicks, "ad_id", "clicks", k, weight)
+
+
 def top_clicked_history(ads: DataFrame, day: date, k: int = 10) -> DataFrame:
     """Daily event counts, over all dates, of the ``k`` ads that were clicked most on ``day``."""
-    clicks = ads.where(is_click() & (F.col("event_date") == day) & F.col("ad_id").isNotNull())
     # At most k rows are broadcast. A shuffled join would send every event of the busiest ads to k tasks.
-    leaders = F.broadcast(most_frequent(clicks, "ad_id", "clicks", k))
-    history = ads.join(leaders, "ad_id", "left_semi").groupBy("event_date", "ad_id").agg(count_events())
+    leaders = F.broadcast(top_clicked(ads, day, k))
+    by = ["event_date", "ad_id"]
+    history = traffic_summary(ads.join(leaders, "ad_id", "left_semi"), by).select(*by, "count_events")
     return ascending(history, "ad_id", "event_date")
 
 
